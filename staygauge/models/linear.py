@@ -1,26 +1,33 @@
 """Ridge, elastic-net and logistic regression.
 
-The two least-squares models are solved from the Gram matrix, so any number of penalties costs one pass.
+All three are solved from sums of products of features, which take far fewer passes over the table than gradient
+steps do: a single one serves any number of least-squares penalties. Very wide encodings go to MLlib instead.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staygauge.columns import ROW_ID
 from staygauge.functions.expressions import add_up, constant_array, double_literal
+from staygauge.models.design import Design
 from staygauge.models.search import Choice, Interval
-from staygauge.models.training_set import Learner, Predictor, TrainingSet
+from staygauge.models.training_set import LABEL, Learner, Predictor, TrainingSet
+from staygauge.operators.array_sums import as_matrix, sum_over_partitions
 from staygauge.operators.encoding import Encoding, code_column
 
 # With more features than this, a Gram matrix costs more than MLlib's iterative solver.
 MAX_GRAM_FEATURES = 1_024
 
 _TOLERANCE = 1e-12
+_LAST_STEP_GAIN = 1e-3
 
 
 @dataclass(frozen=True)
@@ -133,6 +140,24 @@ class ElasticNet(Learner):
         return _fit_least_squares(training, l1, self.alpha - l1, self.max_iterations)
 
 
+def _logistic_derivatives(training: TrainingSet, terms: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """In one pass: the summed logistic loss at (intercept, coefficients...), its gradient and its Hessian."""
+    indicator_counts, size = training.encoding.indicator_counts, len(terms) + 1
+
+    def derivatives(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        sums = np.zeros((size, size))
+        for batch in batches:
+            labels, design = batch[LABEL].to_numpy(), Design(as_matrix(batch.columns[1:]), indicator_counts)
+            margins = design.times(terms)
+            chances = (1 + np.tanh(margins / 2)) / 2
+            sums[:-1, :-1] += np.tril(design.products(chances * (1 - chances)))
+            sums[-1] += [*design.column_sums(chances - labels), np.sum(np.logaddexp(0, margins) - labels * margins)]
+        return sums
+
+    sums = sum_over_partitions(training.encoded.drop(ROW_ID), derivatives, (size, size))
+    return sums[-1, -1], sums[-1, :-1], sums[:-1, :-1] + np.tril(sums[:-1, :-1], -1).T
+
+
 @dataclass(frozen=True)
 class Logistic(Learner):
     """Minimises ``c_value`` times the summed logistic loss plus half the summed squared coefficients."""
@@ -142,12 +167,34 @@ class Logistic(Learner):
 
     search_space = {"c_value": Choice((0.01, 0.1, 1.0, 10.0))}
 
+    def _fit_by_newton(self, training: TrainingSet) -> np.ndarray:
+        """Newton's method, halving a step that raises the loss. It reads the table about six times."""
+        label = training.encoding.label
+        penalty = np.array([0.0] + [1 / self.c_value] * len(training.encoding.feature_names))
+        terms, step, lowest_loss = np.zeros(len(penalty)), np.zeros(len(penalty)), math.inf
+        terms[0] = math.log(label.mean / (1 - label.mean))
+        for _ in range(self.max_iterations):
+            tried = terms + step
+            loss, gradient, hessian = _logistic_derivatives(training, tried)
+            loss, gradient = loss + penalty @ tried**2 / 2, gradient + penalty * tried
+            if loss > lowest_loss * (1 + _TOLERANCE):
+                step /= 2
+                continue
+            terms, step, lowest_loss = tried, np.linalg.solve(hessian + np.diag(penalty), -gradient), loss
+            # Each step squares the remaining error, so one that promises this little needs no pass to confirm it.
+            if -gradient @ step < _LAST_STEP_GAIN:
+                return terms + step
+        return terms
+
     def fit(self, training: TrainingSet, seed: int) -> LinearPredictor:
+        if len(training.encoding.feature_names) <= MAX_GRAM_FEATURES:
+            intercept, *coefficients = self._fit_by_newton(training).tolist()
+            return LinearPredictor(intercept, coefficients, logistic=True)
         model = LogisticRegression(
             family="binomial",
             standardization=False,
             regParam=1 / (self.c_value * training.encoding.label.n_rows),
             maxIter=self.max_iterations,
-            tol=1e-7,
+            tol=1e-8,
         ).fit(training.vectors)
         return LinearPredictor(model.intercept, model.coefficients.toArray().tolist(), logistic=True)

@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge.columns import ROW_ID
+from staygauge.models.design import Design
 from staygauge.models.search import Choice, Interval, whole_numbers
 from staygauge.models.training_set import LABEL, Learner, Predictor, TrainingSet
 from staygauge.operators.array_sums import as_matrix, sum_over_partitions
-from staygauge.operators.encoding import Encoding, expand_codes
+from staygauge.operators.encoding import Encoding
 from staygauge.sources.arrays import read_arrays, write_arrays
 
 # Each activation, and its derivative in terms of its output.
@@ -83,7 +84,7 @@ class NetworkPredictor(Predictor):
 
         @F.arrow_udf("double")
         def predict(*codes: pa.Array) -> pa.Array:
-            standardised = self.signals(expand_codes(as_matrix(codes), indicator_counts))[-1][:, 0]
+            standardised = self.signals(Design(as_matrix(codes), indicator_counts).features())[-1][:, 0]
             # A matrix product's last digits vary with a row's place in its batch; equal rows must not differ.
             return pa.array(np.round(self.label_mean + self.label_deviation * standardised, 9))
 
@@ -165,7 +166,7 @@ class Network(Learner):
             for batch in batches:
                 values = as_matrix(batch.columns)
                 set_aside, targets = values[:, 0] > 0, values[:, 1]
-                features = expand_codes(values[:, 2:], indicator_counts)
+                features = Design(values[:, 2:], indicator_counts).features()
                 errors = start.network.signals(features[set_aside])[-1][:, 0] - targets[set_aside]
                 n_validated, squared_error = n_validated + len(errors), squared_error + errors @ errors
                 order = chance.permutation(np.flatnonzero(~set_aside))

@@ -1,17 +1,19 @@
 """What a learner is given, and what it must give back."""
 
 import threading
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import ClassVar
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from staygauge.columns import ROW_ID
+from staygauge.models.design import Design
 from staygauge.models.search import Range
-from staygauge.operators.collinearity import gram_matrix
+from staygauge.operators.array_sums import as_matrix, sum_over_partitions
 from staygauge.operators.encoder_fitting import summarise_label
-from staygauge.operators.encoding import Encoding, LabelSummary, expand_codes
+from staygauge.operators.encoding import Encoding, LabelSummary
 from staygauge.operators.partitioning import lay_out_for_iteration
 from staygauge.operators.target_transforms import TargetTransform, fit_transform
 
@@ -83,13 +85,18 @@ class TrainingSet:
     @property
     def gram(self) -> np.ndarray:
         """The sums of products of (1, features..., label): all that a least-squares fit or its error needs."""
-        indicator_counts = self.encoding.indicator_counts
-
-        def design(batch: np.ndarray) -> np.ndarray:
-            return np.column_stack([np.ones(len(batch)), expand_codes(batch[:, 1:], indicator_counts), batch[:, 0]])
-
-        width = len(self.encoding.feature_names) + 2
-        return self._form("gram", lambda: gram_matrix(self.encoded.drop(ROW_ID), width, design))
+        indicator_counts, width = self.encoding.indicator_counts, len(self.encoding.feature_names) + 2
+
+        def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            sums = np.zeros((width, width))
+            for batch in batches:
+                labels, design = batch[LABEL].to_numpy(), Design(as_matrix(batch.columns[1:]), indicator_counts)
+                sums[:-1, :-1] += design.products(np.ones(len(labels)))
+                sums[-1] += [*design.column_sums(labels), labels @ labels]
+            sums[:, -1] = sums[-1]
+            return sums
+
+        return self._form("gram", lambda: sum_over_partitions(self.encoded.drop(ROW_ID), products, (width, width)))
 
     def release(self) -> None:
         if "shards" in self._forms:

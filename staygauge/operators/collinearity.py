@@ -5,7 +5,7 @@ matrix per task is shuffled, however many rows there are.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -108,17 +108,15 @@ def correlated_pairs(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return _named(pairs, columns, "correlation", "band", "place")
 
 
-def gram_matrix(rows: DataFrame, width: int, design: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """The ``width`` by ``width`` sums of products of the columns that ``design`` makes from each batch of rows."""
+def _gram_matrix(rows: DataFrame) -> np.ndarray:
+    """The sums of products of every two columns."""
+    shape = (len(rows.columns), len(rows.columns))
 
     def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros((width, width))
-        for batch in batches:
-            matrix = design(as_matrix(batch.columns))
-            total += matrix.T @ matrix
-        return total
+        matrices = (as_matrix(batch.columns) for batch in batches)
+        return sum((matrix.T @ matrix for matrix in matrices), np.zeros(shape))
 
-    return sum_over_partitions(rows, products, (width, width))
+    return sum_over_partitions(rows, products, shape)
 
 
 def _inflation(gram: np.ndarray, place: int) -> float:
@@ -145,8 +143,7 @@ def variance_inflation(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     varying = encoding.restricted_to(code.column for code in encoding.numbers if code.varies)
     inflations = {}
     if varying.columns:
-        filled = varying.encode(rows).select(*varying.code_columns)
-        gram = gram_matrix(filled, len(varying.columns), lambda values: values)
+        gram = _gram_matrix(varying.encode(rows).select(*varying.code_columns))
         inflations = {name: _inflation(gram, place) for place, name in enumerate(varying.columns)}
     banded = ((name, inflations.get(name), _inflation_band(inflations.get(name))) for name in columns)
     return small_table(rows.sparkSession, banded, "feature string, vif double, band string")

@@ -8,7 +8,6 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 
-import numpy as np
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -84,13 +83,6 @@ class OneHotCode:
         return [f"cat__{self.column}_{value}" for value in self.values]
 
 
-def expand_codes(codes: np.ndarray, indicator_counts: Sequence[int]) -> np.ndarray:
-    """The feature matrix of a batch of codes, whose last columns are indicator indexes."""
-    n_scalars = codes.shape[1] - len(indicator_counts)
-    indicators = (codes[:, [n_scalars + no]] == np.arange(count) for no, count in enumerate(indicator_counts))
-    return np.hstack([codes[:, :n_scalars], *indicators])
-
-
 @dataclass(frozen=True)
 class Encoding:
     """Everything learned from the fitting rows. Features are ordered: numbers, target-encoded, indicators."""

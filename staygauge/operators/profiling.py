@@ -47,8 +47,8 @@ def rating_statistics(rated: DataFrame, by: str) -> DataFrame:
 
 
 def city_statistics(rated: DataFrame) -> DataFrame:
-    """``rating_statistics`` of each known city, to three decimals."""
-    figures = (F.bround(name, 3).alias(name) for name in ("rating_mean", "rating_median", "rating_std"))
+    """``rating_statistics`` of each known city, to three decimals; halves go to the even neighbour."""
+    figures = (F.bround(F.round(name, 10), 3).alias(name) for name in ("rating_mean", "rating_median", "rating_std"))
     return rating_statistics(rated.dropna(subset="city"), "city").select("city", "n_rated", *figures)
 
 

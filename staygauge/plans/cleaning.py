@@ -7,9 +7,9 @@ from staygauge.columns import ROW_ID, SOURCE_FILE
 from staygauge.jobs import preprocess
 from staygauge.operators import audit, cleaning
 from staygauge.operators.cleaning import CleaningOptions
-from staygauge.plans.inputs import cleaned_listings, raw_listings
+from staygauge.plans.inputs import cleaned_listings, load_table, raw_listings
 from staygauge.sources.listing_csv import parse_files
-from staygauge.sources.tables import load_table, small_table
+from staygauge.sources.tables import small_table
 from staygauge.sources.workspace import output_folder
 
 _FILE_SUMMARY = (

@@ -7,9 +7,8 @@ from staygauge.functions.prompts import EXTENDED_ATTRIBUTES, TEXT_SCORE_NAMES
 from staygauge.jobs.enrich import enrich
 from staygauge.operators import spending, stretches, text_scores
 from staygauge.operators.extractors import ReplayExtractor
-from staygauge.plans.inputs import raw_listings
+from staygauge.plans.inputs import load_table, raw_listings
 from staygauge.sources.sinks import write_and_reopen
-from staygauge.sources.tables import load_table
 from staygauge.sources.workspace import output_folder
 
 

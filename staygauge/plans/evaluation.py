@@ -9,7 +9,7 @@ from staygauge.jobs import reports, score
 from staygauge.operators import evaluation, experiments, profiling
 from staygauge.operators.deliveries import once_each
 from staygauge.operators.splitting import SPLIT
-from staygauge.sources.tables import load_table
+from staygauge.plans.inputs import load_table
 from staygauge.sources.workspace import output_folder
 
 

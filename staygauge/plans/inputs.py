@@ -5,10 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from staygauge.columns import RATING, ROW_ID
 from staygauge.operators import cleaning
 from staygauge.operators.cleaning import CleaningOptions
-from staygauge.sources.tables import load_table
+from staygauge.session import apply_runtime_settings
 from staygauge.sources.workspace import materialize
 
 
+def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The named table of a data folder."""
+    apply_runtime_settings(spark)
+    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "raw_listings")
 

@@ -11,9 +11,8 @@ from staygauge.operators import cleaning, text_scores, uploads
 from staygauge.operators.cleaning import CleaningOptions
 from staygauge.operators.deliveries import once_each
 from staygauge.operators.template import FeatureTemplate
-from staygauge.plans.inputs import processed_listings, raw_listings
+from staygauge.plans.inputs import load_table, processed_listings, raw_listings
 from staygauge.plans.training import fit_and_save
-from staygauge.sources.tables import load_table
 from staygauge.sources.workspace import materialize, output_folder
 
 

@@ -5,11 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from staygauge.columns import ROW_ID, SOURCE_FILE
 from staygauge.functions.prompts import PROMPT_TEXTS
 from staygauge.operators.extractors import ReplayExtractor
-from staygauge.plans.inputs import processed_listings, raw_listings
+from staygauge.plans.inputs import load_table, processed_listings, raw_listings
 from staygauge.plans.scoring import save_template
 from staygauge.plans.training import fit_and_save
 from staygauge.sources.batched_table import BatchedTable
-from staygauge.sources.tables import load_table
 from staygauge.sources.workspace import output_folder
 from staygauge.streaming import enrichment, listings, predictions
 from staygauge.streaming.arrivals import replay

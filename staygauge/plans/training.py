@@ -11,9 +11,9 @@ from staygauge.models.linear import ElasticNet, LinearPredictor, Logistic, Ridge
 from staygauge.models.model import Model
 from staygauge.models.problems import ExcellentClassification, Problem, RatingRegression
 from staygauge.models.training_set import Learner
-from staygauge.plans.inputs import processed_listings
+from staygauge.plans.inputs import load_table, processed_listings
 from staygauge.sources import storage
-from staygauge.sources.tables import load_table, read_processed, small_table
+from staygauge.sources.tables import read_processed, small_table
 from staygauge.sources.workspace import output_folder
 
 # The gradient-boosting settings that did best in past searches.

@@ -1,17 +1,25 @@
-"""A Spark session with the settings that suit these jobs. Any other session works too."""
+"""Spark settings that suit these jobs. None of them changes a result, so any other session works too."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-_SETTINGS = {
+# Settings that can be given to a running session.
+_RUNTIME_SETTINGS = {
+    # The JVM never compiles a method over 8,000 bytes. Fused stages over some sixty columns exceed that and then
+    # run several times slower than the same operators unfused.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
+
+_START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Folds, trials and micro-batches repeat the same plans; these two let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 # Streams remember every key they have seen, so on a cluster their state has to live off the heap.
@@ -22,12 +30,24 @@ _CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_LOCAL_SETTINGS = {"spark.driver.memory": "8g", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+
+
+def apply_runtime_settings(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere those settings that its owner hasn't chosen."""
+    for name, value in _RUNTIME_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
 
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session: on ``local_cores`` local threads, or wherever ``spark-submit`` points."""
-    builder = SparkSession.builder.appName("staygauge").config(map=_SETTINGS)
+    builder = SparkSession.builder.appName("staygauge").config(map=_START_SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_SETTINGS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     else:
         builder = builder.config(map=_CLUSTER_SETTINGS)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    apply_runtime_settings(spark)
+    return spark

@@ -33,11 +33,6 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
-def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table of a data folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
-
-
 def read_table(spark: SparkSession, table: Table) -> DataFrame:
     """A DataFrame as it is; a ``.csv`` file or folder with every column as text; any other path as Parquet."""
     if isinstance(table, DataFrame):
