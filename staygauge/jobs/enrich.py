@@ -6,7 +6,9 @@ what it spent, so it neither asks nor pays for a stored row again.
 """
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import astuple, dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +24,9 @@ from staygauge.operators.stretches import POSITION
 from staygauge.sources import storage
 from staygauge.sources.batched_table import BatchedTable
 from staygauge.sources.chat_endpoint import ChatEndpoint
+from staygauge.sources.listing_csv import parse_paths
 from staygauge.sources.sinks import write_table
-from staygauge.sources.tables import Table, read_table
+from staygauge.sources.tables import Table, read_table, small_table
 from staygauge.sources.workspace import materialize
 
 logger = logging.getLogger(__name__)
@@ -46,6 +49,16 @@ class EnrichmentOptions:
     seed: int = 42
 
 
+@dataclass(frozen=True)
+class Order:
+    """A single run: its model, its stretch of rows, and its budget in dollars."""
+
+    model_name: str
+    start_row: int | None = None
+    max_rows: int | None = None
+    max_cost: Decimal | None = None
+
+
 @dataclass(frozen=True)
 class EnrichmentResult:
     """``scores`` and ``report`` are None when only the estimate was asked for."""
@@ -56,9 +69,9 @@ class EnrichmentResult:
 
 
 def make_extractor(spark: SparkSession, name: str, source: Table, requests_per_second: float = 1.0) -> Extractor:
-    """'replay' answers from the call log at ``source``; 'hosted' asks the endpoint whose base URL that is."""
+    """'replay' reuses each listing's last reply in the call log ``source``; 'hosted' asks that base URL."""
     if name == "replay":
-        return ReplayExtractor(read_table(spark, source))
+        return ReplayExtractor(read_table(spark, source), keys=["listing_id"])
     if name == "hosted":
         return FunctionExtractor(ChatEndpoint(source), requests_per_second=requests_per_second)
     raise ValueError(f"Unknown extractor {name!r}; choose from {', '.join(EXTRACTOR_NAMES)}")
@@ -172,3 +185,26 @@ def enrich(
     storage.write_json(spark, f"{folder}/report.json", report)
     logger.info("Enrichment: %s", report)
     return EnrichmentResult(estimates, scores, report)
+
+
+def enrich_exports(
+    spark: SparkSession,
+    paths: Sequence[str],
+    order: Order,
+    prices: Table | None,
+    extractor: Extractor,
+    folder: str,
+    options: EnrichmentOptions = EnrichmentOptions(),
+) -> EnrichmentResult:
+    """``enrich`` for one run over CSV exports, which count as one long file. Without prices no model is listed."""
+    listings = parse_paths(spark, paths).listings().withColumn(SOURCE_FILE, F.lit("exports"))
+    if "id" not in listings.columns:
+        listings = listings.withColumn("id", F.lit(None).cast("bigint"))
+    run_schema = (
+        "run_id bigint, source_file string, model_name string, start_row bigint, max_rows bigint, max_cost decimal(20,8)"
+    )
+    runs = small_table(spark, [(1, "exports", *astuple(order))], run_schema)
+    if prices is None:
+        prices = small_table(spark, [], "model_name string, input_price int, output_price int")
+    exact_prices = {name: F.col(name).cast("decimal(12,4)") for name in ("input_price", "output_price")}
+    return enrich(spark, listings, runs, read_table(spark, prices).withColumns(exact_prices), extractor, folder, options)

@@ -74,7 +74,7 @@ class RatingRegression(Problem):
     """Predict the rating itself, scored by the root mean squared error on the rating's own scale."""
 
     exclude: Sequence[str] = ()
-    target_encode: Sequence[str] = TARGET_ENCODED_COLUMNS
+    target_encode: Sequence[str] = (*TARGET_ENCODED_COLUMNS, "geo_cluster")
     target_transform: str = "none"
 
     label = RATING

@@ -26,6 +26,7 @@ class CleaningOptions:
     keep_unrated: bool = False
     feature_set: str = "lean"
     as_of: datetime.date | None = None
+    missing_indicators: bool = False
 
 
 @cache
@@ -140,6 +141,8 @@ def derive_listings(listings: DataFrame, options: CleaningOptions = CleaningOpti
     dated = add_host_experience(listings, options.as_of)
     kept = use_every_core(dated if options.keep_unrated else rated(dated), ROW_ID, size_of=listings)
     derived = add_row_features(add_amenity_features(clean_values(kept)))
+    if options.missing_indicators:
+        derived = add_missing_indicators(derived)
     return derived.drop(SOURCE_FILE, *columns.RAW_ONLY_COLUMNS, *columns.LOG_REPLACED_COLUMNS)
 
 

@@ -7,7 +7,6 @@ tasks, then into cells, which each file's header maps to columns. One plan serve
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from staygauge.operators.lookup import fix_lookup, join_lookup
 from staygauge.operators.ordering import BLOCK, accumulate, with_range_blocks
 from staygauge.operators.partitioning import shuffle_width
 from staygauge.sources import storage
-from staygauge.sources.tables import TEXT_READERS, small_table
+from staygauge.sources.tables import small_table, typed_cell
 from staygauge.sources.workspace import materialize
 
 FILES_SCHEMA = "file_id bigint, file_name string, csv_text string"
@@ -44,11 +43,6 @@ def split_cells(record: ColumnOrName) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1), _unquote)
 
 
-@cache
-def _typed(name: str, kind: str) -> Column:
-    return TEXT_READERS[kind](quoted(name))
-
-
 @dataclass(frozen=True)
 class ParsedFiles:
     """Export files split into typed records.
@@ -156,7 +150,7 @@ def _type_records(records: DataFrame, columns: Mapping[str, str]) -> ParsedFiles
         "if(size(cells) > n_columns, record, null) AS overlong_record",
         *(f"if({fits}, get(cells, places[{no}] - 1), null) AS {quoted(name)}" for no, name in enumerate(columns)),
     )
-    typed = texts.withColumns({name: _typed(name, kind) for name, kind in columns.items()})
+    typed = texts.withColumns({name: typed_cell(name, kind) for name, kind in columns.items()})
     return ParsedFiles(materialize(typed, "records"), columns)
 
 

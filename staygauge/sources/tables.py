@@ -1,9 +1,10 @@
 """Reading tables, and turning a few computed rows into one."""
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,9 +25,18 @@ _PROCESSED_TYPES = {
     ROW_ID: "bigint",
     **columns.EXPORT_COLUMNS,
     **dict.fromkeys(("price", *columns.PERCENT_COLUMNS, *columns.FLAG_COLUMNS, *columns.DERIVED_FEATURES), "double"),
+    "geo_cluster": "string",
     "prediction": "double",
 }
-TEXT_READERS = {"string": values.present_text, "double": values.to_number, "bigint": values.to_whole_number}
+_TEXT_READERS = {"string": values.present_text, "double": values.to_number, "bigint": values.to_whole_number}
+
+
+@cache
+def typed_cell(name: str, kind: str) -> Column:
+    """A text column read as a 'string', 'double' or 'bigint'; null where it is missing or doesn't fit."""
+    if kind not in _TEXT_READERS:
+        raise ValueError(f"Unknown type {kind!r} for column {name!r}; choose from {', '.join(_TEXT_READERS)}")
+    return _TEXT_READERS[kind](quoted(name))
 
 
 def is_csv(path: str) -> bool:
@@ -58,15 +68,20 @@ def read_processed(spark: SparkSession, table: Table) -> DataFrame:
     if isinstance(table, DataFrame) or not is_csv(table):
         return rows
     types = _PROCESSED_TYPES | _infer_types(rows, [name for name in rows.columns if name not in _PROCESSED_TYPES])
-    return rows.withColumns({name: TEXT_READERS[types[name]](quoted(name)) for name in rows.columns})
+    return rows.withColumns({name: typed_cell(name, types[name]) for name in rows.columns})
 
 
-def read_labelled(spark: SparkSession, table: Table) -> DataFrame:
-    """The rated rows of a processed table, with a unique ``row_id``, in a form that is cheap to scan many times."""
-    rows = read_processed(spark, table).where(values.is_finite(columns.RATING))
+def read_identified(spark: SparkSession, table: Table) -> DataFrame:
+    """A processed table with a unique ``row_id``, in a form that is cheap to scan many times."""
+    rows = read_processed(spark, table)
     if ROW_ID not in rows.columns:
-        return materialize(rows.select(F.monotonically_increasing_id().alias(ROW_ID), "*"), "labelled")
-    return materialize(rows, "labelled") if isinstance(table, str) and is_csv(table) else rows
+        return materialize(rows.select(F.monotonically_increasing_id().alias(ROW_ID), "*"), "processed")
+    return materialize(rows, "processed") if isinstance(table, str) and is_csv(table) else rows
+
+
+def read_labelled(spark: SparkSession, table: Table) -> DataFrame:
+    """The rows of ``read_identified`` that have a rating."""
+    return read_identified(spark, table).where(values.is_finite(columns.RATING))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
