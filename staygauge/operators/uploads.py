@@ -79,7 +79,7 @@ def with_replied_scores(uploads: DataFrame) -> DataFrame:
         for name in TEXT_SCORE_NAMES
     }
     chosen = {name: F.nvl2("response_text", name, f"_typed_{name}") for name in TEXT_SCORE_NAMES}
-    return with_reply_fields(uploads.withColumns(typed_in)).withColumns(chosen).drop(*typed_in)
+    return with_reply_fields(uploads.withColumns(typed_in)).withColumns(chosen).drop("parsed", *typed_in)
 
 
 def with_form_answers(requests: DataFrame, city_centers: DataFrame) -> DataFrame:
