@@ -117,6 +117,16 @@ def _report_models(spark: SparkSession, args: Arguments) -> Outcome:
     return reports.report_on_models(spark, args.prediction_log, args.output)
 
 
+def _evaluate(spark: SparkSession, args: Arguments) -> Outcome:
+    """Write a saved rating model's errors and chart data on its own test rows."""
+    return reports.report_on_saved_model(spark, args.model, args.processed, args.output, args.test_share, args.seed)
+
+
+def _leaderboard(spark: SparkSession, args: Arguments) -> Outcome:
+    """Rank past training runs by their metrics files."""
+    return reports.report_on_experiments(spark, args.metrics_files, args.output)
+
+
 def _report_uploads(spark: SparkSession, args: Arguments) -> Outcome:
     """Score uploaded rows and write results, histogram and preview."""
     score.report_on_uploads(spark, args.model, args.template, args.uploads, args.output)
@@ -154,7 +164,7 @@ def build_parser() -> argparse.ArgumentParser:
     def add_job(run: Callable[[SparkSession, Arguments], Outcome], source: str, *paths: str):
         job = jobs.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__, description=run.__doc__)
         job.set_defaults(run=run)
-        job.add_argument(source, nargs="+" if source == "exports" else None)
+        job.add_argument(source, nargs="+" if source in ("exports", "metrics_files") else None)
         for path in paths:
             job.add_argument(f"--{path}", required=True, metavar="PATH")
         return job
@@ -201,6 +211,10 @@ def build_parser() -> argparse.ArgumentParser:
 
     add_job(_explore, "processed", "output")
     add_job(_report_models, "prediction_log", "output")
+    job = add_job(_evaluate, "processed", "model", "output")
+    job.add_argument("--test-share", type=float, default=TrainingOptions.test_share)
+    job.add_argument("--seed", type=int, default=TrainingOptions.seed)
+    add_job(_leaderboard, "metrics_files", "output")
     add_job(_report_uploads, "uploads", "model", "template", "output")
 
     job = add_job(_enrich, "exports", "output")

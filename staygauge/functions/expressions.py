@@ -54,5 +54,10 @@ def indicator(condition: Column) -> Column:
     return F.call_function("if", condition, F.lit(1), F.lit(0))
 
 
+def hash_share(hashed: Column) -> Column:
+    """A 64-bit hash as a number between 0 and 1, in the same order."""
+    return hashed / 2.0**64 + 0.5
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)

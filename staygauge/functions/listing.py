@@ -39,6 +39,11 @@ def word_count(text: ColumnOrName) -> Column:
     return F.ifnull(F.regexp_count(text, F.lit(r"\P{IsWhite_Space}++")), F.lit(0))
 
 
+def distinct_words(text: ColumnOrName) -> Column:
+    """The different lower-case runs of letters in the text, HTML tags aside."""
+    return F.array_distinct(F.array_remove(F.split(F.lower(text), r"(?:<[^<>]*+>|[^\p{L}\p{M}])++"), ""))
+
+
 def keyword_count(text: ColumnOrName, keywords: Iterable[str]) -> Column:
     """How many of the lower-case keywords occur in the text, in any case and also inside longer words."""
     lowered = F.lower(text)

@@ -36,7 +36,9 @@ def compare_setups(
     rows = split_rows(read_labelled(spark, processed), seed=seed)
     train_rows, test_rows = (rows.where(F.col(SPLIT) == part) for part in ("train", "test"))
     encoding = fit_encoding(train_rows, RatingRegression().feature_spec(rows, learner), RATING)
-    encodings = {name: encoding.restricted_to(feature_columns(rows.columns, excluded_by(name))) for name in feature_sets}
+    encodings = {
+        name: encoding.restricted_to(feature_columns(rows.columns, excluded_by(name))) for name in feature_sets
+    }
 
     def evaluate(setup: tuple[str, str]) -> Row:
         feature_set, transform = setup

@@ -23,7 +23,7 @@ _SCHEMA = "feature string, high_pairs int, vif double, importance_mean double, i
 
 
 def advise(feature: str, partners: Sequence[str], importance: dict[str, float | None]) -> str:
-    """Drop a feature that doesn't help, or whose highly correlated partner helps more; in a tie the first name stays."""
+    """Drop a feature that doesn't help, or whose correlated partner helps more; in a tie the smaller name stays."""
     if importance[feature] is None:
         return "keep"
     if importance[feature] <= 0:
@@ -98,7 +98,8 @@ def diagnose_features(
     report = small_table(spark, findings, _SCHEMA)
 
     def ranked_by(figure: str, *others: str) -> DataFrame:
-        return report.select("feature", figure, *others).dropna(subset=figure).coalesce(1).orderBy(F.desc(figure), "feature")
+        known = report.select("feature", figure, *others).dropna(subset=figure)
+        return known.coalesce(1).sortWithinPartitions(F.desc(figure), "feature")
 
     tables = {
         "variance_inflation.csv": lambda: ranked_by("vif"),

@@ -5,6 +5,7 @@ stores them with their cost. The stored waves are the job's only state: a restar
 what it spent, so it neither asks nor pays for a stored row again.
 """
 
+import itertools
 import logging
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
@@ -36,6 +37,10 @@ EXTRACTOR_NAMES = ("replay", "hosted")
 # A long run takes larger waves, so that it ends after about this many and a crash loses only that share of it.
 _WAVES_PER_LONG_RUN = 20
 
+_RUN_SCHEMA = (
+    "run_id bigint, source_file string, model_name string, start_row bigint, max_rows bigint, max_cost decimal(20,8)"
+)
+
 
 @dataclass(frozen=True)
 class EnrichmentOptions:
@@ -83,8 +88,8 @@ def _affordable_rows() -> Column:
     A wave aims at half of what is left, at the estimated cost per row or the observed one if that is higher, and
     is at most ten times what has been observed. So waves shrink towards the budget and the last has one row.
     """
-    estimated = spending.ESTIMATED_INPUT_TOKENS * F.col("input_price") + spending.ESTIMATED_OUTPUT_TOKENS * F.col("output_price")
-    row_cost = F.greatest(estimated.cast("double"), F.try_divide(F.col("micro_spent").cast("double"), "n_done"))
+    observed = F.try_divide(F.col("micro_spent").cast("double"), "n_done")
+    row_cost = F.greatest(spending.estimated_row_cost().cast("double"), observed)
     half_of_rest = F.floor(F.try_divide((spending.budget() - F.col("micro_spent")).cast("double") / 2, row_cost))
     return F.when(F.isnotnull(half_of_rest), F.greatest(F.lit(1), F.least(half_of_rest, 10 * F.col("n_done"))))
 
@@ -92,7 +97,8 @@ def _affordable_rows() -> Column:
 def _next_wave(runs: DataFrame, answers: BatchedTable, wave_rows: int, is_live: bool) -> DataFrame:
     """The unfinished runs, each with ``first_row`` and ``end_row`` narrowed to what it does next."""
     if answers.batch_count():
-        done = answers.rows().groupBy("run_id").agg(F.count("*").alias("n_done"), F.sum("micro_cost").alias("micro_spent"))
+        by_run = answers.rows().groupBy("run_id")
+        done = by_run.agg(F.count("*").alias("n_done"), F.sum("micro_cost").alias("micro_spent"))
         runs = runs.join(done, "run_id", "left").fillna(0, subset=["n_done", "micro_spent"])
     else:
         runs = runs.withColumns({"n_done": F.lit(0), "micro_spent": F.lit(0)})
@@ -111,8 +117,7 @@ def _next_wave(runs: DataFrame, answers: BatchedTable, wave_rows: int, is_live:
     )
 
 
-def _answer(wave: DataFrame, positioned: DataFrame, extractor: Extractor) -> DataFrame:
-    requests = stretches.rows_in_stretches(wave, positioned)
+def _answer(requests: DataFrame, extractor: Extractor) -> DataFrame:
     replies = extractor.answer(text_scores.with_prompts(requests) if extractor.is_live else requests)
     return spending.with_cost(text_scores.with_reply_fields(replies)).select(
         "run_id", POSITION, "listing_id", "parsed", *TEXT_SCORE_NAMES,
@@ -120,6 +125,19 @@ def _answer(wave: DataFrame, positioned: DataFrame, extractor: Extractor) -> Dat
     )
 
 
+def _run_waves(
+    runs: DataFrame, positioned: DataFrame, extractor: Extractor, progress: BatchedTable, wave_rows: int
+) -> None:
+    """Store waves until no run has rows left. The first is stored even if empty, to give the table its columns."""
+    for wave_no in itertools.count(progress.batch_count()):
+        wave = _next_wave(runs, progress, wave_rows, extractor.is_live)
+        n_rows = wave.selectExpr("ifnull(sum(end_row - first_row), 0)").first()[0]
+        if wave_no and not n_rows:
+            return
+        logger.info("Enrichment wave %d has %d rows", wave_no, n_rows)
+        progress.add_batch(_answer(stretches.rows_in_stretches(wave, positioned, n_rows), extractor), wave_no)
+
+
 def _within_budget(answers: DataFrame, runs: DataFrame) -> DataFrame:
     kept = ("run_id", POSITION, "listing_id", "parsed", *TEXT_SCORE_NAMES)
     spend = accumulate(with_range_blocks(answers, POSITION), ["run_id"], [POSITION], {"micro_spent": "micro_cost"})
@@ -136,7 +154,8 @@ def _report(answers: DataFrame, scores: DataFrame) -> dict:
         F.ifnull(spending.dollars(F.sum("micro_cost")), F.lit(0.0)).alias("total_cost"),
     )
     totals, summary = run_concurrently(answers.sparkSession, usage.first, text_scores.score_summary(scores, []).collect)
-    return totals.asDict() | {"scores": {row.score_name: {"mean": row.score_mean, "std": row.score_std} for row in summary}}
+    by_score = {row.score_name: {"mean": row.score_mean, "std": row.score_std} for row in summary}
+    return totals.asDict() | {"scores": by_score}
 
 
 def enrich(
@@ -173,15 +192,13 @@ def enrich(
     )
 
     progress = BatchedTable(spark, f"{folder}/progress")
-    while True:
-        wave, wave_no = _next_wave(planned, progress, options.wave_rows, extractor.is_live), progress.batch_count()
-        if wave_no and wave.isEmpty():
-            break
-        progress.add_batch(_answer(wave, positioned, extractor), wave_no)
+    _run_waves(planned, positioned, extractor, progress, options.wave_rows)
 
     answers = progress.rows()
     scores = _within_budget(answers, runs)
-    report, _ = run_concurrently(spark, lambda: _report(answers, scores), lambda: write_table(scores, f"{folder}/scores.csv"))
+    report, _ = run_concurrently(
+        spark, lambda: _report(answers, scores), lambda: write_table(scores, f"{folder}/scores.csv")
+    )
     storage.write_json(spark, f"{folder}/report.json", report)
     logger.info("Enrichment: %s", report)
     return EnrichmentResult(estimates, scores, report)
@@ -200,11 +217,9 @@ def enrich_exports(
     listings = parse_paths(spark, paths).listings().withColumn(SOURCE_FILE, F.lit("exports"))
     if "id" not in listings.columns:
         listings = listings.withColumn("id", F.lit(None).cast("bigint"))
-    run_schema = (
-        "run_id bigint, source_file string, model_name string, start_row bigint, max_rows bigint, max_cost decimal(20,8)"
-    )
-    runs = small_table(spark, [(1, "exports", *astuple(order))], run_schema)
+    runs = small_table(spark, [(1, "exports", *astuple(order))], _RUN_SCHEMA)
     if prices is None:
         prices = small_table(spark, [], "model_name string, input_price int, output_price int")
-    exact_prices = {name: F.col(name).cast("decimal(12,4)") for name in ("input_price", "output_price")}
-    return enrich(spark, listings, runs, read_table(spark, prices).withColumns(exact_prices), extractor, folder, options)
+    as_decimals = {name: F.col(name).cast("decimal(12,4)") for name in ("input_price", "output_price")}
+    prices = read_table(spark, prices).withColumns(as_decimals)
+    return enrich(spark, listings, runs, prices, extractor, folder, options)

@@ -1,14 +1,18 @@
-"""Reports: the headline figures, and the data behind each chart, of a listing table or a prediction log."""
+"""Reports: the headline figures, and the data behind each chart, of listings, predictions and past runs."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge.columns import RATING, ROW_ID
 from staygauge.concurrency import run_concurrently
-from staygauge.operators import evaluation, geo, profiling
+from staygauge.models.model import Model
+from staygauge.operators import evaluation, experiments, geo, profiling
 from staygauge.operators.deliveries import once_each
 from staygauge.operators.sampling import sample_rows
-from staygauge.operators.splitting import SPLIT
+from staygauge.operators.splitting import SPLIT, split_rows
+from staygauge.sources.metrics_files import read_metrics_files
 from staygauge.sources.sinks import write_table, write_tables
 from staygauge.sources.tables import Table, read_labelled, read_table
 from staygauge.sources.workspace import materialize
@@ -46,7 +50,8 @@ def explore(spark: SparkSession, processed: Table, folder: str) -> DataFrame:
         "price_sample.csv": (("price",), lambda: price_sample(rated)),
         "map_sample.csv": (("latitude", "longitude"), lambda: position_sample(rated)),
     }
-    write_tables(spark, folder, {name: chart for name, (needs, chart) in charts.items() if set(needs) <= set(rated.columns)})
+    possible = {name: chart for name, (needs, chart) in charts.items() if set(needs) <= set(rated.columns)}
+    write_tables(spark, folder, possible)
     return headline
 
 
@@ -66,3 +71,22 @@ def report_on_models(spark: SparkSession, prediction_log: Table, folder: str) ->
         return metrics
 
     return run_concurrently(spark, write_metrics, lambda: write_tables(spark, folder, charts))[0]
+
+
+def report_on_saved_model(
+    spark: SparkSession, model_path: str, processed: Table, folder: str, test_share: float = 0.2, seed: int = 42
+) -> DataFrame:
+    """``report_on_models`` for one saved rating model, given the table, test share and seed of its training."""
+    scored = Model.load(spark, model_path).predict(split_rows(read_labelled(spark, processed), test_share, seed))
+    return report_on_models(spark, scored.withColumns({"prediction_id": F.col(ROW_ID), "model_id": F.lit(0)}), folder)
+
+
+def report_on_experiments(spark: SparkSession, metrics_paths: Sequence[str], folder: str) -> DataFrame:
+    """Write the leaderboard and each run's top features from training jobs' metrics files; return the former."""
+    runs = read_metrics_files(spark, metrics_paths)
+    paths = runs.select("experiment_id", "path")
+    board = experiments.leaderboard(runs).join(paths.toDF("best_experiment_id", "path"), "best_experiment_id")
+    board = board.drop("best_experiment_id").orderBy("place")
+    features = experiments.top_importances(runs).join(paths, "experiment_id").drop("experiment_id")
+    write_tables(spark, folder, {"leaderboard.csv": lambda: board, "top_features.csv": lambda: features})
+    return board

@@ -28,7 +28,8 @@ def predict_raw(raw: DataFrame, model: Model, template: FeatureTemplate) -> Data
     with_original = raw.selectExpr("*", "struct(*) AS _raw")
     scored = model.predict(uploads.prepare(with_original, template, keep=["_raw"]))
     unchanged = (f"_raw.{quoted(name)}" for name in raw.columns if name != model.output)
-    return scored.selectExpr(*unchanged, model.output, f"struct({', '.join(map(quoted, template.columns))}) AS prepared")
+    prepared = f"struct({', '.join(map(quoted, template.columns))}) AS prepared"
+    return scored.selectExpr(*unchanged, model.output, prepared)
 
 
 def predict_forms(
@@ -36,8 +37,10 @@ def predict_forms(
 ) -> DataFrame:
     """Score single-listing form requests, and compare each prediction with the average rating."""
     average = F.lit(avg_rating).cast("double")
-    return predict_raw(uploads.with_form_answers(requests, city_centers), model, template).withColumns(
-        {"rating_category": rating_category("prediction"), "avg_rating": average, "delta": F.col("prediction") - average}
+    return (
+        predict_raw(uploads.with_form_answers(requests, city_centers), model, template)
+        .withColumn("rating_category", rating_category("prediction"))
+        .withColumns({"avg_rating": average, "delta": F.col("prediction") - average})
     )
 
 
@@ -65,7 +68,8 @@ def summarize(spark: SparkSession, predictions: Table, output: str) -> dict:
 
 def summarize_by(spark: SparkSession, predictions: Table, output: str, by: str) -> DataFrame:
     """Like ``summarize`` for each group, as a table."""
-    summary = materialize(read_processed(spark, predictions).groupBy(by).agg(*evaluation.prediction_figures()), "summary")
+    groups = read_processed(spark, predictions).groupBy(by)
+    summary = materialize(groups.agg(*evaluation.prediction_figures()), "summary")
     write_table(summary, output)
     return summary
 
@@ -91,11 +95,11 @@ def report_on_uploads(spark: SparkSession, model_path: str, template_path: str,
         "histogram.csv": lambda: profiling.histogram(results, "predicted_rating", PREDICTION_BINS),
         "preview.csv": lambda: results.selectExpr(*map(quoted, preview_order)).limit(PREVIEW_ROWS),
     }
-    per_upload = scored.groupBy("upload_id").agg(
+    figures = scored.groupBy("upload_id").agg(
         F.count("*").alias("upload_rows"),
         aggregates.mean("predicted_rating").alias("upload_mean"),
         F.min("predicted_rating").alias("upload_min"),
         F.max("predicted_rating").alias("upload_max"),
     )
-    per_upload, _ = run_concurrently(spark, lambda: fix_lookup(per_upload), lambda: write_tables(spark, folder, outputs))
+    per_upload, _ = run_concurrently(spark, lambda: fix_lookup(figures), lambda: write_tables(spark, folder, outputs))
     return join_lookup(scored, per_upload, ["upload_id"])

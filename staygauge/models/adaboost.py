@@ -101,14 +101,15 @@ class AdaBoost(Learner):
     def fit(self, training: TrainingSet, seed: int) -> MedianOfTrees:
         checkpoint_folder(training.rows.sparkSession)
         grower = DecisionTreeRegressor(maxDepth=self.max_depth, weightCol="weight", seed=seed)
-        rows = training.shards.select(LABEL, _feature_array(training.encoding).alias(_VALUES), F.lit(1.0).alias("weight"))
-        rows = rows.withColumn(FEATURES, array_to_vector(_VALUES))
+        rows = training.shards.select(LABEL, _feature_array(training.encoding).alias(_VALUES))
+        rows = rows.withColumns({FEATURES: array_to_vector(_VALUES), "weight": F.lit(1.0)})
         stages = []
         for stage in range(self.n_trees):
             if stage % _STAGES_PER_CHECKPOINT == 0:
                 rows = rows.checkpoint()
             model = grower.fit(rows)
-            tree, importances = _read_tree(iter(model.toDebugString.splitlines()[1:])), model.featureImportances.toArray()
+            tree = _read_tree(iter(model.toDebugString.splitlines()[1:]))
+            importances = model.featureImportances.toArray()
             error = f"abs({_tree_sql(tree)} - {LABEL})"
             figures = rows.selectExpr(f"max({error})", f"sum(weight * {error}) / sum(weight)", "avg(weight)")
             worst_error, mean_error, mean_weight = figures.first()

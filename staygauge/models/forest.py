@@ -150,8 +150,11 @@ def _finish_small_nodes(binned: DataFrame, growth: _Growth, task_rows: int) -> n
         for batch in filter(len, batches):
             keys, _, cells = _from_batch(batch)
             needs = [task_of[part][visits.slot] * len(keys) + visits.row for part, visits in growth.visits(keys, cells)]
-            task, row = np.divmod(pa.array(np.concatenate(needs)).unique().to_numpy(), len(keys))
-            yield batch.take(row).append_column("task", pa.array(task, pa.int32()))
+            # A row goes to a task once, however many of that task's trees drew it.
+            shipments = pa.array(np.concatenate(needs)).unique().to_numpy()
+            for first in range(0, len(shipments), _VISITS_AT_A_TIME):
+                task, row = np.divmod(shipments[first : first + _VISITS_AT_A_TIME], len(keys))
+                yield batch.take(row).append_column("task", pa.array(task, pa.int32()))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = list(filter(len, batches))
@@ -272,7 +275,7 @@ class RandomForest(Learner):
             random_cuts=self.random_cuts,
             is_category=binning.is_category,
         )
-        return _Growth(roots, frontier if n_rows >= self.min_split_rows else frontier[:0], tree_keys, rules, self.bootstrap)
+        return _Growth(roots, frontier[frontier["rows"] >= self.min_split_rows], tree_keys, rules, self.bootstrap)
 
     def fit(self, training: TrainingSet, seed: int) -> ForestPredictor:
         binning, label = _Binning.of(training.encoding), training.label_summary

@@ -45,8 +45,8 @@ class LinearPredictor(Predictor):
         products = [f"{double_literal(next(remaining))} * {code_column(code.column)}" for code in encoding.scalars]
         terms = [F.expr(" + ".join([double_literal(self.intercept), *products]))]
         for code in encoding.indicators:
-            effects = [*(next(remaining) for _ in code.values), 0.0]
-            terms.append(F.get(constant_array(effects, "double"), F.expr(f"int({code_column(code.column)})")))
+            effects = constant_array([next(remaining) for _ in code.values], "double")
+            terms.append(F.ifnull(code.pick(effects), F.lit(0.0)))
         total = add_up(terms)
         return encoded.withColumn(output, 1 / (1 + F.exp(-total)) if self.logistic else total)
 
@@ -63,11 +63,19 @@ class LinearPredictor(Predictor):
         return cls(**document)
 
 
+def _descend_keeping_signs(weights: np.ndarray, curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
+    """Move the non-zero weights straight towards their joint minimum, stopping where the first one reaches 0."""
+    active, step = weights != 0, np.zeros(len(weights))
+    step[active] = np.linalg.lstsq(curvature[np.ix_(active, active)], (slope - curvature @ weights)[active])[0]
+    shrinking = weights * step < 0
+    return weights + step * np.min(-weights[shrinking] / step[shrinking], initial=1.0)
+
+
 def _minimise(curvature: np.ndarray, slope: np.ndarray, l1: float, max_iterations: int) -> np.ndarray:
     """The ``w`` that minimises ``w' curvature w / 2 - slope' w + l1 |w|``.
 
-    Coordinate descent finds which coefficients are non-zero and their signs. Given those, the minimum solves a
-    linear system, which ends the slow creep that strongly correlated features would otherwise cause.
+    A sweep of coordinate descent decides which coefficients are non-zero. Solving for those together then ends
+    the slow creep that strongly correlated features would otherwise cause.
     """
     if l1 == 0:
         return np.linalg.lstsq(curvature, slope)[0]
@@ -76,15 +84,10 @@ def _minimise(curvature: np.ndarray, slope: np.ndarray, l1: float, max_iteration
         before = weights.copy()
         for no in np.flatnonzero(np.diag(curvature) > 0):
             pull = slope[no] - curvature[no] @ weights + curvature[no, no] * weights[no]
-            weights[no] = np.sign(pull) * max(abs(pull) - l1, 0.0) / curvature[no, no]
+            weights[no] = math.copysign(max(abs(pull) - l1, 0.0), pull) / curvature[no, no]
         if np.abs(weights - before).max() < _TOLERANCE:
             break
-        signs, active = np.sign(weights), weights != 0
-        if np.array_equal(signs, np.sign(before)):
-            exact = np.zeros(len(slope))
-            exact[active] = np.linalg.lstsq(curvature[np.ix_(active, active)], (slope - l1 * signs)[active])[0]
-            if np.array_equal(np.sign(exact), signs) and np.abs(slope - curvature @ exact).max() <= l1 + _TOLERANCE:
-                return exact
+        weights = _descend_keeping_signs(weights, curvature, slope - l1 * np.sign(weights))
     return weights
 
 

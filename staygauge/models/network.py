@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge.columns import ROW_ID
+from staygauge.functions.expressions import hash_share
 from staygauge.models.design import Design
 from staygauge.models.search import Choice, Interval, whole_numbers
 from staygauge.models.training_set import LABEL, Learner, Predictor, TrainingSet
@@ -183,12 +184,13 @@ class Network(Learner):
         if not n_trained:
             return start, validation_error
         weights, momentum, squares = np.split(sums[4:] / n_trained, 3)
-        return _Progress(replace(start.network, weights=weights), momentum, squares, steps / n_trained), validation_error
+        averaged = _Progress(replace(start.network, weights=weights), momentum, squares, steps / n_trained)
+        return averaged, validation_error
 
     def fit(self, training: TrainingSet, seed: int) -> NetworkPredictor:
         label = training.label_summary
         rows = training.shards.select(
-            (F.xxhash64(F.lit("validation"), F.lit(seed), ROW_ID) / 2.0**64 + 0.5 < self.validation_share).alias("aside"),
+            (hash_share(F.xxhash64(F.lit("validation"), F.lit(seed), ROW_ID)) < self.validation_share).alias("aside"),
             ((F.col(LABEL) - label.mean) / label.deviation).alias("target"),
             *training.encoding.code_columns,
         )

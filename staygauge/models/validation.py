@@ -45,7 +45,9 @@ def best_place(scores: Sequence[float | None], higher_is_better: bool = False) -
 def held_out_errors(model: Model, test_rows: DataFrame) -> Row:
     """A rating model's ``regression_report`` on test rows, against the mean rating that it was trained on."""
     scored = model.predict(test_rows, "prediction").select(F.lit("test").alias(SPLIT), RATING, "prediction")
-    train_mean = small_table(test_rows.sparkSession, [("train", model.encoding.label.mean)], f"{SPLIT} string, {RATING} double")
+    train_mean = small_table(
+        test_rows.sparkSession, [("train", model.encoding.label.mean)], f"{SPLIT} string, {RATING} double"
+    )
     return evaluation.regression_report(scored.unionByName(train_mean, allowMissingColumns=True), RATING).first()
 
 
@@ -131,7 +133,8 @@ class CrossValidation:
         """For each fold: its row count, and the RMSE there of predicting the other folds' mean label."""
         means = constant_array((encoding.label.mean for encoding in self.encodings), "double")
         error = evaluation.root_mean_square(F.col(self.problem.label) - F.get(means, FOLD))
-        found = {fold: (n_rows, rmse) for fold, n_rows, rmse in self.rows.groupBy(FOLD).agg(F.count("*"), error).collect()}
+        by_fold = self.rows.groupBy(FOLD).agg(F.count("*"), error)
+        found = {fold: (n_rows, rmse) for fold, n_rows, rmse in by_fold.collect()}
         return [found.get(fold, (0, None)) for fold in self.folds]
 
     def search(self, learner: Learner, trials: int = 20) -> SearchResult:

@@ -61,11 +61,13 @@ def missing_profile(listings: DataFrame) -> DataFrame:
             return ~values.is_marker(cell)
         return values.is_finite(cell) if kinds[name] in ("double", "float") else F.when(F.isnotnull(cell), True)
 
-    cells = listings.select(SOURCE_FILE, F.posexplode(F.array(*map(is_present, kinds))).alias("place", "present"))
+    # Few patterns of gaps occur, so counting those first leaves little to unroll into one row per column.
+    patterns = listings.groupBy(SOURCE_FILE, F.array(*map(is_present, kinds)).alias("pattern")).count()
+    cells = patterns.select(SOURCE_FILE, "count", F.posexplode("pattern").alias("place", "present"))
     counts = cells.groupBy(SOURCE_FILE, "place").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.isnull("present")).alias("n_null"),
-        F.count_if(~F.col("present")).alias("n_disguised"),
+        F.sum("count").alias("n_rows"),
+        F.expr("sum(if(present IS NULL, count, 0)) AS n_null"),
+        F.expr("sum(if(NOT present, count, 0)) AS n_disguised"),
     )
     n_missing = F.col("n_null") + F.col("n_disguised")
     return counts.select(

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from staygauge import columns
 from staygauge.columns import RATING, ROW_ID, SOURCE_FILE
 from staygauge.functions import listing, strict_json, values
-from staygauge.functions.expressions import add_up, indicator, quoted
+from staygauge.functions.expressions import add_up, constant_array, indicator, quoted
 from staygauge.operators.lookup import fix_lookup, join_lookup
 from staygauge.operators.partitioning import use_every_core
 
@@ -60,7 +60,7 @@ def _amenity_items() -> Column:
 
 @cache
 def _amenity_features() -> dict[str, Column]:
-    flags = {flag: listing.has_any("_amenities", names) for flag, names in columns.AMENITY_FLAGS.items()}
+    flags = {flag: listing.has_any("_key_amenities", names) for flag, names in columns.AMENITY_FLAGS.items()}
     return {
         "amenities_count": listing.item_count("amenities", "_amenities"),
         **flags,
@@ -72,7 +72,13 @@ def add_amenity_features(cleaned: DataFrame) -> DataFrame:
     """Count the amenities, flag the key ones and sum the safety equipment, parsing each cell once."""
     if "amenities" not in cleaned.columns:
         return cleaned
-    return cleaned.withColumn("_amenities", _amenity_items()).withColumns(_amenity_features()).drop("_amenities")
+    key_names = constant_array(name for names in columns.AMENITY_FLAGS.values() for name in names)
+    return (
+        cleaned.withColumn("_amenities", _amenity_items())
+        .withColumn("_key_amenities", F.array_intersect("_amenities", key_names))
+        .withColumns(_amenity_features())
+        .drop("_amenities", "_key_amenities")
+    )
 
 
 def _is_given(text: str) -> Column:

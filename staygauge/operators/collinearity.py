@@ -56,7 +56,8 @@ def _pair_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     mean, squares, products = origin[:, None] + drift, squares - sums * drift, products - sums * drift.T
     upper = np.triu_indices(len(origin))
     figures = (n, mean, mean.T, squares, squares.T, products, low, low.T, high, high.T)
-    yield pa.record_batch([*upper, *(figure[upper] for figure in figures)], names=["place_1", "place_2", *_PAIR_FIGURES])
+    by_pair = {name: figure[upper] for name, figure in zip(_PAIR_FIGURES, figures)}
+    yield pa.record_batch({"place_1": upper[0], "place_2": upper[1], **by_pair})
 
 
 def _upper_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -105,7 +105,8 @@ def typical_values(rows: DataFrame, columns: Sequence[str]) -> tuple[dict[str, f
             return {}
         cells = rows.selectExpr(_cells(spec.one_hot, "string")).where("value IS NOT NULL")
         counts = cells.groupBy("place", "value").agg(F.count("*").alias("n"))
-        return {spec.one_hot[place]: mode for place, mode in sorted(counts.groupBy("place").agg(_commonest()).collect())}
+        commonest = counts.groupBy("place").agg(_commonest()).collect()
+        return {spec.one_hot[place]: mode for place, mode in sorted(commonest)}
 
     statistics, modes = run_concurrently(
         rows.sparkSession, lambda: _number_statistics(rows.withColumn(FOLD, F.lit(-1)), spec, folds=0), find_modes

@@ -82,6 +82,10 @@ class OneHotCode:
     def features(self) -> list[str]:
         return [f"cat__{self.column}_{value}" for value in self.values]
 
+    def pick(self, per_value: Column) -> Column:
+        """On encoded rows: the row's element of an array with one for each value; null for an unseen value."""
+        return F.get(per_value, F.expr(f"int({code_column(self.column)})"))
+
 
 @dataclass(frozen=True)
 class Encoding:
@@ -166,7 +170,7 @@ class Encoding:
 
     def active_indicators(self) -> Column:
         """On encoded rows: the names of the indicators that are 1."""
-        names = (F.get(constant_array(code.features), F.expr(f"int({code_column(code.column)})")) for code in self.indicators)
+        names = (code.pick(constant_array(code.features)) for code in self.indicators)
         return F.array_compact(F.array(*names).cast("array<string>"))
 
     def feature_rows(self, rows: DataFrame, key: str) -> DataFrame:

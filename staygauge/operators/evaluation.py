@@ -12,6 +12,8 @@ from staygauge.functions.values import finite, is_finite
 from staygauge.operators.ordering import accumulate, with_range_blocks
 from staygauge.operators.splitting import SPLIT
 
+_CONFUSION_CELLS = ("tn", "fp", "fn", "tp")
+
 
 def prediction_figures(prediction: str = "prediction") -> list[Column]:
     """Aggregates: the number of rows, and the range, mean and sample deviation of their finite predictions."""
@@ -98,7 +100,7 @@ def classification_report(
         scored.where(is_finite(probability))
         .groupBy(*by)
         .agg(
-            *(F.count_if(in_test & (outcome == code)).alias(cell) for code, cell in enumerate(("tn", "fp", "fn", "tp"))),
+            *(F.count_if(in_test & (outcome == code)).alias(cell) for code, cell in enumerate(_CONFUSION_CELLS)),
             F.sum(F.when(in_train, 2 * F.col(label) - 1)).alias("lead"),
         )
     )

@@ -52,10 +52,11 @@ def readable_feature_name(name: ColumnOrName) -> Column:
 
 def top_importances(reports: DataFrame, top: int = 10) -> DataFrame:
     """Each run's most important features. They are sorted inside the row, so nothing is shuffled."""
-    sortable = F.transform(
-        strict_json.members(_section("feature_importance")),
-        lambda entry: F.struct((-strict_json.token_number(entry["token"])).alias("negated"), entry["name"].alias("name")),
-    )
+
+    def sort_key(entry: Column) -> Column:
+        return F.struct((-strict_json.token_number(entry["token"])).alias("negated"), entry["name"].alias("name"))
+
+    sortable = F.transform(strict_json.members(_section("feature_importance")), sort_key)
     leaders = F.slice(F.sort_array(F.filter(sortable, lambda entry: F.isnotnull(entry["negated"]))), 1, top)
     return (
         _parsed(reports)

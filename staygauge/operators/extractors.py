@@ -55,8 +55,8 @@ class ReplayExtractor(Extractor):
 
     def answer(self, requests: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*Reply._fields), "call_id").alias("reply")
-        replies = self.calls.dropna(subset=list(self.keys)).groupBy(*self.keys).agg(latest).select(*self.keys, "reply.*")
-        return join_lookup(requests, replies, self.keys)
+        replies = self.calls.dropna(subset=list(self.keys)).groupBy(*self.keys).agg(latest)
+        return join_lookup(requests, replies.select(*self.keys, "reply.*"), self.keys)
 
 
 @dataclass(frozen=True)

@@ -42,12 +42,15 @@ def fit_centres(listings: DataFrame, clusters: int = 50, starts: int = 10, seed:
         return min(map_concurrently(listings.sparkSession, run, range(starts)))[1]
 
 
+def _squared_gap(column: str, coordinate: float) -> str:
+    return f"pow({column} - {double_literal(coordinate)}, 2)"
+
+
 def assign_clusters(listings: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Add ``geo_cluster``, the nearest centre's number as text, and that centre; null without coordinates."""
-    distances = ", ".join(
-        f"hypot(latitude - {double_literal(lat)}, longitude - {double_literal(lon)})" for lat, lon in centres
-    )
-    nearest = "if(array_min(_distances) < double('inf'), int(array_position(_distances, array_min(_distances))) - 1, null)"
+    distances = ", ".join(f"{_squared_gap('latitude', lat)} + {_squared_gap('longitude', lon)}" for lat, lon in centres)
+    shortest = "array_min(_distances)"
+    nearest = f"if({shortest} < double('inf'), int(array_position(_distances, {shortest})) - 1, null)"
     described = {
         "geo_cluster": F.col("_nearest").cast("string"),
         "center_latitude": F.get(constant_array((lat for lat, _ in centres), "double"), "_nearest"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staygauge.columns import RATING
@@ -20,7 +20,7 @@ _EDGE_TOLERANCE = 1e-9
 def headline_figures(processed: DataFrame) -> DataFrame:
     """One row: the number of listings, mean rating, mean price and the percentage run by superhosts."""
 
-    def mean_of(name: str):
+    def mean_of(name: str) -> Column:
         return F.avg(name if name in processed.columns else F.lit(None).cast("double"))
 
     return processed.agg(
@@ -173,6 +173,23 @@ def amenity_profile(rated: DataFrame) -> DataFrame:
     )
 
 
+def word_profile(rated: DataFrame, text: str, top_from: float = 4.9, low_below: float = 4.5) -> DataFrame:
+    """Per word: the top-rated and the low-rated listings whose text has it, and the log of their odds ratio.
+
+    Half a listing is added to each count, so that a word found on one side only still gets a finite ratio.
+    """
+    extremes = rated.where((F.col(RATING) >= top_from) | (F.col(RATING) < low_below))
+    sides = extremes.select(text, (F.col(RATING) >= top_from).alias("is_top"))
+    counts = (F.count_if("is_top").alias("n_top"), F.count_if(~F.col("is_top")).alias("n_low"))
+    totals = sides.agg(*counts).first()
+
+    def log_odds(side: str) -> Column:
+        return F.ln((F.col(side) + 0.5) / (totals[side] - F.col(side) + 0.5))
+
+    words = sides.select("is_top", F.explode(listing.distinct_words(text)).alias("word"))
+    return words.groupBy("word").agg(*counts).withColumn("log_odds_ratio", log_odds("n_top") - log_odds("n_low"))
+
+
 def approximate_quartiles(cleaned: DataFrame, columns: Sequence[str], by: str, accuracy: int = 2_000) -> DataFrame:
     """Per group and column: the exact count and extremes, and quartiles within ``1 / accuracy`` in rank.
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from staygauge.functions.expressions import hash_share
 from staygauge.operators.lookup import fix_lookup, join_lookup
 
 
@@ -18,7 +19,7 @@ def sample_rows(rows: DataFrame, size: int, key: str, seed: int = 42, by: Sequen
     """
     candidates = size + 10 * math.sqrt(size) + 100
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), key))
-    chance = F.col("_draw") / 2.0**64 + 0.5
+    chance = hash_share(F.col("_draw"))
     if not by:
         return drawn.where(chance * rows.count() <= candidates).orderBy("_draw", key).limit(size).drop("_draw")
     group_sizes = fix_lookup(rows.groupBy(*by).agg(F.count("*").alias("_group_size")))

@@ -53,6 +53,11 @@ def with_cost(priced: DataFrame) -> DataFrame:
     return counted.withColumn("micro_cost", F.expr("input_tokens * input_price + output_tokens * output_price"))
 
 
+def estimated_row_cost() -> Column:
+    """On priced rows: what scoring one listing usually costs, in micro-dollars."""
+    return ESTIMATED_INPUT_TOKENS * F.col("input_price") + ESTIMATED_OUTPUT_TOKENS * F.col("output_price")
+
+
 def cost_estimates(runs: DataFrame, listings: DataFrame, prices: DataFrame) -> DataFrame:
     """What each run would cost if it scored its whole file, and whether that needs confirmation."""
     file_sizes = listings.groupBy(SOURCE_FILE).agg(F.count("*").alias("n_rows"))
@@ -107,7 +112,8 @@ def with_outcome(spend: DataFrame, runs: DataFrame, order: str) -> DataFrame:
         .groupBy("run_id")
         .agg(F.min(order).alias("_stop"))
     )
-    outcome = F.when(F.col(order) == F.col("_stop"), "stop").when(F.col(order) > F.col("_stop"), "over").otherwise("kept")
+    place, stop = F.col(order), F.col("_stop")
+    outcome = F.when(place == stop, "stop").when(place > stop, "over").otherwise("kept")
     return join_lookup(spend, fix_lookup(stops), ["run_id"]).withColumn("outcome", outcome).drop("_stop")
 
 
@@ -115,7 +121,11 @@ def budget_outcomes(calls: DataFrame, runs: DataFrame, prices: DataFrame) -> Dat
     """Each call's cost, its run's spending so far, and what the run's budget means for it."""
     spend = running_spend(calls, prices).select("call_id", "run_id", "micro_cost", "micro_spent")
     return with_outcome(spend, runs, "call_id").select(
-        "call_id", "run_id", dollars("micro_cost").alias("call_cost"), dollars("micro_spent").alias("running_cost"), "outcome"
+        "call_id",
+        "run_id",
+        dollars("micro_cost").alias("call_cost"),
+        dollars("micro_spent").alias("running_cost"),
+        "outcome",
     )
 
 

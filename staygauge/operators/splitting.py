@@ -122,8 +122,9 @@ def consecutive_folds(rows: DataFrame, folds: int = 5, stratify_by: str | None =
 
 
 def number_into_folds(rows: DataFrame, folds: int = 5) -> DataFrame:
-    """Add ``row_index``, the gapless position in ``row_id`` order, and the consecutive ``fold`` that follows from it."""
-    counted = ordering.accumulate(with_range_blocks(rows, ROW_ID), [], [ROW_ID], {"_place": F.lit(1)}, finals={"_n": "_place"})
+    """Add ``row_index``, the gapless position in ``row_id`` order, and the consecutive ``fold`` it falls in."""
+    blocked = with_range_blocks(rows, ROW_ID)
+    counted = ordering.accumulate(blocked, [], [ROW_ID], {"_place": F.lit(1)}, finals={"_n": "_place"})
     size, n_longer = f"(_n DIV {folds})", f"(_n % {folds})"
     fold = f"greatest(row_index DIV ({size} + 1), (row_index - {n_longer}) DIV greatest({size}, 1))"
     numbered = counted.withColumn("row_index", F.col("_place") - 1)

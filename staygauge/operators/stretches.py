@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.columns import ROW_ID, SOURCE_FILE
-from staygauge.operators.lookup import join_lookup
+from staygauge.operators.lookup import MAX_BROADCAST_ROWS, join_lookup
 from staygauge.operators.ordering import number_rows, with_range_blocks
 from staygauge.operators.partitioning import shuffle_width
 
@@ -28,16 +28,19 @@ def with_stretch_limits(runs: DataFrame, listings: DataFrame) -> DataFrame:
     return sized.withColumns(limits).where("first_row < end_row").drop("file_rows")
 
 
-def rows_in_stretches(stretches: DataFrame, positioned: DataFrame) -> DataFrame:
+def rows_in_stretches(stretches: DataFrame, positioned: DataFrame, n_positions: int | None = None) -> DataFrame:
     """One row for each stretch and each of the ``positioned`` rows in it.
 
     Matching on the file alone would pair every run of a large file with every row of it. Instead each stretch is
     cut into pieces, the pieces are spread over the tasks and unrolled, and the join is on the exact position.
+    If ``n_positions``, the stretches' total length, is known to be small, the rows aren't shuffled at all.
     """
     pieces = stretches.withColumn("piece", F.expr(f"explode(sequence(first_row, end_row - 1, {_POSITIONS_PER_PIECE}))"))
     spread = pieces.repartition(shuffle_width(stretches.sparkSession), "run_id", "piece")
     positions = F.expr(f"explode(sequence(piece, least(piece + {_POSITIONS_PER_PIECE}, end_row) - 1))")
     wanted = spread.withColumn(POSITION, positions).drop("piece", "first_row", "end_row")
+    if n_positions is not None and n_positions <= MAX_BROADCAST_ROWS:
+        return F.broadcast(wanted).join(positioned, [SOURCE_FILE, POSITION])
     # Spark's size estimate ignores the unrolling; without the hint it might broadcast billions of positions.
     return wanted.hint("merge").join(positioned, [SOURCE_FILE, POSITION])
 

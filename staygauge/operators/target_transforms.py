@@ -18,7 +18,10 @@ _REFLECTION_POINT = 5.01
 _FORMULAS = {
     "none": (lambda rating: rating, lambda target: target),
     "log1p": (F.log1p, F.expm1),
-    "reflected_log": (lambda rating: -F.ln(_REFLECTION_POINT - rating), lambda target: _REFLECTION_POINT - F.exp(-target)),
+    "reflected_log": (
+        lambda rating: -F.ln(_REFLECTION_POINT - rating),
+        lambda target: _REFLECTION_POINT - F.exp(-target),
+    ),
 }
 TRANSFORM_NAMES = ("none", "log1p", "quantile_normal", "reflected_log")
 
@@ -80,7 +83,8 @@ class QuantileTransform:
 
     def _restored(self, scores: np.ndarray) -> np.ndarray:
         ratings, levels = self._curve()
-        return np.interp(_per_distinct_value(NormalDist().cdf, scores), levels.clip(_LEVEL_MARGIN, 1 - _LEVEL_MARGIN), ratings)
+        reached = _per_distinct_value(NormalDist().cdf, scores)
+        return np.interp(reached, levels.clip(_LEVEL_MARGIN, 1 - _LEVEL_MARGIN), ratings)
 
     def level(self, rating: ColumnOrName) -> Column:
         """From 0 for the lowest fitted rating to 1 for the highest; tied ratings get the middle of their span."""

@@ -4,7 +4,8 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staygauge.columns import CATEGORY_COLUMNS, feature_columns
 from staygauge.operators.encoder_fitting import typical_values
@@ -23,6 +24,12 @@ class FeatureTemplate:
     def is_category(self, column: str) -> bool:
         return column in CATEGORY_COLUMNS or (column in self.modes and column not in self.medians)
 
+    def default(self, column: str) -> Column:
+        """The column's mode or median; without one, null for a category and 0 for a number."""
+        if self.is_category(column):
+            return F.lit(self.modes.get(column)).cast("string")
+        return F.lit(float(self.medians.get(column, 0)))
+
     @classmethod
     def learn(cls, processed: DataFrame) -> "FeatureTemplate":
         """The features of a processed table, with exact medians of numbers and the commonest categories."""

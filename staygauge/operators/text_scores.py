@@ -14,7 +14,7 @@ from staygauge.operators.lookup import join_lookup
 
 
 def with_prompts(listings: DataFrame, fields: Sequence[ReplyField] = TEXT_SCORES) -> DataFrame:
-    """Shorten the prompt texts, and add ``truncated``, ``listing_block`` and the ``prompt`` that asks for ``fields``."""
+    """Shorten the texts, and add ``truncated``, ``listing_block`` and the ``prompt`` that asks for ``fields``."""
     absent = {name: F.lit(None).cast("string") for name in prompts.PROMPT_TEXTS if name not in listings.columns}
     return (
         listings.withColumns(absent)

@@ -31,7 +31,7 @@ FORM_UNKNOWN_RESPONSE_TIME = "Unknown"
 
 
 @cache
-def _given(name: str, is_category: bool, is_numeric: bool) -> Column:
+def _given(name: str, is_category: bool = False, is_numeric: bool = False) -> Column:
     """The uploaded value, or null if it is missing or unusable."""
     if is_numeric and not is_category:
         return values.finite(F.expr(f"double({quoted(name)})"))
@@ -62,11 +62,10 @@ def prepare(uploads: DataFrame, template: FeatureTemplate, keep: Sequence[str] =
     types = {field.name: field.dataType for field in uploads.schema}
     filled = {}
     for name in (*template.columns, *ZERO_STAND_INS, *UPLOAD_SAFETY_FLAGS, "host_response_time"):
-        is_category = template.is_category(name)
-        default = F.lit(template.modes.get(name)).cast("string") if is_category else F.lit(float(template.medians.get(name, 0)))
+        filled[name] = template.default(name)
         if name in types:
-            default = F.ifnull(_given(name, is_category, isinstance(types[name], NumericType)), default)
-        filled[name] = default
+            given = _given(name, template.is_category(name), isinstance(types[name], NumericType))
+            filled[name] = F.ifnull(given, filled[name])
     return uploads.withColumns(filled).withColumns(_derived()).selectExpr(*map(quoted, (*keep, *template.columns)))
 
 
@@ -75,7 +74,7 @@ def with_replied_scores(uploads: DataFrame) -> DataFrame:
     if "response_text" not in uploads.columns:
         return uploads
     typed_in = {
-        f"_typed_{name}": _given(name, False, False) if name in uploads.columns else F.lit(None)
+        f"_typed_{name}": _given(name) if name in uploads.columns else F.lit(None)
         for name in TEXT_SCORE_NAMES
     }
     chosen = {name: F.nvl2("response_text", name, f"_typed_{name}") for name in TEXT_SCORE_NAMES}
@@ -84,7 +83,8 @@ def with_replied_scores(uploads: DataFrame) -> DataFrame:
 
 def with_form_answers(requests: DataFrame, city_centers: DataFrame) -> DataFrame:
     """Fill in what the form doesn't ask: the position is the centre of the chosen city, unknown for other cities."""
-    centred = join_lookup(requests.drop("latitude", "longitude"), city_centers.select("city", "latitude", "longitude"), ["city"])
+    position = ("latitude", "longitude")
+    centred = join_lookup(requests.drop(*position), city_centers.select("city", *position), ["city"])
     return centred.withColumns(
         {
             "maximum_nights": F.lit(FORM_MAXIMUM_NIGHTS),

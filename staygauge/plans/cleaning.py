@@ -9,12 +9,12 @@ from staygauge.operators import audit, cleaning
 from staygauge.operators.cleaning import CleaningOptions
 from staygauge.plans.inputs import cleaned_listings, load_table, raw_listings
 from staygauge.sources.listing_csv import parse_files
-from staygauge.sources.tables import small_table
+from staygauge.sources.tables import single_row
 from staygauge.sources.workspace import output_folder
 
-_FILE_SUMMARY = (
-    "files_read", "files_skipped", "rows_quarantined", "original_rows", "original_cols",
-    "rows_dropped_missing_target", "duplicates_removed", "final_rows", "final_cols",
+_FILE_SUMMARY_SCHEMA = (
+    "files_read bigint, files_skipped bigint, rows_quarantined bigint, original_rows bigint, original_cols bigint, "
+    "rows_dropped_missing_target bigint, duplicates_removed bigint, final_rows bigint, final_cols bigint"
 )
 
 
@@ -32,8 +32,7 @@ def preprocess_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the unread export files into one processed CSV table, and return the counts of that job."""
     folder, files = output_folder(spark, "preprocess_listing_files"), load_table(spark, data_dir, "listing_files")
     summary = preprocess.preprocess_files(spark, files, f"{folder}/processed.csv", f"{folder}/summary.json").summary
-    schema = ", ".join(f"{name} bigint" for name in _FILE_SUMMARY)
-    return small_table(spark, [[summary[name] for name in _FILE_SUMMARY]], schema)
+    return single_row(spark, summary, _FILE_SUMMARY_SCHEMA)
 
 
 def _preprocess(spark: SparkSession, data_dir: str, feature_set: str) -> DataFrame:

@@ -7,7 +7,7 @@ from staygauge.functions.prompts import EXTENDED_ATTRIBUTES, TEXT_SCORE_NAMES
 from staygauge.jobs.enrich import enrich
 from staygauge.operators import spending, stretches, text_scores
 from staygauge.operators.extractors import ReplayExtractor
-from staygauge.plans.inputs import load_table, raw_listings
+from staygauge.plans.inputs import calls_to_parse, load_table, raw_listings, stored_text_scores
 from staygauge.sources.sinks import write_and_reopen
 from staygauge.sources.workspace import output_folder
 
@@ -32,24 +32,24 @@ def render_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_llm_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five text scores in each call's raw reply, with neutral defaults for anything unusable."""
-    return text_scores.call_scores(_calls(spark, data_dir), "listing_id")
+    return text_scores.call_scores(calls_to_parse(spark, data_dir), "listing_id")
 
 
 def parse_extended_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four further text attributes, for the calls whose reply gives any."""
-    return text_scores.call_attributes(_calls(spark, data_dir), EXTENDED_ATTRIBUTES)
+    return text_scores.call_attributes(calls_to_parse(spark, data_dir), EXTENDED_ATTRIBUTES)
 
 
 def merge_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the listings with their latest readable text scores added, and return those scores."""
-    merged = text_scores.attach_scores(raw_listings(spark, data_dir), text_scores.current_scores(_calls(spark, data_dir)))
+    merged = text_scores.attach_scores(raw_listings(spark, data_dir), stored_text_scores(spark, data_dir))
     written = write_and_reopen(merged, f"{output_folder(spark, 'merge_text_scores')}/listings")
     return written.select(ROW_ID, "id", "enriched", *TEXT_SCORE_NAMES)
 
 
 def text_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and spread of each text score in each enrichment run."""
-    return text_scores.score_summary(text_scores.call_scores(_calls(spark, data_dir), "run_id"), ["run_id"])
+    return text_scores.score_summary(text_scores.call_scores(calls_to_parse(spark, data_dir), "run_id"), ["run_id"])
 
 
 def enrichment_cost_estimate(spark: SparkSession, data_dir: str) -> DataFrame:

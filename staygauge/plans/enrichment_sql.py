@@ -16,7 +16,8 @@ _NUMBERS = (*TEXT_SCORE_NAMES, *_EXTENDED_NUMBERS)
 READ_CALLS = f"""(
     WITH calls AS (SELECT *, {sql.trimmed("response_text")} AS bare FROM (SELECT DISTINCT * FROM llm_calls)),
     unfenced AS (
-        SELECT *, if(starts_with(bare, '```'), array_to_string(string_split(bare, chr(10))[2:-2], chr(10)), bare) AS body
+        SELECT *,
+            if(starts_with(bare, '```'), array_to_string(string_split(bare, chr(10))[2:-2], chr(10)), bare) AS body
         FROM calls),
     members AS (
         SELECT *, {each(sql.member("reply", "'@'") + " AS @", ("target_audience", *_NUMBERS))}
@@ -41,7 +42,7 @@ PRICED_CALLS = f"""(
 _COVERED_ROWS = """(
     SELECT run_id, model_name, max_cost, original_index, row_id, id AS listing_id
     FROM llm_runs JOIN (
-        SELECT row_id, id, source_file, row_number() OVER (PARTITION BY source_file ORDER BY row_id) - 1 AS original_index
+        SELECT *, row_number() OVER (PARTITION BY source_file ORDER BY row_id) - 1 AS original_index
         FROM raw_listings) USING (source_file)
     WHERE original_index >= coalesce(start_row, 0)
         AND (max_rows IS NULL OR original_index < coalesce(start_row, 0)::HUGEINT + max_rows))"""

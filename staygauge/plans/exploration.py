@@ -58,6 +58,11 @@ def amenity_rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.amenity_profile(rated_listings(spark, data_dir, "amenities"))
 
 
+def description_word_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which description words go with ratings from 4.9 and which with those below 4.5, to revise the keyword lists."""
+    return profiling.word_profile(rated_listings(spark, data_dir, "description"), "description")
+
+
 def price_rating_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of 5,000 listings priced at most 500, for a plot of price against rating."""
     return reports.price_sample(rated_listings(spark, data_dir, "city", "price"))

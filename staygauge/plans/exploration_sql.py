@@ -64,3 +64,13 @@ FROM (
     SELECT rating, unnest({sql.string_items("document")}) AS amenity
     FROM (SELECT rating, {sql.strict_json("amenities")} AS document FROM {RATED_LISTINGS}))
 GROUP BY amenity"""
+
+DESCRIPTION_WORD_PROFILE_SQL = rf"""
+WITH sides AS (
+    SELECT regexp_replace(lower({present("description")}), '<[^<>]*>', ' ', 'g') AS text, rating >= 4.9 AS is_top,
+        count(*) FILTER (is_top) OVER () AS all_top, count(*) FILTER (NOT is_top) OVER () AS all_low
+    FROM {RATED_LISTINGS} WHERE rating >= 4.9 OR rating < 4.5)
+SELECT word, count(*) FILTER (is_top) AS n_top, count(*) FILTER (NOT is_top) AS n_low,
+    ln((n_top + 0.5) / (max(all_top) - n_top + 0.5) / (n_low + 0.5) * (max(all_low) - n_low + 0.5)) AS log_odds_ratio
+FROM (SELECT *, unnest(list_distinct(regexp_extract_all(text, '[\pL\pM]+'))) AS word FROM sides)
+GROUP BY word"""

@@ -1,7 +1,6 @@
 """Preparing listings for models: splits, folds, encodings, target transforms and location clusters."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from staygauge.columns import RATING, ROW_ID, TARGET_ENCODED_COLUMNS, feature_columns
 from staygauge.functions.ratings import is_excellent

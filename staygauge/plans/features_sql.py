@@ -76,7 +76,8 @@ known AS (
         list_sort(list_distinct(list(CASE WHEN rating IS NOT NULL THEN value END))) AS categories
     FROM filled GROUP BY name)
 SELECT row_id,
-    flatten(list(list_transform(categories, lambda category: (category = value)::INTEGER) ORDER BY place)) AS indicators,
+    flatten(list(list_transform(categories, lambda category: (category = value)::INTEGER) ORDER BY place))
+        AS indicators,
     flatten(list(if(list_contains(categories, value), ['cat__' || name || '_' || value], []) ORDER BY place))
         AS active_features
 FROM filled JOIN known USING (name) GROUP BY row_id"""

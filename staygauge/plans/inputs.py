@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from staygauge.columns import RATING, ROW_ID
-from staygauge.operators import cleaning
+from staygauge.operators import cleaning, text_scores
 from staygauge.operators.cleaning import CleaningOptions
+from staygauge.operators.partitioning import use_every_core
 from staygauge.session import apply_runtime_settings
 from staygauge.sources.workspace import materialize
 
@@ -32,3 +33,13 @@ def rated_listings(spark: SparkSession, data_dir: str, *columns: str) -> DataFra
 def processed_listings(spark: SparkSession, data_dir: str, options: CleaningOptions = CleaningOptions()) -> DataFrame:
     """The processed table, stored once because training reads it many times."""
     return materialize(cleaning.process_listings(raw_listings(spark, data_dir), options), "processed")
+
+
+def calls_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The call log, for queries that read every reply."""
+    return use_every_core(load_table(spark, data_dir, "llm_calls"), "call_id")
+
+
+def stored_text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of text scores for each listing that has a readable call."""
+    return text_scores.current_scores(calls_to_parse(spark, data_dir))

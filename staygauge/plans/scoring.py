@@ -11,7 +11,7 @@ from staygauge.operators import cleaning, text_scores, uploads
 from staygauge.operators.cleaning import CleaningOptions
 from staygauge.operators.deliveries import once_each
 from staygauge.operators.template import FeatureTemplate
-from staygauge.plans.inputs import load_table, processed_listings, raw_listings
+from staygauge.plans.inputs import load_table, processed_listings, raw_listings, stored_text_scores
 from staygauge.plans.training import fit_and_save
 from staygauge.sources.workspace import materialize, output_folder
 
@@ -48,7 +48,8 @@ def score_prepared_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted rating of each request, however few of the columns it gives."""
     folder = output_folder(spark, "score_raw_uploads")
-    model_path, template_path = fit_and_save(processed_listings(spark, data_dir)), save_template(spark, data_dir, folder)
+    model_path = fit_and_save(processed_listings(spark, data_dir))
+    template_path = save_template(spark, data_dir, folder)
     requests = once_each(_uploads(spark, data_dir), "request_id")
     scored = score.score_raw(spark, model_path, template_path, requests, f"{folder}/predictions.csv")
     return scored.select("request_id", "upload_id", "prediction")
@@ -57,7 +58,7 @@ def score_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the uploaded files, scored by a model that also uses text scores, with its upload's figures."""
     folder = output_folder(spark, "batch_scoring_report")
-    known_scores = text_scores.current_scores(load_table(spark, data_dir, "llm_calls"))
+    known_scores = stored_text_scores(spark, data_dir)
     training = text_scores.attach_scores(cleaning.process_listings(raw_listings(spark, data_dir)), known_scores)
     model_path = fit_and_save(materialize(training.drop("enriched"), "with-text-scores"))
     requests = once_each(_uploads(spark, data_dir).where(F.col("channel") == "file"), "request_id")
@@ -71,7 +72,8 @@ def batch_scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each form request's predicted rating, placed at its city's centre, and its distance from the average."""
     model = Model.load(spark, fit_and_save(processed_listings(spark, data_dir)))
-    forms, centres = _uploads(spark, data_dir).where(F.col("channel") == "form"), load_table(spark, data_dir, "city_centers")
+    forms = _uploads(spark, data_dir).where(F.col("channel") == "form")
+    centres = load_table(spark, data_dir, "city_centers")
     scored = score.predict_forms(forms, centres, model, _template(spark, data_dir), model.encoding.label.mean)
     return once_each(
         scored,

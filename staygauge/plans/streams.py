@@ -31,7 +31,8 @@ def stream_preprocess_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's predicted rating, appended exactly once as uploads arrive."""
     folder = output_folder(spark, "stream_score_uploads")
-    model_path, template_path = fit_and_save(processed_listings(spark, data_dir)), save_template(spark, data_dir, folder)
+    model_path = fit_and_save(processed_listings(spark, data_dir))
+    template_path = save_template(spark, data_dir, folder)
     output = f"{folder}/predictions"
     uploads = load_table(spark, data_dir, "listing_uploads")
     replay(uploads, lambda requests: predictions.score_uploads(requests, model_path, template_path, output))

@@ -13,15 +13,16 @@ from staygauge.models.problems import ExcellentClassification, Problem, RatingRe
 from staygauge.models.training_set import Learner
 from staygauge.plans.inputs import load_table, processed_listings
 from staygauge.sources import storage
-from staygauge.sources.tables import read_processed, small_table
+from staygauge.sources.tables import read_processed, single_row, small_table
 from staygauge.sources.workspace import output_folder
 
 # The gradient-boosting settings that did best in past searches.
 BEST_BOOSTING_SETTINGS = {"n_trees": 200, "max_depth": 5, "min_split_rows": 5, "learning_rate": 0.05}
 
-_END_TO_END_COUNTS = ("original_rows", "final_rows", "n_test", "n_predictions")
-_END_TO_END_FIGURES = (
-    "rating_mean", "prediction_min", "prediction_max", "prediction_mean", "prediction_std", "test_rmse", "dummy_rmse",
+_END_TO_END_SCHEMA = (
+    "original_rows bigint, final_rows bigint, n_test bigint, n_predictions bigint, rating_mean double, "
+    "prediction_min double, prediction_max double, prediction_mean double, prediction_std double, "
+    "test_rmse double, dummy_rmse double"
 )
 
 
@@ -45,7 +46,8 @@ def _predicted_ratings(spark: SparkSession, data_dir: str, options: TrainingOpti
 
 def _with_predicted_class(scored: DataFrame) -> DataFrame:
     place = scored.columns.index("probability") + 1
-    return scored.select(*scored.columns[:place], predicted_class("probability").alias("predicted"), *scored.columns[place:])
+    predicted = predicted_class("probability").alias("predicted")
+    return scored.select(*scored.columns[:place], predicted, *scored.columns[place:])
 
 
 def train_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,5 +128,4 @@ def rating_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         **metrics,
         "rating_mean": read_processed(spark, files.processed).agg(F.avg(RATING)).first()[0],
     }
-    schema = ", ".join([*(f"{name} bigint" for name in _END_TO_END_COUNTS), *(f"{name} double" for name in _END_TO_END_FIGURES)])
-    return small_table(spark, [[figures[name] for name in (*_END_TO_END_COUNTS, *_END_TO_END_FIGURES)]], schema)
+    return single_row(spark, figures, _END_TO_END_SCHEMA)

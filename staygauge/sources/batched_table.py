@@ -53,6 +53,10 @@ class BatchedTable:
         """The rows of all batches."""
         return self._read().drop("batch")
 
+    def rows_matching(self, arrived: DataFrame, key: str) -> DataFrame:
+        """The stored rows with one of the arrived keys. If those are few, the table is scanned but not shuffled."""
+        return self.rows().join(arrived.select(key).distinct(), key, "left_semi")
+
     def current(self, keys: Sequence[str]) -> DataFrame:
         """For a table whose batches hold changed rows, at most one per key each: every key's latest row."""
         age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))

@@ -44,7 +44,8 @@ class ChatEndpoint:
         headers = {"Content-Type": "application/json"}
         if key := os.environ.get(self.key_variable):
             headers["Authorization"] = f"Bearer {key}"
-        request = urllib.request.Request(f"{self.base_url.rstrip('/')}/chat/completions", json.dumps(body).encode(), headers)
+        url = f"{self.base_url.rstrip('/')}/chat/completions"
+        request = urllib.request.Request(url, json.dumps(body).encode(), headers)
         for attempt in range(self.retries):
             try:
                 return json.loads(self.send(request, self.timeout_seconds))
@@ -57,5 +58,6 @@ class ChatEndpoint:
     def __call__(self, request: Request) -> Reply:
         message = {"role": "user", "content": request.prompt}
         answer = self._post({"model": request.model_name, "max_tokens": self.max_tokens, "messages": [message]})
+        text = answer["choices"][0]["message"]["content"]
         usage = answer.get("usage") or {}
-        return Reply(answer["choices"][0]["message"]["content"], usage.get("prompt_tokens"), usage.get("completion_tokens"))
+        return Reply(text, usage.get("prompt_tokens"), usage.get("completion_tokens"))

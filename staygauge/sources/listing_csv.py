@@ -70,9 +70,10 @@ class ParsedFiles:
 
     def manifest(self) -> DataFrame:
         """One row per file: whether it was 'absent', 'empty' or 'loaded', and what it held."""
+        outcome = F.when(F.count("header") > 0, "loaded").when(F.bool_or("arrived"), "empty").otherwise("absent")
         n_absent = F.array_size(F.array_except(constant_array(self.columns), "header"))
         return self.rows.groupBy("file_id").agg(
-            F.expr("CASE WHEN count(header) > 0 THEN 'loaded' WHEN any(arrived) THEN 'empty' ELSE 'absent' END AS outcome"),
+            outcome.alias("outcome"),
             F.ifnull(F.max(F.array_size("header")), F.lit(0)).alias("n_columns"),
             F.ifnull(F.max(n_absent), F.lit(0)).alias("n_absent_columns"),
             F.expr("count_if(record_no > 0 AND overlong_record IS NULL) AS n_loaded"),
@@ -189,7 +190,8 @@ def parse_paths(
     listed = fix_lookup(listed.withColumn("file_id", F.row_number().over(Window.orderBy("file_name")).cast("bigint")))
     file_ids = listed.drop("is_long")
 
-    texts = spark.read.text(readable, wholetext=True).where(~is_long).select(file_name, F.col("value").alias("csv_text"))
+    whole_files = spark.read.text(readable, wholetext=True).where(~is_long)
+    texts = whole_files.select(file_name, F.col("value").alias("csv_text"))
     records = _records_of_texts(files.unionByName(join_lookup(texts, file_ids, ["file_name"])), columns)
     if not listed.where("is_long").isEmpty():
         lines = spark.read.text(readable, lineSep="\n").where(is_long).select(

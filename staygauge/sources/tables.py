@@ -1,6 +1,6 @@
 """Reading tables, and turning a few computed rows into one."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cache
 
 import pyarrow as pa
@@ -89,3 +89,8 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def single_row(spark: SparkSession, figures: Mapping[str, object], schema: str) -> DataFrame:
+    """The figures that the schema names, as a table of one row."""
+    return small_table(spark, [[figures[name] for name in StructType.fromDDL(schema).names]], schema)

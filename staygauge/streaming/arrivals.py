@@ -34,7 +34,8 @@ def feed_table(
         else:
             table.add_batch(prepare(rows, batch), batch)
 
-    return stream.writeStream.outputMode("update").option("checkpointLocation", table.checkpoint_path).foreachBatch(store)
+    writer = stream.writeStream.outputMode("update").foreachBatch(store)
+    return writer.option("checkpointLocation", table.checkpoint_path)
 
 
 def replay(

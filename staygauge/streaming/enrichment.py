@@ -28,7 +28,8 @@ def enrich_new_listings(
             .select("listing_id", "earliest.*", F.lit(model_name).alias("model_name"))
         )
         if table.batch_count():
-            requests = requests.join(table.rows(), "listing_id", "left_anti")
+            stored = table.rows_matching(arrived.selectExpr("id AS listing_id"), "listing_id")
+            requests = requests.join(stored, "listing_id", "left_anti")
         replies = extractor.answer(text_scores.with_prompts(requests))
         return text_scores.with_reply_fields(replies).select("listing_id", "parsed", *TEXT_SCORE_NAMES)
 

@@ -13,6 +13,7 @@ from staygauge.operators import cleaning
 from staygauge.operators.cleaning import CleaningOptions
 from staygauge.sources.batched_table import BatchedTable
 from staygauge.sources.listing_csv import parse_files
+from staygauge.sources.workspace import materialize
 from staygauge.streaming.arrivals import feed_table
 
 _FINGERPRINT = "fingerprint"
@@ -64,8 +65,10 @@ def maintain_processed(
         fresh = cleaning.select_feature_set(marked, options.feature_set)
         if not table.batch_count():
             return fresh
-        stored = table.rows().selectExpr(f"{_FINGERPRINT} AS stored_fingerprint", f"{ROW_ID} AS stored_row_id")
-        return fresh.join(stored, F.expr(f"{_FINGERPRINT} = stored_fingerprint AND stored_row_id <= {ROW_ID}"), "left_anti")
+        fresh = materialize(fresh, "arrived")
+        stored = table.rows_matching(fresh, _FINGERPRINT).alias("stored")
+        is_known = F.expr(f"fresh.{_FINGERPRINT} = stored.{_FINGERPRINT} AND stored.{ROW_ID} <= fresh.{ROW_ID}")
+        return fresh.alias("fresh").join(stored, is_known, "left_anti")
 
     return feed_table(listings, table, changes)
 

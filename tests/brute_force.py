@@ -73,7 +73,8 @@ def linear_predictions(fitting: pd.DataFrame, rows: pd.DataFrame, solve=ridge, *
 
 
 def logistic_probabilities(fitting: pd.DataFrame, rows: pd.DataFrame, c_value: float = 1.0) -> np.ndarray:
-    known, given = (encode(fitting.drop(columns="city"), table, ()).assign(one=1).to_numpy() for table in (fitting, rows))
+    fitting = fitting.drop(columns="city")
+    known, given = (encode(fitting, table, target_encoded=()).assign(one=1).to_numpy() for table in (fitting, rows))
     penalty = np.diag([1 / c_value] * (known.shape[1] - 1) + [0])
     labels, weights = (fitting[RATING] >= 4.8).to_numpy(), np.zeros(known.shape[1])
     for _ in range(25):

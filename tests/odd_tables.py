@@ -27,7 +27,7 @@ _LISTINGS = _cycled(
         "source_file": ["big.csv", "big.csv", "None", "small file.csv"],
         "id": [1, 2, 3, None, 2, 4, 5],
         "host_id": [9, 9, None, 8, 9, 7],
-        "city": ["Aville", "aville", "Aville ", "N/A", None, "Ölby", "Aville"],
+        "city": ["Aville", "aville", "Aville ", "N/A", None, "\xd6lby", "Aville"],
         "neighbourhood_cleansed": ["North", "South", "", None, "Pier"],
         "property_type": ["Hut", "Loft", "null", "Boat"],
         "room_type": ["Entire home/apt", "Private room", "private room", None, "NA"],

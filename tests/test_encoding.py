@@ -80,7 +80,8 @@ def test_an_unknown_transform_is_refused(spark):
 def test_quantile_levels_are_mid_ranks(spark, request, folder):
     found = frame(features.transform_target(spark, request.getfixturevalue(folder)), "rating")
     ratings = found.rating
-    expected = ((ratings.rank() - 1) / (len(found) - 1)).mask(ratings == ratings.max(), 1).mask(ratings == ratings.min(), 0)
+    mid_ranks = (ratings.rank() - 1) / (len(found) - 1)
+    expected = mid_ranks.mask(ratings == ratings.max(), 1).mask(ratings == ratings.min(), 0)
     np.testing.assert_allclose(found.quantile_level, expected, atol=0.0005)
     assert found.quantile_level.is_monotonic_increasing
     np.testing.assert_allclose(found.normal_target, found.quantile_level.clip(1e-7, 1 - 1e-7).map(NormalDist().inv_cdf))

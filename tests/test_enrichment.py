@@ -5,7 +5,6 @@ import time
 import urllib.error
 from collections import Counter
 from dataclasses import dataclass
-from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -16,7 +15,6 @@ from staygauge.jobs.enrich import EnrichmentOptions, enrich, make_extractor
 from staygauge.operators.extractors import Extractor, FunctionExtractor, Reply, Request
 from staygauge.plans.enrichment import render_prompts
 from staygauge.sources.chat_endpoint import ChatEndpoint
-from staygauge.sources.tables import small_table
 from tests.support import frame
 
 
@@ -77,7 +75,7 @@ def _enrich(spark, folder, extractor, max_cost, **options):
         "id AS run_id", "'f' AS source_file", "'m' AS model_name", "1L AS start_row", "bigint(null) AS max_rows",
         f"cast({max_cost} AS decimal(14,4)) AS max_cost",
     )
-    prices = small_table(spark, [("m", Decimal(1000), Decimal(0))], "model_name string, input_price decimal, output_price decimal")
+    prices = spark.range(1).selectExpr("'m' AS model_name", "1000.00 AS input_price", "0.00 AS output_price")
     return enrich(spark, listings, runs, prices, extractor, str(folder), EnrichmentOptions(**options))
 
 

@@ -77,7 +77,8 @@ def test_a_rating_on_a_limit_goes_up(spark):
 
 def test_constant_array_keeps_any_text_and_every_digit(spark):
     texts, numbers = ["", "it's", '"\\', "\n\N{OCTOPUS}", None], [0.1 + 0.2, 1e-300, -0.0]
-    assert tuple(spark.range(1).select(constant_array(texts), constant_array(numbers, "double")).first()) == (texts, numbers)
+    found = spark.range(1).select(constant_array(texts), constant_array(numbers, "double")).first()
+    assert tuple(found) == (texts, numbers)
 
 
 def _refuse(constant):

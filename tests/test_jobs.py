@@ -73,6 +73,22 @@ def test_raw_rows_come_back_unchanged_with_a_prediction(run, folder, tmp_path):
         run(f"predict {tmp_path}/mine.csv --model {folder}/model --template {tmp_path}/lost.json --output {tmp_path}/x")
 
 
+def test_a_saved_model_is_judged_on_the_test_rows_of_its_training(run, folder, tmp_path):
+    run(f"evaluate {folder}/processed.csv --model {folder}/model --output {tmp_path}")
+    (report,) = (json.loads(text) for part in tmp_path.glob("metrics.json/part-*") if (text := part.read_text()))
+    assert report["test_rmse"] == pytest.approx(read_document(folder / "metrics.json")["metrics"]["test_rmse"])
+    assert _written(tmp_path / "residual_histogram.csv").n_rows.sum() == 30
+    assert len(_written(tmp_path / "sampled_predictions.csv")) == 30
+
+
+def test_the_leaderboard_skips_absent_and_unreadable_metrics_files(run, folder, tmp_path):
+    (tmp_path / "cut off.json").write_text('{"metrics": {"test_rmse": 0.0')
+    run(f"leaderboard {folder}/metrics.json '{tmp_path}/cut off.json' {tmp_path}/lost.json --output {tmp_path}/out")
+    (best,) = _written(tmp_path / "out/leaderboard.csv").itertuples()
+    assert (best.model_type, best.target_transform, best.feature_set, best.place) == ("ridge", "none", "lean", 1)
+    assert best.path.endswith("/metrics.json")
+
+
 def test_exploration_writes_the_charts_that_the_columns_allow(run, folder, tmp_path):
     run(f"explore {folder}/processed.csv --output {tmp_path}")
     assert not (tmp_path / "room_types.csv").exists()
@@ -88,7 +104,8 @@ def test_text_scores_and_clusters_extend_a_processed_table(spark, run, folder, t
         "1000000L AS input_tokens", "0L AS output_tokens", "string(null) AS error_text",
     )
     calls.write.parquet(f"{tmp_path}/calls")
-    enrich = f"enrich '{folder}/my city.csv' --extractor replay --source {tmp_path}/calls --model-name m --output {tmp_path}/e"
+    replayed = f"--extractor replay --source {tmp_path}/calls --model-name m"
+    enrich = f"enrich '{folder}/my city.csv' {replayed} --output {tmp_path}/e"
     run(f"{enrich} --estimate-only --sample 10")
     assert "|10 " in capsys.readouterr().out and not (tmp_path / "e").exists()
     run(f"{enrich} --start-row 5 --max-rows 20 --max-cost 4")
@@ -113,7 +130,8 @@ def test_test_ratings_and_storage_order_never_influence_a_prediction(spark, tmp_
 
 def test_a_sweep_ends_with_all_features(spark, tmp_path):
     rows = spark.createDataFrame(pa.Table.from_pandas(LISTINGS))
-    sweep = sweep_feature_counts(spark, rows, f"{tmp_path}/s.json", sizes=[2, 99], forest=RandomForest(n_trees=10), folds=2)
+    forest = RandomForest(n_trees=10)
+    sweep = sweep_feature_counts(spark, rows, f"{tmp_path}/sweep.json", sizes=[2, 99], forest=forest, folds=2)
     small, whole = sweep.collect()
     assert (set(small.features), whole.n_features) == ({"amenities_count", "host_is_superhost"}, 7)
 

@@ -92,6 +92,7 @@ def test_file_summary_matches_an_independent_count(spark, request, tmp_path, fol
     pq.write_table(pa.Table.from_pylist(loaded, schema), tmp_path / "raw_listings.parquet")
     processed = run_sql(tmp_path, PREPROCESS_LISTINGS_SQL)
     n_read, n_rated = sum(file["outcome"] == "loaded" for file in manifest), sum(file["n_rated"] for file in manifest)
+    odd_columns = ["row_id", "id", "price", "log_price", RATING]
     assert cleaning.preprocess_listing_files(spark, tables).first().asDict() == {
         "files_read": n_read,
         "files_skipped": len(manifest) - n_read,
@@ -101,7 +102,7 @@ def test_file_summary_matches_an_independent_count(spark, request, tmp_path, fol
         "rows_dropped_missing_target": len(records) - n_rated,
         "duplicates_removed": n_rated - processed.num_rows,
         "final_rows": processed.num_rows,
-        "final_cols": processed.num_columns if folder == "data_dir" else len(["row_id", "id", "price", "log_price", RATING]),
+        "final_cols": processed.num_columns if folder == "data_dir" else len(odd_columns),
     }
 
 
@@ -132,7 +133,8 @@ def exports(tmp_path):
 def test_files_with_differing_columns_become_one_table(spark, tmp_path, exports, caplog):
     with caplog.at_level(logging.WARNING):
         result = preprocess_files(spark, exports, f"{tmp_path}/out.csv", f"{tmp_path}/summary.json")
-    assert result.table.columns == ["row_id", "id", "price", "host_experience_days", "price_per_person", "log_price", RATING]
+    features = ["host_experience_days", "price_per_person", "log_price"]
+    assert result.table.columns == ["row_id", "id", "price", *features, RATING]
     found = result.table.select("id", "host_experience_days", "price_per_person", RATING)
     assert sorted(map(tuple, found.collect())) == [(1, 10, 25, 4.5), (4, 0, None, 3)]
     assert "lost.csv" in caplog.text and "'price': 1" in caplog.text
@@ -140,7 +142,7 @@ def test_files_with_differing_columns_become_one_table(spark, tmp_path, exports,
     assert summary == result.summary
     assert (summary["files_read"], summary["files_skipped"], summary["duplicates_removed"]) == (2, 2, 1)
     assert summary["columns_dropped"] == ["host_since"]
-    assert summary["features_created"] == ["host_experience_days", "price_per_person", "log_price"]
+    assert summary["features_created"] == features
 
 
 def test_cleaning_options(spark, tmp_path, exports):

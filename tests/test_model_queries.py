@@ -79,7 +79,8 @@ def test_logistic_probabilities(spark, data_dir, processed):
 
 def test_unrated_listings_are_scored_too(spark, data_dir, processed, outputs):
     found = frame(scoring.score_prepared_listings(spark, data_dir), "row_id")
-    np.testing.assert_allclose(found.dropna(subset=RATING).prediction, brute_force.linear_predictions(processed, processed))
+    expected = brute_force.linear_predictions(processed, processed)
+    np.testing.assert_allclose(found.dropna(subset=RATING).prediction, expected)
     assert found[RATING].isna().any() and found.prediction.notna().all()
     written = pd.concat(map(pd.read_csv, outputs.glob("*/predictions.csv/part-*")))
     assert written.shape == (len(found), processed.shape[1] + 1)
@@ -117,7 +118,8 @@ def test_upload_report_uses_replied_scores(spark, data_dir, with_scores, prepare
     np.testing.assert_array_equal(found[SCORES], expected[SCORES])
     predictions = brute_force.linear_predictions(with_scores.drop(columns="enriched"), expected)
     np.testing.assert_allclose(found.predicted_rating, predictions)
-    for figure, column in {"size": "upload_rows", "mean": "upload_mean", "min": "upload_min", "max": "upload_max"}.items():
+    per_upload = {"size": "upload_rows", "mean": "upload_mean", "min": "upload_min", "max": "upload_max"}
+    for figure, column in per_upload.items():
         np.testing.assert_allclose(found[column], found.groupby("upload_id").predicted_rating.transform(figure))
 
     def written(name: str) -> pd.DataFrame:
@@ -134,7 +136,8 @@ def test_ridge_cross_validation(spark, data_dir, processed):
     found, errors = frame(tuning.cross_validate_ridge(spark, data_dir), "fold"), _cv_errors(processed)
     np.testing.assert_allclose(found.fold_rmse, errors)
     np.testing.assert_allclose(found[["cv_rmse_mean", "cv_rmse_std"]], [[np.mean(errors), np.std(errors)]] * 5)
-    baselines = [(len(held), rmse(held[RATING], rest[RATING].mean())) for rest, held in brute_force.consecutive_folds(processed)]
+    folds = brute_force.consecutive_folds(processed)
+    baselines = [(len(held), rmse(held[RATING], rest[RATING].mean())) for rest, held in folds]
     np.testing.assert_allclose(found[["n_test", "dummy_rmse"]], baselines)
 
 
@@ -180,10 +183,10 @@ def test_logistic_search(spark, data_dir, processed):
     trials = frame(tuning.tune_logistic(spark, data_dir), "trial")
     assert trials.c_value.tolist() == [0.01, 0.1, 1, 10] and trials.is_best.idxmax() == trials.cv_auc_mean.idxmax()
     for trial in trials.itertuples():
-        areas = [
-            pairwise_auc(excellent[held], brute_force.logistic_probabilities(processed[~held], processed[held], trial.c_value))
-            for held in (folds == fold for fold in range(5))
-        ]
+        areas = []
+        for held in (folds == fold for fold in range(5)):
+            probabilities = brute_force.logistic_probabilities(processed[~held], processed[held], trial.c_value)
+            areas.append(pairwise_auc(excellent[held], probabilities))
         assert (trial.cv_auc_mean, trial.cv_auc_std) == pytest.approx((np.mean(areas), np.std(areas)), abs=1e-4)
 
 
@@ -214,12 +217,13 @@ def test_rating_models_beat_the_mean_and_say_so_in_their_metrics(spark, data_dir
     error, baseline = rmse(test.rating, test.prediction), rmse(test.rating, train.rating.mean())
     assert error <= 0.97 * baseline
     saved = read_document(*outputs.glob("*/metrics.json"))
-    assert (saved["metrics"]["test_rmse"], saved["metrics"]["dummy_rmse"]) == pytest.approx((error, baseline))
+    metrics = saved["metrics"]
+    assert (metrics["test_rmse"], metrics["dummy_rmse"]) == pytest.approx((error, baseline))
     assert len(saved["feature_importance"]) == (0 if query is training.mlp_rating else 20)
     if "cv_fold" in train:
         assert test.cv_fold.isna().all() and test.cv_prediction.isna().all()
         errors = [rmse(fold.rating, fold.cv_prediction) for _, fold in train.groupby("cv_fold")]
-        assert (saved["metrics"]["cv_rmse_mean"], saved["metrics"]["cv_rmse_std"]) == pytest.approx((np.mean(errors), np.std(errors)))
+        assert (metrics["cv_rmse_mean"], metrics["cv_rmse_std"]) == pytest.approx((np.mean(errors), np.std(errors)))
 
 
 @pytest.mark.slow
@@ -269,7 +273,11 @@ def test_feature_diagnostics(spark, data_dir, outputs):
     assert found.importance_mean[["amenities_count", "host_is_superhost"]].min() > 0.01
     assert (found.advice == "drop_noise").equals(found.importance_mean <= 0)
     counts = read_document(*outputs.glob("*/summary.json"))["counts"]
-    assert list(counts.values()) == [found.high_pairs.sum() / 2, (found.vif > 10).sum(), (found.importance_mean <= 0).sum()]
+    assert counts == {
+        "high_pairs": found.high_pairs.sum() / 2,
+        "severe_features": (found.vif > 10).sum(),
+        "useless_features": (found.importance_mean <= 0).sum(),
+    }
     assert pd.read_csv(*outputs.glob("*/variance_inflation.csv/part-*")).vif.is_monotonic_decreasing
 
 

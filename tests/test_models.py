@@ -64,7 +64,8 @@ def test_a_saved_rating_model_beats_the_mean_on_new_rows(spark, tmp_path, model_
 
 
 @pytest.mark.parametrize(
-    ("model_type", "settings"), [("logistic", {}), ("random_forest", {"n_trees": 20}), ("gradient_boosting", {"n_trees": 4})]
+    ("model_type", "settings"),
+    [("logistic", {}), ("random_forest", {"n_trees": 20}), ("gradient_boosting", {"n_trees": 4})],
 )
 def test_a_saved_classifier_ranks_new_rows(spark, tmp_path, model_type, settings):
     _fit(spark, CLASSIFICATION.learner(model_type, settings), CLASSIFICATION).save(spark, str(tmp_path))

@@ -32,7 +32,8 @@ def rows(spark, skewed):
 
 @pytest.mark.parametrize(("combine", "running", "final"), [(F.sum, "cumsum", "sum"), (F.max, "cummax", "max")])
 def test_accumulate_matches_pandas(rows, skewed, combine, running, final):
-    result = accumulate(with_range_blocks(rows, "id"), ["key"], ["id"], {"so_far": "amount"}, combine, {"end": "so_far"})
+    blocked = with_range_blocks(rows, "id")
+    result = accumulate(blocked, ["key"], ["id"], {"so_far": "amount"}, combine, {"end": "so_far"})
     groups = skewed.sort_values("id").groupby("key", dropna=False)["amount"]
     found = frame(result, "id")
     assert found.so_far.tolist() == groups.transform(running).tolist()

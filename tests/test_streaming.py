@@ -53,7 +53,8 @@ def test_ingestion_loads_each_file_once_despite_a_crash(spark, odd_dir, tmp_path
     arrivals.replay(files, lambda arrived: listings.ingest_files(arrived, tables), batches=2)
     manifest = frame(tables.manifest.rows()).set_index("file_id")
     assert len(manifest) == files.count()
-    assert frame(tables.listings.rows()).file_id.value_counts().to_dict() == manifest.query("n_loaded > 0").n_loaded.to_dict()
+    loaded = frame(tables.listings.rows()).file_id.value_counts()
+    assert loaded.to_dict() == manifest.query("n_loaded > 0").n_loaded.to_dict()
     assert tables.quarantine.rows().count() == manifest.n_quarantined.sum() == 1
 
 
