@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,8 +18,8 @@ def map_concurrently(spark: SparkSession, work: Callable[[Item], Result], items:
     """Apply ``work`` to every item and return the results in order; the first failure is raised."""
     workers = int(spark.conf.get(CONCURRENT_JOBS_SETTING, "8"))
     with ThreadPoolExecutor(max_workers=workers) as pool:
-        # Each call gets its own copy of the caller's job group and scheduler properties.
-        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        # Each call gets its own copy of the caller's context, job group and scheduler properties.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         try:
             return [future.result() for future in futures]
         finally:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from staygauge.columns import FEATURE_SETS, RATING, excluded_by, feature_columns
 from staygauge.concurrency import map_concurrently
+from staygauge.models.base import Learner
 from staygauge.models.boosting import HistogramBoosting
 from staygauge.models.linear import Ridge
 from staygauge.models.model import fit_model
 from staygauge.models.problems import RatingRegression
-from staygauge.models.training_set import Learner, TrainingSet
+from staygauge.models.training_set import TrainingSet
 from staygauge.models.validation import CrossValidation, best_place, held_out_errors
 from staygauge.operators.encoder_fitting import fit_encoding
 from staygauge.operators.splitting import SPLIT, split_rows
@@ -42,8 +43,8 @@ def compare_setups(
 
     def evaluate(setup: tuple[str, str]) -> Row:
         feature_set, transform = setup
-        with TrainingSet(train_rows, encodings[feature_set], RATING, transform) as training:
-            return held_out_errors(fit_model(learner, training, seed), test_rows)
+        training = TrainingSet(train_rows, encodings[feature_set], RATING, transform)
+        return held_out_errors(fit_model(learner, training, seed), test_rows)
 
     setups = list(product(feature_sets, transforms))
     errors = map_concurrently(spark, evaluate, setups)
@@ -64,9 +65,9 @@ def measure_text_uplift(
     labelled = read_labelled(spark, processed)
     merged = materialize(attach_scores(labelled, read_processed(spark, scores)), "with-text-scores")
     n_enriched = merged.where("enriched").count()
-    with CrossValidation.in_load_order(merged.drop("enriched"), RatingRegression(), learner, folds) as validation:
-        variants = {"without": validation.restricted_to(labelled.columns), "with": validation}
-        errors = map_concurrently(spark, lambda variant: variant.score([learner])[0].mean, variants.values())
+    validation = CrossValidation.in_load_order(merged.drop("enriched"), RatingRegression(), learner, folds)
+    variants = {"without": validation.restricted_to(labelled.columns), "with": validation}
+    errors = map_concurrently(spark, lambda variant: variant.score([learner])[0].mean, variants.values())
 
     def gain(error: float | None) -> float | None:
         if error is None:

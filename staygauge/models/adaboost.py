@@ -3,19 +3,20 @@
 import math
 import re
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.functions.expressions import double_literal
+from staygauge.models.base import Learner, Predictor
 from staygauge.models.search import Interval, whole_numbers
-from staygauge.models.training_set import FEATURES, LABEL, Learner, Predictor, TrainingSet
+from staygauge.models.training_set import FEATURES, LABEL, TrainingSet
 from staygauge.operators.encoding import Encoding, code_column
-from staygauge.sources.workspace import checkpoint_folder
+from staygauge.sources.workspace import checkpointed
 
 # A leaf's value, or [feature, threshold, tree up to the threshold, tree above it].
 Tree = float | list
@@ -76,13 +77,6 @@ class MedianOfTrees(Predictor):
     def importances(self, encoding: Encoding) -> list[float]:
         return list(self.feature_importances)
 
-    def save(self, spark: SparkSession, folder: str) -> dict:
-        return asdict(self)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, document: dict) -> "MedianOfTrees":
-        return cls(**document)
-
 
 @dataclass(frozen=True)
 class AdaBoost(Learner):
@@ -99,14 +93,13 @@ class AdaBoost(Learner):
     standardise = False
 
     def fit(self, training: TrainingSet, seed: int) -> MedianOfTrees:
-        checkpoint_folder(training.rows.sparkSession)
         grower = DecisionTreeRegressor(maxDepth=self.max_depth, weightCol="weight", seed=seed)
         rows = training.shards.select(LABEL, _feature_array(training.encoding).alias(_VALUES))
         rows = rows.withColumns({FEATURES: array_to_vector(_VALUES), "weight": F.lit(1.0)})
         stages = []
         for stage in range(self.n_trees):
             if stage % _STAGES_PER_CHECKPOINT == 0:
-                rows = rows.checkpoint()
+                rows = checkpointed(rows)
             model = grower.fit(rows)
             tree = _read_tree(iter(model.toDebugString.splitlines()[1:]))
             importances = model.featureImportances.toArray()

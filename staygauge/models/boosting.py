@@ -8,10 +8,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
+from staygauge.models.base import Learner, Predictor
 from staygauge.models.search import Choice, Interval, whole_numbers
-from staygauge.models.training_set import Learner, Predictor, TrainingSet
+from staygauge.models.training_set import TrainingSet
 from staygauge.operators.encoding import Encoding
-from staygauge.sources.workspace import checkpoint_folder
 
 _INPUT = "_boosting_input"
 _OUTPUT = "_boosting_output"
@@ -48,11 +48,7 @@ class BoostedPredictor(Predictor):
 def _boost(
     estimator: GBTRegressor | GBTClassifier, training: TrainingSet, learning_rate: float, seed: int
 ) -> BoostedPredictor:
-    """Fit with periodic checkpoints in the shared folder.
-
-    MLlib's losses are twice the customary ones, so half the step size gives the customary learning rate.
-    """
-    checkpoint_folder(training.rows.sparkSession)
+    """MLlib's losses are twice the customary ones, so half the step size gives the customary learning rate."""
     model = estimator.setStepSize(learning_rate / 2).setSeed(seed).fit(training.vectors).setFeaturesCol(_INPUT)
     if isinstance(model, GBTClassificationModel):
         return BoostedPredictor(model.setProbabilityCol(_OUTPUT).setRawPredictionCol("").setPredictionCol(""))

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge.models import tree_nodes
+from staygauge.models.base import Learner, Predictor
 from staygauge.models.search import Choice, Interval, whole_numbers
-from staygauge.models.training_set import Learner, Predictor, TrainingSet
+from staygauge.models.training_set import TrainingSet
 from staygauge.models.tree_nodes import BINS, NODE, OPEN_NODE, TreeRules, Visits
 from staygauge.operators.array_sums import as_matrix, sum_over_partitions
 from staygauge.operators.encoding import Encoding

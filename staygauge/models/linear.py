@@ -6,20 +6,21 @@ steps do: a single one serves any number of least-squares penalties. Very wide e
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.columns import ROW_ID
 from staygauge.functions.expressions import add_up, constant_array, double_literal
+from staygauge.models.base import Learner, Predictor
 from staygauge.models.design import Design
 from staygauge.models.search import Choice, Interval
-from staygauge.models.training_set import LABEL, Learner, Predictor, TrainingSet
+from staygauge.models.training_set import LABEL, TrainingSet
 from staygauge.operators.array_sums import as_matrix, sum_over_partitions
 from staygauge.operators.encoding import Encoding, code_column
 
@@ -55,13 +56,6 @@ class LinearPredictor(Predictor):
         residual = np.array([self.intercept, *self.coefficients, -1.0])
         return float(np.sqrt(max(residual @ gram @ residual, 0.0) / gram[0, 0]))
 
-    def save(self, spark: SparkSession, folder: str) -> dict:
-        return asdict(self)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, document: dict) -> "LinearPredictor":
-        return cls(**document)
-
 
 def _descend_keeping_signs(weights: np.ndarray, curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
     """Move the non-zero weights straight towards their joint minimum, stopping where the first one reaches 0."""

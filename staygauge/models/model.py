@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge.models.adaboost import MedianOfTrees
+from staygauge.models.base import Learner, Predictor
 from staygauge.models.boosting import BoostedPredictor
 from staygauge.models.forest import ForestPredictor
 from staygauge.models.linear import LinearPredictor
 from staygauge.models.network import NetworkPredictor
-from staygauge.models.training_set import Learner, Predictor, TrainingSet
+from staygauge.models.training_set import TrainingSet
 from staygauge.operators.encoding import Encoding, code_column
 from staygauge.operators.target_transforms import FormulaTransform, TargetTransform, transform_from_document
 from staygauge.sources import storage
@@ -27,13 +28,6 @@ class ConstantPredictor(Predictor):
     def apply(self, encoded: DataFrame, encoding: Encoding, output: str) -> DataFrame:
         return encoded.withColumn(output, F.lit(self.value).cast("double"))
 
-    def save(self, spark: SparkSession, folder: str) -> dict:
-        return asdict(self)
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, document: dict) -> "ConstantPredictor":
-        return cls(**document)
-
 
 _PREDICTORS = {
     predictor.kind: predictor

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from staygauge.columns import ROW_ID
 from staygauge.functions.expressions import hash_share
+from staygauge.models.base import Learner, Predictor
 from staygauge.models.design import Design
 from staygauge.models.search import Choice, Interval, whole_numbers
-from staygauge.models.training_set import LABEL, Learner, Predictor, TrainingSet
+from staygauge.models.training_set import LABEL, TrainingSet
 from staygauge.operators.array_sums import as_matrix, sum_over_partitions
 from staygauge.operators.encoding import Encoding
 from staygauge.sources.arrays import read_arrays, write_arrays
+from staygauge.sources.workspace import cached
 
 # Each activation, and its derivative in terms of its output.
 _ACTIVATIONS = {
@@ -187,22 +189,28 @@ class Network(Learner):
         averaged = _Progress(replace(start.network, weights=weights), momentum, squares, steps / n_trained)
         return averaged, validation_error
 
-    def fit(self, training: TrainingSet, seed: int) -> NetworkPredictor:
-        label = training.label_summary
-        rows = training.shards.select(
-            (hash_share(F.xxhash64(F.lit("validation"), F.lit(seed), ROW_ID)) < self.validation_share).alias("aside"),
-            ((F.col(LABEL) - label.mean) / label.deviation).alias("target"),
-            *training.encoding.code_columns,
-        )
-        progress = self._start(training, seed)
+    def _train(
+        self, rows: DataFrame, indicator_counts: Sequence[int], progress: _Progress, seed: int
+    ) -> NetworkPredictor:
+        """The network with the lowest validation error, or the last one if no row was set aside."""
         best, best_error, best_pass = progress.network, math.inf, 0
         for pass_no in range(self.max_passes):
-            judged = progress.network
-            progress, error = self._run_pass(rows, training.encoding.indicator_counts, progress, [seed, pass_no])
+            validated = progress.network
+            progress, error = self._run_pass(rows, indicator_counts, progress, [seed, pass_no])
             if error is None:
                 best = progress.network
             elif error < best_error - _MIN_IMPROVEMENT:
-                best, best_error, best_pass = judged, error, pass_no
+                best, best_error, best_pass = validated, error, pass_no
             elif pass_no - best_pass >= self.patience:
                 break
         return best
+
+    def fit(self, training: TrainingSet, seed: int) -> NetworkPredictor:
+        label = training.label_summary
+        rows = training.shards.select(
+            (hash_share(F.xxhash64(F.lit("validation"), F.lit(seed), ROW_ID)) < self.validation_share).alias("aside"),
+            ((F.col(LABEL) - label.mean) / label.deviation).alias("target"),
+            *training.encoding.code_columns,
+        )
+        with cached(rows):
+            return self._train(rows, training.encoding.indicator_counts, self._start(training, seed), seed)

@@ -1,5 +1,6 @@
 """The two things that models are trained for, and the model types available for each."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 
@@ -9,19 +10,20 @@ from pyspark.sql import functions as F
 from staygauge.columns import RATING, TARGET_ENCODED_COLUMNS, feature_columns
 from staygauge.functions.ratings import EXCELLENT_FROM, is_excellent
 from staygauge.models.adaboost import AdaBoost
+from staygauge.models.base import Learner
 from staygauge.models.boosting import BoostedClassifier, GradientBoosting, HistogramBoosting
 from staygauge.models.forest import ExtraTrees, ForestClassifier, RandomForest
 from staygauge.models.linear import MAX_GRAM_FEATURES, ElasticNet, LinearPredictor, Logistic, Ridge
 from staygauge.models.model import Model, fit_model
 from staygauge.models.network import Network
-from staygauge.models.training_set import Learner, TrainingSet
+from staygauge.models.training_set import TrainingSet
 from staygauge.operators import evaluation
 from staygauge.operators.encoder_fitting import FeatureSpec, fit_encoding
 from staygauge.operators.splitting import FOLD, SPLIT
 from staygauge.sources.workspace import cached
 
 
-class Problem:
+class Problem(ABC):
     """What is predicted from which columns, and how a model's quality is scored. See the two subclasses."""
 
     label: str
@@ -37,9 +39,9 @@ class Problem:
         """The rated, processed rows with the label column."""
         return processed
 
+    @abstractmethod
     def score_column(self, scored: DataFrame, column: str) -> float | None:
         """How well a column of model outputs fits the label; None if the rows can't tell."""
-        raise NotImplementedError
 
     def score(self, model: Model, held_out: TrainingSet) -> float | None:
         """The model's quality on rows that it hasn't seen."""
@@ -65,8 +67,8 @@ class Problem:
     def fit(self, labelled: DataFrame, learner: Learner, seed: int = 42) -> Model:
         """Learn encoding and model from all the given rows."""
         encoding = fit_encoding(labelled, self.feature_spec(labelled, learner), self.label)
-        with TrainingSet(labelled, encoding, self.label, self.target_transform) as training:
-            return fit_model(learner, training, seed, self.output)
+        training = TrainingSet(labelled, encoding, self.label, self.target_transform)
+        return fit_model(learner, training, seed, self.output)
 
 
 @dataclass(frozen=True)

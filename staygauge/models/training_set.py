@@ -1,21 +1,20 @@
-"""What a learner is given, and what it must give back."""
+"""What a learner is given."""
 
 import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from typing import ClassVar
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from staygauge.columns import ROW_ID
 from staygauge.models.design import Design
-from staygauge.models.search import Range
 from staygauge.operators.array_sums import as_matrix, sum_over_partitions
 from staygauge.operators.encoder_fitting import summarise_label
 from staygauge.operators.encoding import Encoding, LabelSummary
 from staygauge.operators.partitioning import lay_out_for_iteration
 from staygauge.operators.target_transforms import TargetTransform, fit_transform
+from staygauge.sources.workspace import checkpointed
 
 LABEL = "label"
 FEATURES = "features"
@@ -24,7 +23,7 @@ FEATURES = "features"
 class TrainingSet:
     """Labelled rows with their encoding, and the forms of them that learners ask for.
 
-    Each form is made once and shared by all the trials that train on these rows. ``release`` frees the caches.
+    Each form is made once and shared by all the trials that train on these rows.
     """
 
     def __init__(self, rows: DataFrame, encoding: Encoding, label: str, target_transform: str = "none"):
@@ -35,12 +34,6 @@ class TrainingSet:
         self._forms = {}
         self._lock = threading.RLock()
 
-    def __enter__(self) -> "TrainingSet":
-        return self
-
-    def __exit__(self, *_) -> None:
-        self.release()
-
     def _form(self, name: str, make: Callable[[], object]):
         with self._lock:
             if name not in self._forms:
@@ -73,14 +66,17 @@ class TrainingSet:
 
     @property
     def shards(self) -> DataFrame:
-        """The encoded rows, cached in a repeatable layout for learners that pass over them many times."""
-        n_rows = self.encoding.label.n_rows
-        return self._form("shards", lambda: lay_out_for_iteration(self.encoded, ROW_ID, n_rows).persist())
+        """The encoded rows in a repeatable layout, for learners that pass over them many times."""
+        return lay_out_for_iteration(self.encoded, ROW_ID, self.encoding.label.n_rows)
 
     @property
     def vectors(self) -> DataFrame:
         """``label`` and ``features`` for MLlib."""
-        return self._form("vectors", lambda: self.encoding.with_vector(self.shards, FEATURES).select(LABEL, FEATURES))
+
+        def make() -> DataFrame:
+            return checkpointed(self.encoding.with_vector(self.shards, FEATURES).select(LABEL, FEATURES))
+
+        return self._form("vectors", make)
 
     @property
     def gram(self) -> np.ndarray:
@@ -97,44 +93,3 @@ class TrainingSet:
             return sums
 
         return self._form("gram", lambda: sum_over_partitions(self.encoded.drop(ROW_ID), products, (width, width)))
-
-    def release(self) -> None:
-        if "shards" in self._forms:
-            self._forms["shards"].unpersist()
-        self._forms.clear()
-
-
-class Predictor:
-    """A fitted function from code columns to one number."""
-
-    kind: ClassVar[str]
-
-    def apply(self, encoded: DataFrame, encoding: Encoding, output: str) -> DataFrame:
-        """Add the output column to encoded rows."""
-        raise NotImplementedError
-
-    def importances(self, encoding: Encoding) -> list[float] | None:
-        """Each feature's share of the error reduction, for models that can tell."""
-        return None
-
-    def save(self, spark: SparkSession, folder: str) -> dict:
-        """Write any large parts under the folder, and return the JSON document that ``load`` will be given."""
-        raise NotImplementedError
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, document: dict) -> "Predictor":
-        raise NotImplementedError
-
-
-class Learner:
-    """A model type. Subclasses are frozen dataclasses whose fields are the settings."""
-
-    search_space: ClassVar[Mapping[str, Range]] = {}
-
-    # What the learner needs of the encoding. Trees are indifferent to scale.
-    standardise: ClassVar[bool] = True
-    bins: ClassVar[int] = 0
-
-    def fit(self, training: TrainingSet, seed: int) -> Predictor:
-        """Learn from rows that have at least one feature and two different labels."""
-        raise NotImplementedError

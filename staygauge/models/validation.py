@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from staygauge.columns import RATING
 from staygauge.concurrency import map_concurrently
 from staygauge.functions.expressions import constant_array
+from staygauge.models.base import Learner
 from staygauge.models.model import Model, fit_model
 from staygauge.models.problems import Problem
 from staygauge.models.search import draw_trials
-from staygauge.models.training_set import Learner, TrainingSet
+from staygauge.models.training_set import TrainingSet
 from staygauge.operators import evaluation
 from staygauge.operators.encoder_fitting import fit_fold_encodings
 from staygauge.operators.encoding import Encoding
@@ -68,7 +69,7 @@ class SearchResult:
 
 
 class CrossValidation:
-    """Labelled rows with a ``cv_fold`` column, and the training sets cut from them. Use it in a ``with`` block."""
+    """Labelled rows with a ``cv_fold`` column, and the training sets cut from them."""
 
     def __init__(self, rows: DataFrame, problem: Problem, encodings: Sequence[Encoding], seed: int = 42):
         self.rows, self.problem, self.encodings, self.seed = rows, problem, encodings, seed
@@ -95,13 +96,6 @@ class CrossValidation:
         fold = consecutive_folds(labelled, folds, problem.stratify_by)
         return cls.of(labelled.withColumn(FOLD, fold), problem, learner, folds, seed)
 
-    def __enter__(self) -> "CrossValidation":
-        return self
-
-    def __exit__(self, *_) -> None:
-        for training in (self._whole, *self._without):
-            training.release()
-
     @property
     def n_rows(self) -> int:
         return self.encodings[-1].label.n_rows

@@ -1,6 +1,7 @@
 """Extractors: the replaceable step that gets a reply for each listing's prompt."""
 
 import time
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import ClassVar, NamedTuple
@@ -34,14 +35,14 @@ _REPLY_SCHEMA = "response_text string, input_tokens bigint, output_tokens bigint
 _REPLY_TYPES = (pa.string(), pa.int64(), pa.int64(), pa.string())
 
 
-class Extractor:
+class Extractor(ABC):
     """``is_live`` says that answers are made on request, so they need the texts and cost real money."""
 
     is_live: ClassVar[bool]
 
+    @abstractmethod
     def answer(self, requests: DataFrame) -> DataFrame:
         """Add the fields of ``Reply`` to every request; they are null where there is no answer."""
-        raise NotImplementedError
 
 
 @dataclass(frozen=True)

@@ -14,10 +14,13 @@ from staygauge.functions.values import finite, is_finite
 from staygauge.operators.encoder_fitting import smoothed_mean
 from staygauge.operators.lookup import fix_lookup, join_lookup
 from staygauge.operators.partitioning import lay_out_for_iteration
-from staygauge.sources.workspace import cached
+from staygauge.sources.workspace import checkpointed
 
 Centre = tuple[float, float]
 
+# Each iteration reads every position, and by this one the summed distance falls by well under a thousandth.
+_MAX_ITERATIONS = 30
+
 
 def located(listings: DataFrame) -> DataFrame:
     """The rows that have both coordinates."""
@@ -31,15 +34,14 @@ def fit_centres(listings: DataFrame, clusters: int = 50, starts: int = 10, seed:
     if not n_rows:
         return []
     as_vector = array_to_vector(F.array("latitude", "longitude")).alias("features")
-    points = lay_out_for_iteration(positions, ROW_ID, n_rows).select(as_vector)
+    points = checkpointed(lay_out_for_iteration(positions, ROW_ID, n_rows).select(as_vector))
 
     def run(start: int) -> tuple[float, list[Centre]]:
         # Cities lie far apart, so the first seeding steps only find them; later ones place centres inside each.
-        model = KMeans(k=clusters, seed=seed + start, initSteps=5, maxIter=300, tol=1e-5).fit(points)
+        model = KMeans(k=clusters, seed=seed + start, initSteps=5, maxIter=_MAX_ITERATIONS, tol=1e-6).fit(points)
         return model.summary.trainingCost, sorted({(float(lat), float(lon)) for lat, lon in model.clusterCenters()})
 
-    with cached(points):
-        return min(map_concurrently(listings.sparkSession, run, range(starts)))[1]
+    return min(map_concurrently(listings.sparkSession, run, range(starts)))[1]
 
 
 def _squared_gap(column: str, coordinate: float) -> str:

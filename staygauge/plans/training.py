@@ -7,10 +7,10 @@ from staygauge.columns import RATING, ROW_ID
 from staygauge.functions.ratings import predicted_class
 from staygauge.jobs.end_to_end import RunFiles, run_stages
 from staygauge.jobs.train import TrainingOptions, TrainingResult, train_model
+from staygauge.models.base import Learner
 from staygauge.models.linear import ElasticNet, LinearPredictor, Logistic, Ridge
 from staygauge.models.model import Model
 from staygauge.models.problems import ExcellentClassification, Problem, RatingRegression
-from staygauge.models.training_set import Learner
 from staygauge.plans.inputs import load_table, processed_listings
 from staygauge.sources import storage
 from staygauge.sources.tables import read_processed, single_row, small_table

@@ -2,6 +2,9 @@
 
 import json
 import math
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -59,6 +62,18 @@ def make_folder(spark: SparkSession, path: str, remove_on_exit: bool = False) ->
         file_system.deleteOnExit(location)
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Create a folder whose name is the prefix plus a random ending, and remove that folder after the block."""
+    path = f"{prefix}-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, source)
     if not file_system.rename(location, _locate(spark, target)[1]):

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,10 +13,11 @@ from staygauge.sources import storage
 OUTPUT_SETTING = "spark.staygauge.outputDir"
 
 _SCRATCH_FOLDER = f"scratch-{uuid.uuid4().hex}"
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
 
 
-def checkpoint_folder(spark: SparkSession) -> str:
-    """The session's shared folder, made known to MLlib too. Only a local session gets one if none is set."""
+def _shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a local session gets one of its own if none is set."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
@@ -31,17 +33,30 @@ def _unique(label: str) -> str:
     return f"{label}-{uuid.uuid4().hex[:12]}"
 
 
+def output_folder(spark: SparkSession, job: str) -> str:
+    """A new, lasting folder for what a named query writes, under ``spark.staygauge.outputDir`` if that is set."""
+    root = spark.conf.get(OUTPUT_SETTING, None) or f"{_shared_folder(spark)}/staygauge/outputs"
+    return f"{root.rstrip('/')}/{_unique(job)}"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path inside this application's own scratch folder, which goes away when the application ends."""
-    folder = f"{checkpoint_folder(spark)}/staygauge/{_SCRATCH_FOLDER}"
-    storage.make_folder(spark, folder, remove_on_exit=True)
+    folder = _short_lived_folder.get()
+    if folder is None:
+        folder = f"{_shared_folder(spark)}/staygauge/{_SCRATCH_FOLDER}"
+        storage.make_folder(spark, folder, remove_on_exit=True)
     return f"{folder}/{_unique(label)}"
 
 
-def output_folder(spark: SparkSession, job: str) -> str:
-    """A new, lasting folder for what a named query writes, under ``spark.staygauge.outputDir`` if that is set."""
-    root = spark.conf.get(OUTPUT_SETTING, None) or f"{checkpoint_folder(spark)}/staygauge/outputs"
-    return f"{root.rstrip('/')}/{_unique(job)}"
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Scratch paths made within the block go away at its end, so that a long-running stream leaves none behind."""
+    with storage.temporary_folder(spark, scratch_path(spark, "step")) as folder:
+        token = _short_lived_folder.set(folder)
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -55,6 +70,12 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Cut the lineage but keep the partitions as they are, for MLlib, which ships its input's plan with every task."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows cached for the length of a block. The lineage stays, so lost parts are computed again."""

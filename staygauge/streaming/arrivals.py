@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from staygauge.sources import storage
 from staygauge.sources.batched_table import BatchedTable
-from staygauge.sources.workspace import scratch_path
+from staygauge.sources.workspace import scratch_path, short_lived_scratch
 
 
 def read_arrivals(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
@@ -31,7 +31,8 @@ def feed_table(
         if table.has_batch(batch):
             # The batch is repeated after a crash. Its rows are stored, but the stream's state must still see them.
             rows.write.format("noop").mode("append").save()
-        else:
+            return
+        with short_lived_scratch(table.spark):
             table.add_batch(prepare(rows, batch), batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store)

@@ -18,7 +18,7 @@ def enrich_new_listings(
 ) -> DataStreamWriter:
     """Append the scores of each listing id the first time it arrives; the extractor never sees a stored id."""
 
-    def score(arrived: DataFrame, _: int) -> DataFrame:
+    def score(arrived: DataFrame, batch: int) -> DataFrame:
         texts = {name: text for name, text in shortened_texts().items() if name in arrived.columns}
         earliest = F.min_by(F.struct(ROW_ID, *(text.alias(name) for name, text in texts.items())), ROW_ID)
         requests = (
@@ -27,7 +27,7 @@ def enrich_new_listings(
             .agg(earliest.alias("earliest"))
             .select("listing_id", "earliest.*", F.lit(model_name).alias("model_name"))
         )
-        if table.batch_count():
+        if batch > 0:
             stored = table.rows_matching(arrived.selectExpr("id AS listing_id"), "listing_id")
             requests = requests.join(stored, "listing_id", "left_anti")
         replies = extractor.answer(text_scores.with_prompts(requests))

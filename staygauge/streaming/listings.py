@@ -58,12 +58,12 @@ def maintain_processed(
     is new, or whose ``row_id`` is lower than the stored one.
     """
 
-    def changes(arrived: DataFrame, _: int) -> DataFrame:
+    def changes(arrived: DataFrame, batch: int) -> DataFrame:
         distinct = cleaning.drop_duplicate_listings(cleaning.derive_listings(arrived, options))
         compared = ", ".join(quoted(name) for name in sorted(distinct.columns) if name != ROW_ID)
         marked = distinct.withColumn(_FINGERPRINT, F.expr(f"unhex(sha2(to_json(struct({compared})), 256))"))
         fresh = cleaning.select_feature_set(marked, options.feature_set)
-        if not table.batch_count():
+        if batch == 0:
             return fresh
         fresh = materialize(fresh, "arrived")
         stored = table.rows_matching(fresh, _FINGERPRINT).alias("stored")
