@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from itertools import product
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from staygauge.columns import FEATURE_SETS, RATING, excluded_by, feature_columns
 from staygauge.concurrency import map_concurrently
@@ -16,7 +15,7 @@ from staygauge.models.problems import RatingRegression
 from staygauge.models.training_set import TrainingSet
 from staygauge.models.validation import CrossValidation, best_place, held_out_errors
 from staygauge.operators.encoder_fitting import fit_encoding
-from staygauge.operators.splitting import SPLIT, split_rows
+from staygauge.operators.splitting import split_rows, train_and_test
 from staygauge.operators.target_transforms import TRANSFORM_NAMES
 from staygauge.operators.text_scores import attach_scores
 from staygauge.sources.tables import Table, read_labelled, read_processed, small_table
@@ -34,8 +33,8 @@ def compare_setups(
     seed: int = 42,
 ) -> DataFrame:
     """Train every combination on one split of a full-featured table, and measure each on the rating's own scale."""
-    rows = split_rows(read_labelled(spark, processed), seed=seed)
-    train_rows, test_rows = (rows.where(F.col(SPLIT) == part) for part in ("train", "test"))
+    rows = read_labelled(spark, processed)
+    train_rows, test_rows = train_and_test(split_rows(rows, seed=seed))
     encoding = fit_encoding(train_rows, RatingRegression().feature_spec(rows, learner), RATING)
     encodings = {
         name: encoding.restricted_to(feature_columns(rows.columns, excluded_by(name))) for name in feature_sets

@@ -11,10 +11,10 @@ from staygauge.jobs.select_features import RANKING_FOREST
 from staygauge.models.permutation import permutation_importance
 from staygauge.models.problems import RatingRegression
 from staygauge.operators import collinearity
-from staygauge.operators.splitting import SPLIT, split_rows
+from staygauge.operators.splitting import split_rows, train_and_test
 from staygauge.sources import storage
-from staygauge.sources.sinks import write_tables
-from staygauge.sources.tables import Table, read_labelled, small_table
+from staygauge.sources.sinks import write_table, write_tables
+from staygauge.sources.tables import Table, read_labelled, table_of_records
 
 logger = logging.getLogger(__name__)
 
@@ -55,6 +55,37 @@ def _summary(numeric: Sequence[str], pairs: Sequence[Row], inflation: Sequence[R
     }
 
 
+def _findings(shuffled: Sequence[Row], pairs: Sequence[Row], inflation: Sequence[Row]) -> list[dict]:
+    vif = {row.feature: row.vif for row in inflation}
+    importance = {row.feature: row.importance_mean for row in shuffled}
+    partners = {feature: [] for feature in importance}
+    for pair in pairs:
+        if pair.band == "high":
+            partners[pair.feature_1].append(pair.feature_2)
+            partners[pair.feature_2].append(pair.feature_1)
+    return [
+        {
+            **row.asDict(),
+            "high_pairs": len(partners[row.feature]) if row.feature in vif else None,
+            "vif": vif.get(row.feature),
+            "advice": advise(row.feature, partners[row.feature], importance),
+        }
+        for row in shuffled
+    ]
+
+
+def _write_rankings(report: DataFrame, folder: str) -> None:
+    def ranked_by(figure: str, *others: str) -> DataFrame:
+        known = report.select("feature", figure, *others).dropna(subset=figure)
+        return known.coalesce(1).sortWithinPartitions(F.desc(figure), "feature")
+
+    rankings = {
+        "variance_inflation.csv": lambda: ranked_by("vif"),
+        "permutation_importance.csv": lambda: ranked_by("importance_mean", "importance_std"),
+    }
+    write_tables(report.sparkSession, folder, rankings)
+
+
 def diagnose_features(
     spark: SparkSession, processed: Table, folder: str, exclude: Sequence[str] = ("city",), seed: int = 42
 ) -> DataFrame:
@@ -63,49 +94,23 @@ def diagnose_features(
     Importance is measured by shuffling the feature among the held-out rows of a random forest. Everything that
     is collected here has one row per feature or per pair of features.
     """
-    labelled, problem = read_labelled(spark, processed), RatingRegression(exclude=exclude, target_encode=())
+    labelled = read_labelled(spark, processed)
+    problem = RatingRegression(exclude=exclude, target_encode=())
     numeric = problem.feature_spec(labelled, RANKING_FOREST).numeric
 
     def shuffle_held_out() -> list[Row]:
-        rows = split_rows(labelled, seed=seed)
-        model = problem.fit(rows.where(F.col(SPLIT) == "train"), RANKING_FOREST, seed)
-        return permutation_importance(model, rows.where(F.col(SPLIT) == "test"), seed=seed).collect()
+        train_rows, test_rows = train_and_test(split_rows(labelled, seed=seed))
+        return permutation_importance(problem.fit(train_rows, RANKING_FOREST, seed), test_rows, seed=seed).collect()
 
-    shuffled, pairs, inflation = run_concurrently(
+    shuffled, pairs, inflation, _ = run_concurrently(
         spark,
         shuffle_held_out,
         lambda: collinearity.correlated_pairs(labelled, numeric).collect(),
         lambda: collinearity.variance_inflation(labelled, numeric).collect(),
+        lambda: write_table(collinearity.correlation_matrix(labelled, numeric), f"{folder}/correlation_matrix.csv"),
     )
-    partners = {name: [] for name in numeric}
-    for pair in pairs:
-        if pair.band == "high":
-            partners[pair.feature_1].append(pair.feature_2)
-            partners[pair.feature_2].append(pair.feature_1)
-    importance = {row.feature: row.importance_mean for row in shuffled}
-    vif = {row.feature: row.vif for row in inflation}
-    findings = (
-        (
-            row.feature,
-            len(partners[row.feature]) if row.feature in partners else None,
-            vif.get(row.feature),
-            row.importance_mean,
-            row.importance_std,
-            advise(row.feature, partners.get(row.feature, []), importance),
-        )
-        for row in shuffled
-    )
-    report = small_table(spark, findings, _SCHEMA)
-
-    def ranked_by(figure: str, *others: str) -> DataFrame:
-        known = report.select("feature", figure, *others).dropna(subset=figure)
-        return known.coalesce(1).sortWithinPartitions(F.desc(figure), "feature")
-
-    tables = {
-        "variance_inflation.csv": lambda: ranked_by("vif"),
-        "permutation_importance.csv": lambda: ranked_by("importance_mean", "importance_std"),
-    }
-    write_tables(spark, folder, tables)
+    report = table_of_records(spark, _findings(shuffled, pairs, inflation), _SCHEMA)
+    _write_rankings(report, folder)
     summary = _summary(numeric, pairs, _highest_first(inflation, "vif"), _highest_first(shuffled, "importance_mean"))
     storage.write_json(spark, f"{folder}/summary.json", summary)
     logger.info("Feature diagnostics: %s", summary["counts"])

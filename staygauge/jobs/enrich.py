@@ -34,7 +34,10 @@ logger = logging.getLogger(__name__)
 
 EXTRACTOR_NAMES = ("replay", "hosted")
 
-# A long run takes larger waves, so that it ends after about this many and a crash loses only that share of it.
+# A crash loses the wave under way: that is cheap when replaying, but paid for in a live run. A long run takes
+# larger waves than these, so that it ends after about twenty.
+_LIVE_WAVE_ROWS = 100
+_REPLAY_WAVE_ROWS = 1_000_000
 _WAVES_PER_LONG_RUN = 20
 
 _RUN_SCHEMA = (
@@ -45,12 +48,13 @@ _RUN_SCHEMA = (
 @dataclass(frozen=True)
 class EnrichmentOptions:
     """``sample_size`` keeps only that many random rows of each file, for trials. ``confirmed`` is the consent
-    that a live run needs when it has no budget and a high estimate."""
+    that a live run needs when it has no budget and a high estimate. ``wave_rows`` fixes how many rows of
+    each run are answered between two saves."""
 
     sample_size: int | None = None
     estimate_only: bool = False
     confirmed: bool = False
-    wave_rows: int = 100_000
+    wave_rows: int | None = None
     seed: int = 42
 
 
@@ -94,18 +98,23 @@ def _affordable_rows() -> Column:
     return F.when(F.isnotnull(half_of_rest), F.greatest(F.lit(1), F.least(half_of_rest, 10 * F.col("n_done"))))
 
 
-def _next_wave(runs: DataFrame, answers: BatchedTable, wave_rows: int, is_live: bool) -> DataFrame:
+def _wave_size(wave_rows: int | None, is_live: bool) -> Column:
+    usual = F.lit(_LIVE_WAVE_ROWS if is_live else _REPLAY_WAVE_ROWS)
+    share_of_run = F.ceil((F.col("end_row") - F.col("first_row")) / _WAVES_PER_LONG_RUN)
+    size = F.lit(wave_rows) if wave_rows else F.greatest(usual, share_of_run)
+    return F.least(size, _affordable_rows()) if is_live else size
+
+
+def _next_wave(runs: DataFrame, answers: BatchedTable, size: Column) -> DataFrame:
     """The unfinished runs, each with ``first_row`` and ``end_row`` narrowed to what it does next."""
+    progress = {"n_done": F.count("*"), "micro_spent": F.sum("micro_cost"), "resume_row": F.max(POSITION) + 1}
     if answers.batch_count():
-        by_run = answers.rows().groupBy("run_id")
-        done = by_run.agg(F.count("*").alias("n_done"), F.sum("micro_cost").alias("micro_spent"))
-        runs = runs.join(done, "run_id", "left").fillna(0, subset=["n_done", "micro_spent"])
+        done = answers.rows().groupBy("run_id").agg(*(figure.alias(name) for name, figure in progress.items()))
+        runs = runs.join(done, "run_id", "left").fillna(0, subset=list(progress))
     else:
-        runs = runs.withColumns({"n_done": F.lit(0), "micro_spent": F.lit(0)})
-    size = F.greatest(F.lit(wave_rows), F.ceil((F.col("end_row") - F.col("first_row")) / _WAVES_PER_LONG_RUN))
-    size = F.least(size, _affordable_rows()) if is_live else size
+        runs = runs.withColumns(dict.fromkeys(progress, F.lit(0)))
     stopped = (F.col("n_done") > 0) & F.ifnull(F.col("micro_spent") >= spending.budget(), F.lit(False))
-    next_row = F.col("first_row") + F.col("n_done")
+    next_row = F.greatest("first_row", "resume_row")
     return runs.where(~stopped & (next_row < F.col("end_row"))).select(
         "run_id",
         SOURCE_FILE,
@@ -126,11 +135,11 @@ def _answer(requests: DataFrame, extractor: Extractor) -> DataFrame:
 
 
 def _run_waves(
-    runs: DataFrame, positioned: DataFrame, extractor: Extractor, progress: BatchedTable, wave_rows: int
+    runs: DataFrame, positioned: DataFrame, extractor: Extractor, progress: BatchedTable, wave_rows: int | None
 ) -> None:
     """Store waves until no run has rows left. The first is stored even if empty, to give the table its columns."""
     for wave_no in itertools.count(progress.batch_count()):
-        wave = _next_wave(runs, progress, wave_rows, extractor.is_live)
+        wave = _next_wave(runs, progress, _wave_size(wave_rows, extractor.is_live))
         n_rows = wave.selectExpr("ifnull(sum(end_row - first_row), 0)").first()[0]
         if wave_no and not n_rows:
             return

@@ -58,14 +58,20 @@ class LinearPredictor(Predictor):
 
 
 def _descend_keeping_signs(weights: np.ndarray, curvature: np.ndarray, slope: np.ndarray) -> np.ndarray:
-    """Move the non-zero weights straight towards their joint minimum, stopping where the first one reaches 0."""
-    active, step = weights != 0, np.zeros(len(weights))
-    step[active] = np.linalg.lstsq(curvature[np.ix_(active, active)], (slope - curvature @ weights)[active])[0]
-    shrinking = weights * step < 0
-    return weights + step * np.min(-weights[shrinking] / step[shrinking], initial=1.0)
+    """Move the non-zero weights straight to their joint minimum; any that reaches 0 on the way stays there."""
+    weights = weights.copy()
+    while len(active := np.flatnonzero(weights)):
+        step = np.linalg.lstsq(curvature[np.ix_(active, active)], (slope - curvature @ weights)[active])[0]
+        shrinkage = -step / weights[active]
+        if shrinkage.max() <= 1:
+            weights[active] += step
+            break
+        weights[active] += step / shrinkage.max()
+        weights[active[shrinkage.argmax()]] = 0
+    return weights
 
 
-def _minimise(curvature: np.ndarray, slope: np.ndarray, l1: float, max_iterations: int) -> np.ndarray:
+def minimise_quadratic(curvature: np.ndarray, slope: np.ndarray, l1: float, max_iterations: int) -> np.ndarray:
     """The ``w`` that minimises ``w' curvature w / 2 - slope' w + l1 |w|``.
 
     A sweep of coordinate descent decides which coefficients are non-zero. Solving for those together then ends
@@ -106,7 +112,7 @@ def _fit_least_squares(training: TrainingSet, l1: float, l2: float, max_iteratio
     covariance = moments[1:, 1:] - np.outer(means, means)
     curvature = covariance[:-1, :-1] + l2 * np.eye(len(means) - 1)
     varies = np.diag(covariance)[:-1] > _TOLERANCE * np.diag(moments)[1:-1]
-    weights = np.where(varies, _minimise(curvature, covariance[:-1, -1], l1, max_iterations), 0.0)
+    weights = np.where(varies, minimise_quadratic(curvature, covariance[:-1, -1], l1, max_iterations), 0.0)
     return LinearPredictor(float(means[-1] - weights @ means[:-1]), weights.tolist())
 
 

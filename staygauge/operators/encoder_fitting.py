@@ -28,7 +28,7 @@ from staygauge.operators.encoding import (
     TargetCode,
 )
 from staygauge.operators.splitting import FOLD
-from staygauge.sources.workspace import cached, materialize
+from staygauge.sources.workspace import checkpointed, materialize
 
 # A category's own mean gets half the weight at this many rows; the second number sets how fast that changes.
 HALF_WEIGHT_ROWS = 20
@@ -162,10 +162,10 @@ def _number_statistics(rows: DataFrame, spec: FeatureSpec, folds: int) -> dict[t
     }
     if spec.bins:
         figures["grid"] = quantiles.quantile_grid(_GRID_STEPS_PER_BIN * spec.bins)["value"]
-    with cached(cells.groupBy(FOLD, "place", "value").agg(F.count("*").alias("n"))) as counts:
-        ranked = quantiles.rank_counts(_for_each_fit(counts, folds), ["fit", "place"], sketch_from=counts)
-        found = ranked.groupBy("fit", "place").agg(*(figure.alias(name) for name, figure in figures.items()))
-        return {(row.fit, spec.numeric[row.place]): row for row in found.collect()}
+    counts = checkpointed(cells.groupBy(FOLD, "place", "value").agg(F.count("*").alias("n")))
+    ranked = quantiles.rank_counts(_for_each_fit(counts, folds), ["fit", "place"], sketch_from=counts)
+    found = ranked.groupBy("fit", "place").agg(*(figure.alias(name) for name, figure in figures.items()))
+    return {(row.fit, spec.numeric[row.place]): row for row in found.collect()}
 
 
 def _number_code(column: str, present: Row | None, n_rows: int, spec: FeatureSpec) -> NumberCode:
@@ -182,6 +182,44 @@ def _number_code(column: str, present: Row | None, n_rows: int, spec: FeatureSpe
     return NumberCode(column, present.median, present.varies, cuts, mean, scale)
 
 
+def _add_counts(counts: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    return counts.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("label_sum").alias("label_sum"))
+
+
+def _category_counts(rows: DataFrame, columns: Sequence[str], label: str, folds: int) -> DataFrame:
+    """``n`` and ``label_sum`` by ``value``, null included, and ``slot``, which numbers the fits' columns in turn."""
+    cells = rows.selectExpr(FOLD, "1 AS n", f"double({quoted(label)}) AS label_sum", _cells(columns, "string"))
+    by_fit = _for_each_fit(_add_counts(cells, FOLD, "place", "value"), folds)
+    return checkpointed(_add_counts(by_fit, F.expr(f"fit * {len(columns)} + place AS slot"), "value"))
+
+
+def _smoothed_means(counts: DataFrame, modes: Sequence[str | None], priors: Sequence[float | None]) -> DataFrame:
+    """Each slot's ``value`` and ``code``, once the rows without a value have joined the slot's mode."""
+    value = F.ifnull("value", F.get(constant_array(modes), "slot")).alias("value")
+    mean = smoothed_mean("n", "label_sum", F.get(constant_array(priors, "double"), "slot"))
+    filled = _add_counts(counts, "slot", value).where("value IS NOT NULL")
+    # Rounding removes the noise of summation order, so that equal categories get equal codes on every run.
+    return filled.select("slot", "value", F.round(mean, 13).alias("code"))
+
+
+def _gather_means(means: DataFrame, large_slots: Sequence[int]) -> dict[int, dict[str, float] | DataFrame]:
+    """By slot: a stored table for the large ones, and for the others a dictionary in the order of the values."""
+    is_large = F.array_contains(constant_array(large_slots, "int"), F.col("slot"))
+    gathered = defaultdict(dict)
+    for slot, value, code in sorted(means.where(~is_large).collect()):
+        gathered[slot][value] = code
+    if large_slots:
+        stored = materialize(means.where(is_large), "category-means")
+        gathered |= {slot: stored.where(F.col("slot") == slot).drop("slot") for slot in large_slots}
+    return gathered
+
+
+def _needs_a_table(column: str, n_values: int, spec: FeatureSpec) -> bool:
+    if column in spec.one_hot and n_values > MAX_INDICATORS:
+        raise ValueError(f"{column} has {n_values} values, too many for indicators; target-encode it instead")
+    return column in spec.target_encoded and n_values > MAX_INLINE_CATEGORIES
+
+
 def _fit_categories(
     rows: DataFrame, spec: FeatureSpec, label: str, labels: Sequence[LabelSummary]
 ) -> dict[tuple[int, str], TargetCode | OneHotCode]:
@@ -190,45 +228,20 @@ def _fit_categories(
     if not columns:
         return {}
     slots = [(fit, column) for fit in range(len(labels)) for column in columns]
-    cells = rows.selectExpr(FOLD, f"double({quoted(label)}) AS label", _cells(columns, "string"))
-    by_fold = cells.groupBy(FOLD, "place", "value").agg(F.count("*").alias("n"), F.sum("label").alias("label_sum"))
-    sums = (F.sum("n").alias("n"), F.sum("label_sum").alias("label_sum"))
-    by_slot = _for_each_fit(by_fold, len(labels) - 1).groupBy(F.expr(f"fit * {len(columns)} + place AS slot"), "value")
-
-    with cached(by_slot.agg(*sums)) as counts:
-        overview = counts.where("value IS NOT NULL").groupBy("slot").agg(_commonest(), F.count("*")).collect()
-        modes = {slot: mode for slot, mode, _ in overview}
-        stored = _slots_too_large_to_collect({slot: (slots[slot][1], size) for slot, _, size in overview}, spec)
-
-        mode = F.get(constant_array(modes.get(slot) for slot in range(len(slots))), "slot")
-        prior = F.get(constant_array((labels[fit].mean for fit, _ in slots), "double"), "slot")
-        filled = counts.groupBy("slot", F.ifnull("value", mode).alias("value")).agg(*sums).where("value IS NOT NULL")
-        # Rounding removes the noise of summation order, so that equal categories get equal codes on every run.
-        means = filled.select("slot", "value", F.round(smoothed_mean("n", "label_sum", prior), 13).alias("code"))
-        is_stored = F.array_contains(constant_array(stored, "int"), F.col("slot"))
-        table = materialize(means.where(is_stored), "category-means") if stored else None
-        collected = defaultdict(dict)
-        for slot, value, code in sorted(means.where(~is_stored).collect()):
-            collected[slot][value] = code
-
-    codes = {}
-    for slot, commonest_value in modes.items():
+    counts = _category_counts(rows, columns, label, folds=len(labels) - 1)
+    overview = counts.where("value IS NOT NULL").groupBy("slot").agg(_commonest(), F.count("*")).collect()
+    modes = {slot: mode for slot, mode, _ in overview}
+    large_slots = [slot for slot, _, n_values in overview if _needs_a_table(slots[slot][1], n_values, spec)]
+    priors = [labels[fit].mean for fit, _ in slots]
+    means = _gather_means(_smoothed_means(counts, [modes.get(slot) for slot in range(len(slots))], priors), large_slots)
+
+    def code(slot: int) -> TargetCode | OneHotCode:
         column = slots[slot][1]
         if column in spec.one_hot:
-            codes[slots[slot]] = OneHotCode(column, commonest_value, list(collected[slot]))
-        else:
-            known = table.where(F.col("slot") == slot).drop("slot") if slot in stored else collected[slot]
-            codes[slots[slot]] = TargetCode(column, commonest_value, known, _target_bin_limits(known, spec.bins))
-    return codes
+            return OneHotCode(column, modes[slot], list(means[slot]))
+        return TargetCode(column, modes[slot], means[slot], _target_bin_limits(means[slot], spec.bins))
 
-
-def _slots_too_large_to_collect(sizes: dict[int, tuple[str, int]], spec: FeatureSpec) -> list[int]:
-    for column, size in sizes.values():
-        if column in spec.one_hot and size > MAX_INDICATORS:
-            raise ValueError(f"{column} has {size} values, too many for indicators; target-encode it instead")
-    return [
-        slot for slot, (column, size) in sizes.items() if column in spec.target_encoded and size > MAX_INLINE_CATEGORIES
-    ]
+    return {slots[slot]: code(slot) for slot in modes}
 
 
 def _target_bin_limits(means: dict[str, float] | DataFrame, bins: int) -> list[float]:

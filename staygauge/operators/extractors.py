@@ -64,7 +64,8 @@ class ReplayExtractor(Extractor):
 class FunctionExtractor(Extractor):
     """Calls ``ask`` once per request, from ``tasks`` tasks that together keep within ``requests_per_second``.
 
-    An exception becomes that request's ``error_text`` and stops nothing.
+    An exception becomes that request's ``error_text`` and stops nothing. A task that Spark runs a second time
+    asks a second time, so keep speculative execution off.
     """
 
     ask: Callable[[Request], Reply]

@@ -17,6 +17,18 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def _estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which for a plain scan is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def state_partitions(table: DataFrame) -> int:
+    """How many partitions a stream's state needs for this table. Each is written to on every batch, even if empty."""
+    spark = table.sparkSession
+    needed = max(2, spark.sparkContext.defaultParallelism // 2, _estimated_bytes(table) // _MEGABYTE)
+    return min(needed, shuffle_width(spark))
+
+
 def use_every_core(rows: DataFrame, key: str, size_of: DataFrame | None = None) -> DataFrame:
     """Spread a modest table over all cores before costly work on each row.
 
@@ -25,8 +37,7 @@ def use_every_core(rows: DataFrame, key: str, size_of: DataFrame | None = None)
     ``size_of`` is the scan that the rows come from, for when a join in between hides their size.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    scan = rows if size_of is None else size_of
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = _estimated_bytes(rows if size_of is None else size_of)
     return rows.repartition(cores, key) if _MEGABYTE < size < 2 * _MEGABYTE * cores else rows
 
 

@@ -115,6 +115,10 @@ def split_rows(
     return split.withColumn(FOLD, F.when(part > 0, part - 1)) if folds else split
 
 
+def train_and_test(split: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return split.where(F.col(SPLIT) == "train"), split.where(F.col(SPLIT) == "test")
+
+
 def consecutive_folds(rows: DataFrame, folds: int = 5, stratify_by: str | None = None) -> Column:
     """Each row's fold when the rows, or those of each class, are cut into folds in ``row_id`` order."""
     line = _LineUp(rows, stratify_by, seed=None)

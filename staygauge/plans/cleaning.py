@@ -9,7 +9,7 @@ from staygauge.operators import audit, cleaning
 from staygauge.operators.cleaning import CleaningOptions
 from staygauge.plans.inputs import cleaned_listings, load_table, raw_listings
 from staygauge.sources.listing_csv import parse_files
-from staygauge.sources.tables import single_row
+from staygauge.sources.tables import table_of_records
 from staygauge.sources.workspace import output_folder
 
 _FILE_SUMMARY_SCHEMA = (
@@ -32,7 +32,7 @@ def preprocess_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the unread export files into one processed CSV table, and return the counts of that job."""
     folder, files = output_folder(spark, "preprocess_listing_files"), load_table(spark, data_dir, "listing_files")
     summary = preprocess.preprocess_files(spark, files, f"{folder}/processed.csv", f"{folder}/summary.json").summary
-    return single_row(spark, summary, _FILE_SUMMARY_SCHEMA)
+    return table_of_records(spark, [summary], _FILE_SUMMARY_SCHEMA)
 
 
 def _preprocess(spark: SparkSession, data_dir: str, feature_set: str) -> DataFrame:

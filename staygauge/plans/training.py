@@ -13,7 +13,7 @@ from staygauge.models.model import Model
 from staygauge.models.problems import ExcellentClassification, Problem, RatingRegression
 from staygauge.plans.inputs import load_table, processed_listings
 from staygauge.sources import storage
-from staygauge.sources.tables import read_processed, single_row, small_table
+from staygauge.sources.tables import read_processed, small_table, table_of_records
 from staygauge.sources.workspace import output_folder
 
 # The gradient-boosting settings that did best in past searches.
@@ -128,4 +128,4 @@ def rating_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         **metrics,
         "rating_mean": read_processed(spark, files.processed).agg(F.avg(RATING)).first()[0],
     }
-    return single_row(spark, figures, _END_TO_END_SCHEMA)
+    return table_of_records(spark, [figures], _END_TO_END_SCHEMA)

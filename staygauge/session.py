@@ -1,6 +1,7 @@
 """Spark settings that suit these jobs. None of them changes a result, so any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -42,6 +43,22 @@ def apply_runtime_settings(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Change settings for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def build_session(local_cores: int | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session: on ``local_cores`` local threads, or wherever ``spark-submit`` points."""
     builder = SparkSession.builder.appName("staygauge").config(map=_START_SETTINGS)

@@ -15,7 +15,6 @@ from staygauge.columns import EXPORT_COLUMNS, RATING, ROW_ID, SOURCE_FILE
 from staygauge.functions.expressions import ColumnOrName, constant_array, indicator, quoted
 from staygauge.operators.lookup import fix_lookup, join_lookup
 from staygauge.operators.ordering import BLOCK, accumulate, with_range_blocks
-from staygauge.operators.partitioning import shuffle_width
 from staygauge.sources import storage
 from staygauge.sources.tables import small_table, typed_cell
 from staygauge.sources.workspace import materialize
@@ -114,7 +113,7 @@ def _records_of_texts(files: DataFrame, columns: Mapping[str, str]) -> DataFrame
         _with_header_layout(split, F.get("records", 0), columns)
         .select(*described, F.posexplode_outer("records"))
         .selectExpr(*described, "bigint(ifnull(pos, 0)) AS record_no", "col AS record")
-        .repartition(shuffle_width(files.sparkSession), "file_id", "record_no")
+        .repartition("file_id", "record_no")
     )
 
 

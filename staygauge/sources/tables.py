@@ -91,6 +91,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
-def single_row(spark: SparkSession, figures: Mapping[str, object], schema: str) -> DataFrame:
-    """The figures that the schema names, as a table of one row."""
-    return small_table(spark, [[figures[name] for name in StructType.fromDDL(schema).names]], schema)
+def table_of_records(spark: SparkSession, records: Iterable[Mapping[str, object]], schema: str) -> DataFrame:
+    """A ``small_table`` of those of each record's entries that the schema names."""
+    names = StructType.fromDDL(schema).names
+    return small_table(spark, ([record[name] for name in names] for record in records), schema)

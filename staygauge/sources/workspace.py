@@ -71,7 +71,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Cut the lineage but keep the partitions as they are, for MLlib, which ships its input's plan with every task."""
+    """Cut the lineage but keep the partitions as they are, for narrow rows that are always read whole."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from staygauge.operators.partitioning import state_partitions
+from staygauge.session import temporary_settings
 from staygauge.sources import storage
 from staygauge.sources.batched_table import BatchedTable
 from staygauge.sources.workspace import scratch_path, short_lived_scratch
@@ -55,7 +57,8 @@ def replay(
         table.write.parquet(f"{waiting}/delivery=0")
     storage.make_folder(spark, inbox)
     writer = job(read_arrivals(spark, inbox, table.schema))
-    for name in storage.list_names(spark, waiting):
-        if name.startswith("delivery="):
+    deliveries = [name for name in storage.list_names(spark, waiting) if name.startswith("delivery=")]
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": state_partitions(table)}):
+        for name in deliveries:
             storage.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
             catch_up(writer)

@@ -1,7 +1,6 @@
 """Helpers that the tests share."""
 
 import json
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -56,18 +55,6 @@ def executed_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in earlier.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-
-
 def rmse(actual, predicted) -> float:
     return float(np.sqrt(np.mean((np.asarray(actual) - np.asarray(predicted)) ** 2)))
 

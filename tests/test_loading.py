@@ -19,10 +19,11 @@ from staygauge.operators.audit import UnreadableValuesError
 from staygauge.operators.cleaning import CleaningOptions
 from staygauge.plans import cleaning, streams
 from staygauge.plans.cleaning_sql import PREPROCESS_LISTINGS_SQL
+from staygauge.session import temporary_settings
 from staygauge.sources.listing_csv import parse_paths
 from staygauge.sources.sinks import write_table
 from staygauge.sources.tables import read_labelled, read_processed, small_table
-from tests.support import assert_same_rows, frame, read_document, run_sql, settings
+from tests.support import assert_same_rows, frame, read_document, run_sql
 
 
 def _typed(cell: str | None, kind: str):
@@ -111,7 +112,7 @@ def test_a_long_file_is_read_in_pieces_with_the_same_result(spark, tmp_path):
     with open(tmp_path / "long.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file).writerows([["name", "id"], *([texts[no % 6], no] if no % 50 else [] for no in range(900))])
     (tmp_path / "short.csv").write_text("id\n-1\n")
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         in_pieces = parse_paths(spark, [str(tmp_path)], whole_file_bytes=100)
     found = frame(in_pieces.records().select("file_id", "record_no", "id", "name"), "file_id", "record_no")
     expected = [(no, texts[no % 6]) for no in range(900) if no % 50]

@@ -12,9 +12,10 @@ from staygauge.plans import diagnostics, scoring, streams, training, tuning
 from staygauge.plans.cleaning_sql import PREPROCESS_LISTINGS_SQL
 from staygauge.plans.enrichment_sql import MERGE_TEXT_SCORES_SQL, PARSE_LLM_RESPONSES_SQL
 from staygauge.plans.scoring_sql import PREPARE_UPLOADS_SQL
+from staygauge.session import temporary_settings
 from staygauge.sources.workspace import OUTPUT_SETTING
 from tests import brute_force
-from tests.support import frame, pairwise_auc, read_document, rmse, run_sql, settings
+from tests.support import frame, pairwise_auc, read_document, rmse, run_sql
 
 SCORES = list(TEXT_SCORE_NAMES)
 
@@ -45,7 +46,7 @@ def uploads(data_dir):
 
 @pytest.fixture
 def outputs(spark, tmp_path):
-    with settings(spark, {OUTPUT_SETTING: str(tmp_path)}):
+    with temporary_settings(spark, {OUTPUT_SETTING: str(tmp_path)}):
         yield tmp_path
 
 

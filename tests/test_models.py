@@ -42,6 +42,18 @@ def test_linear_models_reach_the_exact_minimum(spark, monkeypatch, gram_limit):
     np.testing.assert_allclose(_outputs(spark, _fit(spark, Logistic(10.0), CLASSIFICATION)), expected, atol=5e-4)
 
 
+@pytest.mark.parametrize(("l1", "l2"), [(1e-4, 1e-6), (1e-3, 0.0), (0.05, 0.05), (9.0, 1.0)])
+def test_the_penalised_minimum_is_found_in_few_sweeps_despite_near_copies(l1, l2):
+    chance = np.random.default_rng(0)
+    features = np.repeat(chance.normal(size=(200, 15)), 3, axis=1) + chance.normal(0, 0.01, (200, 45))
+    labels = features[:, 0] - features[:, 7] + chance.normal(size=200)
+    curvature, slope = features.T @ features / 200 + l2 * np.eye(45), features.T @ labels / 200
+    weights = linear.minimise_quadratic(curvature, slope, l1, max_iterations=30)
+    pull = slope - curvature @ weights
+    assert np.abs(pull).max() <= l1 + 1e-10
+    np.testing.assert_allclose(pull[weights != 0], l1 * np.sign(weights[weights != 0]), atol=1e-10)
+
+
 @pytest.mark.parametrize(
     ("model_type", "settings", "target_transform"),
     [

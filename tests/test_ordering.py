@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from staygauge.operators import lookup, quantiles
 from staygauge.operators.ordering import BLOCK, accumulate, number_rows, with_hash_blocks, with_range_blocks
-from tests.support import executed_plan, frame, settings
+from staygauge.session import temporary_settings
+from tests.support import executed_plan, frame
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +67,7 @@ def test_quantile_grid_holds_the_value_nearest_each_step(rows, skewed):
 
 def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, rows, monkeypatch):
     sizes = rows.groupBy("key").count()
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         small = lookup.join_lookup(rows, lookup.fix_lookup(sizes), ["key"])
         monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 2)
         large = lookup.join_lookup(rows, lookup.fix_lookup(sizes), ["key"])
@@ -83,5 +84,5 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
-    with settings(spark, scaled_down):
+    with temporary_settings(spark, scaled_down):
         assert "skew=true" in executed_plan(lookup.join_lookup(rows, rows.groupBy("key").count(), ["key"]))
