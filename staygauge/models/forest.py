@@ -12,7 +12,7 @@ of the trees is the probability of 1.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import ClassVar
 
@@ -138,17 +138,20 @@ def _split_large_nodes(binned: DataFrame, growth: _Growth, task_rows: int) -> _G
     return growth
 
 
-def _finish_small_nodes(binned: DataFrame, growth: _Growth, task_rows: int) -> np.ndarray:
-    """Deal the open nodes to tasks, shuffle to each the rows that its nodes need, and graft what it grows."""
+def _finish_small_nodes(rows: DataFrame, growth: _Growth, task_rows: int, to_binned: Callable = iter) -> np.ndarray:
+    """Deal the open nodes to tasks, shuffle to each the rows that its nodes need, and graft what it grows.
+
+    ``to_binned`` bins a partition's batches, if the rows aren't binned already.
+    """
     if not len(growth.frontier):
         return growth.nodes
     sizes = growth.frontier["rows"]
-    fair_share = math.ceil(sizes.sum() / binned.sparkSession.sparkContext.defaultParallelism)
+    fair_share = math.ceil(sizes.sum() / rows.sparkSession.sparkContext.defaultParallelism)
     load = min(task_rows, max(fair_share, _MIN_VISITS_PER_TASK))
     task_of = np.unique((np.cumsum(sizes) - sizes) // load, return_inverse=True)[1]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in filter(len, to_binned(batches)):
             keys, _, cells = _from_batch(batch)
             needs = [task_of[part][visits.slot] * len(keys) + visits.row for part, visits in growth.visits(keys, cells)]
             # A row goes to a task once, however many of that task's trees drew it.
@@ -168,7 +171,7 @@ def _finish_small_nodes(binned: DataFrame, growth: _Growth, task_rows: int) -> n
             grown = tree_nodes.grow_subtrees(own.nodes[roots["node"]], roots, cells, labels, visits, own.rules)
             yield pa.record_batch({"roots": [roots["node"].tobytes()], "nodes": [grown.tobytes()]})
 
-    routed = binned.mapInArrow(route, f"{_BINNED_SCHEMA}, task int").repartitionById(int(task_of[-1]) + 1, "task")
+    routed = rows.mapInArrow(route, f"{_BINNED_SCHEMA}, task int").repartitionById(int(task_of[-1]) + 1, "task")
     return _graft(growth.nodes, routed.mapInArrow(grow, "roots binary, nodes binary").toArrow())
 
 
@@ -288,12 +291,14 @@ class RandomForest(Learner):
                 steps = np.rint((labels.to_numpy() - low) * steps_per_unit).astype(np.int64)
                 yield _to_batch(keys.to_numpy().astype(np.int64), steps, binning.cells(as_matrix(codes)))
 
-        binned = training.encoded.mapInArrow(bin_rows, _BINNED_SCHEMA)
         growth = self._seedlings(binning, label.n_rows, (label.mean - low) * steps_per_unit, seed)
         if label.n_rows > self.task_rows:
-            binned = materialize(binned, "binned")
-            growth = _split_large_nodes(binned, growth, self.task_rows)
-        return ForestPredictor(_finish_small_nodes(binned, growth, self.task_rows), self.n_trees, low, label.high)
+            binned = materialize(training.encoded.mapInArrow(bin_rows, _BINNED_SCHEMA), "binned")
+            nodes = _finish_small_nodes(binned, _split_large_nodes(binned, growth, self.task_rows), self.task_rows)
+        else:
+            # Even the roots are small nodes, so the rows are read only once and can be binned on the way.
+            nodes = _finish_small_nodes(training.encoded, growth, self.task_rows, lambda rows: list(bin_rows(rows)))
+        return ForestPredictor(nodes, self.n_trees, low, label.high)
 
 
 @dataclass(frozen=True)

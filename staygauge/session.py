@@ -33,7 +33,12 @@ _CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_LOCAL_SETTINGS = {"spark.driver.memory": "8g", "spark.driver.extraJavaOptions": "-XX:+UseParallelGC"}
+_LOCAL_SETTINGS = {
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+    # Loopback TCP to a Python worker can stall when both directions are full at once.
+    "spark.python.unix.domain.socket.enabled": "true",
+}
 
 
 def apply_runtime_settings(spark: SparkSession) -> None:
