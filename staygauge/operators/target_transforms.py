@@ -84,7 +84,9 @@ class QuantileTransform:
     def _restored(self, scores: np.ndarray) -> np.ndarray:
         ratings, levels = self._curve()
         reached = _per_distinct_value(NormalDist().cdf, scores)
-        return np.interp(reached, levels.clip(_LEVEL_MARGIN, 1 - _LEVEL_MARGIN), ratings)
+        # The clipped scores stand for the very ends of the scale.
+        at_an_end = np.minimum(reached, 1 - reached) < 1.001 * _LEVEL_MARGIN
+        return np.interp(np.where(at_an_end, np.rint(reached), reached), levels, ratings)
 
     def level(self, rating: ColumnOrName) -> Column:
         """From 0 for the lowest fitted rating to 1 for the highest; tied ratings get the middle of their span."""

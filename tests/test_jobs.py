@@ -89,6 +89,30 @@ def test_the_leaderboard_skips_absent_and_unreadable_metrics_files(run, folder,
     assert best.path.endswith("/metrics.json")
 
 
+def test_a_classifier_takes_its_threshold_and_settings_from_the_command(run, folder, tmp_path):
+    choices = "--threshold 4.5 --set n_trees=5 --set max_depth=null --no-search --folds 0"
+    run(f"classify {folder}/processed.csv {choices} --model {tmp_path}/model --metrics {tmp_path}/metrics.json")
+    metrics = read_document(tmp_path / "metrics.json")["metrics"]
+    assert metrics["n_excellent"] == (LISTINGS[RATING] >= 4.5).sum()
+    assert (metrics["settings"]["n_trees"], sum(metrics["confusion_matrix"].values())) == (5, 30)
+
+
+@pytest.mark.slow
+def test_the_remaining_commands_run_on_a_small_export(run, folder, data_dir, tmp_path, capsys):
+    cleaning = f"--feature-set full --missing-indicators --strict --summary {tmp_path}/summary.json"
+    run(f"preprocess '{folder}/my city.csv' {cleaning} --output {tmp_path}/full")
+    run(f"template {tmp_path}/full --output {tmp_path}/template.json")
+    assert {"has_pool", "price_missing"} <= set(read_document(tmp_path / "template.json")["columns"])
+    run(f"diagnose {tmp_path}/full --output {tmp_path}/diagnostics")
+    assert read_document(tmp_path / "diagnostics/summary.json")["top_features"][0]["feature"] == "amenities_count"
+    run(f"select-features {folder}/processed.csv --output {tmp_path}/selection.json")
+    assert read_document(tmp_path / "selection.json")["best_features"][0] == "amenities_count"
+    run(f"compare {tmp_path}/full --model-type ridge")
+    assert capsys.readouterr().out.count("|reflected_log") == 2
+    run(f"report-models {data_dir}/prediction_log.parquet --output {tmp_path}/models")
+    assert len(_written(tmp_path / "models/residual_histogram.csv")) > 0
+
+
 def test_exploration_writes_the_charts_that_the_columns_allow(run, folder, tmp_path):
     run(f"explore {folder}/processed.csv --output {tmp_path}")
     assert not (tmp_path / "room_types.csv").exists()
