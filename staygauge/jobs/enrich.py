@@ -194,11 +194,9 @@ def enrich(
 
     texts = {name: text for name, text in shortened_texts().items() if extractor.is_live and name in listings.columns}
     needed = listings.select(ROW_ID, SOURCE_FILE, "id", *(text.alias(name) for name, text in texts.items()))
-    positioned, planned = run_concurrently(
-        spark,
-        lambda: materialize(stretches.with_file_positions(needed), "positioned"),
-        lambda: materialize(spending.with_prices(stretches.with_stretch_limits(runs, listings), prices), "runs"),
-    )
+    positioned = materialize(stretches.with_file_positions(needed), "positioned")
+    # Limits come from the stored rows, so that a source which changes meanwhile can't leave a run waiting for more.
+    planned = materialize(spending.with_prices(stretches.with_stretch_limits(runs, positioned), prices), "runs")
 
     progress = BatchedTable(spark, f"{folder}/progress")
     _run_waves(planned, positioned, extractor, progress, options.wave_rows)
