@@ -41,7 +41,8 @@ def _describe(templates: Sequence[Template], gram_words: int) -> list[dict]:
 
 def _grams(worded: DataFrame, keep: Sequence[str], sizes: Sequence[int]) -> DataFrame:
     """One row for each run of ``gram_size`` words, for all of ``sizes``: its ``place``, text and hash."""
-    by_size = (F.struct(F.lit(size).alias("gram_size"), shingles(F.col("words"), size).alias("grams")) for size in sizes)
+    words = F.col("words")
+    by_size = (F.struct(F.lit(size).alias("gram_size"), shingles(words, size).alias("grams")) for size in sizes)
     return (
         worded.select(*keep, F.inline(F.array(*by_size)))
         .select(*keep, "gram_size", F.posexplode("grams").alias("place", "gram"))

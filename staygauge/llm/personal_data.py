@@ -120,7 +120,8 @@ def fit_span_classifier(candidates: DataFrame, shapes: Sequence[Shape] = SHAPES)
         if not own:
             return None
         votes, counts, features = (np.array([row[name] for row in own]) for name in ("votes", "n", "features"))
-        return fit_to_soft_labels(features, estimate_reliabilities(votes, counts, shape.prior).posteriors, counts).tolist()
+        posteriors = estimate_reliabilities(votes, counts, shape.prior).posteriors
+        return fit_to_soft_labels(features, posteriors, counts).tolist()
 
     return [fit(shape_no, shape) for shape_no, shape in enumerate(shapes)]
 

@@ -33,6 +33,7 @@ RATIOS = {
     "digit_ratio": ("n_digits", "word_chars"),
     "stop_word_ratio": ("n_stop_words", "n_words"),
     "repeat_word_ratio": ("n_repeat_words", "n_words"),
+    "stutter_ratio": ("n_stutters", "n_words"),
     "dup_line_ratio": ("n_dup_lines", "n_lines"),
     "bullet_line_ratio": ("n_bullet_lines", "n_lines"),
     "ellipsis_line_ratio": ("n_ellipsis_lines", "n_lines"),
@@ -54,6 +55,7 @@ class Rule(NamedTuple):
 DEFAULT_RULES = (
     Rule("too_short", "n_words", minimum=10),
     Rule("repeated_words", "repeat_word_ratio", maximum=0.2),
+    Rule("stuttering", "stutter_ratio", maximum=0.35),
     Rule("odd_word_length", "mean_word_length", minimum=2, maximum=12),
     Rule("many_symbols", "symbol_ratio", maximum=0.2),
     Rule("shouting", "capital_ratio", maximum=0.5),
@@ -84,7 +86,8 @@ def _repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin).start)
 
     def covered(starts: Column) -> Column:
-        return array_total(F.transform(starts, lambda at, no: F.least(F.lit(REPEAT_WINDOW), F.get(starts, no + 1) - at)))
+        to_next = F.transform(starts, lambda start, place: F.get(starts, place + 1) - start)
+        return array_total(F.transform(to_next, lambda distance: F.least(distance, F.lit(REPEAT_WINDOW))))
 
     windows = F.transform(
         shingles(words, REPEAT_WINDOW), lambda window, start: F.struct(window.alias("window"), start.alias("start"))
@@ -111,6 +114,7 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
             "n_symbols": F.size(all_matches(text, "[#*$%&|<>]")),
             "n_dup_lines": _n_repeats(lines),
             "n_repeat_words": _repeated_words(words),
+            "n_stutters": F.size(F.filter(words, lambda word, place: word == F.get(words, place - 1))),
             "n_capitals": F.size(all_matches(text, r"\p{Lu}")),
             "n_digits": F.size(all_matches(text, "[0-9]")),
             "n_stop_words": F.size(F.filter(words, is_stop_word)),

@@ -39,7 +39,9 @@ IDENTIFIER_WORDS = tuple(
 )
 
 _ANY_CASE = re.ASCII | re.IGNORECASE
-_ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", _ANY_CASE)
+_ASSIGNMENT = re.compile(
+    r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", _ANY_CASE
+)
 _MIN_ASSIGNED_CHARS = 12
 _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX_RUN = re.compile(r"[0-9a-f]{16,}")
@@ -48,6 +50,11 @@ _SENSITIVE_WORD = re.compile(
     r"passw(?:or)?d|passphrase|pwd|secret|token|credential|bearer|authorization|signature|key", _ANY_CASE
 )
 _VALUE = re.compile(r"(?<![\w+/.~!#$%^&*-])[\w+/~!#$%^&*-]++(?:\.[\w+/~!#$%^&*-]++)*+", re.ASCII)
+# A word of prose that the dictionary lacks is incompressible too, so it is no candidate.
+_PROSE_WORD = re.compile(r"[A-Z]?[a-z]++(?:-[A-Z]?[a-z]++)*+!*+")
+
+# zstandard stores an input raw unless it gains a few bytes. After this lead-in even a short line is compressed.
+_LEAD_IN = b" " * 64
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
 _SCHEMA = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
@@ -63,7 +70,7 @@ class SecretOptions:
     min_chars: int = 12
     reach: int = 40
     context_chars: int = 300
-    min_novelty: float = 0.7
+    min_novelty: float = 0.72
     identifiers: Sequence[str] = IDENTIFIER_WORDS
 
 
@@ -81,7 +88,7 @@ class NoveltyMeter:
         """Marginal compressed bytes per character. A secret that is pasted twice doesn't explain itself."""
         value = text[start:end]
         around = text[end : end + self._context_chars] + "\n" + text[max(0, start - self._context_chars) : start]
-        context = around.replace(value, "").encode()
+        context = _LEAD_IN + around.replace(value, "").encode()
         return max(0, len(self._compress(context + value.encode())) - len(self._compress(context))) / len(value)
 
 
@@ -102,7 +109,7 @@ def _candidates(text: str, options: SecretOptions) -> Iterator[tuple[int, int]]:
         last_start = cue.end() + len(text[cue.end() : cue.end() + options.reach].partition("\n")[0])
         while opening := _VALUE.search(text, max(read_to, cue.end()), last_start + 1):
             start, read_to = _VALUE.match(text, opening.start()).span()
-            if read_to - start >= options.min_chars:
+            if read_to - start >= options.min_chars and not _PROSE_WORD.fullmatch(text, start, read_to):
                 yield start, read_to
 
 
