@@ -5,9 +5,11 @@ sensitive word is appended to its surroundings and compressed by zstandard, prim
 What it adds to the compressed size, per character, is its novelty; strings that stay incompressible are reported.
 """
 
+import random
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import pyarrow as pa
 import zstandard
@@ -53,8 +55,13 @@ _VALUE = re.compile(r"(?<![\w+/.~!#$%^&*-])[\w+/~!#$%^&*-]++(?:\.[\w+/~!#$%^&*-]
 # A word of prose that the dictionary lacks is incompressible too, so it is no candidate.
 _PROSE_WORD = re.compile(r"[A-Z]?[a-z]++(?:-[A-Z]?[a-z]++)*+!*+")
 
-# zstandard stores an input raw unless it gains a few bytes. After this lead-in even a short line is compressed.
-_LEAD_IN = b" " * 64
+# zstandard stores a short input raw. After this much ordinary text, even a single line is really compressed.
+_LEAD_IN = (
+    b"Before you start the program for the first time, open the file that holds its settings and fill in whatever "
+    b"your installation needs. Lines that begin with a mark are comments, and everything else is read in order.\n"
+)
+_DICTIONARY_BYTES = 16_000
+_DICTIONARY_LINES = 4000
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "novelty": pa.float64()})
 _SCHEMA = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: bigint, novelty: double>>"
@@ -70,19 +77,30 @@ class SecretOptions:
     min_chars: int = 12
     reach: int = 40
     context_chars: int = 300
-    min_novelty: float = 0.72
+    min_novelty: float = 0.62
     identifiers: Sequence[str] = IDENTIFIER_WORDS
 
 
+def identifier_dictionary(words: Sequence[str]) -> bytes:
+    """A zstandard dictionary of names that are made of these words in the usual styles."""
+    styles = [
+        *(separator.join for separator in "_.-/ "),
+        lambda parts: "_".join(parts).upper(),
+        lambda parts: parts[0] + "".join(map(str.capitalize, parts[1:])),
+    ]
+    draw = random.Random(0)
+    names = (draw.choice(styles)(draw.choices(words, k=3)) for _ in range(2 * _DICTIONARY_LINES))
+    lines = [f"{left} = {right}\n".encode() for left, right in batched(names, 2)]
+    return zstandard.train_dictionary(_DICTIONARY_BYTES, lines, k=200, d=6, level=19, dict_id=1).as_bytes()
+
+
 class NoveltyMeter:
     """Measures what a part of a text adds to the compressed size of its surroundings."""
 
-    def __init__(self, options: SecretOptions) -> None:
-        words = options.identifiers
-        spellings = ["_".join(words).upper(), "".join(map(str.capitalize, words)), "-".join(words), "_".join(words)]
-        primer = zstandard.ZstdCompressionDict("\n".join(spellings).encode(), zstandard.DICT_TYPE_RAWCONTENT)
+    def __init__(self, dictionary: bytes, context_chars: int) -> None:
+        primer = zstandard.ZstdCompressionDict(dictionary)
         self._compress = zstandard.ZstdCompressor(level=19, dict_data=primer, write_content_size=False).compress
-        self._context_chars = options.context_chars
+        self._context_chars = context_chars
 
     def novelty(self, text: str, start: int, end: int) -> float:
         """Marginal compressed bytes per character. A secret that is pasted twice doesn't explain itself."""
@@ -136,9 +154,10 @@ def scan_secrets(docs: DataFrame, options: SecretOptions = SecretOptions()) -> D
     A null or empty text has no spans, and texts of any length are read whole. Null ids and repeated rows each get
     their own row, an empty table gives an empty result, and other columns are ignored.
     """
+    dictionary = identifier_dictionary(options.identifiers)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        meter = NoveltyMeter(options)
+        meter = NoveltyMeter(dictionary, options.context_chars)
         for batch in batches:
             spans = [find_secrets(text.as_py(), meter, options) for text in batch["text"]]
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))})
