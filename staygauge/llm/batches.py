@@ -24,15 +24,16 @@ def text_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int, column: str =
             yield batch[rows]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
-    """Batches that arrive sorted by ``key``, cut anew so that no key's rows are divided."""
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, min_rows: int = 1) -> Iterator[pa.RecordBatch]:
+    """Batches that arrive sorted by ``key``, gathered to ``min_rows`` and cut so that no key's rows are divided."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         last_group = run_starts(batch[key].to_numpy())[-1]
-        if last_group:
+        if last_group and sum(map(len, held)) + last_group >= min_rows:
             yield pa.concat_batches([*held, batch[:last_group]])
-            held = []
-        held.append(batch[last_group:])
+            held = [batch[last_group:]]
+        else:
+            held.append(batch)
     if held:
         yield pa.concat_batches(held)
 

@@ -31,6 +31,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key().alias(DOC_KEY), whole_text().alias("text"))
 
 
+def keyed_bytes(docs: DataFrame) -> DataFrame:
+    """Like ``keyed_texts``, with the text as UTF-8 bytes."""
+    return docs.select(doc_key().alias(DOC_KEY), whole_text().cast("binary").alias("text"))
+
+
 def keyed_rows(docs: DataFrame) -> DataFrame:
     """``doc_key`` and the whole row as one struct, for operators that hand the documents' columns back."""
     return docs.select(doc_key().alias(DOC_KEY), F.struct("*").alias(ROW))

@@ -5,16 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staygauge.llm import licenses, personal_data, quality, secret_scan, sharding
-from staygauge.llm.corpus import whole_text
+from staygauge.llm import (
+    decontamination,
+    licenses,
+    mixing,
+    personal_data,
+    quality,
+    secret_scan,
+    sharding,
+    simhash,
+    substring_dedup,
+)
+from staygauge.llm.context_mixing import ContextMixingModel
+from staygauge.llm.corpus import DOC_KEY, whole_text
 from staygauge.llm.license_templates import DEFAULT_TEMPLATES
 from staygauge.llm.personal_labelers import SHAPES
+from staygauge.llm.unigram import UnigramModel
 from staygauge.operators.partitioning import use_every_core
 from staygauge.plans.inputs import load_table
 
 BASE_LICENSE_NAMES = ("MIT License", "Apache License", "General Public License")
 SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 N_SHARDS = 16
+# Shares of the mixture's tokens. Toxic and low-quality text are domains too, and get none.
+TARGET_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +119,64 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.lit(None).cast("int").alias("grown_shard"),
         "curve_index",
     )
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint of 4-word shingles, and the smallest id that steps of up to 4 bits can reach."""
+    groups = simhash.near_duplicate_groups(documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 50-byte strings that an earlier one holds, and a digest of the rest."""
+    return substring_dedup.remove_repeated_substrings(documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing and by word frequencies, both learned from nine tenths.
+
+    A document is held out if the CRC-32 of its id is divisible by 10; one without an id is not.
+    """
+    docs = documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10).eqNullSafe(0)
+    words, mixer = UnigramModel.fit(docs.where(~held_out)), ContextMixingModel.fit(docs.where(~held_out))
+    by_words = words.score(docs).withColumnRenamed("log10_probability", "base_score").dropDuplicates([DOC_KEY])
+    return (
+        mixer.score(docs)
+        .join(by_words, DOC_KEY)
+        .select(
+            "doc_id",
+            held_out.alias("held_out"),
+            "n_tokens",
+            "n_known",
+            F.lit(words.n_tokens).cast("bigint").alias("train_tokens"),
+            "base_score",
+            F.col("log10_probability").alias("score"),
+            "bits_per_byte",
+        )
+    )
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document quotes or paraphrases items of ``benchmark``, which ones, and how closely."""
+    return decontamination.find_contamination(documents(spark, data_dir), load_table(spark, data_dir, "benchmark"))
+
+
+def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The domain of each document in ``labels``: "toxic", else "low_quality", else its language."""
+    domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "low_quality").otherwise(F.col("lang"))
+    described = docs.select("doc_id", "lang").join(labels.select("doc_id", "quality", "toxic"), "doc_id")
+    return described.select("doc_id", domain.alias("domain"))
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's domain posteriors, and the rate and copies with which the corpus meets the target weights."""
+    docs = documents(spark, data_dir)
+    labelled = labelled_domains(docs, load_table(spark, data_dir, "labels"))
+    return mixing.plan_mixture(docs, labelled, TARGET_WEIGHTS).plan.drop(DOC_KEY)
