@@ -148,9 +148,9 @@ def _build_index(
 
     def query(item_no: int, start: int) -> Query:
         own = terms[bounds[item_no] : bounds[item_no + 1]][start : start + width].tolist()
-        rarest = sorted(set(own), key=lambda term: (frequencies[term], term))[: math.ceil(len(own) / 3)]
+        content_words = np.compress(2 * idf[own] >= idf[own].max(), own).tolist()
         answer = [vocabulary[word] for word in plain_words(items[item_no].answer)]
-        return Query.of(items[item_no].item_id, own, answer or rarest)
+        return Query.of(items[item_no].item_id, own, answer or content_words)
 
     rows = passages.weighted(idf)
     basis = latent_space.latent_basis(corpus, frequencies[0], rows, idf, options.rank, options.seed)
@@ -202,8 +202,8 @@ def benchmark_matches(
     """A row for each document and item passage it gives away: ``doc_key``, ``item_id``, the ``first_word`` of the
     match, its ``cosine``, and ``lcs_share``, the share of the passage's words that occur there in order.
 
-    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Where there is no answer, the third of the
-    passage's words that are rarest in the corpus stand in for it.
+    ``benchmark`` has ``item_id``, ``text`` and optionally ``answer``. Where there is no answer, the passage's
+    content words stand in for it: those with at least half the inverse frequency of its rarest one.
     """
     spark = docs.sparkSession
     found = [spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{_MATCH_SCHEMA}>>")))]
