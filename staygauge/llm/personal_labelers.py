@@ -193,7 +193,7 @@ SHAPES = (
         "[0-9]",
         r"(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![\w/-])",
         _wrong_if(r"^(?!.*(19|20)[0-9]{2})"),
-        prior=0.2,
+        prior=0.3,
         before=Words(BIRTH_CUES, REFERENCE_WORDS),
     ),
     Shape(
@@ -201,7 +201,7 @@ SHAPES = (
         "[0-9]",
         r"(?<![\w.-])[0-9]{1,5}(?: \p{Lu}\p{Ll}++){2,4}",
         _wrong_if("^0"),
-        prior=0.2,
+        prior=0.3,
         tail=Words(STREET_WORDS),
         before=Words(ADDRESS_CUES, REFERENCE_WORDS),
     ),
