@@ -20,8 +20,6 @@ MAX_BROADCAST_WORDS = 500_000
 
 _TEMPLATE_FIELDS = "template_no: int, label: string, text: string, min_coverage: double, length: int, k: int"
 _TEMPLATE_COLUMNS = ("template_no", "label", "min_coverage", "length", "k")
-# The words of BARE_WORD, in a text that hasn't been lower-cased.
-_WORD_IN_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 def _words() -> Column:
@@ -30,7 +28,7 @@ def _words() -> Column:
 
 def _describe(templates: Sequence[Template], gram_words: int) -> list[dict]:
     """The templates with their number, their length in words, and the k that suits that length."""
-    lengths = [len(re.findall(_WORD_IN_ANY_CASE, template.text)) for template in templates]
+    lengths = [len(re.findall(BARE_WORD, template.text)) for template in templates]
     if not lengths or not all(lengths):
         raise ValueError("A scan needs templates, and each template at least one word")
     return [
@@ -114,7 +112,7 @@ def scan_licenses(
     hits = text_grams.join(_template_grams(docs.sparkSession, described, sizes), "gram_hash")
     verified = _verify(_merge_neighbours(_vote(hits), drift))
     spans = verified.groupBy(DOC_KEY).agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    n_words = F.size(all_matches(F.col("text"), _WORD_IN_ANY_CASE)).cast("bigint")
+    n_words = F.size(all_matches(F.col("text"), BARE_WORD)).cast("bigint")
     return (
         texts.select(DOC_KEY, n_words.alias("n_words"))
         .join(spans, DOC_KEY, "left")

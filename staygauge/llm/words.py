@@ -7,8 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
-# In lower-cased text: a run of ASCII letters, digits and any characters beyond ASCII.
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A run of ASCII letters, digits and any characters beyond ASCII. The separators are listed one by one because Java
+# then tests a character against a bit table, whereas it tries ranges one after the other.
+BARE_WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def ascii_lower(text: Column) -> Column:
