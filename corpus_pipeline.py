@@ -37,7 +37,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Order all rows along a Hilbert curve, nulls first and ties by id, and set ``curve_index``, ``shard``, ``slot``."""
+    """Order all rows along a Hilbert curve, nulls first and ties by id; set ``curve_index``, ``shard``, ``slot``."""
     return sharding.assign_shards(docs, queries.SHARD_DIMENSIONS, queries.N_SHARDS)
 
 

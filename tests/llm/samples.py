@@ -43,10 +43,13 @@ ODD_ROWS = [
 ]
 
 
+def with_clashing_columns(table):
+    return table.select("*", *(F.lit("own").alias(name) for name in CLASHING_NAMES))
+
+
 def corpus(spark, rows, partitions: int = 3):
     """A table of (doc_id, text) rows that also has a column for each of the clashing names."""
-    table = small_table(spark, rows, "doc_id bigint, text string")
-    return table.select("*", *(F.lit("own").alias(name) for name in CLASHING_NAMES)).repartition(partitions)
+    return with_clashing_columns(small_table(spark, rows, "doc_id bigint, text string")).repartition(partitions)
 
 
 def tally(table, *columns: str) -> Counter:
@@ -65,10 +68,9 @@ def data_folder(spark, folder, rows, benchmark=(), labels=()) -> str:
         ("benchmark", benchmark, "item_id bigint, text string"),
         ("labels", labels, "doc_id bigint, quality int, toxic int"),
     ):
-        table = small_table(spark, records, schema)
-        table.select("*", *(F.lit("own").alias(own) for own in CLASHING_NAMES)).write.parquet(f"{folder}/{name}.parquet")
+        with_clashing_columns(small_table(spark, records, schema)).write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
 
 def supplied_rows(spark, data_dir: str) -> list[tuple]:
-    return [tuple(row) for row in spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()]
+    return list(map(tuple, spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text").collect()))

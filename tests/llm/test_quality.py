@@ -18,7 +18,8 @@ def count_by_hand(text: str) -> tuple:
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
-    return len(words), len("".join(words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated)
+    n_symbols = sum(map(text.count, "#*$%&|<>"))
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_counts_equal_a_count_by_hand(spark):
@@ -31,7 +32,8 @@ def test_counts_equal_a_count_by_hand(spark):
 def test_query_matches_sql_and_agrees_with_the_labels(spark, data_dir):
     verdicts = queries.quality_verdicts(spark, data_dir)
     assert_same_rows(verdicts.select("doc_id", *COUNTS, "base_failed").toArrow(), run_sql(data_dir, QUALITY_COUNTS_SQL))
-    outcomes = tally(verdicts.join(spark.read.parquet(f"{data_dir}/labels.parquet"), "doc_id"), "base_failed", "kept", "quality")
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    outcomes = tally(verdicts.join(labels, "doc_id"), "base_failed", "kept", "quality")
     assert not outcomes[True, True, 0] + outcomes[True, True, 1]
     assert outcomes[False, False, 1] + outcomes[False, True, 0] <= 0.01 * outcomes.total()
 
