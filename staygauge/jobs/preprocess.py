@@ -2,9 +2,10 @@
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge import columns
@@ -23,11 +24,16 @@ _SKIPPED_FILES_NAMED = 20
 
 @dataclass(frozen=True)
 class Preprocessed:
-    """The processed table as it was written, and the summary that was written beside it."""
+    """Where the processed table was written, and the summary that was written beside it."""
 
-    table: DataFrame
+    spark: SparkSession
+    path: str
     summary: dict
 
+    @cached_property
+    def table(self) -> DataFrame:
+        return read_processed(self.spark, self.path)
+
 
 def _count_problems(listings: DataFrame) -> tuple[int, int, dict[str, int]]:
     """In one narrow scan: all rows, the rated ones, and the unreadable cells of each amount column."""
@@ -47,9 +53,10 @@ def _process(listings: DataFrame, output: str, options: CleaningOptions, strict:
             raise audit.UnreadableValuesError(unreadable)
         logger.warning("Unreadable amounts are treated as missing: %s", unreadable)
 
-    write_table(cleaning.select_feature_set(cleaning.drop_duplicate_listings(derived), options.feature_set), output)
-    table = read_processed(spark, output)
-    n_kept, n_written = n_rows if options.keep_unrated else n_rated, table.count()
+    table = cleaning.select_feature_set(cleaning.drop_duplicate_listings(derived), options.feature_set)
+    written = Observation()
+    write_table(table.observe(written, F.count("*").alias("n_rows")), output)
+    n_kept, n_written = n_rows if options.keep_unrated else n_rated, written.get["n_rows"]
     summary = {
         "original_rows": n_rows,
         "rows_dropped_missing_target": n_rows - n_kept,
@@ -61,7 +68,7 @@ def _process(listings: DataFrame, output: str, options: CleaningOptions, strict:
         "columns_excluded": [name for name in derived.columns if name not in table.columns],
         "features_created": [name for name in columns.DERIVED_FEATURES if name in derived.columns],
     }
-    return Preprocessed(table, summary)
+    return Preprocessed(spark, output, summary)
 
 
 def preprocess_table(
@@ -89,7 +96,11 @@ def _summarise_files(parsed: listing_csv.ParsedFiles) -> dict:
     if summary["files_skipped"]:
         names = [name for (name,) in parsed.skipped().select("file_name").take(_SKIPPED_FILES_NAMED)]
         logger.warning("Skipped %d absent or empty files, such as %s", summary["files_skipped"], names)
-    return summary
+    if ignored := parsed.columns_ignored():
+        logger.warning("These columns of the files were not loaded: %s", ignored)
+    further = [name for name in parsed.columns_found() if name not in columns.EXPORT_COLUMNS]
+    kinds = {name: "text" if parsed.columns[name] == "string" else "numeric" for name in further}
+    return summary | {"further_columns": kinds, "columns_ignored": ignored}
 
 
 def preprocess_files(
@@ -101,16 +112,19 @@ def preprocess_files(
     strict: bool = False,
     extra_columns: Mapping[str, str] | None = None,
     quarantine_path: str | None = None,
+    keep_further: bool = False,
 ) -> Preprocessed:
     """Clean CSV exports, given as paths or as a table of file texts. Their columns may differ from file to file.
 
-    Absent and empty files are skipped with a warning. Records with more cells than their header are left out,
-    and written to ``quarantine_path`` if there is one. ``extra_columns`` are carried along as further features.
+    Absent and empty files are skipped with a warning. Records with more cells than their header or an unclosed quote
+    are left out, and written to ``quarantine_path`` if there is one. ``extra_columns`` are carried along as further
+    features, and with ``keep_further`` so is every other column; otherwise those are reported as ignored.
     """
     if isinstance(files, DataFrame):
-        parsed = listing_csv.parse_files(files, extra_columns)
+        parsed = listing_csv.parse_files(files, extra_columns, keep_further)
     else:
-        parsed = listing_csv.parse_paths(spark, [files] if isinstance(files, str) else files, extra_columns)
+        paths = [files] if isinstance(files, str) else files
+        parsed = listing_csv.parse_paths(spark, paths, extra_columns, keep_further)
     if quarantine_path:
         write_table(parsed.quarantined(), quarantine_path)
     loading, result = run_concurrently(
@@ -118,7 +132,7 @@ def preprocess_files(
     )
     summary = loading | result.summary | ({} if loading["files_read"] else {"final_cols": 0})
     storage.write_json(spark, summary_path, summary)
-    return Preprocessed(result.table, summary)
+    return replace(result, summary=summary)
 
 
 def audit_listings(spark: SparkSession, listings: Table, quarantine_path: str, strict: bool = False) -> DataFrame:

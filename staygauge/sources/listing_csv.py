@@ -1,45 +1,21 @@
-"""Loading listing export files, each of which has its own header.
+"""Loading listing export files, each of which has its own header. One plan serves any number of files."""
 
-Spark's CSV reader applies one column order to all files and can't tell a short record from a long one. So the
-text is split here, with regular expressions in the JVM: first into records, which are then spread over all
-tasks, then into cells, which each file's header maps to columns. One plan serves any number of files.
-"""
-
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staygauge.columns import EXPORT_COLUMNS, RATING, ROW_ID, SOURCE_FILE
-from staygauge.functions.expressions import ColumnOrName, constant_array, indicator, quoted
+from staygauge.columns import DERIVED_FEATURES, EXPORT_COLUMNS, RATING, ROW_ID, SOURCE_FILE
+from staygauge.functions.expressions import constant_array, quoted
 from staygauge.operators.lookup import fix_lookup, join_lookup
-from staygauge.operators.ordering import BLOCK, accumulate, with_range_blocks
-from staygauge.sources import storage
-from staygauge.sources.tables import small_table, typed_cell
+from staygauge.operators.ordering import accumulate, with_range_blocks
+from staygauge.sources.csv_files import MAX_COLUMNS, WHOLE_FILE_BYTES, CsvFiles
+from staygauge.sources.tables import infer_types, typed_cell
 from staygauge.sources.workspace import materialize
 
-FILES_SCHEMA = "file_id bigint, file_name string, csv_text string"
-
-# A quote opens a quoted part only at the start of a cell; there "" is a quote, and commas and line breaks are text.
-_CELL = r'(?:"(?:[^"]++|"")*+"?)?+[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_CELL}(?:,{_CELL})*+"
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
-
-
-def split_records(text: ColumnOrName) -> Column:
-    """The records of a CSV text, the header first. Empty lines are none, and a quoted line break ends none."""
-    return F.regexp_extract_all(F.ltrim(text, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
-
-
-def _unquote(cell: Column) -> Column:
-    inner = F.substr(cell, F.lit(2), F.length(cell) - 1 - F.endswith(cell, F.lit('"')).cast("int"))
-    return F.when(F.startswith(cell, F.lit('"')), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
-
-
-def split_cells(record: ColumnOrName) -> Column:
-    """The cells of one record, without their quoting."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_CELL})"), 1), _unquote)
+_OWN_COLUMNS = ("file_id", "file_name", "arrived", "record_no", "header", "rejected_record")
 
 
 @dataclass(frozen=True)
@@ -47,7 +23,7 @@ class ParsedFiles:
     """Export files split into typed records.
 
     ``rows`` has one row per record, numbered from 1 in ``record_no``, and one row 0 for every file, which holds
-    its ``header`` if it has one. ``columns`` are the columns that were asked for, with their types.
+    its ``header`` if it has one. ``columns`` are the columns that were loaded, with their types.
     """
 
     rows: DataFrame
@@ -55,13 +31,13 @@ class ParsedFiles:
 
     def records(self) -> DataFrame:
         """The typed records; cells that a short record or its file lacks are null."""
-        loaded = self.rows.where("record_no > 0 AND overlong_record IS NULL")
+        loaded = self.rows.where("record_no > 0 AND rejected_record IS NULL")
         return loaded.selectExpr("file_id", "record_no", *map(quoted, self.columns))
 
     def quarantined(self) -> DataFrame:
-        """The raw records that have more cells than their header, so that no cell of theirs can be trusted."""
-        overlong = self.rows.where("overlong_record IS NOT NULL")
-        return overlong.selectExpr("file_id", "file_name", "record_no", "overlong_record AS record")
+        """The raw records with more cells than their header or an unclosed quote, whose cells can't be trusted."""
+        rejected = self.rows.where("rejected_record IS NOT NULL")
+        return rejected.selectExpr("file_id", "file_name", "record_no", "rejected_record AS record")
 
     def skipped(self) -> DataFrame:
         """The files that never arrived or have no header line."""
@@ -75,129 +51,88 @@ class ParsedFiles:
             outcome.alias("outcome"),
             F.ifnull(F.max(F.array_size("header")), F.lit(0)).alias("n_columns"),
             F.ifnull(F.max(n_absent), F.lit(0)).alias("n_absent_columns"),
-            F.expr("count_if(record_no > 0 AND overlong_record IS NULL) AS n_loaded"),
-            F.count("overlong_record").alias("n_quarantined"),
+            F.expr("count_if(record_no > 0 AND rejected_record IS NULL) AS n_loaded"),
+            F.count("rejected_record").alias("n_quarantined"),
             F.count(RATING).alias("n_rated"),
         )
 
+    @cached_property
+    def _header_names(self) -> list[str]:
+        """The loaded columns that a header names, and after them as many of the other names as may be listed."""
+        named = self.rows.select(F.explode("header").alias("name")).where("name != ''").distinct()
+        is_ignored = ~F.array_contains(constant_array(self.columns), F.col("name"))
+        return [name for (name,) in named.orderBy(is_ignored, "name").take(len(self.columns) + MAX_COLUMNS)]
+
     def columns_found(self) -> list[str]:
-        """The wanted columns that at least one file's header names."""
-        named = self.rows.select(F.explode(F.array_intersect("header", constant_array(self.columns)))).distinct()
-        found = {name for (name,) in named.collect()}
-        return [name for name in self.columns if name in found]
+        """The loaded columns that at least one file's header names."""
+        return [name for name in self.columns if name in self._header_names]
+
+    def columns_ignored(self) -> list[str]:
+        """The header names whose cells were not loaded."""
+        return [name for name in self._header_names if name not in self.columns]
 
     def listings(self) -> DataFrame:
         """The records ready for cleaning: ``row_id`` rises in read order, and each file is its own source."""
         sizes = self.rows.groupBy("file_id").agg(F.max("record_no").alias("n_records"))
-        ends = accumulate(with_range_blocks(sizes, "file_id"), [], ["file_id"], {"last_row_id": "n_records"})
-        offsets = fix_lookup(ends.selectExpr("file_id", "last_row_id - n_records AS rows_before"))
+        lowest, highest, longest = sizes.agg(F.min("file_id"), F.max("file_id"), F.max("n_records")).fillna(0).first()
+        if (highest - lowest + 1) * (longest + 1) < 2**63:
+            numbered = self.records().withColumn("_rows_before", (F.col("file_id") - lowest) * longest)
+        else:
+            # File ids as scattered as hashes leave no room for a stretch each, so the files' rows are counted up.
+            ends = accumulate(with_range_blocks(sizes, "file_id"), [], ["file_id"], {"last_row_id": "n_records"})
+            offsets = fix_lookup(ends.selectExpr("file_id", "last_row_id - n_records AS _rows_before"))
+            numbered = join_lookup(self.records(), offsets, ["file_id"])
         kept = {*self.columns_found(), RATING}
-        return join_lookup(self.records(), offsets, ["file_id"]).selectExpr(
-            f"rows_before + record_no AS {ROW_ID}",
+        return numbered.selectExpr(
+            f"_rows_before + record_no AS {ROW_ID}",
             f"string(file_id) AS {SOURCE_FILE}",
             *(quoted(name) for name in self.columns if name in kept),
         )
 
 
-def _with_header_layout(files: DataFrame, header_record: ColumnOrName, columns: Mapping[str, str]) -> DataFrame:
-    """Add ``n_columns`` and ``places``: where the header names each wanted column, from 1, or 0 if it doesn't."""
-    places = F.transform(constant_array(columns), lambda name: F.array_position("header", name).cast("int"))
-    with_header = files.withColumn("header", split_cells(header_record))
-    return with_header.withColumns({"n_columns": F.array_size("header"), "places": places}).drop("header")
+def _further_columns(names: Iterable[str], known: Iterable[str]) -> list[str]:
+    """The names that are still free. Spark ignores case in column names, so names that differ only in it are not."""
+    taken = {name.lower() for name in (*known, *_OWN_COLUMNS, ROW_ID, SOURCE_FILE, *DERIVED_FEATURES)}
+    free: dict[str, str] = {}
+    for name in names:
+        if name.lower() not in taken:
+            free.setdefault(name.lower(), name)
+    return list(free.values())
 
 
-def _records_of_texts(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    split = files.withColumns({"arrived": F.isnotnull("csv_text"), "records": split_records("csv_text")})
-    described = ("file_id", "file_name", "arrived", "n_columns", "places")
-    return (
-        _with_header_layout(split, F.get("records", 0), columns)
-        .select(*described, F.posexplode_outer("records"))
-        .selectExpr(*described, "bigint(ifnull(pos, 0)) AS record_no", "col AS record")
-        .repartition("file_id", "record_no")
-    )
-
+def _parse(files: CsvFiles, extra_columns: Mapping[str, str] | None, keep_further: bool) -> ParsedFiles:
+    columns = EXPORT_COLUMNS | dict(extra_columns or {})
+    further = _further_columns(files.column_names(), columns) if keep_further else []
+    columns |= dict.fromkeys(further, "string")
+    named = (f"cells[{no}] AS {quoted(name)}" for no, name in enumerate(columns))
+    texts = files.cells(list(columns)).selectExpr(*_OWN_COLUMNS, *named)
+    rows = materialize(texts.withColumns({name: typed_cell(name, kind) for name, kind in columns.items()}), "records")
+    kinds = infer_types(rows, further)
+    return ParsedFiles(rows.withColumns({name: typed_cell(name, kinds[name]) for name in further}), columns | kinds)
 
-def _records_of_lines(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """Put together the records of files that were read line by line, each split by a task of its own.
 
-    A line starts a record if it isn't empty and the quotes before it in the file are even in number. So this
-    way of reading needs standard quoting: a cell that holds a quote must itself be quoted.
-    """
-    quotes = F.regexp_count("line", F.lit('"'))
-    counted = accumulate(materialize(lines, "lines"), ["file_id"], ["line_no"], {"quotes_through": quotes})
-    has_text = F.rlike("line", F.lit(rf"[^\r{_BYTE_ORDER_MARK}]"))
-    starts = indicator(((F.col("quotes_through") - quotes) % 2 == 0) & has_text)
-    numbered = accumulate(materialize(counted, "lines"), ["file_id"], ["line_no"], {"started": starts})
-    text = F.array_join(F.sort_array(F.collect_list(F.struct(BLOCK, "line_no", "line")))["line"], "\n")
-    records = materialize(
-        numbered.groupBy("file_id", "file_name", F.expr("greatest(started - 1, 0) AS record_no")).agg(
-            F.get(split_records(text), 0).alias("record"), F.lit(True).alias("arrived")
-        ),
-        "long-file-records",
-    )
-    layouts = _with_header_layout(records.where("record_no = 0"), "record", columns)
-    return join_lookup(records, fix_lookup(layouts.select("file_id", "n_columns", "places")), ["file_id"])
-
-
-def _type_records(records: DataFrame, columns: Mapping[str, str]) -> ParsedFiles:
-    fits = "record_no > 0 AND size(cells) <= n_columns"
-    texts = records.withColumn("cells", split_cells("record")).selectExpr(
-        "file_id",
-        "file_name",
-        "arrived",
-        "record_no",
-        "if(record_no = 0, cells, null) AS header",
-        "if(size(cells) > n_columns, record, null) AS overlong_record",
-        *(f"if({fits}, get(cells, places[{no}] - 1), null) AS {quoted(name)}" for no, name in enumerate(columns)),
-    )
-    typed = texts.withColumns({name: typed_cell(name, kind) for name, kind in columns.items()})
-    return ParsedFiles(materialize(typed, "records"), columns)
-
-
-def parse_files(files: DataFrame, extra_columns: Mapping[str, str] | None = None) -> ParsedFiles:
+def parse_files(
+    files: DataFrame,
+    extra_columns: Mapping[str, str] | None = None,
+    keep_further: bool = False,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
+) -> ParsedFiles:
     """Parse a table of ``file_id``, ``file_name`` and ``csv_text``, which is null for a file that never arrived.
 
-    Header names other than the export columns are ignored, unless ``extra_columns`` gives them a type:
-    'string', 'double' or 'bigint'. A missing cell is null, and so is one that doesn't fit its column's type.
+    ``extra_columns`` are loaded besides the export columns, each as a 'string', 'double' or 'bigint'. Any further
+    header names are ignored or, with ``keep_further``, loaded: as numbers if all their present cells are, else as
+    text. A missing cell is null, and so is one that doesn't fit its column's type. Files beyond ``whole_file_bytes``
+    are read in pieces, with the same result.
     """
-    columns = EXPORT_COLUMNS | dict(extra_columns or {})
-    return _type_records(_records_of_texts(files, columns), columns)
+    return _parse(CsvFiles.of_texts(files, whole_file_bytes), extra_columns, keep_further)
 
 
 def parse_paths(
     spark: SparkSession,
     paths: Sequence[str],
     extra_columns: Mapping[str, str] | None = None,
-    whole_file_bytes: int = 32 << 20,
+    keep_further: bool = False,
+    whole_file_bytes: int = WHOLE_FILE_BYTES,
 ) -> ParsedFiles:
-    """Like ``parse_files`` for files, folders or wildcard patterns; a path that names nothing is an absent file.
-
-    Files are numbered in the order of their names. Those beyond ``whole_file_bytes`` are never held whole.
-    """
-    columns = EXPORT_COLUMNS | dict(extra_columns or {})
-    sizes = {path: storage.total_size(spark, path) for path in paths}
-    unread = [(-no, path, None if size is None else "") for no, (path, size) in enumerate(sizes.items()) if not size]
-    files = small_table(spark, unread, FILES_SCHEMA)
-    readable = [path for path, size in sizes.items() if size]
-    if not readable:
-        return parse_files(files, extra_columns)
-
-    file_name = F.col("_metadata.file_path").alias("file_name")
-    is_long = F.col("_metadata.file_size") > whole_file_bytes
-    # One row per file name, which is no more than Spark's file index holds in memory anyway.
-    listed = spark.read.format("binaryFile").load(readable).select(file_name, is_long.alias("is_long")).distinct()
-    listed = fix_lookup(listed.withColumn("file_id", F.row_number().over(Window.orderBy("file_name")).cast("bigint")))
-    file_ids = listed.drop("is_long")
-
-    whole_files = spark.read.text(readable, wholetext=True).where(~is_long)
-    texts = whole_files.select(file_name, F.col("value").alias("csv_text"))
-    records = _records_of_texts(files.unionByName(join_lookup(texts, file_ids, ["file_name"])), columns)
-    if not listed.where("is_long").isEmpty():
-        lines = spark.read.text(readable, lineSep="\n").where(is_long).select(
-            file_name,
-            F.col("_metadata.file_block_start").alias(BLOCK),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-        )
-        records = records.unionByName(_records_of_lines(join_lookup(lines, file_ids, ["file_name"]), columns))
-    return _type_records(records, columns)
+    """Like ``parse_files`` for files, folders or wildcard patterns; a path that names nothing is an absent file."""
+    return _parse(CsvFiles.at_paths(spark, paths, whole_file_bytes), extra_columns, keep_further)

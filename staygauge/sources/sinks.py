@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staygauge.concurrency import map_concurrently
 from staygauge.sources import storage
-from staygauge.sources.tables import CSV_OPTIONS, is_csv
+from staygauge.sources.tables import is_csv
+
+_CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def _check_replaceable(spark: SparkSession, path: str) -> None:
@@ -24,7 +26,7 @@ def write_table(rows: DataFrame, path: str) -> None:
     _check_replaceable(rows.sparkSession, path)
     writer = rows.write.mode("overwrite")
     if is_csv(path):
-        writer.options(**CSV_OPTIONS, compression="gzip" if path.rstrip("/").endswith(".gz") else "none").csv(path)
+        writer.options(**_CSV_OPTIONS, compression="gzip" if path.rstrip("/").endswith(".gz") else "none").csv(path)
     elif path.rstrip("/").lower().endswith(".json"):
         writer.json(path, ignoreNullFields=False)
     else:

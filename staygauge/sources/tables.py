@@ -14,12 +14,11 @@ from staygauge.columns import ROW_ID
 from staygauge.functions import values
 from staygauge.functions.expressions import quoted
 from staygauge.sources import storage
+from staygauge.sources.csv_files import WHOLE_FILE_BYTES, CsvFiles
 from staygauge.sources.workspace import materialize
 
 Table = DataFrame | str
 
-CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 # The types that known columns have in a processed table.
 _PROCESSED_TYPES = {
     ROW_ID: "bigint",
@@ -43,18 +42,29 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
+def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+    """The columns that any of the files' headers name, as text; an empty cell is null. Large files are split.
+
+    Records keep their order. One with too many cells or an unclosed quote fails the job that reads it.
+    """
+    files = CsvFiles.at_paths(spark, [path], whole_file_bytes)
+    names = files.column_names()
+    complaint = F.raise_error(F.format_string("Record %d of %s is malformed", "record_no", "file_name"))
+    checked = F.when(F.isnull("rejected_record"), F.col("cells")).otherwise(complaint)
+    records = files.cells(names).where("record_no > 0").orderBy("file_id", "record_no").select(checked.alias("cells"))
+    return records.selectExpr(*(f"nullif(cells[{no}], '') AS {quoted(name)}" for no, name in enumerate(names)))
+
+
 def read_table(spark: SparkSession, table: Table) -> DataFrame:
     """A DataFrame as it is; a ``.csv`` file or folder with every column as text; any other path as Parquet."""
     if isinstance(table, DataFrame):
         return table
     if not storage.matches(spark, table):
         raise FileNotFoundError(f"No table at {table}")
-    if is_csv(table):
-        return spark.read.options(**CSV_OPTIONS, multiLine=True, enforceSchema=False).csv(table)
-    return spark.read.parquet(table)
+    return read_csv(spark, table) if is_csv(table) else spark.read.parquet(table)
 
 
-def _infer_types(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
+def infer_types(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
     """A column is numeric if all of its present cells, in the whole table, are numbers."""
     if not names:
         return {}
@@ -67,7 +77,7 @@ def read_processed(spark: SparkSession, table: Table) -> DataFrame:
     rows = read_table(spark, table)
     if isinstance(table, DataFrame) or not is_csv(table):
         return rows
-    types = _PROCESSED_TYPES | _infer_types(rows, [name for name in rows.columns if name not in _PROCESSED_TYPES])
+    types = _PROCESSED_TYPES | infer_types(rows, [name for name in rows.columns if name not in _PROCESSED_TYPES])
     return rows.withColumns({name: typed_cell(name, types[name]) for name in rows.columns})
 
 

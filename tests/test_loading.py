@@ -5,6 +5,7 @@ import datetime
 import gzip
 import io
 import logging
+import random
 import re
 from decimal import Decimal
 
@@ -20,9 +21,11 @@ from staygauge.operators.cleaning import CleaningOptions
 from staygauge.plans import cleaning, streams
 from staygauge.plans.cleaning_sql import PREPROCESS_LISTINGS_SQL
 from staygauge.session import temporary_settings
-from staygauge.sources.listing_csv import parse_paths
+from staygauge.sources import csv_files
+from staygauge.sources.csv_files import WHOLE_FILE_BYTES, CsvFiles
+from staygauge.sources.listing_csv import parse_files, parse_paths
 from staygauge.sources.sinks import write_table
-from staygauge.sources.tables import read_labelled, read_processed, small_table
+from staygauge.sources.tables import read_csv, read_labelled, read_processed, small_table
 from tests.support import assert_same_rows, frame, read_document, run_sql
 
 
@@ -120,6 +123,91 @@ def test_a_long_file_is_read_in_pieces_with_the_same_result(spark, tmp_path):
     assert found.record_no.tolist() == [*range(1, len(expected) + 1), 1]
 
 
+FILES_SCHEMA = "file_id bigint, file_name string, csv_text string"
+AWKWARD_CELLS = ['5" tv', 'a""b', '"x,y"', '"say ""hi"""', '"two\nlines"', '"\n\n"', '"\r\n"",\n"""', '"a"b"', "", "é😀"]
+
+
+@pytest.mark.parametrize("by_path", [False, True], ids=["table", "path"])
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 5_000, 8], ids=["whole", "pieces", "lines"])
+def test_stray_quotes_and_line_breaks_read_as_in_the_csv_module_at_any_size(spark, tmp_path, whole_file_bytes, by_path):
+    draw = random.Random(0)
+    endings = ["\n", "\r\n", "\n\n", "\r"]
+    lines = (",".join(draw.choices(AWKWARD_CELLS, k=3)) + draw.choice(endings) for _ in range(1000))
+    texts = ["\n\na,b,c\n" + "".join(lines) + "no,line,end", "\r\n" * 20, "c,a,b\n1,2,3\n"]
+    for no, text in enumerate(texts, 1):
+        (tmp_path / f"{no}.csv").write_bytes(text.encode("utf-8-sig"))
+    table = small_table(spark, [(no, "made up", text) for no, text in enumerate(texts, 1)], FILES_SCHEMA)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        if by_path:
+            files = CsvFiles.at_paths(spark, [str(tmp_path)], whole_file_bytes)
+        else:
+            files = CsvFiles.of_texts(table, whole_file_bytes)
+        found = sorted(files.cells("abc").selectExpr("file_id", "record_no", "coalesce(header, cells)").collect())
+    expected = enumerate(filter(None, csv.reader(io.StringIO(texts[0], newline=""))))
+    assert found[:-3] == [(1, no, cells) for no, cells in expected]
+    assert found[-3:] == [(2, 0, None), (3, 0, list("cab")), (3, 1, list("231"))]
+    assert files.column_names() == list("abc")
+
+
+def test_exports_give_the_same_records_by_path_as_by_table(spark, data_dir, tmp_path):
+    files = spark.read.parquet(f"{data_dir}/bulk_listing_files.parquet").where("length(csv_text) > 0")
+    for file in files.collect():
+        (tmp_path / f"{file.file_id:020}.csv").write_bytes(file.csv_text.encode())
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "200000"}):
+        readings = [
+            parse_files(files),
+            parse_files(files, whole_file_bytes=50_000),
+            parse_paths(spark, [str(tmp_path)], whole_file_bytes=50_000),
+        ]
+    whole, *others = (frame(parsed.listings(), "row_id").drop(columns=["row_id", "source_file"]) for parsed in readings)
+    assert len(whole) and all(map(whole.equals, others))
+
+
+@pytest.mark.parametrize("whole_file_bytes", [WHOLE_FILE_BYTES, 8])
+def test_an_unclosed_quote_is_quarantined(spark, whole_file_bytes):
+    files = small_table(spark, [(1, "made up", 'id,name\n1,fine\n2,"open\n3,lost\n')], FILES_SCHEMA)
+    parsed = parse_files(files, whole_file_bytes=whole_file_bytes)
+    assert [row.id for row in parsed.records().collect()] == [1]
+    assert [row.record for row in parsed.quarantined().collect()] == ['2,"open\n3,lost\n']
+
+
+def test_an_unclosed_quote_fails_before_it_fills_a_task(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_RECORD_BYTES", 100)
+    files = small_table(spark, [(1, "broken.csv", 'id,name\n2,"open\n' + "3,lost\n" * 50)], FILES_SCHEMA)
+    with pytest.raises(ValueError, match="Record 1 of broken.csv .* unclosed"):
+        parse_files(files, whole_file_bytes=100)
+
+
+def test_a_large_csv_table_is_read_by_many_tasks_and_a_malformed_one_fails(spark, tmp_path):
+    (tmp_path / "big.csv").write_text("file_id,note\n" + "".join(f'{no},"a\n{no}"\n' for no in range(2000)))
+    fine = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with temporary_settings(spark, fine):
+        table = read_csv(spark, f"{tmp_path}/big.csv", whole_file_bytes=20_000)
+        rows = table.selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in rows}) > 2
+    assert [row[:2] for row in rows] == [(str(no), f"a\n{no}") for no in range(2000)]
+    (tmp_path / "bad.csv").write_text("a,b\n1,2,3\n")
+    with pytest.raises(Exception, match="Record 1 of .*bad.csv is malformed"):
+        read_csv(spark, f"{tmp_path}/bad.csv").collect()
+
+
+def test_rows_are_numbered_in_read_order_however_far_apart_the_file_ids_are(spark):
+    files = [(2**63 - 1, "b", "id\n3\n4"), (-(2**63), "a", "id\n1\n2")]
+    assert frame(parse_files(small_table(spark, files, FILES_SCHEMA)).listings(), "row_id").id.tolist() == [1, 2, 3, 4]
+
+
+def test_further_columns_are_reported_or_kept(spark, tmp_path, caplog):
+    header = f"id,{RATING},free (365.d),terms,Price,"
+    files = [(1, "a", f"{header}\n1,4,10,7,1,x\n1,4,N/A,7,1,x"), (2, "b", f"{header}\n2,,3,strict,1,x")]
+    paths = (small_table(spark, files, FILES_SCHEMA), f"{tmp_path}/out", f"{tmp_path}/summary.json")
+    summary = preprocess_files(spark, *paths).summary
+    assert (summary["columns_ignored"], summary["final_rows"]) == (["Price", "free (365.d)", "terms"], 1)
+    assert "free (365.d)" in caplog.text
+    kept = preprocess_files(spark, *paths, keep_further=True)
+    assert kept.summary["further_columns"] == {"free (365.d)": "numeric", "terms": "text"}
+    assert {row[1:] for row in kept.table.collect()} == {(1, 10, "7", 4), (1, None, "7", 4)}
+
+
 @pytest.fixture
 def exports(tmp_path):
     (tmp_path / "north shore.csv").write_text(
