@@ -1,8 +1,7 @@
 """AdaBoost.R2 with linear loss (Drucker, 1997), on MLlib's weighted regression trees."""
 
 import math
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,15 +29,12 @@ def _feature_array(encoding: Encoding) -> Column:
     return F.concat(scalars, encoding.indicator_array().cast("array<double>"))
 
 
-def _read_tree(lines: Iterator[str]) -> Tree:
-    """Read a tree from MLlib's listing of it, the only view of its nodes that Python is given."""
-    line = next(lines).strip()
-    if line.startswith("Predict:"):
-        return float(line.removeprefix("Predict:"))
-    feature, threshold = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    up_to = _read_tree(lines)
-    next(lines)
-    return [int(feature), float(threshold), up_to, _read_tree(lines)]
+def _read_tree(node) -> Tree:
+    """The tree below one of MLlib's JVM nodes."""
+    if node.getClass().getSimpleName() == "LeafNode":
+        return node.prediction()
+    split = node.split()
+    return [split.featureIndex(), split.threshold(), _read_tree(node.leftChild()), _read_tree(node.rightChild())]
 
 
 def _tree_sql(tree: Tree) -> str:
@@ -82,18 +78,20 @@ class MedianOfTrees(Predictor):
 class AdaBoost(Learner):
     """Each stage fits a tree and lowers the weight of the rows that it predicts well.
 
-    Boosting stops early at a perfect fit, or when a tree's weighted mean loss reaches one half.
+    Boosting stops early at a perfect fit, or when a tree's weighted mean loss reaches one half. Every feature is cut
+    into at most ``max_bins`` bins.
     """
 
     n_trees: int = 50
     learning_rate: float = 1.0
     max_depth: int = 3
+    max_bins: int = 128
 
     search_space = {"n_trees": whole_numbers(50, 300), "learning_rate": Interval(0.001, 2.0, logarithmic=True)}
     standardise = False
 
     def fit(self, training: TrainingSet, seed: int) -> MedianOfTrees:
-        grower = DecisionTreeRegressor(maxDepth=self.max_depth, weightCol="weight", seed=seed)
+        grower = DecisionTreeRegressor(maxDepth=self.max_depth, maxBins=self.max_bins, weightCol="weight", seed=seed)
         rows = training.shards.select(LABEL, _feature_array(training.encoding).alias(_VALUES))
         rows = rows.withColumns({FEATURES: array_to_vector(_VALUES), "weight": F.lit(1.0)})
         stages = []
@@ -101,7 +99,7 @@ class AdaBoost(Learner):
             if stage % _STAGES_PER_CHECKPOINT == 0:
                 rows = checkpointed(rows)
             model = grower.fit(rows)
-            tree = _read_tree(iter(model.toDebugString.splitlines()[1:]))
+            tree = _read_tree(model._java_obj.rootNode())
             importances = model.featureImportances.toArray()
             error = f"abs({_tree_sql(tree)} - {LABEL})"
             figures = rows.selectExpr(f"max({error})", f"sum(weight * {error}) / sum(weight)", "avg(weight)")

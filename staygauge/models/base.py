@@ -1,12 +1,13 @@
 """What every model type provides."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from staygauge.concurrency import map_concurrently
 from staygauge.models.search import Range
 from staygauge.models.training_set import TrainingSet
 from staygauge.operators.encoding import Encoding
@@ -41,8 +42,16 @@ class Learner(ABC):
 
     # What the learner needs of the encoding. Trees are indifferent to scale.
     standardise: ClassVar[bool] = True
-    bins: ClassVar[int] = 0
+
+    @property
+    def bins(self) -> int:
+        """How many quantile bins the encoding has to provide for each number."""
+        return 0
 
     @abstractmethod
     def fit(self, training: TrainingSet, seed: int) -> Predictor:
         """Learn from rows that have at least one feature and two different labels."""
+
+    def fit_together(self, trainings: Sequence[TrainingSet], seed: int) -> list[Predictor]:
+        """``fit`` for one or more sets of rows, side by side. A learner may override this to share its passes."""
+        return map_concurrently(trainings[0].rows.sparkSession, lambda training: self.fit(training, seed), trainings)

@@ -1,69 +1,182 @@
-"""Gradient-boosted trees, on MLlib."""
+"""Gradient-boosted trees from histograms that are summed over partitions.
+
+MLlib's boosting neither starts from the mean, nor shrinks its first tree, nor penalises leaves. Here every level of a
+tree is one pass in which each partition counts its own rows' residuals into the open nodes' bins; rows never move.
+Residuals are counted as whole numbers, so the trees don't depend on the partitioning. Models that are trained
+together share all their passes.
+"""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
+from typing import ClassVar
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from staygauge.concurrency import map_concurrently
+from staygauge.models import tree_nodes
 from staygauge.models.base import Learner, Predictor
+from staygauge.models.binning import Binning, as_shares
 from staygauge.models.search import Choice, Interval, whole_numbers
 from staygauge.models.training_set import TrainingSet
+from staygauge.models.tree_nodes import LABEL_STEPS, NODE
+from staygauge.operators.array_sums import as_matrix, sum_over_partitions
 from staygauge.operators.encoding import Encoding
+from staygauge.operators.partitioning import iterating_tasks
+from staygauge.sources.arrays import read_arrays, write_arrays
+from staygauge.sources.workspace import checkpointed
+
+# A block is a batch of one model's rows, packed column by column.
+_BLOCK_SCHEMA = "model bigint, keys binary, labels binary, scores binary, cells binary"
+_TREES_PER_CHECKPOINT = 20
+_HISTOGRAM_CELLS_PER_PASS = 1 << 23
+_ROWS, _RESIDUALS, _CURVATURE = range(3)
+
+
+def _add_trees(scores: np.ndarray, trees: Sequence[np.ndarray], cells: np.ndarray) -> np.ndarray:
+    rows, roots = np.arange(len(cells)), np.zeros(len(cells), np.int64)
+    return sum((tree["value"][tree_nodes.descend(tree, cells, rows, roots)] for tree in trees), scores)
 
-_INPUT = "_boosting_input"
-_OUTPUT = "_boosting_output"
+
+def _probability(log_odds: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(log_odds / 2)) / 2
 
 
 @dataclass(frozen=True)
 class BoostedPredictor(Predictor):
-    model: GBTRegressionModel | GBTClassificationModel
+    """``start`` plus the trees' leaves: a rating, or the log-odds of a class."""
 
-    kind = "boosted"
+    trees: Sequence[np.ndarray]
+    start: float
+    bins: int
+    classifies: bool
 
-    @property
-    def _classifies(self) -> bool:
-        return isinstance(self.model, GBTClassificationModel)
+    kind = "boosted"
 
     def apply(self, encoded: DataFrame, encoding: Encoding, output: str) -> DataFrame:
-        scored = self.model.transform(encoding.with_vector(encoded, _INPUT))
-        result = vector_to_array(scored[_OUTPUT])[1] if self._classifies else scored[_OUTPUT]
-        return scored.select("*", result.alias(output, metadata={})).drop(_INPUT, _OUTPUT)
+        binning = Binning.of(encoding, self.bins)
+
+        @F.arrow_udf("double")
+        def predict(*codes: pa.Array) -> pa.Array:
+            scores = _add_trees(np.full(len(codes[0]), self.start), self.trees, binning.cells(as_matrix(codes)))
+            return pa.array(_probability(scores) if self.classifies else scores)
+
+        return encoded.withColumn(output, predict(*encoding.code_columns))
 
     def importances(self, encoding: Encoding) -> list[float]:
-        return self.model.featureImportances.toArray().tolist()
+        return as_shares(Binning.of(encoding, self.bins).gains(np.concatenate(self.trees)))
 
     def save(self, spark: SparkSession, folder: str) -> dict:
-        self.model.write().overwrite().save(f"{folder}/boosted_trees")
-        return {"classifies": self._classifies}
+        write_arrays(spark, f"{folder}/trees", self.trees)
+        return {"start": self.start, "bins": self.bins, "classifies": self.classifies}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, document: dict) -> "BoostedPredictor":
-        model_class = GBTClassificationModel if document["classifies"] else GBTRegressionModel
-        return cls(model_class.load(f"{folder}/boosted_trees"))
+        return cls(read_arrays(spark, f"{folder}/trees"), **document)
+
+
+@dataclass(frozen=True)
+class _Stage:
+    """What a task needs to count a model's rows: the ``tree`` under way, and the ``recent`` ones that the stored
+    scores don't include yet. A residual of 1 counts as ``steps``, and ``first_bins`` lays the features end to end.
+    """
+
+    first_bins: np.ndarray
+    steps: float
+    classifies: bool
+    row_share: float
+    tree_key: np.ndarray | None = None
+    recent: Sequence[np.ndarray] = ()
+    tree: np.ndarray | None = None
+
+    def histograms(self, block: dict, nodes: np.ndarray) -> np.ndarray:
+        """The rows, summed residuals and summed curvatures at each of the nodes, bin by bin."""
+        keys, labels, scores, cells = _unpack(block)
+        rows = np.flatnonzero(tree_nodes.uniform(tree_nodes.mix(self.tree_key, keys)) < self.row_share)
+        slots = np.full(len(self.tree), -1)
+        slots[nodes] = np.arange(len(nodes))
+        slot = slots[tree_nodes.descend(self.tree, cells, rows, np.zeros_like(rows))]
+        rows, slot = rows[slot >= 0], slot[slot >= 0]
+
+        cells, n_bins = cells[rows], self.first_bins[-1]
+        fitted = _add_trees(scores[rows], self.recent, cells)
+        fitted = _probability(fitted) if self.classifies else fitted
+        places = (cells + self.first_bins[:-1] + (slot * n_bins)[:, None]).ravel()
+
+        def add_up(amounts: np.ndarray) -> np.ndarray:
+            return np.bincount(places, np.repeat(np.rint(amounts * self.steps), cells.shape[1]), len(nodes) * n_bins)
+
+        counts = np.bincount(places, minlength=len(nodes) * n_bins)
+        curvatures = add_up(fitted * (1 - fitted)) if self.classifies else np.zeros_like(counts)
+        return np.concatenate([counts, add_up(labels[rows] - fitted), curvatures])
+
+
+def _unpack(block: dict) -> tuple[np.ndarray, ...]:
+    keys = np.frombuffer(block["keys"], np.int64)
+    cells = np.frombuffer(block["cells"], np.uint8).reshape(len(keys), -1)
+    return keys, np.frombuffer(block["labels"]), np.frombuffer(block["scores"]), cells
+
+
+def _blocks(training: TrainingSet, model: int, binning: Binning, start: float) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys, labels, *codes = batch.columns
+            parts = {
+                "keys": keys.to_numpy().astype(np.int64),
+                "labels": labels.to_numpy(),
+                "scores": np.full(len(batch), start),
+                "cells": binning.cells(as_matrix(codes)),
+            }
+            yield pa.record_batch({"model": [model]} | {name: [part.tobytes()] for name, part in parts.items()})
+
+    return training.encoded.mapInArrow(pack, _BLOCK_SCHEMA)
+
+
+def _with_recent_trees(blocks: DataFrame, stages: Sequence[_Stage]) -> DataFrame:
+    def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            *_, scores, cells = _unpack(block)
+            block["scores"] = _add_trees(scores, stages[block["model"]].recent, cells).tobytes()
+            yield pa.RecordBatch.from_pylist([block])
+
+    return checkpointed(blocks.mapInArrow(rescore, _BLOCK_SCHEMA))
 
 
-def _boost(
-    estimator: GBTRegressor | GBTClassifier, training: TrainingSet, learning_rate: float, seed: int
-) -> BoostedPredictor:
-    """MLlib's losses are twice the customary ones, so half the step size gives the customary learning rate."""
-    model = estimator.setStepSize(learning_rate / 2).setSeed(seed).fit(training.vectors).setFeaturesCol(_INPUT)
-    if isinstance(model, GBTClassificationModel):
-        return BoostedPredictor(model.setProbabilityCol(_OUTPUT).setRawPredictionCol("").setPredictionCol(""))
-    return BoostedPredictor(model.setPredictionCol(_OUTPUT))
+def _count(blocks: DataFrame, n_tasks: int, stages: Sequence[_Stage], nodes: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """One pass for the histograms of the given nodes of every model."""
+    ends = np.cumsum([3 * len(own) * stage.first_bins[-1] for stage, own in zip(stages, nodes)])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        total = np.zeros(ends[-1])
+        parts = np.split(total, ends[:-1])
+        for block in (block for batch in batches for block in batch.to_pylist()):
+            parts[block["model"]] += stages[block["model"]].histograms(block, nodes[block["model"]])
+        return total
+
+    parts = np.split(sum_over_partitions(blocks, count, (ends[-1],), n_tasks), ends[:-1])
+    return [part.reshape(3, -1, stage.first_bins[-1]) for part, stage in zip(parts, stages)]
 
 
 @dataclass(frozen=True)
 class GradientBoosting(Learner):
-    """Boosted regression trees on squared error; each tree learns from a random ``row_share`` of the rows."""
+    """Boosted regression trees on squared error, starting from the mean label.
+
+    Each tree learns from a random ``row_share`` of the rows, on features cut into at most ``max_bins`` bins. A leaf
+    adds ``learning_rate`` times its residuals' sum over (its rows + ``leaf_penalty``).
+    """
 
     n_trees: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
     min_split_rows: int = 2
+    min_leaf_rows: int = 1
+    leaf_penalty: float = 0.0
     row_share: float = 1.0
+    max_bins: int = 255
 
     search_space = {
         "n_trees": whole_numbers(100, 500),
@@ -73,22 +186,100 @@ class GradientBoosting(Learner):
         "row_share": Interval(0.6, 1.0),
     }
     standardise = False
-    estimator = GBTRegressor
+    classifies: ClassVar[bool] = False
+
+    @property
+    def bins(self) -> int:
+        return self.max_bins
+
+    def _leaf_values(self, sums: np.ndarray, steps: float) -> np.ndarray:
+        """A Newton step; for squared error each row's curvature is 1."""
+        curvature = np.maximum(sums[_CURVATURE], 1) / steps if self.classifies else np.maximum(sums[_ROWS], 1)
+        return self.learning_rate * sums[_RESIDUALS] / steps / (curvature + self.leaf_penalty)
+
+    def _split(
+        self, stage: _Stage, binning: Binning, nodes: np.ndarray, histograms: np.ndarray
+    ) -> tuple[_Stage, np.ndarray]:
+        """Give each node its value and its best allowed split; also return the children that may be split again."""
+        feature = np.repeat(np.arange(len(binning.sizes)), binning.sizes)
+        first_bin, is_category = stage.first_bins[feature], binning.is_category[feature]
+        bin_no = np.arange(len(feature)) - first_bin
+        histograms = histograms.astype(np.int64)
+        through = histograms.cumsum(axis=2)
+        left = np.where(is_category, histograms, through - (through - histograms)[:, :, first_bin])
+        whole = through[:, :, stage.first_bins[1] - 1, None]
+        right = whole - left
+
+        def error_removed(sums: np.ndarray) -> np.ndarray:
+            return (sums[_RESIDUALS] / stage.steps) ** 2 / (np.maximum(sums[_ROWS], 1) + self.leaf_penalty)
+
+        allowed = (np.minimum(left[_ROWS], right[_ROWS]) >= self.min_leaf_rows) & (whole[_ROWS] >= self.min_split_rows)
+        gains = error_removed(left) + error_removed(right) - error_removed(whole)
+        gains[~allowed | (is_category & (bin_no == 0))] = 0
+        slots = np.flatnonzero(gains.max(axis=1) > 0)
+        best = gains[slots].argmax(axis=1)
+        child_sums = np.stack([left[:, slots, best], right[:, slots, best]], axis=2).reshape(3, -1)
+
+        tree = np.concatenate([stage.tree, np.zeros(2 * len(slots), NODE)])
+        children = np.arange(len(stage.tree), len(tree))
+        tree["value"][nodes] = self._leaf_values(whole[:, :, 0], stage.steps)
+        tree["value"][children] = self._leaf_values(child_sums, stage.steps)
+        split = {
+            "left": children[::2],
+            "feature": feature[best],
+            "low": np.where(is_category[best], bin_no[best], 0),
+            "high": bin_no[best],
+            "gain": gains[slots, best],
+        }
+        for field, values in split.items():
+            tree[field][nodes[slots]] = values
+        large_enough = child_sums[_ROWS] >= max(self.min_split_rows, 2 * self.min_leaf_rows)
+        return replace(stage, tree=tree), children[large_enough]
+
+    def _grow(self, blocks: DataFrame, n_tasks: int, stages: Sequence[_Stage], binnings: Sequence[Binning]) -> list:
+        """One more tree for every model, level by level, with as many nodes per pass as memory allows."""
+        per_pass = max(1, _HISTOGRAM_CELLS_PER_PASS // sum(3 * stage.first_bins[-1] for stage in stages))
+        stages = [replace(stage, tree=np.zeros(1, NODE)) for stage in stages]
+        level = [np.zeros(1, np.int64) for _ in stages]
+        for _ in range(self.max_depth):
+            below = [np.zeros(0, np.int64) for _ in stages]
+            for first in range(0, max(map(len, level)), per_pass):
+                nodes = [own[first : first + per_pass] for own in level]
+                stages, opened = zip(*map(self._split, stages, binnings, nodes, _count(blocks, n_tasks, stages, nodes)))
+                below = list(map(np.append, below, opened))
+            level = below
+        return [stage.tree for stage in stages]
+
+    def fit_together(self, trainings: Sequence[TrainingSet], seed: int) -> list[BoostedPredictor]:
+        spark = trainings[0].rows.sparkSession
+        labels = map_concurrently(spark, lambda training: training.label_summary, trainings)
+        starts = [math.log(label.mean / (1 - label.mean)) if self.classifies else label.mean for label in labels]
+        # Rounding removes the noise of summation order, which would otherwise reach every residual.
+        starts = [round(start, 9) for start in starts]
+        binnings = [Binning.of(training.encoding, self.max_bins) for training in trainings]
+        stages = [
+            _Stage(np.cumsum([0, *own.sizes]), LABEL_STEPS / (label.high - label.low), self.classifies, self.row_share)
+            for own, label in zip(binnings, labels)
+        ]
+        packed = reduce(DataFrame.unionByName, map(_blocks, trainings, range(len(trainings)), binnings, starts))
+        n_tasks = iterating_tasks(sum(label.n_rows for label in labels), spark.sparkContext.defaultParallelism)
+        blocks = checkpointed(packed.repartition(n_tasks))
+
+        grown = []
+        for tree_key in tree_nodes.mix(np.array([seed]), np.arange(self.n_trees))[:, None]:
+            if len(stages[0].recent) == _TREES_PER_CHECKPOINT:
+                blocks, stages = _with_recent_trees(blocks, stages), [replace(stage, recent=()) for stage in stages]
+            grown.append(self._grow(blocks, n_tasks, [replace(stage, tree_key=tree_key) for stage in stages], binnings))
+            stages = [replace(stage, recent=(*stage.recent, tree)) for stage, tree in zip(stages, grown[-1])]
+        return [BoostedPredictor(trees, start, self.max_bins, self.classifies) for *trees, start in zip(*grown, starts)]
 
     def fit(self, training: TrainingSet, seed: int) -> BoostedPredictor:
-        estimator = self.estimator(
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            # MLlib only bounds the children; two of half the size make a parent that is large enough.
-            minInstancesPerNode=math.ceil(self.min_split_rows / 2),
-            subsamplingRate=self.row_share,
-        )
-        return _boost(estimator, training, self.learning_rate, seed)
+        return self.fit_together([training], seed)[0]
 
 
 @dataclass(frozen=True)
 class BoostedClassifier(GradientBoosting):
-    """Boosted trees on logistic loss."""
+    """Boosted trees on logistic loss, starting from the classes' log-odds."""
 
     search_space = {
         "n_trees": Choice((100, 200)),
@@ -96,23 +287,14 @@ class BoostedClassifier(GradientBoosting):
         "learning_rate": Choice((0.01, 0.05, 0.1)),
         "min_split_rows": Choice((2, 5, 10)),
     }
-    estimator = GBTClassifier
+    classifies = True
 
 
 @dataclass(frozen=True)
-class HistogramBoosting(Learner):
-    """Boosted regression trees on finely binned features, with well-filled leaves.
+class HistogramBoosting(GradientBoosting):
+    """Boosted regression trees with well-filled leaves, whose search covers the leaf penalty and the bins."""
 
-    A leaf penalty damps leaves that rest on few rows. MLlib has none, so ``leaf_penalty`` is applied as that many
-    further rows which every leaf must have.
-    """
-
-    n_trees: int = 100
-    max_depth: int = 3
-    learning_rate: float = 0.1
-    max_bins: int = 255
     min_leaf_rows: int = 20
-    leaf_penalty: float = 0.0
 
     search_space = {
         "n_trees": whole_numbers(100, 500),
@@ -121,13 +303,3 @@ class HistogramBoosting(Learner):
         "leaf_penalty": Interval(0.0, 10.0),
         "max_bins": whole_numbers(128, 255),
     }
-    standardise = False
-
-    def fit(self, training: TrainingSet, seed: int) -> BoostedPredictor:
-        estimator = GBTRegressor(
-            maxIter=self.n_trees,
-            maxDepth=self.max_depth,
-            maxBins=self.max_bins,
-            minInstancesPerNode=self.min_leaf_rows + round(self.leaf_penalty),
-        )
-        return _boost(estimator, training, self.learning_rate, seed)

@@ -6,82 +6,44 @@ histogram for every node, however few rows that has. These forests follow PLANET
 1. While a node has more rows than one task may hold, every partition counts its rows into that node's
    histograms, Spark sums them, and the best split follows from the sums. All trees advance in the same passes.
 2. The rows of the smaller nodes are then shuffled to tasks, each of which grows some of them to their leaves.
+   Unless the forest is sure to be small, tasks write these subtrees to the shared folder.
 
 Every tree learns from the whole table. On labels of 0 and 1, squared error is the Gini impurity, and the mean
 of the trees is the probability of 1.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import ClassVar
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.models import tree_nodes
-from staygauge.models.base import Learner, Predictor
+from staygauge.models.base import Learner
+from staygauge.models.binning import Binning, pack_cells, unpack_cells
+from staygauge.models.forest_scoring import PACK_SCHEMA, ForestPredictor, graft
 from staygauge.models.search import Choice, Interval, whole_numbers
 from staygauge.models.training_set import TrainingSet
-from staygauge.models.tree_nodes import BINS, NODE, OPEN_NODE, TreeRules, Visits
+from staygauge.models.tree_nodes import LABEL_STEPS, NODE, OPEN_NODE, VISITS_AT_A_TIME, TreeRules, Visits
 from staygauge.operators.array_sums import as_matrix, sum_over_partitions
-from staygauge.operators.encoding import Encoding
-from staygauge.sources.arrays import read_arrays, write_arrays
 from staygauge.sources.workspace import materialize
 
-# Labels are mapped to the whole numbers from 0 to this.
-_LABEL_STEPS = 1 << 20
+# A forest up to this size travels with the tasks that apply it. A larger one stays a table, and rows travel to it.
+MAX_GATHERED_BYTES = 96 << 20
 
 _HISTOGRAM_CELLS_PER_PASS = 1 << 24
-_VISITS_AT_A_TIME = 1 << 15
 _MIN_VISITS_PER_TASK = 100_000
+_TASKS_PER_CORE_AND_SHUFFLE = 32
 _BINNED_SCHEMA = "key bigint, label bigint, cells binary"
 
 
-@dataclass(frozen=True)
-class _Binning:
-    """Turns codes into cells. Indicators exclude each other, so 31 of them share a feature, 0 meaning none."""
-
-    cuts: Sequence[Sequence[float]]
-    indicator_counts: Sequence[int]
-
-    @classmethod
-    def of(cls, encoding: Encoding) -> "_Binning":
-        return cls([code.cuts for code in encoding.scalars], encoding.indicator_counts)
-
-    def _bundles(self) -> Iterator[tuple[int, int, int]]:
-        """For each shared feature: its code column, its first indicator there, and its number of indicators."""
-        for column, count in enumerate(self.indicator_counts, len(self.cuts)):
-            for first in range(0, count, BINS - 1):
-                yield column, first, min(BINS - 1, count - first)
-
-    @property
-    def widths(self) -> np.ndarray:
-        """How many encoded features each tree feature stands for."""
-        return np.array([1] * len(self.cuts) + [size for _, _, size in self._bundles()])
-
-    @property
-    def is_category(self) -> np.ndarray:
-        return np.arange(len(self.widths)) >= len(self.cuts)
-
-    def cells(self, codes: np.ndarray) -> np.ndarray:
-        bins = [np.searchsorted(cuts, codes[:, column]) for column, cuts in enumerate(self.cuts)]
-        for column, first, size in self._bundles():
-            place = codes[:, column] - first
-            bins.append(np.where((place >= 0) & (place < size), place + 1, 0))
-        return np.column_stack([feature.astype(np.uint8) for feature in bins])
-
-
-def _to_batch(keys: np.ndarray, labels: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
-    packed = pa.Array.from_buffers(pa.binary(cells.shape[1]), len(cells), [None, pa.py_buffer(cells.tobytes())])
-    return pa.record_batch({"key": keys, "label": labels, "cells": packed.cast(pa.binary())})
-
-
 def _from_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    cells = np.frombuffer(b"".join(batch["cells"].to_numpy(zero_copy_only=False)), np.uint8)
-    return batch["key"].to_numpy(), batch["label"].to_numpy(), cells.reshape(len(batch), -1)
+    return batch["key"].to_numpy(), batch["label"].to_numpy(), unpack_cells(batch["cells"])
 
 
 @dataclass(frozen=True)
@@ -98,7 +60,7 @@ class _Growth:
         """A few trees at a time: their part of the frontier, and the visits that these rows pay it."""
         trees, starts = np.unique(self.frontier["tree"], return_index=True)
         limits = np.append(starts, len(self.frontier))
-        step = max(1, _VISITS_AT_A_TIME // len(keys))
+        step = max(1, VISITS_AT_A_TIME // len(keys))
         for first in range(0, len(trees), step):
             some = trees[first : first + step]
             if self.bootstrap:
@@ -114,7 +76,7 @@ class _Growth:
 def _split_across_partitions(binned: DataFrame, growth: _Growth) -> _Growth:
     """Split every open node once, from histograms summed over all partitions."""
     candidates = tree_nodes.candidate_features(growth.frontier, growth.rules)
-    shape = (2, *candidates.shape, BINS)
+    shape = (2, *candidates.shape, growth.rules.bins)
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         histograms = np.zeros(shape, np.int64)
@@ -130,7 +92,7 @@ def _split_across_partitions(binned: DataFrame, growth: _Growth) -> _Growth:
 
 def _split_large_nodes(binned: DataFrame, growth: _Growth, task_rows: int) -> _Growth:
     """Split until no open node has more than ``task_rows`` rows, as many nodes per pass as memory allows."""
-    per_pass = max(1, _HISTOGRAM_CELLS_PER_PASS // (2 * growth.rules.n_candidates * BINS))
+    per_pass = max(1, _HISTOGRAM_CELLS_PER_PASS // (2 * growth.rules.n_candidates * growth.rules.bins))
     while len(large := np.flatnonzero(growth.frontier["rows"] > task_rows)[:per_pass]):
         split = _split_across_partitions(binned, replace(growth, frontier=growth.frontier[large]))
         frontier = np.concatenate([np.delete(growth.frontier, large), split.frontier])
@@ -138,13 +100,8 @@ def _split_large_nodes(binned: DataFrame, growth: _Growth, task_rows: int) -> _G
     return growth
 
 
-def _finish_small_nodes(rows: DataFrame, growth: _Growth, task_rows: int, to_binned: Callable = iter) -> np.ndarray:
-    """Deal the open nodes to tasks, shuffle to each the rows that its nodes need, and graft what it grows.
-
-    ``to_binned`` bins a partition's batches, if the rows aren't binned already.
-    """
-    if not len(growth.frontier):
-        return growth.nodes
+def _grow_packs(rows: DataFrame, growth: _Growth, task_rows: int, to_binned: Callable) -> DataFrame:
+    """Deal the open nodes to tasks and shuffle to each the rows that its nodes need; the subtrees that they grow."""
     sizes = growth.frontier["rows"]
     fair_share = math.ceil(sizes.sum() / rows.sparkSession.sparkContext.defaultParallelism)
     load = min(task_rows, max(fair_share, _MIN_VISITS_PER_TASK))
@@ -156,8 +113,8 @@ def _finish_small_nodes(rows: DataFrame, growth: _Growth, task_rows: int, to_bin
             needs = [task_of[part][visits.slot] * len(keys) + visits.row for part, visits in growth.visits(keys, cells)]
             # A row goes to a task once, however many of that task's trees drew it.
             shipments = pa.array(np.concatenate(needs)).unique().to_numpy()
-            for first in range(0, len(shipments), _VISITS_AT_A_TIME):
-                task, row = np.divmod(shipments[first : first + _VISITS_AT_A_TIME], len(keys))
+            for first in range(0, len(shipments), VISITS_AT_A_TIME):
+                task, row = np.divmod(shipments[first : first + VISITS_AT_A_TIME], len(keys))
                 yield batch.take(row).append_column("task", pa.array(task, pa.int32()))
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,79 +126,44 @@ def _finish_small_nodes(rows: DataFrame, growth: _Growth, task_rows: int, to_bin
         for part, visits in own.visits(keys, cells):
             roots = own.frontier[part]
             grown = tree_nodes.grow_subtrees(own.nodes[roots["node"]], roots, cells, labels, visits, own.rules)
-            yield pa.record_batch({"roots": [roots["node"].tobytes()], "nodes": [grown.tobytes()]})
+            pack = {"pack": roots["node"][0], "first_tree": roots["tree"][0], "last_tree": roots["tree"][-1]}
+            yield pa.RecordBatch.from_pylist([pack | {"roots": roots["node"].tobytes(), "nodes": grown.tobytes()}])
 
     routed = rows.mapInArrow(route, f"{_BINNED_SCHEMA}, task int").repartitionById(int(task_of[-1]) + 1, "task")
-    return _graft(growth.nodes, routed.mapInArrow(grow, "roots binary, nodes binary").toArrow())
-
+    return routed.mapInArrow(grow, PACK_SCHEMA)
 
-def _graft(trunk: np.ndarray, subtrees: pa.Table) -> np.ndarray:
-    """Put each grown root in the place of the open node it came from, and append the nodes below it."""
-    pieces, n_nodes = [trunk], len(trunk)
-    for packed in subtrees.to_pylist():
-        roots, grown = np.frombuffer(packed["roots"], np.int64), np.frombuffer(packed["nodes"], NODE).copy()
-        grown["left"][grown["left"] > 0] += n_nodes - len(roots)
-        trunk[roots] = grown[: len(roots)]
-        pieces.append(grown[len(roots) :])
-        n_nodes += len(pieces[-1])
-    return np.concatenate(pieces)
 
+def _finish_small_nodes(
+    rows: DataFrame, growth: _Growth, task_rows: int, to_binned: Callable = iter
+) -> tuple[np.ndarray, DataFrame | None]:
+    """The whole trees if they are small, else their trunks and a stored table of the subtrees.
 
-@dataclass(frozen=True)
-class ForestPredictor(Predictor):
-    """The mean of the trees' leaves, which lies between the lowest and highest training label."""
-
-    nodes: np.ndarray
-    n_trees: int
-    label_low: float
-    label_high: float
-
-    kind = "forest"
-
-    def _predict(self, cells: np.ndarray) -> np.ndarray:
-        total = np.zeros(len(cells))
-        step = max(1, _VISITS_AT_A_TIME // max(len(cells), 1))
-        for first in range(0, self.n_trees, step):
-            trees = np.arange(first, min(first + step, self.n_trees))
-            rows = np.tile(np.arange(len(cells)), len(trees))
-            leaves = tree_nodes.descend(self.nodes, cells, rows, np.repeat(trees, len(cells)))
-            # Added tree by tree, so that a row's prediction doesn't depend on the size of its batch.
-            for values in self.nodes["value"][leaves].reshape(len(trees), len(cells)):
-                total += values
-        spread = (self.label_high - self.label_low) * (total / (self.n_trees * _LABEL_STEPS))
-        return np.minimum(self.label_low + spread, self.label_high)
-
-    def apply(self, encoded: DataFrame, encoding: Encoding, output: str) -> DataFrame:
-        binning = _Binning.of(encoding)
-
-        @F.arrow_udf("double")
-        def predict(*codes: pa.Array) -> pa.Array:
-            return pa.array(self._predict(binning.cells(as_matrix(codes))))
-
-        return encoded.withColumn(output, predict(*encoding.code_columns))
-
-    def importances(self, encoding: Encoding) -> list[float]:
-        widths = _Binning.of(encoding).widths
-        splits = self.nodes[self.nodes["left"] > 0]
-        feature = (np.cumsum(widths) - widths)[splits["feature"]] + np.maximum(splits["low"], 1) - 1
-        gains = np.bincount(feature, splits["gain"], minlength=widths.sum())
-        return (gains / (gains.sum() or 1.0)).tolist()
-
-    def save(self, spark: SparkSession, folder: str) -> dict:
-        write_arrays(spark, f"{folder}/nodes", [self.nodes])
-        return {"n_trees": self.n_trees, "label_low": self.label_low, "label_high": self.label_high}
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str, document: dict) -> "ForestPredictor":
-        return cls(*read_arrays(spark, f"{folder}/nodes"), **document)
+    Each shuffle carries the rows of only as many nodes as keep the cluster busy for a while, not those of all trees
+    at once. ``to_binned`` bins a partition's batches, if the rows aren't binned already.
+    """
+    trunk, frontier = growth.nodes, growth.frontier
+    if not len(frontier):
+        return trunk, None
+    per_shuffle = _TASKS_PER_CORE_AND_SHUFFLE * rows.sparkSession.sparkContext.defaultParallelism * task_rows
+    groups = np.split(frontier, 1 + np.flatnonzero(np.diff(np.cumsum(frontier["rows"]) // per_shuffle)))
+    grown = (_grow_packs(rows, replace(growth, frontier=group), task_rows, to_binned) for group in groups)
+
+    most_leaves = np.minimum(frontier["rows"] / growth.rules.min_leaf_rows, 2.0 ** min(growth.rules.max_depth, 62))
+    if 2 * most_leaves.sum() * NODE.itemsize <= MAX_GATHERED_BYTES:
+        return graft(trunk, pa.concat_tables(packs.toArrow() for packs in grown)), None
+    stored = reduce(DataFrame.unionByName, (materialize(packs, "subtrees") for packs in grown))
+    if stored.agg(F.sum(F.length("nodes"))).first()[0] <= MAX_GATHERED_BYTES:
+        return graft(trunk, stored.toArrow()), None
+    trunk["value"][frontier["node"]] = 0
+    return trunk, stored
 
 
 @dataclass(frozen=True)
 class RandomForest(Learner):
     """Trees on bootstrap samples, each split chosen among a random ``feature_share`` of the features.
 
-    ``max_leaves`` keeps the model's size independent of the table's: a leaf holds at least that fraction of the
-    rows. ``task_rows`` is the most rows of a node that is finished in one task; it never changes the result.
+    Every feature is cut into at most ``max_bins`` quantile bins, up to 256. ``task_rows`` is the most rows of a node
+    that is finished in one task; it never changes the result.
     """
 
     n_trees: int = 100
@@ -249,7 +171,7 @@ class RandomForest(Learner):
     min_split_rows: int = 2
     min_leaf_rows: int = 5
     feature_share: float = 1 / 3
-    max_leaves: int = 20_000
+    max_bins: int = 32
     task_rows: int = 500_000
 
     search_space = {
@@ -260,11 +182,14 @@ class RandomForest(Learner):
         "feature_share": Interval(0.3, 1.0),
     }
     standardise = False
-    bins = BINS
     bootstrap: ClassVar[bool] = True
     random_cuts: ClassVar[bool] = False
 
-    def _seedlings(self, binning: _Binning, n_rows: int, mean_label: float, seed: int) -> _Growth:
+    @property
+    def bins(self) -> int:
+        return self.max_bins
+
+    def _seedlings(self, binning: Binning, n_rows: int, mean_label: float, seed: int) -> _Growth:
         trees = np.arange(self.n_trees)
         tree_keys = tree_nodes.mix(np.array([seed]), trees)
         roots, frontier = np.zeros(self.n_trees, NODE), np.zeros(self.n_trees, OPEN_NODE)
@@ -274,31 +199,33 @@ class RandomForest(Learner):
         rules = TreeRules(
             max_depth=self.max_depth or math.inf,
             min_split_rows=self.min_split_rows,
-            min_leaf_rows=max(self.min_leaf_rows, math.ceil(n_rows / self.max_leaves)),
+            min_leaf_rows=self.min_leaf_rows,
             n_candidates=math.ceil(self.feature_share * len(binning.widths)),
+            bins=self.max_bins,
             random_cuts=self.random_cuts,
             is_category=binning.is_category,
         )
         return _Growth(roots, frontier[frontier["rows"] >= self.min_split_rows], tree_keys, rules, self.bootstrap)
 
     def fit(self, training: TrainingSet, seed: int) -> ForestPredictor:
-        binning, label = _Binning.of(training.encoding), training.label_summary
-        low, steps_per_unit = label.low, _LABEL_STEPS / (label.high - label.low)
+        binning, label = Binning.of(training.encoding, self.max_bins), training.label_summary
+        low, steps_per_unit = label.low, LABEL_STEPS / (label.high - label.low)
 
         def bin_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 keys, labels, *codes = batch.columns
                 steps = np.rint((labels.to_numpy() - low) * steps_per_unit).astype(np.int64)
-                yield _to_batch(keys.to_numpy().astype(np.int64), steps, binning.cells(as_matrix(codes)))
+                cells = pack_cells(binning.cells(as_matrix(codes)))
+                yield pa.record_batch({"key": keys.cast(pa.int64()), "label": steps, "cells": cells})
 
         growth = self._seedlings(binning, label.n_rows, (label.mean - low) * steps_per_unit, seed)
         if label.n_rows > self.task_rows:
             binned = materialize(training.encoded.mapInArrow(bin_rows, _BINNED_SCHEMA), "binned")
-            nodes = _finish_small_nodes(binned, _split_large_nodes(binned, growth, self.task_rows), self.task_rows)
+            trees = _finish_small_nodes(binned, _split_large_nodes(binned, growth, self.task_rows), self.task_rows)
         else:
             # Even the roots are small nodes, so the rows are read only once and can be binned on the way.
-            nodes = _finish_small_nodes(training.encoded, growth, self.task_rows, lambda rows: list(bin_rows(rows)))
-        return ForestPredictor(nodes, self.n_trees, low, label.high)
+            trees = _finish_small_nodes(training.encoded, growth, self.task_rows, lambda rows: list(bin_rows(rows)))
+        return ForestPredictor(*trees, self.n_trees, self.max_bins, low, label.high)
 
 
 @dataclass(frozen=True)

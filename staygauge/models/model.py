@@ -1,5 +1,6 @@
 """A trained model: encoding, predictor and target transform, saved and loaded as one artifact."""
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from staygauge.models.adaboost import MedianOfTrees
 from staygauge.models.base import Learner, Predictor
 from staygauge.models.boosting import BoostedPredictor
-from staygauge.models.forest import ForestPredictor
+from staygauge.models.forest_scoring import ForestPredictor
 from staygauge.models.linear import LinearPredictor
 from staygauge.models.network import NetworkPredictor
 from staygauge.models.training_set import TrainingSet
@@ -82,9 +83,20 @@ class Model:
         )
 
 
+def fit_models(
+    learner: Learner, trainings: Sequence[TrainingSet], seed: int = 42, output: str = "prediction"
+) -> list[Model]:
+    """Train the learner on each set of rows, except on those that have no features or only one label value."""
+    learnable = [own for own in trainings if own.encoding.label.low != own.encoding.label.high]
+    learnable = [own for own in learnable if own.encoding.feature_names]
+    fitted = dict(zip(learnable, learner.fit_together(learnable, seed))) if learnable else {}
+    return [
+        Model(own.encoding, fitted[own], own.transform, output)
+        if own in fitted
+        else Model(own.encoding, ConstantPredictor(own.encoding.label.mean), output=output)
+        for own in trainings
+    ]
+
+
 def fit_model(learner: Learner, training: TrainingSet, seed: int = 42, output: str = "prediction") -> Model:
-    """Train the learner, unless the rows have no features or only one label value."""
-    encoding = training.encoding
-    if encoding.label.low == encoding.label.high or not encoding.feature_names:
-        return Model(encoding, ConstantPredictor(encoding.label.mean), output=output)
-    return Model(encoding, learner.fit(training, seed), training.transform, output)
+    return fit_models(learner, [training], seed, output)[0]

@@ -11,7 +11,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-BINS = 32
+# Labels are mapped to the whole numbers from 0 to this.
+LABEL_STEPS = 1 << 20
+VISITS_AT_A_TIME = 1 << 15
 
 # A row goes to node ``left`` if its cell for ``feature`` is within ``low`` and ``high``, else to ``left + 1``.
 # A leaf has ``left`` 0. ``value`` is the node's mean label, ``gain`` the squared error that its split removes.
@@ -31,6 +33,7 @@ class TreeRules:
     min_split_rows: int
     min_leaf_rows: int
     n_candidates: int
+    bins: int
     random_cuts: bool
     is_category: np.ndarray
 
@@ -52,13 +55,13 @@ def mix(keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
     return state ^ (state >> np.uint64(31))
 
 
-def _uniform(hashes: np.ndarray) -> np.ndarray:
+def uniform(hashes: np.ndarray) -> np.ndarray:
     return (hashes >> np.uint64(11)).view(np.int64) / 2.0**53
 
 
 def bootstrap_weights(tree_keys: np.ndarray, row_keys: np.ndarray) -> np.ndarray:
     """How often each tree draws each row. Poisson counts need no knowledge of the other rows."""
-    return np.searchsorted(_POISSON_LEVELS, _uniform(mix(tree_keys[:, None], row_keys[None, :])))
+    return np.searchsorted(_POISSON_LEVELS, uniform(mix(tree_keys[:, None], row_keys[None, :])))
 
 
 def _child(parents: np.ndarray, cells: np.ndarray, row: np.ndarray) -> np.ndarray:
@@ -88,9 +91,9 @@ def add_to_histograms(
     histograms: np.ndarray, candidates: np.ndarray, cells: np.ndarray, labels: np.ndarray, visits: Visits
 ) -> None:
     """Add the visits to the row counts ``histograms[0]`` and label sums ``[1]`` by node, candidate and bin."""
-    width = candidates.shape[1]
+    width, n_bins = histograms.shape[2:]
     bins = cells.ravel().take(candidates.take(visits.slot, axis=0) + (visits.row * cells.shape[1])[:, None])
-    places = ((visits.slot * (width * BINS))[:, None] + np.arange(0, width * BINS, BINS) + bins).ravel()
+    places = ((visits.slot * (width * n_bins))[:, None] + np.arange(0, width * n_bins, n_bins) + bins).ravel()
     for histogram, amounts in zip(histograms, (visits.weight, visits.weight * labels[visits.row])):
         np.add.at(histogram.reshape(-1), places, np.repeat(amounts, width))
 
@@ -101,7 +104,7 @@ def split_frontier(
     """Give each open node its best allowed split; return the longer node array and the children still open."""
     all_rows, all_sum = histograms[:, :, 0].sum(axis=2)
     filled = np.flatnonzero(histograms[0] > 0)
-    trial, bin_no = filled // BINS, filled % BINS
+    trial, bin_no = np.divmod(filled, rules.bins)
     slot, feature = trial // candidates.shape[1], candidates.ravel()[trial]
     is_category = rules.is_category[feature]
     n_filled = np.bincount(trial, minlength=candidates.size)
@@ -118,7 +121,7 @@ def split_frontier(
     next_bin = np.roll(bin_no, -1)
     if rules.random_cuts:
         span = bin_no[first + n_filled[trial] - 1] - bin_no[first]
-        cut = bin_no[first] + (span * _uniform(mix(~frontier["key"][slot], feature))).astype(np.int64)
+        cut = bin_no[first] + (span * uniform(mix(~frontier["key"][slot], feature))).astype(np.int64)
         allowed &= is_category | ((bin_no <= cut) & (cut < next_bin))
     else:
         cut = (bin_no + next_bin - 1) // 2
@@ -175,7 +178,7 @@ def grow_subtrees(
     frontier["node"] = np.arange(len(frontier))
     while True:
         candidates = candidate_features(frontier, rules)
-        histograms = np.zeros((2, *candidates.shape, BINS), np.int64)
+        histograms = np.zeros((2, *candidates.shape, rules.bins), np.int64)
         add_to_histograms(histograms, candidates, cells, labels, visits)
         visited = frontier["node"][visits.slot]
         nodes, frontier = split_frontier(nodes, frontier, candidates, histograms, rules)

@@ -8,6 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_MAX_CELLS_COLLECTED = 1 << 22
+
 
 def as_matrix(columns) -> np.ndarray:
     """Arrow columns side by side as doubles, with NaN for null."""
@@ -15,14 +17,25 @@ def as_matrix(columns) -> np.ndarray:
 
 
 def sum_over_partitions(
-    rows: DataFrame, contribution: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
+    rows: DataFrame,
+    contribution: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    shape: tuple[int, ...],
+    n_partitions: int | None = None,
 ) -> np.ndarray:
     """Add up the array that ``contribution`` computes from each partition's batches.
 
     Tasks emit their non-zero cells and a grouped sum merges them, so what is collected is one array of
-    ``shape``, whatever the number of rows or tasks.
+    ``shape``, whatever the number of rows or tasks. If ``n_partitions`` is known and all their arrays together are
+    small, these are collected as they are, which saves an iterating caller a stage in every pass.
     """
 
+    def emit_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.record_batch({"amounts": [np.asarray(contribution(batches), float).tobytes()]})
+
+    if n_partitions is not None and n_partitions * math.prod(shape) <= _MAX_CELLS_COLLECTED:
+        arrays = rows.mapInArrow(emit_array, "amounts binary").collect()
+        return sum((np.frombuffer(amounts).reshape(shape) for (amounts,) in arrays), np.zeros(shape))
+
     def emit_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         amounts = np.ravel(contribution(batches)).astype(float, copy=False)
         cells = np.flatnonzero(amounts)

@@ -121,18 +121,25 @@ def add_row_features(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumns({name: _row_feature(name) for name in possible})
 
 
+def _with_joining_day(listings: DataFrame) -> DataFrame:
+    return listings.withColumn("_joined_on", values.to_date("host_since"))
+
+
+def _days_as_host(dated: DataFrame, whole_files: DataFrame, as_of: datetime.date | None) -> DataFrame:
+    if as_of is None:
+        latest = _with_joining_day(whole_files).groupBy(SOURCE_FILE).agg(F.max("_joined_on").alias("_as_of"))
+        dated = join_lookup(dated, fix_lookup(latest), [SOURCE_FILE])
+    else:
+        dated = dated.withColumn("_as_of", F.lit(as_of))
+    days = F.ifnull(F.datediff("_as_of", "_joined_on"), F.lit(0))
+    return dated.withColumn("host_experience_days", days).drop("_as_of", "_joined_on")
+
+
 def add_host_experience(listings: DataFrame, as_of: datetime.date | None = None) -> DataFrame:
     """Days from ``host_since`` to ``as_of`` or, without one, to the day the file's newest host joined."""
     if "host_since" not in listings.columns:
         return listings
-    joined_on = values.to_date("host_since")
-    if as_of is None:
-        latest = listings.groupBy(SOURCE_FILE).agg(F.max(joined_on).alias("_as_of"))
-        dated = join_lookup(listings, fix_lookup(latest), [SOURCE_FILE])
-    else:
-        dated = listings.withColumn("_as_of", F.lit(as_of))
-    days = F.ifnull(F.datediff("_as_of", joined_on), F.lit(0))
-    return dated.withColumn("host_experience_days", days).drop("_as_of")
+    return _days_as_host(_with_joining_day(listings), listings, as_of)
 
 
 def add_missing_indicators(cleaned: DataFrame) -> DataFrame:
@@ -143,12 +150,13 @@ def add_missing_indicators(cleaned: DataFrame) -> DataFrame:
 
 def derive_listings(listings: DataFrame, options: CleaningOptions = CleaningOptions()) -> DataFrame:
     """Cleaned rows with every feature and without the raw texts; duplicates are still in."""
-    # Unrated rows count towards their file's latest date, so they are dropped only after it is known.
-    dated = add_host_experience(listings, options.as_of)
-    kept = use_every_core(dated if options.keep_unrated else rated(dated), ROW_ID, size_of=listings)
+    kept = use_every_core(listings if options.keep_unrated else rated(listings), ROW_ID)
     derived = add_row_features(add_amenity_features(clean_values(kept)))
     if options.missing_indicators:
         derived = add_missing_indicators(derived)
+    if "host_since" in listings.columns:
+        # Joined last, when no raw text is left to shuffle. Unrated rows count towards their file's latest day too.
+        derived = _days_as_host(_with_joining_day(derived), listings, options.as_of)
     return derived.drop(SOURCE_FILE, *columns.RAW_ONLY_COLUMNS, *columns.LOG_REPLACED_COLUMNS)
 
 

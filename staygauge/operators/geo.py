@@ -18,8 +18,8 @@ from staygauge.sources.workspace import checkpointed
 
 Centre = tuple[float, float]
 
-# Each iteration reads every position, and by this one the summed distance falls by well under a thousandth.
-_MAX_ITERATIONS = 30
+# Runs end when their centres stop moving; this only guards against one that never does.
+_MAX_ITERATIONS = 1_000
 
 
 def located(listings: DataFrame) -> DataFrame:
@@ -66,6 +66,11 @@ def assign_clusters(listings: DataFrame, centres: Sequence[Centre]) -> DataFrame
     )
 
 
+def with_cluster(listings: DataFrame, centres: Sequence[Centre]) -> DataFrame:
+    """Add only ``geo_cluster``, as a model feature."""
+    return assign_clusters(listings, centres).drop("center_latitude", "center_longitude")
+
+
 def add_cluster_ratings(clustered: DataFrame) -> DataFrame:
     """Add ``cluster_rating``: the cluster's mean rating, pulled towards the overall mean if it has few ratings."""
     rating = finite(RATING)

@@ -14,12 +14,13 @@ MAX_BROADCAST_BYTES = 16 << 20
 def fix_lookup(lookup: DataFrame) -> DataFrame:
     """Compute a lookup table now, so that its true size is known before the large side is shuffled.
 
-    Within the limits above it comes back marked for broadcast. Beyond them it is written to scratch, and Spark
-    chooses the join from the size of the files.
+    It is stored once. Within the limits above it comes back marked for broadcast; beyond them, Spark chooses the
+    join from the size of the files.
     """
-    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    stored = materialize(lookup, "lookup")
+    head = stored.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return materialize(lookup, "lookup")
+        return stored
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
@@ -32,3 +33,11 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     renamed = {key: f"_lookup_{key}" for key in keys}
     condition = [F.equal_null(key, other) for key, other in renamed.items()]
     return rows.join(lookup.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def join_known(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``join_lookup`` in which a null key matches nothing. Such rows are spread over all tasks."""
+    has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
+    salt = F.when(has_null_key, F.xxhash64("*"))
+    salted = (table.withColumn("_null_salt", salt) for table in (rows, lookup.dropna(subset=list(keys))))
+    return join_lookup(*salted, [*keys, "_null_salt"]).drop("_null_salt")

@@ -10,6 +10,7 @@ _MEGABYTE = 1 << 20
 # Iterative training launches every task hundreds of times: too few rows each, and launching is all they do.
 _MIN_ROWS_PER_ITERATING_TASK = 10_000
 _MAX_ROWS_PER_ITERATING_TASK = 1_000_000
+_SHARDS_OF_A_MODEST_TABLE = 16
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -29,24 +30,27 @@ def state_partitions(table: DataFrame) -> int:
     return min(needed, shuffle_width(spark))
 
 
-def use_every_core(rows: DataFrame, key: str, size_of: DataFrame | None = None) -> DataFrame:
+def use_every_core(rows: DataFrame, key: str) -> DataFrame:
     """Spread a modest table over all cores before costly work on each row.
 
     Spark cuts files into splits of at least 4 MB, so a few well-compressed megabytes would keep one or two
     cores busy while the others wait. Larger tables have enough splits already and are not shuffled.
-    ``size_of`` is the scan that the rows come from, for when a join in between hides their size.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = _estimated_bytes(rows if size_of is None else size_of)
+    size = _estimated_bytes(rows)
     return rows.repartition(cores, key) if _MEGABYTE < size < 2 * _MEGABYTE * cores else rows
 
 
+def iterating_tasks(n_rows: int, wanted: int) -> int:
+    """``wanted`` tasks for repeated passes over the rows: fewer if they would idle, more if they would overflow."""
+    return max(2, min(wanted, n_rows // _MIN_ROWS_PER_ITERATING_TASK), math.ceil(n_rows / _MAX_ROWS_PER_ITERATING_TASK))
+
+
 def lay_out_for_iteration(rows: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Equal partitions of randomly mixed rows, whose content and order depend on the unique ``key`` alone.
+    """Equal partitions of randomly mixed rows, whose number, content and order depend on the unique keys alone.
 
-    Learners that sample by position then give the same model however the input was stored, and a partition
-    that is lost with its executor comes back exactly as it was.
+    Learners that sample by position then give the same model on any cluster and however the input was stored, and
+    a partition that is lost with its executor comes back exactly as it was.
     """
-    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_ITERATING_TASK)
-    tasks = max(2, busy_cores, math.ceil(n_rows / _MAX_ROWS_PER_ITERATING_TASK))
-    return rows.repartition(tasks, key).sortWithinPartitions(F.xxhash64(key))
+    shards = iterating_tasks(n_rows, _SHARDS_OF_A_MODEST_TABLE)
+    return rows.repartition(shards, key).sortWithinPartitions(F.xxhash64(key))

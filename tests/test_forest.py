@@ -3,13 +3,14 @@
 from dataclasses import replace
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
 from staygauge.columns import RATING
 from staygauge.models import forest, tree_nodes
 from staygauge.models.forest import ExtraTrees, RandomForest
-from staygauge.models.model import fit_model
+from staygauge.models.model import Model, fit_model
 from staygauge.models.problems import RatingRegression
 from staygauge.models.training_set import TrainingSet
 from staygauge.operators.encoder_fitting import fit_encoding
@@ -60,9 +61,27 @@ def test_splitting_across_partitions_gives_the_same_trees(training, monkeypatch,
     np.testing.assert_array_equal(_predictions(replace(learner, task_rows=150), scattered), in_single_tasks)
 
 
-def test_leaves_are_bounded_whatever_the_table_size(training):
-    predictor = fit_model(PlainTree(n_trees=3, min_leaf_rows=1, max_leaves=8), training).predictor
-    assert 3 < (predictor.nodes["left"] == 0).sum() <= 3 * 8
+def test_a_forest_too_large_to_gather_is_stored_and_predicts_the_same(spark, training, monkeypatch, tmp_path):
+    learner = RandomForest(n_trees=40, max_depth=6, task_rows=300)
+    gathered = fit_model(learner, training)
+    monkeypatch.setattr(forest, "MAX_GATHERED_BYTES", 0)
+    monkeypatch.setattr(forest, "_TASKS_PER_CORE_AND_SHUFFLE", 8)
+    fit_model(learner, training).save(spark, str(tmp_path))
+    stored = Model.load(spark, str(tmp_path))
+    assert len(stored.predictor.nodes) < len(gathered.predictor.nodes) / 2
+    predictions = (frame(model.predict(training.rows), "row_id") for model in (stored, gathered))
+    pd.testing.assert_frame_equal(*predictions, rtol=1e-12)
+    assert stored.top_features() == pytest.approx(gathered.top_features())
+
+
+def test_leaf_sizes_and_bins_are_those_asked_for_on_a_large_table(spark):
+    rows = spark.createDataFrame(pa.Table.from_pandas(brute_force.made_up_listings(45_000)))
+    tree = PlainTree(n_trees=1, min_leaf_rows=1, feature_share=1.0, max_bins=128)
+    large = TrainingSet(rows, fit_encoding(rows, RatingRegression().feature_spec(rows, tree), RATING), RATING)
+    trees = (tree, replace(tree, min_leaf_rows=2), replace(tree, max_bins=4))
+    ones, twos, coarse = (fit_model(learner, large).predictor.nodes for learner in trees)
+    assert len(ones) > 1.3 * len(twos) > len(coarse)
+    assert (ones["high"].max() > 100, coarse["high"].max()) == (True, 2)
 
 
 def test_importance_goes_to_the_features_and_the_category_that_matter(training):

@@ -5,6 +5,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from staygauge.columns import RAW_ONLY_COLUMNS
+from staygauge.operators import lookup
 from staygauge.operators.cleaning import process_listings
 from staygauge.plans import cleaning, enrichment, evaluation, exploration, features
 from staygauge.plans.inputs import raw_listings
@@ -29,6 +31,15 @@ def test_cleaning_scans_once_parses_once_and_shuffles_once(spark, odd_dir, final
     assert "_url" not in plan and "Python" not in plan
 
 
+def test_no_raw_text_is_shuffled_when_files_are_too_many_to_broadcast(spark, odd_dir, monkeypatch, capsys):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 0)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        process_listings(raw_listings(spark, odd_dir)).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(shuffled) == 3
+    assert set(re.findall(r"(\w+)#", " ".join(shuffled))).isdisjoint(RAW_ONLY_COLUMNS)
+
+
 @pytest.mark.parametrize(
     "query",
     [
