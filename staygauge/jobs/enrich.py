@@ -1,45 +1,45 @@
 """The enrichment job: have an extractor score listing texts, run by run, within budgets, and resumably.
 
 All runs advance together in waves. A wave takes the next rows of every unfinished run, gets their replies and
-stores them with their cost. The stored waves are the job's only state: a restart reads how far each run got and
-what it spent, so it neither asks nor pays for a stored row again.
+stores them with their cost. The stored waves are the job's only progress: a restart reads which rows each run has
+and what it spent, so it neither asks nor pays for a stored row again.
 """
 
 import itertools
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import astuple, dataclass
 from decimal import Decimal
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge.columns import ROW_ID, SOURCE_FILE
 from staygauge.concurrency import run_concurrently
 from staygauge.functions.prompts import TEXT_SCORE_NAMES, shortened_texts
-from staygauge.operators import spending, stretches, text_scores
+from staygauge.operators import spending, stretches, text_scores, waves
 from staygauge.operators.extractors import Extractor, FunctionExtractor, ReplayExtractor
 from staygauge.operators.ordering import accumulate, with_range_blocks
 from staygauge.operators.sampling import sample_rows
 from staygauge.operators.stretches import POSITION
 from staygauge.sources import storage
-from staygauge.sources.batched_table import BatchedTable
+from staygauge.sources.batched_table import BATCH, BatchedTable
 from staygauge.sources.chat_endpoint import ChatEndpoint
 from staygauge.sources.listing_csv import parse_paths
 from staygauge.sources.sinks import write_table
 from staygauge.sources.tables import Table, read_table, small_table
-from staygauge.sources.workspace import materialize
+from staygauge.sources.workspace import materialize, short_lived_scratch
 
 logger = logging.getLogger(__name__)
 
 EXTRACTOR_NAMES = ("replay", "hosted")
 
-# A crash loses the wave under way: that is cheap when replaying, but paid for in a live run. A long run takes
-# larger waves than these, so that it ends after about twenty.
-_LIVE_WAVE_ROWS = 100
-_REPLAY_WAVE_ROWS = 1_000_000
-_WAVES_PER_LONG_RUN = 20
+# A crash loses the wave under way: that is cheap when replaying, but paid for in a live run.
+LIVE_WAVE_ROWS = 100
+REPLAY_WAVE_ROWS = 100_000_000
 
+_NOTICES_LOGGED_PER_WAVE = 50
 _RUN_SCHEMA = (
     "run_id bigint, source_file string, model_name string, start_row bigint, max_rows bigint, max_cost decimal(20,8)"
 )
@@ -48,13 +48,20 @@ _RUN_SCHEMA = (
 @dataclass(frozen=True)
 class EnrichmentOptions:
     """``sample_size`` keeps only that many random rows of each file, for trials. ``confirmed`` is the consent
-    that a live run needs when it has no budget and a high estimate. ``wave_rows`` fixes how many rows of
-    each run are answered between two saves."""
+    that a live run needs when it has no budget and a high estimate. ``wave_rows`` is the most rows of each run that
+    are answered between two saves. ``retry_failed`` asks once more for the rows whose stored call failed.
+
+    After every wave, ``notify`` is given that wave's notices of progress, of spending past another ``spend_interval``
+    dollars, and of budget stops. A live run logs them unless it is given something else to do.
+    """
 
     sample_size: int | None = None
     estimate_only: bool = False
     confirmed: bool = False
     wave_rows: int | None = None
+    retry_failed: bool = False
+    spend_interval: Decimal | int = 10
+    notify: Callable[[DataFrame], None] | None = None
     seed: int = 42
 
 
@@ -70,12 +77,22 @@ class Order:
 
 @dataclass(frozen=True)
 class EnrichmentResult:
-    """``scores`` and ``report`` are None when only the estimate was asked for."""
+    """Everything but ``estimates`` is None when only those were asked for. ``spend`` has the runs' running totals."""
 
     estimates: DataFrame
+    options: EnrichmentOptions
+    spend: DataFrame | None = None
     scores: DataFrame | None = None
     report: dict | None = None
 
+    @cached_property
+    def notices(self) -> DataFrame | None:
+        """Every notice of the runs, however often they were restarted, and a closing summary of each."""
+        if self.spend is None:
+            return None
+        on_the_way = spending.run_notices(self.spend, POSITION, self.options.spend_interval)
+        return on_the_way.unionByName(spending.closing_summaries(self.spend, POSITION))
+
 
 def make_extractor(spark: SparkSession, name: str, source: Table, requests_per_second: float = 1.0) -> Extractor:
     """'replay' reuses each listing's last reply in the call log ``source``; 'hosted' asks that base URL."""
@@ -86,44 +103,25 @@ def make_extractor(spark: SparkSession, name: str, source: Table, requests_per_s
     raise ValueError(f"Unknown extractor {name!r}; choose from {', '.join(EXTRACTOR_NAMES)}")
 
 
-def _affordable_rows() -> Column:
-    """How many rows a run can take on without spending much beyond its budget; null if it has none.
+def log_notices(notices: DataFrame) -> None:
+    for notice in notices.orderBy("run_id", POSITION, "kind").take(_NOTICES_LOGGED_PER_WAVE):
+        level = logging.INFO if notice.kind == "progress" else logging.WARNING
+        logger.log(level, "Run %(run_id)d, %(kind)s: $%(running_cost).2f after %(n_rows)d rows", notice.asDict())
 
-    A wave aims at half of what is left, at the estimated cost per row or the observed one if that is higher, and
-    is at most ten times what has been observed. So waves shrink towards the budget and the last has one row.
-    """
-    observed = F.try_divide(F.col("micro_spent").cast("double"), "n_done")
-    row_cost = F.greatest(spending.estimated_row_cost().cast("double"), observed)
-    half_of_rest = F.floor(F.try_divide((spending.budget() - F.col("micro_spent")).cast("double") / 2, row_cost))
-    return F.when(F.isnotnull(half_of_rest), F.greatest(F.lit(1), F.least(half_of_rest, 10 * F.col("n_done"))))
-
-
-def _wave_size(wave_rows: int | None, is_live: bool) -> Column:
-    usual = F.lit(_LIVE_WAVE_ROWS if is_live else _REPLAY_WAVE_ROWS)
-    share_of_run = F.ceil((F.col("end_row") - F.col("first_row")) / _WAVES_PER_LONG_RUN)
-    size = F.lit(wave_rows) if wave_rows else F.greatest(usual, share_of_run)
-    return F.least(size, _affordable_rows()) if is_live else size
-
-
-def _next_wave(runs: DataFrame, answers: BatchedTable, size: Column) -> DataFrame:
-    """The unfinished runs, each with ``first_row`` and ``end_row`` narrowed to what it does next."""
-    progress = {"n_done": F.count("*"), "micro_spent": F.sum("micro_cost"), "resume_row": F.max(POSITION) + 1}
-    if answers.batch_count():
-        done = answers.rows().groupBy("run_id").agg(*(figure.alias(name) for name, figure in progress.items()))
-        runs = runs.join(done, "run_id", "left").fillna(0, subset=list(progress))
-    else:
-        runs = runs.withColumns(dict.fromkeys(progress, F.lit(0)))
-    stopped = (F.col("n_done") > 0) & F.ifnull(F.col("micro_spent") >= spending.budget(), F.lit(False))
-    next_row = F.greatest("first_row", "resume_row")
-    return runs.where(~stopped & (next_row < F.col("end_row"))).select(
-        "run_id",
-        SOURCE_FILE,
-        "model_name",
-        "input_price",
-        "output_price",
-        next_row.alias("first_row"),
-        F.least("end_row", next_row + size).alias("end_row"),
-    )
+
+def _register_runs(runs: DataFrame, positioned: DataFrame, registry: BatchedTable) -> None:
+    """Remember each run's model and a digest of its file, and refuse to mix stored answers with different ones."""
+    digest = F.bit_xor(F.xxhash64(*sorted(set(positioned.columns) - {ROW_ID}))).alias("input_digest")
+    described = runs.join(positioned.groupBy(SOURCE_FILE).agg(digest), SOURCE_FILE)
+    described = described.select("run_id", F.struct("model_name", "input_digest").alias("order"))
+    if n_batches := registry.batch_count():
+        compared = described.join(registry.rows().toDF("run_id", "stored"), "run_id", "left")
+        for run in compared.where(F.col("order") != F.col("stored")).take(1):
+            changed = "model" if run.order.model_name != run.stored.model_name else "input"
+            raise ValueError(f"The {changed} of run {run.run_id} has changed since its progress was stored")
+        described = compared.where(F.isnull("stored")).drop("stored")
+    registry.add_batch(described, n_batches)
+    registry.compact()
 
 
 def _answer(requests: DataFrame, extractor: Extractor) -> DataFrame:
@@ -134,24 +132,49 @@ def _answer(requests: DataFrame, extractor: Extractor) -> DataFrame:
     )
 
 
+def _running_totals(runs: DataFrame, progress: BatchedTable) -> DataFrame:
+    """The stored rows of the runs' stretches with their scores, their run's totals so far, and their ``outcome``."""
+    answers = waves.inside_stretches(progress.history().drop("error_text"), runs)
+    # Only a later wave can have tried a row again.
+    answers = waves.last_attempts(answers) if progress.batch_count() > 1 else answers
+    steps = {"micro_spent": "micro_cost", "n_rows": F.lit(1), **{name: name for name in spending.TOKENS}}
+    spend = accumulate(with_range_blocks(answers, POSITION, progress.rows()), ["run_id"], [POSITION], steps)
+    return spending.with_outcome(spend.drop(BATCH), runs, POSITION)
+
+
 def _run_waves(
-    runs: DataFrame, positioned: DataFrame, extractor: Extractor, progress: BatchedTable, wave_rows: int | None
+    runs: DataFrame, positioned: DataFrame, extractor: Extractor, progress: BatchedTable, options: EnrichmentOptions
 ) -> None:
     """Store waves until no run has rows left. The first is stored even if empty, to give the table its columns."""
-    for wave_no in itertools.count(progress.batch_count()):
-        wave = _next_wave(runs, progress, _wave_size(wave_rows, extractor.is_live))
-        n_rows = wave.selectExpr("ifnull(sum(end_row - first_row), 0)").first()[0]
+    wave_rows = options.wave_rows or (LIVE_WAVE_ROWS if extractor.is_live else REPLAY_WAVE_ROWS)
+    notify = options.notify or (log_notices if extractor.is_live else None)
+    first_wave = progress.batch_count()
+    to_retry = F.lit(options.retry_failed) & F.isnotnull("error_text") & (F.col(BATCH) < first_wave)
+
+    def run_wave(wave_no: int) -> bool:
+        """Whether any run may have rows left afterwards."""
+        progressed, finished = waves.unstarted(runs), None
+        if wave_no:
+            attempts = waves.inside_stretches(progress.history(), runs)
+            finished = attempts.where(~to_retry).select(*waves.PLACE)
+            progressed = materialize(waves.with_progress(runs, finished, attempts), "runs")
+        wave = waves.next_wave(progressed, wave_rows, extractor.is_live)
+        n_rows, is_last = wave.selectExpr("ifnull(sum(end_row - first_row), 0)", "every(is_last) IS NOT FALSE").first()
         if wave_no and not n_rows:
-            return
-        logger.info("Enrichment wave %d has %d rows", wave_no, n_rows)
-        progress.add_batch(_answer(stretches.rows_in_stretches(wave, positioned, n_rows), extractor), wave_no)
-
-
-def _within_budget(answers: DataFrame, runs: DataFrame) -> DataFrame:
-    kept = ("run_id", POSITION, "listing_id", "parsed", *TEXT_SCORE_NAMES)
-    spend = accumulate(with_range_blocks(answers, POSITION), ["run_id"], [POSITION], {"micro_spent": "micro_cost"})
-    marked = spending.with_outcome(spend.select(*kept, "micro_spent"), runs, POSITION)
-    return marked.where("outcome = 'kept'").select(*kept, spending.dollars("micro_spent").alias("running_cost"))
+            return False
+        requests = stretches.rows_in_stretches(wave, positioned, n_rows)
+        requests = requests.join(finished, list(waves.PLACE), "anti") if wave_no else requests
+        progress.add_batch(_answer(requests, extractor), wave_no)
+        progress.compact()
+        if notify:
+            notices = spending.run_notices(_running_totals(runs, progress), POSITION, options.spend_interval)
+            notify(waves.inside_stretches(notices, wave))
+        return not is_last
+
+    for wave_no in itertools.count(first_wave):
+        with short_lived_scratch(runs.sparkSession):
+            if not run_wave(wave_no):
+                return
 
 
 def _report(answers: DataFrame, scores: DataFrame) -> dict:
@@ -180,14 +203,15 @@ def enrich(
 
     A run has ``run_id``, ``source_file``, ``model_name``, ``start_row``, ``max_rows`` and ``max_cost``. The folder
     receives the progress, ``scores.csv`` and ``report.json``. Calling again with the same folder goes on where
-    the job stopped, also after a budget has been raised.
+    the job stopped, also after a budget has been raised. A changed stretch gives exactly that stretch, reusing what
+    is stored of it; a run whose model or input has changed is refused.
     """
     listings, runs, prices = (read_table(spark, table) for table in (listings, runs, prices))
     if options.sample_size is not None:
         listings = sample_rows(listings, options.sample_size, ROW_ID, options.seed, by=[SOURCE_FILE])
     estimates = spending.cost_estimates(runs, listings, prices)
     if options.estimate_only:
-        return EnrichmentResult(estimates)
+        return EnrichmentResult(estimates, options)
     if extractor.is_live and not options.confirmed:
         for run in estimates.where("needs_confirmation").take(1):
             raise ValueError(f"Run {run.run_id} may cost ${run.estimated_cost:.2f}; give it a budget or confirm it")
@@ -198,17 +222,20 @@ def enrich(
     # Limits come from the stored rows, so that a source which changes meanwhile can't leave a run waiting for more.
     planned = materialize(spending.with_prices(stretches.with_stretch_limits(runs, positioned), prices), "runs")
 
+    _register_runs(planned, positioned, BatchedTable(spark, f"{folder}/runs"))
     progress = BatchedTable(spark, f"{folder}/progress")
-    _run_waves(planned, positioned, extractor, progress, options.wave_rows)
+    _run_waves(planned, positioned, extractor, progress, options)
 
-    answers = progress.rows()
-    scores = _within_budget(answers, runs)
+    answers, spend = waves.inside_stretches(progress.rows(), planned), _running_totals(planned, progress)
+    scores = spend.where("outcome = 'kept'").select(
+        *waves.PLACE, "listing_id", "parsed", *TEXT_SCORE_NAMES, spending.dollars("micro_spent").alias("running_cost")
+    )
     report, _ = run_concurrently(
         spark, lambda: _report(answers, scores), lambda: write_table(scores, f"{folder}/scores.csv")
     )
     storage.write_json(spark, f"{folder}/report.json", report)
     logger.info("Enrichment: %s", report)
-    return EnrichmentResult(estimates, scores, report)
+    return EnrichmentResult(estimates, options, spend, scores, report)
 
 
 def enrich_exports(

@@ -1,9 +1,5 @@
 """Logs that deliver some rows more than once."""
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -17,14 +13,5 @@ def once_each(log: DataFrame, key: str, *columns: str) -> DataFrame:
 
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
-    """On a stream: each key's first delivery. There is no watermark, because a repeat may come at any time.
-
-    The state store gets every row it is sent, so copies within a batch of rows are dropped before the shuffle;
-    a row that is delivered endlessly then can't flood one task.
-    """
-
-    def drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)[1])
-
-    return stream.mapInArrow(drop_nearby_copies, stream.schema).dropDuplicates([key])
+    """On a stream: each key's first delivery. There is no watermark, because a repeat may come at any time."""
+    return stream.dropDuplicates([key])

@@ -3,7 +3,7 @@
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, NamedTuple
 
 import pyarrow as pa
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from staygauge.operators.lookup import join_lookup
+from staygauge.operators.lookup import join_known
 
 
 class Request(NamedTuple):
@@ -44,6 +44,26 @@ class Extractor(ABC):
     def answer(self, requests: DataFrame) -> DataFrame:
         """Add the fields of ``Reply`` to every request; they are null where there is no answer."""
 
+    def narrowed_to(self, requests: DataFrame) -> "Extractor":
+        """An extractor that answers these few requests the same, with less work if there is a way."""
+        return self
+
+
+@dataclass(frozen=True)
+class RecordedExtractor(Extractor):
+    """Answers each request with the reply that ``replies`` records for its ``key``; a null reply is a failed call."""
+
+    replies: DataFrame
+    key: str = "request_id"
+
+    is_live = False
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        recorded = self.replies.select(self.key, "response_text").dropna().distinct()
+        unknown = dict.fromkeys(("input_tokens", "output_tokens"), F.lit(None).cast("bigint"))
+        failure = F.when(F.isnull("response_text"), "No reply was recorded")
+        return join_known(requests, recorded, [self.key]).withColumns(unknown | {"error_text": failure})
+
 
 @dataclass(frozen=True)
 class ReplayExtractor(Extractor):
@@ -57,7 +77,10 @@ class ReplayExtractor(Extractor):
     def answer(self, requests: DataFrame) -> DataFrame:
         latest = F.max_by(F.struct(*Reply._fields), "call_id").alias("reply")
         replies = self.calls.dropna(subset=list(self.keys)).groupBy(*self.keys).agg(latest)
-        return join_lookup(requests, replies.select(*self.keys, "reply.*"), self.keys)
+        return join_known(requests, replies.select(*self.keys, "reply.*"), self.keys)
+
+    def narrowed_to(self, requests: DataFrame) -> "ReplayExtractor":
+        return replace(self, calls=self.calls.join(requests.select(*self.keys), list(self.keys), "semi"))
 
 
 @dataclass(frozen=True)

@@ -13,7 +13,7 @@ from staygauge.columns import SOURCE_FILE
 from staygauge.functions.expressions import ColumnOrName, as_column
 from staygauge.operators.deliveries import once_each
 from staygauge.operators.lookup import fix_lookup, join_lookup
-from staygauge.operators.ordering import BLOCK, accumulate, with_range_blocks
+from staygauge.operators.ordering import accumulate, with_range_blocks
 from staygauge.sources.workspace import materialize
 
 MICRO = 1_000_000
@@ -29,7 +29,9 @@ ESTIMATED_OUTPUT_TOKENS = 100
 # A run without a budget needs a person's consent when it is estimated to cost more dollars than this.
 CONFIRMATION_LIMIT = 1
 
-_TOKENS = ("input_tokens", "output_tokens")
+PROGRESS_ROWS = 100
+
+TOKENS = ("input_tokens", "output_tokens")
 
 
 def dollars(micro_dollars: ColumnOrName) -> Column:
@@ -49,7 +51,7 @@ def with_prices(rows: DataFrame, prices: DataFrame, unlisted: Decimal = UNLISTED
 
 def with_cost(priced: DataFrame) -> DataFrame:
     """Count null tokens as 0 and add ``micro_cost``."""
-    counted = priced.fillna(0, subset=list(_TOKENS))
+    counted = priced.fillna(0, subset=list(TOKENS))
     return counted.withColumn("micro_cost", F.expr("input_tokens * input_price + output_tokens * output_price"))
 
 
@@ -69,7 +71,7 @@ def cost_estimates(runs: DataFrame, listings: DataFrame, prices: DataFrame) -> D
     return with_cost(with_prices(sized, prices, UNLISTED_ESTIMATE_PRICE)).select(
         "run_id",
         "n_rows",
-        *_TOKENS,
+        *TOKENS,
         dollars("micro_cost").alias("estimated_cost"),
         ((F.col("micro_cost") > CONFIRMATION_LIMIT * MICRO) & F.isnull(budget())).alias("needs_confirmation"),
     )
@@ -79,23 +81,23 @@ def cost_by_model(calls: DataFrame, prices: DataFrame) -> DataFrame:
     """Calls, failures, tokens and cost of each model. Tokens are summed first, and only the sums are priced."""
     flagged = calls.withColumn("failed", F.isnotnull("error_text"))
     totals = (
-        once_each(flagged, "call_id", "model_name", "failed", *_TOKENS)
+        once_each(flagged, "call_id", "model_name", "failed", *TOKENS)
         .groupBy("model_name")
         .agg(
             F.count("*").alias("n_calls"),
             F.count_if("failed").alias("n_failed"),
-            *(F.sum(name).alias(name) for name in _TOKENS),
+            *(F.sum(name).alias(name) for name in TOKENS),
         )
     )
     return with_cost(with_prices(totals, prices)).select(
-        "model_name", "provider", "n_calls", "n_failed", *_TOKENS, dollars("micro_cost").alias("total_cost")
+        "model_name", "provider", "n_calls", "n_failed", *TOKENS, dollars("micro_cost").alias("total_cost")
     )
 
 
 def running_spend(calls: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per call with its ``micro_cost`` and its run's totals so far, in ``call_id`` order."""
-    priced = with_cost(with_prices(once_each(calls, "call_id", "run_id", "model_name", *_TOKENS), prices))
-    steps = {"micro_spent": "micro_cost", "n_calls": F.lit(1), **{name: name for name in _TOKENS}}
+    priced = with_cost(with_prices(once_each(calls, "call_id", "run_id", "model_name", *TOKENS), prices))
+    steps = {"micro_spent": "micro_cost", "n_calls": F.lit(1), **{name: name for name in TOKENS}}
     return accumulate(with_range_blocks(priced, "call_id", sketch_from=calls), ["run_id"], ["call_id"], steps)
 
 
@@ -129,21 +131,45 @@ def budget_outcomes(calls: DataFrame, runs: DataFrame, prices: DataFrame) -> Dat
     )
 
 
-def spend_notifications(calls: DataFrame, prices: DataFrame, interval: int = 10) -> DataFrame:
-    """The calls at which a run's spending first passes another multiple of ``interval`` dollars."""
+def _new_thresholds(spend: DataFrame, order: str, interval: Decimal | int) -> DataFrame:
+    """Of rows with running totals, those that first pass a further multiple of the interval: their ``threshold``."""
+    if interval <= 0:
+        raise ValueError("The spend interval has to be positive")
 
     def threshold_of(micro_dollars: str) -> Column:
-        return F.expr(f"greatest({micro_dollars}, 0) DIV {interval * MICRO} * {interval}")
+        return F.expr(f"greatest({micro_dollars}, 0) DIV {Decimal(interval * MICRO):f} * {Decimal(interval):f}")
 
-    rises = (
-        running_spend(calls, prices)
-        .withColumn("threshold", threshold_of("micro_spent"))
-        .where(F.col("threshold") > threshold_of("micro_spent - micro_cost"))
-        .select(BLOCK, "call_id", "run_id", "threshold", "micro_spent", "n_calls", *_TOKENS)
-    )
+    passed = spend.withColumn("threshold", threshold_of("micro_spent"))
+    rises = passed.where(F.col("threshold") > threshold_of("micro_spent - micro_cost"))
     # A refund, logged as negative tokens, lets spending rise past the same multiple twice; only a record counts.
-    record = F.struct("threshold", F.bitwise_not("call_id").alias("earliness"))
-    records = accumulate(materialize(rises, "spend-rises"), ["run_id"], ["call_id"], {"record": record}, F.max)
-    return records.where(F.col("record") == record).select(
-        "call_id", "run_id", "threshold", dollars("micro_spent").alias("running_cost"), "n_calls", *_TOKENS
+    record = F.struct("threshold", F.bitwise_not(order).alias("earliness"))
+    records = accumulate(materialize(rises, "spend-rises"), ["run_id"], [order], {"record": record}, F.max)
+    return records.where(F.col("record") == record)
+
+
+def spend_notifications(calls: DataFrame, prices: DataFrame, interval: int = 10) -> DataFrame:
+    """The calls at which a run's spending first passes another multiple of ``interval`` dollars."""
+    return _new_thresholds(running_spend(calls, prices), "call_id", interval).select(
+        "call_id", "run_id", "threshold", dollars("micro_spent").alias("running_cost"), "n_calls", *TOKENS
     )
+
+
+def _as_notices(rows: DataFrame, position: str, kind: Column) -> DataFrame:
+    totals = (F.col("n_rows"), *TOKENS, dollars("micro_spent").alias("running_cost"))
+    return rows.select("run_id", position, kind.alias("kind"), *totals).where(F.isnotnull("kind"))
+
+
+def run_notices(spend: DataFrame, position: str, interval: Decimal | int = 10) -> DataFrame:
+    """From rows with running totals and an ``outcome``: notices of the kinds 'spend', 'progress' and 'budget_stop'."""
+    processed = spend.where("outcome != 'over'")
+    at_round_number = (F.col(position) + 1) % PROGRESS_ROWS == 0
+    milestone = F.when(F.col("outcome") == "stop", "budget_stop").when(at_round_number, "progress")
+    spent = _as_notices(_new_thresholds(processed, position, interval), position, F.lit("spend"))
+    return spent.unionByName(_as_notices(processed, position, milestone))
+
+
+def closing_summaries(spend: DataFrame, position: str) -> DataFrame:
+    """A notice of the kind 'summary' at the last row that each run paid for."""
+    last = F.max(F.struct(position, "n_rows", *TOKENS, "micro_spent")).alias("last")
+    ends = spend.where("outcome != 'over'").groupBy("run_id").agg(last).select("run_id", "last.*")
+    return _as_notices(ends, position, F.lit("summary"))

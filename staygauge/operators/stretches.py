@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.columns import ROW_ID, SOURCE_FILE
-from staygauge.operators.lookup import MAX_BROADCAST_ROWS, join_lookup
+from staygauge.operators.lookup import MAX_BROADCAST_ROWS, join_known, join_lookup
 from staygauge.operators.ordering import number_rows, with_range_blocks
 from staygauge.operators.partitioning import shuffle_width
 
@@ -55,7 +55,7 @@ def backlog(runs: DataFrame, listings: DataFrame, calls: DataFrame) -> DataFrame
         .agg(F.bool_or(F.isnotnull("response_text")).alias("done"), F.count_distinct("call_id").alias("failed_calls"))
     )
     return (
-        join_lookup(covered, attempts, ["run_id", "listing_id"])
+        join_known(covered, attempts, ["run_id", "listing_id"])
         .where("done IS NOT TRUE")
         .select("run_id", POSITION, ROW_ID, "listing_id", F.ifnull("failed_calls", F.lit(0)).alias("failed_calls"))
     )

@@ -10,7 +10,7 @@ from staygauge.functions import aggregates, prompts
 from staygauge.functions.expressions import computed_once
 from staygauge.functions.prompts import TEXT_SCORE_NAMES, TEXT_SCORES, ReplyField
 from staygauge.operators.deliveries import once_each
-from staygauge.operators.lookup import join_lookup
+from staygauge.operators.lookup import join_known
 
 
 def with_prompts(listings: DataFrame, fields: Sequence[ReplyField] = TEXT_SCORES) -> DataFrame:
@@ -62,11 +62,9 @@ def current_scores(calls: DataFrame) -> DataFrame:
 
 def attach_scores(listings: DataFrame, scores: DataFrame) -> DataFrame:
     """Add ``enriched`` and the scores, given as one row per ``listing_id``; other listings get the defaults."""
-    known = scores.where(F.isnotnull("listing_id")).select(
-        F.col("listing_id").alias("id"), F.lit(True).alias("enriched"), *TEXT_SCORE_NAMES
-    )
+    known = scores.select(F.col("listing_id").alias("id"), F.lit(True).alias("enriched"), *TEXT_SCORE_NAMES)
     defaults = {"enriched": False, **{field.name: field.default for field in TEXT_SCORES}}
-    return join_lookup(listings, known, ["id"]).fillna(defaults)
+    return join_known(listings, known, ["id"]).fillna(defaults)
 
 
 def score_summary(scored_calls: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staygauge.columns import ROW_ID
 from staygauge.functions.prompts import EXTENDED_ATTRIBUTES, TEXT_SCORE_NAMES
-from staygauge.jobs.enrich import enrich
+from staygauge.jobs.enrich import EnrichmentOptions, EnrichmentResult, enrich, log_notices
 from staygauge.operators import spending, stretches, text_scores
 from staygauge.operators.extractors import ReplayExtractor
 from staygauge.plans.inputs import calls_to_parse, load_table, raw_listings, stored_text_scores
@@ -77,8 +77,17 @@ def enrichment_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return stretches.backlog(_runs(spark, data_dir), raw_listings(spark, data_dir), _calls(spark, data_dir))
 
 
-def enrich_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every enrichment order against the logged replies; each run's scores up to its budget."""
+def _replay_runs(spark: SparkSession, data_dir: str, job: str, options: EnrichmentOptions) -> EnrichmentResult:
     listings, runs, prices = raw_listings(spark, data_dir), _runs(spark, data_dir), _prices(spark, data_dir)
     extractor = ReplayExtractor(_calls(spark, data_dir))
-    return enrich(spark, listings, runs, prices, extractor, output_folder(spark, "enrich_listing_text")).scores
+    return enrich(spark, listings, runs, prices, extractor, output_folder(spark, job), options)
+
+
+def enrich_listing_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run every enrichment order against the logged replies; each run's scores up to its budget."""
+    return _replay_runs(spark, data_dir, "enrich_listing_text", EnrichmentOptions()).scores
+
+
+def enrichment_run_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the same runs report on their way: spending past each ten dollars, progress, budget stops, summaries."""
+    return _replay_runs(spark, data_dir, "enrichment_run_notices", EnrichmentOptions(notify=log_notices)).notices

@@ -118,3 +118,23 @@ SELECT run_id, original_index, listing_id, coalesce(parsed, false) AS parsed, {S
 FROM spend
 QUALIFY coalesce(max_cost, 0) = 0
     OR max(micro_spent) OVER (PARTITION BY run_id ORDER BY original_index) < max_cost::DECIMAL(30, 4) * 1000000"""
+
+ENRICHMENT_RUN_NOTICES_SQL = f"""
+WITH answers AS (
+    SELECT * FROM {READ_CALLS} QUALIFY row_number() OVER (PARTITION BY run_id, listing_id ORDER BY call_id DESC) = 1),
+spend AS (
+    SELECT run_id, original_index, count(*) OVER so_far AS n_rows, sum({_MICRO_COST}) OVER so_far AS spent,
+        sum(coalesce(input_tokens, 0)) OVER so_far AS n_in, sum(coalesce(output_tokens, 0)) OVER so_far AS n_out,
+        spent - spent % 10000000 AS tens, (spent >= nullif(max_cost, 0)::DECIMAL(30, 4) * 1000000) IS TRUE AS reached
+    FROM {_COVERED_ROWS} LEFT JOIN answers USING (run_id, listing_id) LEFT JOIN llm_prices USING (model_name)
+    WINDOW so_far AS (PARTITION BY run_id ORDER BY original_index)),
+processed AS (
+    SELECT *, tens > greatest(max(tens) OVER earlier, 0) AS is_record FROM spend
+    WINDOW earlier AS (PARTITION BY run_id ORDER BY original_index ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY bool_or(reached) OVER earlier IS NOT TRUE)
+SELECT run_id, original_index, kind, n_rows, n_in::BIGINT AS input_tokens, n_out::BIGINT AS output_tokens,
+    spent::DOUBLE / 1e6 AS running_cost
+FROM processed, (VALUES ('spend'), ('progress'), ('budget_stop'), ('summary')) AS kinds(kind)
+QUALIFY CASE kind WHEN 'spend' THEN is_record WHEN 'budget_stop' THEN reached
+    WHEN 'progress' THEN original_index % 100 = 99 AND NOT reached
+    ELSE original_index = max(original_index) OVER (PARTITION BY run_id) END"""

@@ -3,18 +3,38 @@
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staygauge.sources import storage
 
+BATCH = "_batch"
+PARTS_PER_MERGE = 8
+
+
+class Part(NamedTuple):
+    """A finished folder with the rows of ``span`` batches from ``first`` on."""
+
+    first: int
+    span: int
+    path: str
+
+
+def _latest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc(BATCH)))
+    return rows.withColumn("_age", age).where("_age = 1").drop("_age")
+
 
 @dataclass(frozen=True)
 class BatchedTable:
-    """Every attempt at a batch writes a folder of its own, and counts once Spark has marked it ``_SUCCESS``.
+    """Batches are numbered from 0 without gaps. Every attempt at one writes a folder of its own, and counts once
+    Spark has marked it ``_SUCCESS``.
 
-    Nothing is ever rewritten: a batch costs as much as its own rows, however large the table has become.
+    Eight batches are compacted into one part, eight such parts into a larger one, and so on. A reader therefore
+    opens, and a row is rewritten into, a number of folders that grows with the logarithm of the number of batches.
+    Nothing is deleted, so a compaction may fail at any point; parts that a larger one covers can be expired.
     """
 
     spark: SparkSession
@@ -25,33 +45,65 @@ class BatchedTable:
         """Where a stream that feeds the table keeps its progress, which is only valid together with the table."""
         return f"{self.path}/_checkpoint"
 
-    def _finished(self, batch: int | str = "*") -> list[str]:
-        markers = storage.glob(self.spark, f"{self.path}/batch={batch}/attempt=*/_SUCCESS")
-        return [marker.removesuffix("/_SUCCESS") for marker in markers]
+    def _part(self, first: int, span: int) -> Part | None:
+        markers = storage.glob(self.spark, f"{self.path}/span-{span}/from-{first}/attempt-*/_SUCCESS")
+        return Part(first, span, min(markers).removesuffix("/_SUCCESS")) if markers else None
+
+    def parts(self) -> list[Part]:
+        """The fewest finished parts that hold every batch once, oldest and largest first."""
+        names = storage.list_names(self.spark, self.path)
+        spans = sorted((int(name.removeprefix("span-")) for name in names if name.startswith("span-")), reverse=True)
+        parts, first = [], 0
+        for span in spans:
+            while part := self._part(first, span):
+                parts.append(part)
+                first += span
+        return parts
 
     def batch_count(self) -> int:
-        return len(self._finished())
+        return sum(part.span for part in self.parts())
 
     def has_batch(self, batch: int) -> bool:
-        return bool(self._finished(batch))
+        return batch < self.batch_count()
 
-    def add_batch(self, rows: DataFrame, batch: int) -> None:
-        """Store the rows as that batch, unless it is stored already."""
-        if self.has_batch(batch):
-            return
-        rows.write.parquet(f"{self.path}/batch={batch}/attempt=a{uuid.uuid4().hex[:12]}")
-        if not self.has_batch(batch):
+    def _write(self, rows: DataFrame, first: int, span: int) -> Part:
+        rows.write.parquet(f"{self.path}/span-{span}/from-{first}/attempt-{uuid.uuid4().hex[:12]}")
+        if not (part := self._part(first, span)):
             raise RuntimeError(f"The output committer left no _SUCCESS marker under {self.path}")
+        return part
 
-    def _read(self) -> DataFrame:
-        finished = self._finished()
-        if not finished:
+    def add_batch(self, rows: DataFrame, batch: int) -> None:
+        """Store the rows as that batch, unless it is stored already."""
+        n_batches = self.batch_count()
+        if batch > n_batches:
+            raise ValueError(f"Batch {batch} can't follow the {n_batches} batches at {self.path}")
+        if batch == n_batches:
+            self._write(rows.withColumn(BATCH, F.lit(batch).cast("bigint")), batch, 1)
+
+    def compact(self, keys: Sequence[str] = ()) -> None:
+        """Merge every full run of equally large parts. With ``keys``, only what ``current`` needs is carried over."""
+        parts = self.parts()
+        while runs := [
+            slice(start, start + PARTS_PER_MERGE)
+            for start, (part, last) in enumerate(zip(parts, parts[PARTS_PER_MERGE - 1 :]))
+            if part.span == last.span
+        ]:
+            rows, (first, span, _) = self._read(parts[runs[0]]), parts[runs[0].start]
+            merged = _latest(rows, keys) if keys else rows.hint("rebalance")
+            parts[runs[0]] = [self._write(merged, first, span * PARTS_PER_MERGE)]
+
+    def _read(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
             raise FileNotFoundError(f"No batch has been stored at {self.path}")
-        return self.spark.read.option("basePath", self.path).parquet(*finished).drop("attempt")
+        return self.spark.read.parquet(*(part.path for part in parts))
+
+    def history(self) -> DataFrame:
+        """The rows of all batches, each with the number of its own in ``_batch``."""
+        return self._read(self.parts())
 
     def rows(self) -> DataFrame:
         """The rows of all batches."""
-        return self._read().drop("batch")
+        return self.history().drop(BATCH)
 
     def rows_matching(self, arrived: DataFrame, key: str) -> DataFrame:
         """The stored rows with one of the arrived keys. If those are few, the table is scanned but not shuffled."""
@@ -59,5 +111,4 @@ class BatchedTable:
 
     def current(self, keys: Sequence[str]) -> DataFrame:
         """For a table whose batches hold changed rows, at most one per key each: every key's latest row."""
-        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("batch")))
-        return self._read().withColumn("_age", age).where("_age = 1").drop("batch", "_age")
+        return _latest(self.history(), keys).drop(BATCH)

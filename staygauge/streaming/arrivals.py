@@ -1,6 +1,6 @@
 """Streams of arriving files, and replaying a stored table as one, for backfills and rehearsals."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +25,15 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def feed_table(
-    stream: DataFrame, table: BatchedTable, prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows
+    stream: DataFrame,
+    table: BatchedTable,
+    prepare: Callable[[DataFrame, int], DataFrame] = lambda rows, _: rows,
+    keys: Sequence[str] = (),
 ) -> DataStreamWriter:
-    """Store what ``prepare`` makes of each micro-batch, or of the changed rows if the stream aggregates."""
+    """Store what ``prepare`` makes of each micro-batch, or of the changed rows if the stream aggregates.
+
+    The table is compacted as it grows. If later rows replace earlier ones with the same ``keys``, those are left out.
+    """
 
     def store(rows: DataFrame, batch: int) -> None:
         if table.has_batch(batch):
@@ -36,6 +42,7 @@ def feed_table(
             return
         with short_lived_scratch(table.spark):
             table.add_batch(prepare(rows, batch), batch)
+        table.compact(keys)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(store)
     return writer.option("checkpointLocation", table.checkpoint_path)

@@ -10,6 +10,7 @@ from staygauge.operators import spending, text_scores
 from staygauge.operators.deliveries import first_deliveries
 from staygauge.operators.extractors import Extractor
 from staygauge.sources.batched_table import BatchedTable
+from staygauge.sources.workspace import materialize
 from staygauge.streaming.arrivals import feed_table
 
 
@@ -30,7 +31,8 @@ def enrich_new_listings(
         if batch > 0:
             stored = table.rows_matching(arrived.selectExpr("id AS listing_id"), "listing_id")
             requests = requests.join(stored, "listing_id", "left_anti")
-        replies = extractor.answer(text_scores.with_prompts(requests))
+        requests = materialize(requests, "requests")
+        replies = extractor.narrowed_to(requests).answer(text_scores.with_prompts(requests))
         return text_scores.with_reply_fields(replies).select("listing_id", "parsed", *TEXT_SCORE_NAMES)
 
     return feed_table(listings, table, score)
@@ -38,7 +40,7 @@ def enrich_new_listings(
 
 def upsert_scores(calls: DataFrame, table: BatchedTable) -> DataStreamWriter:
     """Keep the scores of each listing's latest readable call, to be read with ``table.current(["listing_id"])``."""
-    return feed_table(text_scores.current_scores(calls), table)
+    return feed_table(text_scores.current_scores(calls), table, keys=["listing_id"])
 
 
 def monitor_spend(calls: DataFrame, runs: DataFrame, prices: DataFrame, table: BatchedTable) -> DataStreamWriter:
@@ -65,4 +67,4 @@ def monitor_spend(calls: DataFrame, runs: DataFrame, prices: DataFrame, table: B
             F.ifnull(F.col("micro_cost") >= spending.budget(), F.lit(False)).alias("budget_reached"),
         )
 
-    return feed_table(totals, table, against_budgets)
+    return feed_table(totals, table, against_budgets, keys=["run_id"])

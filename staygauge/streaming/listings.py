@@ -31,7 +31,7 @@ class IngestTables:
 
 
 def ingest_files(files: DataFrame, tables: IngestTables) -> DataStreamWriter:
-    """Append each arriving file's typed records, quarantine its overlong ones, and list it in the manifest.
+    """Append each arriving file's typed records, quarantine its malformed ones, and list it in the manifest.
 
     The manifest is written last, so a file that it lists is completely loaded.
     """
@@ -43,6 +43,8 @@ def ingest_files(files: DataFrame, tables: IngestTables) -> DataStreamWriter:
             lambda: tables.listings.add_batch(parsed.records(), batch),
             lambda: tables.quarantine.add_batch(parsed.quarantined(), batch),
         )
+        tables.listings.compact()
+        tables.quarantine.compact()
         return parsed.manifest()
 
     return feed_table(files, tables.manifest, load)
@@ -70,7 +72,7 @@ def maintain_processed(
         is_known = F.expr(f"fresh.{_FINGERPRINT} = stored.{_FINGERPRINT} AND stored.{ROW_ID} <= fresh.{ROW_ID}")
         return fresh.alias("fresh").join(stored, is_known, "left_anti")
 
-    return feed_table(listings, table, changes)
+    return feed_table(listings, table, changes, keys=[_FINGERPRINT])
 
 
 def current_processed(table: BatchedTable) -> DataFrame:

@@ -39,4 +39,4 @@ def summarize_daily(prediction_log: DataFrame, table: BatchedTable) -> DataStrea
         .groupBy(*DAILY_SUMMARY_KEYS)
         .agg(*evaluation.prediction_figures(), F.sum(is_excellent("prediction")).alias("n_excellent"))
     )
-    return feed_table(daily, table)
+    return feed_table(daily, table, keys=DAILY_SUMMARY_KEYS)

@@ -67,13 +67,13 @@ def extractor(asked):
     return FunctionExtractor(ask, tasks=2)
 
 
-def _enrich(spark, folder, extractor, max_cost, **options):
+def _enrich(spark, folder, extractor, max_cost, start_row=1, max_rows="null", model="m", letter="x", **options):
     listings = spark.range(12).selectExpr(
-        "id * 2 AS row_id", "'f' AS source_file", "id", "string(id) AS name", "repeat('x', 3000) AS description"
+        "id * 2 AS row_id", "'f' AS source_file", "id", "string(id) AS name", f"repeat('{letter}', 3000) AS description"
     )
     runs = spark.range(1).selectExpr(
-        "id AS run_id", "'f' AS source_file", "'m' AS model_name", "1L AS start_row", "bigint(null) AS max_rows",
-        f"cast({max_cost} AS decimal(14,4)) AS max_cost",
+        "id AS run_id", "'f' AS source_file", f"'{model}' AS model_name", f"{start_row}L AS start_row",
+        f"bigint({max_rows}) AS max_rows", f"cast({max_cost} AS decimal(14,4)) AS max_cost",
     )
     prices = spark.range(1).selectExpr("'m' AS model_name", "1000.00 AS input_price", "0.00 AS output_price")
     return enrich(spark, listings, runs, prices, extractor, str(folder), EnrichmentOptions(**options))
@@ -102,6 +102,51 @@ def test_a_restart_neither_repeats_nor_loses_rows(spark, tmp_path, extractor, as
     assert sorted(map(int, asked.read_text().split())) == list(range(1, 12))
 
 
+def test_a_changed_stretch_gives_exactly_that_stretch_and_pays_only_for_new_rows(spark, tmp_path, extractor, asked):
+    for start_row, max_rows in ((9, 2), (3, 3), (4, 8)):
+        result = _enrich(spark, tmp_path, extractor, 0, start_row, max_rows, confirmed=True)
+        scores = frame(result.scores, "original_index")
+        assert scores.listing_id.tolist() == list(range(start_row, start_row + max_rows))
+        assert scores.running_cost.tolist() == list(range(1, max_rows + 1))
+    assert sorted(map(int, asked.read_text().split())) == list(range(3, 12))
+
+
+def test_a_changed_model_or_input_is_refused(spark, tmp_path, extractor, asked):
+    _enrich(spark, tmp_path, extractor, 0, max_rows=1, confirmed=True)
+    for complaint, change in (("model", {"model": "other"}), ("input", {"letter": "y"})):
+        with pytest.raises(ValueError, match=f"The {complaint} of run 0 has changed"):
+            _enrich(spark, tmp_path, extractor, 0, confirmed=True, **change)
+    assert asked.read_text().split() == ["1"]
+
+
+def test_only_failed_rows_are_retried_and_each_once_per_call(spark, tmp_path, extractor, asked):
+    for retry_failed in (False, True):
+        _enrich(spark, tmp_path, extractor, 0, max_rows=4, confirmed=True, wave_rows=2, retry_failed=retry_failed)
+    assert sorted(asked.read_text().split()) == ["1", "2", "2", "3", "4"]
+    mended = FunctionExtractor(lambda request: Reply("{}", 1_000, 0), tasks=1)
+    scores = _enrich(spark, tmp_path, mended, 0, max_rows=4, confirmed=True, retry_failed=True).scores
+    assert sorted(scores.select("running_cost", "parsed").collect()) == [(cost, True) for cost in (1, 2, 3, 4)]
+
+
+def test_notices_come_during_the_run_and_a_restart_changes_none(spark, tmp_path, extractor, asked, caplog):
+    heard = []
+
+    def listen(notices):
+        n_asked = len(asked.read_text().split())
+        heard.extend((notice.original_index, notice.kind, n_asked) for notice in notices.collect())
+
+    with pytest.raises(ConnectionError):
+        _enrich(spark, tmp_path, Crashing(extractor, waves_left=3), 7, wave_rows=2, spend_interval=3, notify=listen)
+    assert heard == [(4, "spend", 5)]
+    assert sorted(_enrich(spark, tmp_path, extractor, 7, spend_interval=3).notices.collect()) == [
+        (0, 4, "spend", 4, 3_000, 0, 3),
+        (0, 7, "spend", 7, 6_000, 0, 6),
+        (0, 8, "budget_stop", 8, 7_000, 0, 7),
+        (0, 8, "summary", 8, 7_000, 0, 7),
+    ]
+    assert "spend: $6.00 after 7 rows" in caplog.text and "$3.00" not in caplog.text
+
+
 def test_a_costly_run_without_budget_needs_consent(spark, tmp_path, extractor, asked):
     with pytest.raises(ValueError, match="give it a budget or confirm"):
         _enrich(spark, tmp_path, extractor, max_cost=0)

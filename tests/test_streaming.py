@@ -37,9 +37,9 @@ def crash_once(monkeypatch):
     [
         "stream_spend_monitor",
         "stream_enrich_listings",
-        pytest.param("stream_upsert_text_scores", marks=pytest.mark.slow),
-        pytest.param("stream_prediction_summary", marks=pytest.mark.slow),
-        pytest.param("stream_preprocess_listings", marks=pytest.mark.slow),
+        "stream_upsert_text_scores",
+        "stream_prediction_summary",
+        "stream_preprocess_listings",
     ],
 )
 def test_a_repeated_batch_changes_nothing(spark, odd_dir, crash_once, name):
@@ -60,7 +60,7 @@ def test_ingestion_loads_each_file_once_despite_a_crash(spark, odd_dir, tmp_path
 
 def test_an_unfinished_attempt_is_ignored_and_later_batches_win(spark, tmp_path):
     table = BatchedTable(spark, str(tmp_path))
-    unfinished = tmp_path / "batch=1" / "attempt=lost"
+    unfinished = tmp_path / "span-1" / "from-1" / "attempt-lost"
     unfinished.mkdir(parents=True)
     (unfinished / "part-0.parquet").write_text("cut off")
     table.add_batch(spark.range(2).selectExpr("id", "'old' AS state"), 0)
@@ -68,3 +68,37 @@ def test_an_unfinished_attempt_is_ignored_and_later_batches_win(spark, tmp_path)
     for state in ("new", "repeated"):
         table.add_batch(spark.range(1, 3).selectExpr("id", f"'{state}' AS state"), 1)
     assert dict(table.current(["id"]).collect()) == {0: "old", 1: "new", 2: "new"}
+
+
+def test_few_folders_are_read_over_many_batches_although_a_compaction_crashes(spark, tmp_path, monkeypatch):
+    table, write = BatchedTable(spark, str(tmp_path)), BatchedTable._write
+
+    def write_half(self, rows, first, span):
+        unfinished = tmp_path / f"span-{span}" / f"from-{first}" / "attempt-lost"
+        unfinished.mkdir(parents=True)
+        (unfinished / "part-0.parquet").write_text("cut off")
+        raise ConnectionError("cluster lost")
+
+    for batch in range(66):
+        table.add_batch(spark.range(batch, batch + 1, numPartitions=1).selectExpr("id", "id % 5 AS key"), batch)
+        if batch == 15:
+            monkeypatch.setattr(BatchedTable, "_write", write_half)
+            with pytest.raises(ConnectionError):
+                table.compact()
+            monkeypatch.setattr(BatchedTable, "_write", write)
+            assert table.rows().count() == 16
+        else:
+            table.compact()
+        assert len(table.parts()) <= 14
+    assert [part.span for part in table.parts()] == [64, 1, 1]
+    assert sorted(row.id for row in table.rows().collect()) == list(range(66))
+
+
+def test_compacting_by_key_keeps_only_current_rows(spark, tmp_path):
+    table = BatchedTable(spark, str(tmp_path))
+    for batch in range(9):
+        table.add_batch(spark.range(batch, batch + 1, numPartitions=1).selectExpr("id % 3 AS key", "id"), batch)
+        table.compact(["key"])
+    assert (table.rows().count(), dict(table.current(["key"]).collect())) == (4, {0: 6, 1: 7, 2: 8})
+    with pytest.raises(ValueError, match="can't follow"):
+        table.add_batch(spark.range(1), 11)
