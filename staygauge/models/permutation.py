@@ -1,47 +1,76 @@
 """Permutation importance: how much a rating model's fit falls when one input column is shuffled.
 
-A shuffle is a join between two numberings of the rows, each in the order of a different hash, so it runs across
-the whole table. Columns are encoded one by one, which makes shuffling a code the same as shuffling its input.
-One join per repeat therefore serves every column, and only rows whose value really changed are scored again.
+The rows are numbered once. A shuffle is a second numbering of just those numbers, in the order of a hash, so it runs
+across the whole table. Columns are encoded one by one, which makes shuffling a code the same as shuffling its input,
+and lets one pairing of rows serve every column. A linear model isn't even applied again: each column's change is
+that of its own term.
 """
 
 import statistics
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.columns import RATING, ROW_ID
 from staygauge.functions import aggregates
+from staygauge.functions.expressions import constant_array
+from staygauge.models.linear import LinearPredictor
 from staygauge.models.model import Model
+from staygauge.operators.encoding import Encoding, code_column
 from staygauge.operators.ordering import number_rows, with_hash_blocks
 from staygauge.operators.partitioning import shuffle_width
+from staygauge.operators.target_transforms import FormulaTransform
 from staygauge.sources.tables import small_table
 from staygauge.sources.workspace import materialize
 
 _SCHEMA = "feature string, base_r2 double, importance_mean double, importance_std double, removable boolean"
 
 
-def _in_random_order(rows: DataFrame, seed: int) -> DataFrame:
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit("permutation"), F.lit(seed), "repeat", ROW_ID))
-    return number_rows(with_hash_blocks(drawn, "draw"), ["repeat"], ["draw"], "seat")
+def _in_random_order(rows: DataFrame, key: str, output: str, seed: int) -> DataFrame:
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit("permutation"), F.lit(seed), "repeat", key))
+    return number_rows(with_hash_blocks(drawn, "draw"), ["repeat"], ["draw", key], output).drop("draw")
 
 
-def _added_errors(model: Model, scored: DataFrame, repeats: int, seed: int) -> dict[tuple[str, int], float]:
-    """By column and repeat, how much the summed squared error grows."""
-    encoding, width = model.encoding, shuffle_width(scored.sparkSession)
-    if not encoding.used_columns:
-        return {}
-    receivers = _in_random_order(scored.withColumn("repeat", F.lit(-1)), seed).select("seat", "label", "error", "codes")
-    donors = _in_random_order(scored.withColumn("repeat", F.expr(f"explode(sequence(0, {repeats - 1}))")), seed)
-    donors = donors.selectExpr("seat", "repeat", "codes AS donated")
+def _pairs(scored: DataFrame, repeats: int, seed: int) -> DataFrame:
+    """For each repeat, every row with the ``donated`` codes of the row that the shuffle puts in its place."""
+    width = shuffle_width(scored.sparkSession)
+    seated = materialize(_in_random_order(scored.withColumn("repeat", F.lit(-1)), ROW_ID, "seat", seed), "seated")
+    every_repeat = seated.selectExpr("seat AS donor", f"explode(sequence(0, {repeats - 1})) AS repeat")
+    donors = seated.selectExpr("seat AS donor", "codes AS donated")
+    donations = _in_random_order(every_repeat, "donor", "seat", seed).join(donors, "donor")
     # Scoring multiplies the work per joined row, so the join keeps its full width however few bytes it moves.
-    pairs = donors.repartition(width, "seat").join(receivers.repartition(width, "seat").hint("merge"), "seat")
-    changed = pairs.selectExpr("repeat", "label", "error", "codes", "posexplode(donated) AS (place, value)").where(
-        "value != codes[place]"
-    )
+    return donations.repartition(width, "seat").join(seated.drop("repeat"), "seat")
+
+
+def _is_sum_of_terms(model: Model) -> bool:
+    is_linear = isinstance(model.predictor, LinearPredictor) and not model.predictor.logistic
+    return is_linear and model.transform == FormulaTransform()
+
+
+def _terms(predictor: LinearPredictor, encoding: Encoding) -> list[Column]:
+    """What each used column adds to a linear prediction."""
+    weights = iter(predictor.coefficients)
+    scalars = [F.col(code_column(code.column)) * next(weights) for code in encoding.scalars]
+    picked = (code.pick(constant_array(islice(weights, len(code.values)), "double")) for code in encoding.indicators)
+    return scalars + [F.ifnull(weight, F.lit(0.0)) for weight in picked]
+
+
+def _added_errors_by_terms(model: Model, pairs: DataFrame) -> dict[tuple[str, int], float]:
+    """By column and repeat, how much the summed squared error grows, where the codes are a linear model's terms."""
+    columns = model.encoding.used_columns
+    changes = (f"(codes[{no}] - donated[{no}])" for no in range(len(columns)))
+    growth = pairs.groupBy("repeat").agg(*(F.expr(f"sum({change} * ({change} + 2 * residual))") for change in changes))
+    return {(column, repeat): added for repeat, *sums in growth.collect() for column, added in zip(columns, sums)}
+
+
+def _added_errors_by_scoring(model: Model, pairs: DataFrame) -> dict[tuple[str, int], float]:
+    """The same for any model. Only rows whose value really changed are scored again."""
+    encoding, kept = model.encoding, ("repeat", "label", "residual")
+    changed = pairs.selectExpr(*kept, "codes", "posexplode(donated) AS (place, value)").where("value != codes[place]")
     codes = (f"if(place = {no}, value, codes[{no}]) AS {name}" for no, name in enumerate(encoding.code_columns))
-    rescored = model.predict_encoded(changed.selectExpr("repeat", "place", "label", "error", *codes), "prediction")
-    growth = rescored.groupBy("place", "repeat").agg(F.expr("sum((label - prediction) * (label - prediction) - error)"))
+    rescored = model.predict_encoded(changed.selectExpr(*kept, "place", *codes), "prediction")
+    growth = rescored.groupBy("place", "repeat").agg(F.expr("sum(pow(label - prediction, 2) - pow(residual, 2))"))
     return {(encoding.used_columns[place], repeat): added for place, repeat, added in growth.collect()}
 
 
@@ -54,19 +83,24 @@ def permutation_importance(
     """
     spark, encoding = labelled.sparkSession, model.encoding
     predicted = model.predict_encoded(encoding.encode(labelled), "_prediction")
-    residual = F.col(label) - F.col("_prediction")
+    is_linear = _is_sum_of_terms(model)
+    codes = _terms(model.predictor, encoding) if is_linear else encoding.code_columns
     scored = predicted.select(
         ROW_ID,
         F.col(label).alias("label"),
-        (residual * residual).alias("error"),
-        F.array(*encoding.code_columns).cast("array<double>").alias("codes"),
+        (F.col(label) - F.col("_prediction")).alias("residual"),
+        F.array(*codes).cast("array<double>").alias("codes"),
     )
     scored = materialize(scored, "scored")
-    error, spread = scored.agg(F.sum("error"), F.count("*") * aggregates.population_variance("label")).first()
+    squares = F.expr("sum(residual * residual)")
+    error, spread = scored.agg(squares, F.count("*") * aggregates.population_variance("label")).first()
     if not spread or error is None:
         return small_table(spark, [(column, None, None, None, None) for column in encoding.columns], _SCHEMA)
 
-    added = _added_errors(model, scored, repeats, seed)
+    added = {}
+    if encoding.used_columns:
+        pairs = _pairs(scored, repeats, seed)
+        added = (_added_errors_by_terms if is_linear else _added_errors_by_scoring)(model, pairs)
     results = []
     for column in encoding.columns:
         falls = [added.get((column, repeat), 0.0) / spread for repeat in range(repeats)]
