@@ -11,13 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staygauge.columns import FEATURE_SETS
 from staygauge.functions.ratings import EXCELLENT_FROM
-from staygauge.jobs import compare, diagnose, end_to_end, enrich, extend, preprocess, reports, score, select_features
+from staygauge.jobs import (
+    compare,
+    diagnose,
+    end_to_end,
+    enrich,
+    extend,
+    preprocess,
+    reports,
+    retrain,
+    score,
+    select_features,
+)
 from staygauge.jobs.train import TrainingOptions, train_model
 from staygauge.models.problems import ExcellentClassification, Problem, RatingRegression
 from staygauge.operators.cleaning import CleaningOptions
 from staygauge.operators.target_transforms import TRANSFORM_NAMES
 from staygauge.operators.template import FeatureTemplate
 from staygauge.session import build_session
+from staygauge.sources import storage
+from staygauge.sources.listing_csv import parse_paths
 from staygauge.sources.tables import read_processed
 
 Arguments = argparse.Namespace
@@ -46,8 +59,9 @@ def _training_options(args: Arguments) -> TrainingOptions:
 def _preprocess(spark: SparkSession, args: Arguments) -> Outcome:
     """Clean CSV exports into one processed table."""
     options = CleaningOptions(args.keep_unrated, args.feature_set, args.as_of, args.missing_indicators)
+    loading = (dict(args.extra_column), args.quarantine, args.keep_further_columns)
     return preprocess.preprocess_files(
-        spark, args.exports, args.output, args.summary, options, args.strict, dict(args.extra_column), args.quarantine
+        spark, args.exports, args.output, args.summary, options, args.strict, *loading
     ).summary
 
 
@@ -58,16 +72,28 @@ def _extend(spark: SparkSession, args: Arguments) -> Outcome:
 
 def _train(spark: SparkSession, args: Arguments) -> Outcome:
     """Train, evaluate and save a rating model."""
-    problem = RatingRegression(exclude=args.exclude, target_transform=args.target_transform)
+    problem = RatingRegression(args.exclude, args.target_encode, args.target_transform)
     return train_model(spark, args.processed, args.model, args.metrics, problem, _training_options(args)).metrics
 
 
 def _classify(spark: SparkSession, args: Arguments) -> Outcome:
     """Train, evaluate and save a classifier of excellent listings."""
-    problem = ExcellentClassification(threshold=args.threshold, exclude=args.exclude)
+    problem = ExcellentClassification(args.threshold, args.exclude, args.target_encode)
     return train_model(spark, args.processed, args.model, args.metrics, problem, _training_options(args)).metrics
 
 
+def _train_for_serving(spark: SparkSession, args: Arguments) -> Outcome:
+    """Train the boosted model for raw uploads from CSV exports, and write its template."""
+    listings, scores = parse_paths(spark, args.exports).listings(), extend.read_text_scores(spark, args.text_scores)
+    files = retrain.ServingFiles.under(args.output)
+    return retrain.train_for_serving(spark, listings, scores, files, args.leaf_penalty).metrics
+
+
+def _train_on_exports(spark: SparkSession, args: Arguments) -> Outcome:
+    """Clean CSV exports and fit a rating model on every column that they have."""
+    retrain.train_on_exports(spark, args.exports, args.output, RatingRegression().learner(args.model_type))
+
+
 def _template(spark: SparkSession, args: Arguments) -> Outcome:
     """Write the feature template that scoring raw rows needs."""
     FeatureTemplate.learn(read_processed(spark, args.processed)).save(spark, args.output)
@@ -88,7 +114,8 @@ def _summarize(spark: SparkSession, args: Arguments) -> Outcome:
 
 def _run_all(spark: SparkSession, args: Arguments) -> Outcome:
     """Preprocess, train, predict and summarise in one go."""
-    files, problem = end_to_end.RunFiles.under(args.output), RatingRegression(target_transform=args.target_transform)
+    files = end_to_end.RunFiles.under(args.output)
+    problem = RatingRegression(target_encode=args.target_encode, target_transform=args.target_transform)
     end_to_end.run_stages(spark, args.exports, files, args.stages, _training_options(args), problem)
 
 
@@ -119,7 +146,8 @@ def _report_models(spark: SparkSession, args: Arguments) -> Outcome:
 
 def _evaluate(spark: SparkSession, args: Arguments) -> Outcome:
     """Write a saved rating model's errors and chart data on its own test rows."""
-    return reports.report_on_saved_model(spark, args.model, args.processed, args.output, args.test_share, args.seed)
+    reports.report_on_saved_model(spark, args.model, args.metrics, args.processed, args.output)
+    return storage.read_json(spark, f"{args.output}/report.json")["errors"]
 
 
 def _leaderboard(spark: SparkSession, args: Arguments) -> Outcome:
@@ -132,11 +160,21 @@ def _report_uploads(spark: SparkSession, args: Arguments) -> Outcome:
     score.report_on_uploads(spark, args.model, args.template, args.uploads, args.output)
 
 
+def _score_texts(spark: SparkSession, args: Arguments) -> Outcome:
+    """Have a hosted language model score the texts of uploads, then predict their ratings."""
+    extractor = enrich.make_extractor(spark, "hosted", args.source, args.requests_per_second)
+    score.score_with_texts(
+        spark, args.model, args.template, args.uploads, extractor, args.output, args.city_centers, args.model_name
+    )
+
+
 def _enrich(spark: SparkSession, args: Arguments) -> Outcome:
     """Have a language model score the texts of CSV exports."""
     extractor = enrich.make_extractor(spark, args.extractor, args.source, args.requests_per_second)
     order = enrich.Order(args.model_name, args.start_row, args.max_rows, args.max_cost)
-    options = enrich.EnrichmentOptions(args.sample, args.estimate_only, args.confirm)
+    options = enrich.EnrichmentOptions(
+        args.sample, args.estimate_only, args.confirm, args.save_every, args.retry_failed, args.spend_interval
+    )
     result = enrich.enrich_exports(spark, args.exports, order, args.prices, extractor, args.output, options)
     return result.report or result.estimates
 
@@ -150,6 +188,9 @@ def _add_training_arguments(job: argparse.ArgumentParser, problem: type[Problem]
     job.add_argument("--folds", type=int, default=defaults.folds, help="0 skips cross-validation")
     job.add_argument("--search", action=argparse.BooleanOptionalAction, default=True, help="search model settings")
     job.add_argument("--trials", type=int, default=defaults.trials)
+    job.add_argument(
+        "--target-encode", nargs="*", default=problem.target_encode, metavar="COLUMN", help="instead of one-hot"
+    )
     if problem is RatingRegression:
         job.add_argument("--target-transform", choices=TRANSFORM_NAMES, default="none")
 
@@ -176,7 +217,8 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--missing-indicators", action="store_true", help="add flags for often absent values")
     job.add_argument("--strict", action="store_true", help="fail on unreadable prices and percentages")
     job.add_argument("--extra-column", type=_setting, action="append", default=[], metavar="NAME=TYPE")
-    job.add_argument("--quarantine", metavar="PATH", help="where to write records with too many cells")
+    job.add_argument("--keep-further-columns", action="store_true", help="keep every unknown column as a feature")
+    job.add_argument("--quarantine", metavar="PATH", help="where to write malformed records")
 
     job = add_job(_extend, "processed", "output")
     job.add_argument("--text-scores", metavar="PATH", help="scores written by the enrich job")
@@ -192,6 +234,11 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--threshold", type=float, default=EXCELLENT_FROM)
     _add_training_arguments(job, ExcellentClassification)
 
+    job = add_job(_train_for_serving, "exports", "text-scores", "output")
+    job.add_argument("--leaf-penalty", type=float, default=retrain.DEFAULT_LEAF_PENALTY)
+    job = add_job(_train_on_exports, "exports", "output")
+    job.add_argument("--model-type", choices=RatingRegression.model_types, default="ridge")
+
     add_job(_template, "processed", "output")
     job = add_job(_predict, "listings", "model", "output")
     job.add_argument("--template", metavar="PATH", help="treat the rows as raw and fill them from this template")
@@ -211,11 +258,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     add_job(_explore, "processed", "output")
     add_job(_report_models, "prediction_log", "output")
-    job = add_job(_evaluate, "processed", "model", "output")
-    job.add_argument("--test-share", type=float, default=TrainingOptions.test_share)
-    job.add_argument("--seed", type=int, default=TrainingOptions.seed)
+    add_job(_evaluate, "processed", "model", "metrics", "output")
     add_job(_leaderboard, "metrics_files", "output")
     add_job(_report_uploads, "uploads", "model", "template", "output")
+    job = add_job(_score_texts, "uploads", "model", "template", "output")
+    job.add_argument("--source", required=True, help="the endpoint's base URL")
+    job.add_argument("--model-name", required=True)
+    job.add_argument("--city-centers", metavar="PATH", help="a table of city, latitude and longitude, for forms")
+    job.add_argument("--requests-per-second", type=float, default=1.0)
 
     job = add_job(_enrich, "exports", "output")
     job.add_argument("--extractor", choices=enrich.EXTRACTOR_NAMES, default="hosted")
@@ -227,6 +277,9 @@ def build_parser() -> argparse.ArgumentParser:
     job.add_argument("--max-cost", type=Decimal, help="the budget in dollars")
     job.add_argument("--sample", type=int, metavar="ROWS")
     job.add_argument("--requests-per-second", type=float, default=1.0)
+    job.add_argument("--save-every", type=int, metavar="ROWS", help=f"{enrich.LIVE_WAVE_ROWS} for a hosted model")
+    job.add_argument("--retry-failed", action="store_true", help="ask again for the rows whose stored call failed")
+    job.add_argument("--spend-interval", type=Decimal, default=10, help="the dollars between two spend notices")
     job.add_argument("--estimate-only", action="store_true")
     job.add_argument("--confirm", action="store_true", help="go ahead without a budget, whatever the estimate")
     return parser

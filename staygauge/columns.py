@@ -156,6 +156,11 @@ WEAK_FEATURES = (
 )
 FEATURE_SETS = {"lean": (*REDUNDANT_COLUMNS, *WEAK_FEATURES), "full": REDUNDANT_COLUMNS}
 
+# Lean features that uploads and forms are not asked about, and that a model for them therefore does without.
+UNASKED_FEATURES = (
+    "city", "neighbourhood_cleansed", "host_identity_verified", "has_availability", "log_number_of_reviews",
+)
+
 # Categories with too many values for indicators; rating models see their smoothed mean rating instead.
 TARGET_ENCODED_COLUMNS = ("neighbourhood_cleansed", "property_type")
 

@@ -1,19 +1,21 @@
-"""Experiments that hold everything equal but one choice: target transform, feature set, or text scores."""
+"""Experiments that hold everything equal but one choice: target transform, feature set, or an added feature."""
 
 from collections.abc import Sequence
 from itertools import product
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from staygauge.columns import FEATURE_SETS, RATING, excluded_by, feature_columns
 from staygauge.concurrency import map_concurrently
 from staygauge.models.base import Learner
 from staygauge.models.boosting import HistogramBoosting
 from staygauge.models.linear import Ridge
-from staygauge.models.model import fit_model
+from staygauge.models.model import fit_models
 from staygauge.models.problems import RatingRegression
 from staygauge.models.training_set import TrainingSet
 from staygauge.models.validation import CrossValidation, best_place, held_out_errors
+from staygauge.operators import geo
 from staygauge.operators.encoder_fitting import fit_encoding
 from staygauge.operators.splitting import split_rows, train_and_test
 from staygauge.operators.target_transforms import TRANSFORM_NAMES
@@ -40,13 +42,10 @@ def compare_setups(
         name: encoding.restricted_to(feature_columns(rows.columns, excluded_by(name))) for name in feature_sets
     }
 
-    def evaluate(setup: tuple[str, str]) -> Row:
-        feature_set, transform = setup
-        training = TrainingSet(train_rows, encodings[feature_set], RATING, transform)
-        return held_out_errors(fit_model(learner, training, seed), test_rows)
-
     setups = list(product(feature_sets, transforms))
-    errors = map_concurrently(spark, evaluate, setups)
+    trainings = [TrainingSet(train_rows, encodings[name], RATING, transform) for name, transform in setups]
+    models = fit_models(learner, trainings, seed)
+    errors = map_concurrently(spark, lambda model: held_out_errors(model, test_rows), models)
     best = best_place([error.test_rmse for error in errors])
     results = (
         (*setup, len(encodings[setup[0]].columns), error.n_test, *(error[name] for name in _ERRORS), place == best)
@@ -79,3 +78,28 @@ def measure_text_uplift(
     )
     schema = "variant string, n_features int, n_rows bigint, n_enriched bigint, cv_rmse double, improvement_pct double"
     return small_table(spark, results, schema)
+
+
+def measure_cluster_uplift(
+    spark: SparkSession, processed: Table, learner: Learner = Ridge(), folds: int = 5, clusters: int = 50
+) -> DataFrame:
+    """Cross-validate on the same folds without and with the location cluster; one row, with the centres.
+
+    Clusters are found from positions alone, and their mean ratings are learned again inside every fold.
+    """
+    labelled = read_labelled(spark, processed)
+    centres = geo.fit_centres(labelled, clusters)
+    clustered = materialize(geo.with_cluster(labelled, centres), "with-clusters")
+    n_rows, n_clustered = clustered.agg(F.count("*"), F.count("geo_cluster")).first()
+    without = with_cluster = None
+    if n_rows >= folds:
+        validation = CrossValidation.in_load_order(clustered, RatingRegression(), learner, folds)
+        variants = (validation.restricted_to(labelled.drop("geo_cluster").columns), validation)
+        without, with_cluster = map_concurrently(spark, lambda variant: variant.score([learner])[0].mean, variants)
+    gain = 100 * (without - with_cluster) / without if without else None
+    schema = (
+        "n_rows bigint, n_clustered bigint, cv_rmse_without double, cv_rmse_with double, improvement_pct double, "
+        "center_latitudes array<double>, center_longitudes array<double>"
+    )
+    coordinates = ([centre[axis] for centre in centres] for axis in (0, 1))
+    return small_table(spark, [(n_rows, n_clustered, without, with_cluster, gain, *coordinates)], schema)

@@ -12,8 +12,9 @@ from staygauge.sources.sinks import write_table
 from staygauge.sources.tables import Table, read_identified, read_table
 
 
-def _one_per_listing(scores: DataFrame) -> DataFrame:
+def read_text_scores(spark: SparkSession, written: Table) -> DataFrame:
     """Of the rows that the enrichment job wrote, each listing's last one with a readable reply."""
+    scores = read_table(spark, written)
     recency = f"struct(bigint(run_id), bigint({POSITION}))"
     latest = (F.expr(f"max_by(double({name}), {recency})").alias(name) for name in TEXT_SCORE_NAMES)
     return scores.where("boolean(parsed)").groupBy(F.expr("bigint(listing_id) AS listing_id")).agg(*latest)
@@ -41,9 +42,8 @@ def extend_features(
     """
     listings = extended = read_identified(spark, processed)
     if text_scores is not None:
-        extended = attach_scores(extended, _one_per_listing(read_table(spark, text_scores))).drop("enriched")
+        extended = attach_scores(extended, read_text_scores(spark, text_scores)).drop("enriched")
     if centres_path is not None:
-        clustered = geo.assign_clusters(extended, _load_or_fit_centres(listings, centres_path, clusters))
-        extended = clustered.drop("center_latitude", "center_longitude")
+        extended = geo.with_cluster(extended, _load_or_fit_centres(listings, centres_path, clusters))
     write_table(extended, output)
     return extended

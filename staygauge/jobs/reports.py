@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from staygauge.columns import RATING, ROW_ID
 from staygauge.concurrency import run_concurrently
+from staygauge.functions.values import is_finite
 from staygauge.models.model import Model
+from staygauge.models.validation import errors_against_mean
 from staygauge.operators import evaluation, experiments, geo, profiling
 from staygauge.operators.deliveries import once_each
+from staygauge.operators.lookup import fix_lookup, join_lookup
 from staygauge.operators.sampling import sample_rows
 from staygauge.operators.splitting import SPLIT, split_rows
+from staygauge.sources import storage
 from staygauge.sources.metrics_files import read_metrics_files
 from staygauge.sources.sinks import write_table, write_tables
-from staygauge.sources.tables import Table, read_labelled, read_table
+from staygauge.sources.tables import Table, read_labelled, read_table, small_table
 from staygauge.sources.workspace import materialize
 
 HISTOGRAM_BINS = 50
@@ -74,11 +78,43 @@ def report_on_models(spark: SparkSession, prediction_log: Table, folder: str) ->
 
 
 def report_on_saved_model(
-    spark: SparkSession, model_path: str, processed: Table, folder: str, test_share: float = 0.2, seed: int = 42
+    spark: SparkSession, model_path: str, metrics_path: str, processed: Table, folder: str
 ) -> DataFrame:
-    """``report_on_models`` for one saved rating model, given the table, test share and seed of its training."""
-    scored = Model.load(spark, model_path).predict(split_rows(read_labelled(spark, processed), test_share, seed))
-    return report_on_models(spark, scored.withColumns({"prediction_id": F.col(ROW_ID), "model_id": F.lit(0)}), folder)
+    """Score a saved rating model's held-out rows again and describe its errors. Nothing is refitted.
+
+    The metrics say how the table was split. The folder receives ``report.json`` with the saved metrics, the errors
+    found now and the importances under readable names, and the data of two charts. Returned is one row per held-out
+    listing: its residual, its histogram bin, whether it is ``in_sample`` for the plot, and the overall errors.
+    """
+    saved = storage.read_json(spark, metrics_path, "metrics file")
+    metrics, model = saved["metrics"], Model.load(spark, model_path)
+    rows = split_rows(read_labelled(spark, processed), metrics["test_size"], metrics["random_state"])
+    scored = model.predict(rows.where(F.col(SPLIT) == "test"), "prediction").select(ROW_ID, RATING, "prediction")
+    scored = materialize(scored.where(is_finite("prediction")), "held-out")
+    residuals = scored.toDF(ROW_ID, "rating", "prediction").withColumn("residual", F.expr("rating - prediction"))
+    errors, (low, high), sample = run_concurrently(
+        spark,
+        lambda: errors_against_mean(scored, model.encoding.label.mean).asDict(),
+        residuals.agg(F.min("residual"), F.max("residual")).first,
+        lambda: fix_lookup(sample_rows(residuals, PLOT_POINTS, ROW_ID)),
+    )
+
+    importances = small_table(spark, saved["feature_importance"].items(), "name string, importance double")
+    readable = dict(importances.select(experiments.readable_feature_name("name"), "importance").collect())
+    storage.write_json(spark, f"{folder}/report.json", {"metrics": metrics, "errors": errors, "importances": readable})
+    charts = {
+        "residual_histogram.csv": lambda: profiling.histogram(residuals, "residual", HISTOGRAM_BINS),
+        "sampled_predictions.csv": lambda: sample,
+    }
+    write_tables(spark, folder, charts)
+
+    limits = (F.lit(limit).cast("double") for limit in (low, high))
+    return join_lookup(residuals, sample.select(ROW_ID, F.lit(True).alias("in_sample")), [ROW_ID]).select(
+        *residuals.columns,
+        profiling.bin_number(F.col("residual"), *limits, HISTOGRAM_BINS).alias("bin_no"),
+        F.isnotnull("in_sample").alias("in_sample"),
+        *(F.lit(figure).cast("double").alias(name) for name, figure in errors.items() if name != "n_test"),
+    )
 
 
 def report_on_experiments(spark: SparkSession, metrics_paths: Sequence[str], folder: str) -> DataFrame:

@@ -1,24 +1,34 @@
 """Scoring jobs: applying a saved model to processed listings, raw uploads and form requests."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge.concurrency import run_concurrently
 from staygauge.functions import aggregates
 from staygauge.functions.expressions import quoted
+from staygauge.functions.prompts import PROMPT_TEXTS, TEXT_SCORE_NAMES
 from staygauge.functions.ratings import rating_category
 from staygauge.models.model import Model
-from staygauge.operators import evaluation, profiling, uploads
+from staygauge.operators import evaluation, profiling, text_scores, uploads
+from staygauge.operators.deliveries import once_each
+from staygauge.operators.extractors import Extractor
 from staygauge.operators.lookup import fix_lookup, join_lookup
 from staygauge.operators.template import FeatureTemplate
 from staygauge.sources import storage
 from staygauge.sources.sinks import write_table, write_tables
-from staygauge.sources.tables import Table, read_processed, read_table
+from staygauge.sources.tables import Table, read_processed, read_table, small_table
 from staygauge.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 PREVIEW_ROWS = 100
 PREDICTION_BINS = 30
 
+# What having one uploaded row's texts scored is expected to cost, in dollars.
+ESTIMATED_TEXT_COST = 0.0001
+
 # What a person scanning the results wants to see first.
 _PREVIEW_FIRST = ("predicted_rating", "rating_category", "price", "accommodates", "property_type", "host_is_superhost")
 
@@ -46,7 +56,7 @@ def predict_forms(
 
 def score_processed(spark: SparkSession, model_path: str, listings: Table, output: str) -> DataFrame:
     """Write all columns of a processed table plus the saved model's output. Nothing is refitted."""
-    scored = Model.load(spark, model_path).predict(read_processed(spark, listings))
+    scored = materialize(Model.load(spark, model_path).predict(read_processed(spark, listings)), "scored")
     write_table(scored, output)
     return scored
 
@@ -54,7 +64,7 @@ def score_processed(spark: SparkSession, model_path: str, listings: Table, outpu
 def score_raw(spark: SparkSession, model_path: str, template_path: str, raw: Table, output: str) -> DataFrame:
     """Write user rows, which may have any subset of columns, unchanged plus the saved model's output."""
     model, template = Model.load(spark, model_path), FeatureTemplate.load(spark, template_path)
-    scored = predict_raw(read_table(spark, raw), model, template).drop("prepared")
+    scored = materialize(predict_raw(read_table(spark, raw), model, template).drop("prepared"), "scored")
     write_table(scored, output)
     return scored
 
@@ -103,3 +113,60 @@ def report_on_uploads(spark: SparkSession, model_path: str, template_path: str,
     )
     per_upload, _ = run_concurrently(spark, lambda: fix_lookup(figures), lambda: write_tables(spark, folder, outputs))
     return join_lookup(scored, per_upload, ["upload_id"])
+
+
+def _as_requests(raw: DataFrame) -> DataFrame:
+    """One stored row per file or form request. Rows without the columns that say otherwise are one uploaded file."""
+    stand_ins = {"request_id": F.monotonically_increasing_id(), "upload_id": F.lit(0), "channel": F.lit("file")}
+    completed = raw.withColumns({name: value for name, value in stand_ins.items() if name not in raw.columns})
+    return materialize(once_each(completed.where("channel IN ('file', 'form')"), "request_id"), "requests")
+
+
+def _estimate_text_costs(requests: DataFrame, path: str) -> DataFrame:
+    """Report what each file with any text will cost, and return these files."""
+    files = requests.where("channel = 'file'").groupBy("upload_id")
+    sizes = files.agg(F.count("*").alias("n_rows"), F.bool_or(uploads.has_text(requests)).alias("has_text"))
+    estimates = fix_lookup(sizes.where("has_text").withColumn("estimated_cost", F.col("n_rows") * ESTIMATED_TEXT_COST))
+    write_table(estimates.drop("has_text"), path)
+    n_files, cost = estimates.selectExpr("count(*)", "ifnull(sum(estimated_cost), 0)").first()
+    logger.info("Scoring the texts of %d uploaded files is estimated to cost $%.4f", n_files, cost)
+    return estimates.select("upload_id", F.col("has_text").alias("_file_has_text"))
+
+
+def score_with_texts(
+    spark: SparkSession,
+    model_path: str,
+    template_path: str,
+    raw: Table,
+    extractor: Extractor,
+    folder: str,
+    city_centers: Table | None = None,
+    model_name: str = "",
+) -> DataFrame:
+    """Have the extractor score the texts of uploaded files and forms, then predict and categorise their ratings.
+
+    A form is ``sent`` if it has any text, and all rows of a file are if one of them has. Sent requests get the scores
+    in their reply, or the defaults if there is none; other forms get the defaults, and other file rows keep their
+    own. Forms are placed at the centre of their city. The folder receives ``estimates.csv`` before the first call,
+    and then ``results.csv``.
+    """
+    model, template = Model.load(spark, model_path), FeatureTemplate.load(spark, template_path)
+    requests = _as_requests(read_table(spark, raw))
+    marked = join_lookup(requests, _estimate_text_costs(requests, f"{folder}/estimates.csv"), ["upload_id"])
+    is_form = F.col("channel") == "form"
+    sent = marked.where(F.when(is_form, uploads.has_text(requests)).otherwise(F.col("_file_has_text")))
+    texts = (name for name in PROMPT_TEXTS if name in requests.columns)
+    prompted = text_scores.with_prompts(sent.select("request_id", F.lit(model_name).alias("model_name"), *texts))
+    replies = text_scores.with_reply_fields(extractor.answer(prompted))
+    reply = F.struct("listing_block", "parsed", *TEXT_SCORE_NAMES).alias("_reply")
+    answered = requests.join(materialize(replies.select("request_id", reply), "replies"), "request_id", "left")
+
+    completed = uploads.with_extracted_scores(answered, "_reply", is_form).drop("_reply")
+    no_centres = small_table(spark, [], "city string, latitude double, longitude double")
+    placed = uploads.with_form_answers(completed, read_table(spark, city_centers or no_centres), only=is_form)
+    predicted = predict_raw(placed, model, template).withColumnRenamed("prediction", "predicted_rating")
+    shown = {name: F.col("prepared")[name] for name in TEXT_SCORE_NAMES if name in template.columns}
+    results = predicted.withColumns(shown | {"rating_category": rating_category("predicted_rating")})
+    results = materialize(results.drop("prepared"), "scored-uploads")
+    write_table(results.drop("listing_block"), f"{folder}/results.csv")
+    return results

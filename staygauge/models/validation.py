@@ -43,13 +43,16 @@ def best_place(scores: Sequence[float | None], higher_is_better: bool = False) -
     return list(scores).index((max if higher_is_better else min)(known)) if known else 0
 
 
+def errors_against_mean(predicted: DataFrame, train_mean: float | None) -> Row:
+    """The ``regression_report`` of test rows with a ``prediction``, against the mean rating of the train rows."""
+    scored = predicted.select(F.lit("test").alias(SPLIT), RATING, "prediction")
+    trained = small_table(predicted.sparkSession, [("train", train_mean)], f"{SPLIT} string, {RATING} double")
+    return evaluation.regression_report(scored.unionByName(trained, allowMissingColumns=True), RATING).first()
+
+
 def held_out_errors(model: Model, test_rows: DataFrame) -> Row:
     """A rating model's ``regression_report`` on test rows, against the mean rating that it was trained on."""
-    scored = model.predict(test_rows, "prediction").select(F.lit("test").alias(SPLIT), RATING, "prediction")
-    train_mean = small_table(
-        test_rows.sparkSession, [("train", model.encoding.label.mean)], f"{SPLIT} string, {RATING} double"
-    )
-    return evaluation.regression_report(scored.unionByName(train_mean, allowMissingColumns=True), RATING).first()
+    return errors_against_mean(model.predict(test_rows, "prediction"), model.encoding.label.mean)
 
 
 @dataclass(frozen=True)

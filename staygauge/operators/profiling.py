@@ -76,6 +76,12 @@ def rating_boxplot(rated: DataFrame, by: str) -> DataFrame:
     )
 
 
+def bin_number(value: Column, low: Column, high: Column, bins: int) -> Column:
+    """The bin of ``histogram`` in which a value between these extremes falls."""
+    position = F.ifnull(F.try_divide(bins * (value - low), high - low), F.lit(0.0))
+    return F.least(F.floor(position + _EDGE_TOLERANCE), F.lit(bins - 1)).cast("int")
+
+
 def histogram(
     rows: DataFrame, column: str, bins: int, by: Sequence[str] = (), extremes_from: DataFrame | None = None
 ) -> DataFrame:
@@ -95,12 +101,11 @@ def histogram(
         placed = values.withColumns({"low": F.lit(low), "high": F.lit(high)})
 
     span = F.col("high") - F.col("low")
-    position = F.ifnull(F.try_divide(bins * (F.col("value") - F.col("low")), span), F.lit(0.0))
     filled = placed.select(
         *by,
         "low",
         "high",
-        F.least(F.floor(position + _EDGE_TOLERANCE), F.lit(bins - 1)).cast("int").alias("bin_no"),
+        bin_number(F.col("value"), F.col("low"), F.col("high"), bins).alias("bin_no"),
         F.lit(1).alias("n"),
     )
     every_bin = F.explode(F.sequence(F.lit(0), F.when(span > 0, bins - 1).otherwise(0))).alias("bin_no")

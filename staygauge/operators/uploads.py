@@ -10,7 +10,7 @@ from pyspark.sql.types import NumericType
 from staygauge.columns import OFTEN_MISSING_COLUMNS, PER_GUEST_COLUMNS
 from staygauge.functions import listing, values
 from staygauge.functions.expressions import add_up, constant_array, indicator, quoted
-from staygauge.functions.prompts import TEXT_SCORE_NAMES
+from staygauge.functions.prompts import PROMPT_TEXTS, TEXT_SCORE_NAMES, TEXT_SCORES, ReplyField
 from staygauge.operators.lookup import join_lookup
 from staygauge.operators.template import FeatureTemplate
 from staygauge.operators.text_scores import with_reply_fields
@@ -81,13 +81,47 @@ def with_replied_scores(uploads: DataFrame) -> DataFrame:
     return with_reply_fields(uploads.withColumns(typed_in)).withColumns(chosen).drop("parsed", *typed_in)
 
 
-def with_form_answers(requests: DataFrame, city_centers: DataFrame) -> DataFrame:
-    """Fill in what the form doesn't ask: the position is the centre of the chosen city, unknown for other cities."""
-    position = ("latitude", "longitude")
-    centred = join_lookup(requests.drop(*position), city_centers.select("city", *position), ["city"])
-    return centred.withColumns(
-        {
-            "maximum_nights": F.lit(FORM_MAXIMUM_NIGHTS),
-            "host_response_time": F.nullif("host_response_time", F.lit(FORM_UNKNOWN_RESPONSE_TIME)),
-        }
-    )
+def has_text(uploads: DataFrame) -> Column:
+    """Whether a row has any of the texts that a language model scores."""
+    texts = (values.present_text(name) for name in PROMPT_TEXTS if name in uploads.columns)
+    return F.isnotnull(F.coalesce(*texts, F.lit(None)))
+
+
+def with_extracted_scores(uploads: DataFrame, reply: str, is_form: Column) -> DataFrame:
+    """Take the scores from the struct ``reply`` where there is one, and add ``sent``, ``listing_block`` and ``parsed``.
+
+    Without a reply, a form gets the default scores and any other row keeps those that were uploaded.
+    """
+
+    def score(field: ReplyField) -> Column:
+        typed_in = _given(field.name) if field.name in uploads.columns else F.lit(None)
+        return F.coalesce(F.col(reply)[field.name], F.when(is_form, float(field.default)).otherwise(typed_in))
+
+    described = {
+        "sent": F.isnotnull(reply),
+        "listing_block": F.col(reply)["listing_block"],
+        "parsed": F.col(reply)["parsed"].eqNullSafe(True),
+    }
+    return uploads.withColumns(described | {field.name: score(field) for field in TEXT_SCORES})
+
+
+def with_form_answers(requests: DataFrame, city_centers: DataFrame, only: Column | None = None) -> DataFrame:
+    """Fill in what the form doesn't ask: the position is the centre of the chosen city, unknown for other cities.
+
+    If not all requests are forms, ``only`` tells those that are.
+    """
+
+    def uploaded(name: str) -> Column:
+        return F.col(name).cast("string") if name in requests.columns else F.lit(None).cast("string")
+
+    centres = city_centers.select(F.col("city").alias("_city"), F.struct("latitude", "longitude").alias("_centre"))
+    answers = {
+        "latitude": F.col("_centre.latitude"),
+        "longitude": F.col("_centre.longitude"),
+        "maximum_nights": F.lit(FORM_MAXIMUM_NIGHTS),
+        "host_response_time": F.nullif(uploaded("host_response_time"), F.lit(FORM_UNKNOWN_RESPONSE_TIME)),
+    }
+    if only is not None:
+        answers = {name: F.when(only, own.cast("string")).otherwise(uploaded(name)) for name, own in answers.items()}
+    centred = join_lookup(requests.withColumn("_city", uploaded("city")), centres, ["_city"])
+    return centred.withColumns(answers).drop("_city", "_centre")

@@ -10,6 +10,7 @@ from staygauge.models.model import Model
 from staygauge.operators import cleaning, text_scores, uploads
 from staygauge.operators.cleaning import CleaningOptions
 from staygauge.operators.deliveries import once_each
+from staygauge.operators.extractors import RecordedExtractor
 from staygauge.operators.template import FeatureTemplate
 from staygauge.plans.inputs import load_table, processed_listings, raw_listings, stored_text_scores
 from staygauge.plans.training import fit_and_save
@@ -31,6 +32,12 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "listing_uploads")
 
 
+def _model_with_text_scores(spark: SparkSession, data_dir: str) -> str:
+    known_scores = stored_text_scores(spark, data_dir)
+    training = text_scores.attach_scores(cleaning.process_listings(raw_listings(spark, data_dir)), known_scores)
+    return fit_and_save(materialize(training.drop("enriched"), "with-text-scores"))
+
+
 def prepare_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request as the template's model columns, with defaults for what it leaves out and derived values."""
     prepared = uploads.prepare(_uploads(spark, data_dir), _template(spark, data_dir), keep=["request_id"])
@@ -58,9 +65,7 @@ def score_raw_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_scoring_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row of the uploaded files, scored by a model that also uses text scores, with its upload's figures."""
     folder = output_folder(spark, "batch_scoring_report")
-    known_scores = stored_text_scores(spark, data_dir)
-    training = text_scores.attach_scores(cleaning.process_listings(raw_listings(spark, data_dir)), known_scores)
-    model_path = fit_and_save(materialize(training.drop("enriched"), "with-text-scores"))
+    model_path = _model_with_text_scores(spark, data_dir)
     requests = once_each(_uploads(spark, data_dir).where(F.col("channel") == "file"), "request_id")
     return score.report_on_uploads(spark, model_path, save_template(spark, data_dir, folder), requests, folder).select(
         "request_id", "upload_id", "predicted_rating", "rating_category",
@@ -81,3 +86,14 @@ def score_form_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         *(f"prepared.{name}" for name in ("latitude", "longitude", "host_response_time")),
         "prediction", "rating_category", "avg_rating", "delta",
     )
+
+
+def score_upload_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file or form request's predicted rating, after the recorded replies have scored its texts."""
+    folder, requests = output_folder(spark, "score_upload_texts"), _uploads(spark, data_dir)
+    saved = (_model_with_text_scores(spark, data_dir), save_template(spark, data_dir, folder))
+    centres = load_table(spark, data_dir, "city_centers")
+    return score.score_with_texts(spark, *saved, requests, RecordedExtractor(requests), folder, centres).select(
+        "request_id", "upload_id", "channel", "sent", "listing_block", "parsed", *TEXT_SCORE_NAMES,
+        "predicted_rating", "rating_category",
+    )

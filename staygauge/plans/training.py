@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staygauge.columns import RATING, ROW_ID
+from staygauge.columns import OFTEN_MISSING_COLUMNS, RATING, ROW_ID
+from staygauge.functions.prompts import TEXT_SCORE_NAMES
 from staygauge.functions.ratings import predicted_class
+from staygauge.jobs import reports, retrain
 from staygauge.jobs.end_to_end import RunFiles, run_stages
 from staygauge.jobs.train import TrainingOptions, TrainingResult, train_model
 from staygauge.models.base import Learner
 from staygauge.models.linear import ElasticNet, LinearPredictor, Logistic, Ridge
 from staygauge.models.model import Model
 from staygauge.models.problems import ExcellentClassification, Problem, RatingRegression
-from staygauge.plans.inputs import load_table, processed_listings
+from staygauge.operators.splitting import SPLIT
+from staygauge.plans.inputs import load_table, processed_listings, raw_listings, stored_text_scores
 from staygauge.sources import storage
 from staygauge.sources.tables import read_processed, small_table, table_of_records
 from staygauge.sources.workspace import output_folder
@@ -19,6 +22,7 @@ from staygauge.sources.workspace import output_folder
 # The gradient-boosting settings that did best in past searches.
 BEST_BOOSTING_SETTINGS = {"n_trees": 200, "max_depth": 5, "min_split_rows": 5, "learning_rate": 0.05}
 
+_COEFFICIENT_SCHEMA = "feature string, source_column string, coefficient double"
 _END_TO_END_SCHEMA = (
     "original_rows bigint, final_rows bigint, n_test bigint, n_predictions bigint, rating_mean double, "
     "prediction_min double, prediction_max double, prediction_mean double, prediction_std double, "
@@ -92,14 +96,43 @@ def boosted_excellent(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_predicted_class(result.scored)
 
 
+def _coefficients(model: Model) -> list[tuple[str, str | None, float]]:
+    """A linear model's features with their source column and weight, then its intercept; nothing without rows."""
+    encoding, fitted = model.encoding, model.predictor
+    if not isinstance(fitted, LinearPredictor):
+        fitted = LinearPredictor(encoding.label.mean, [0.0] * len(encoding.feature_names))
+    terms = zip(encoding.feature_names, encoding.feature_sources, fitted.coefficients)
+    return [*terms, ("intercept", None, fitted.intercept)] if encoding.label.n_rows else []
+
+
 def ridge_rating_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the ridge model that the scoring queries use; its coefficient for each encoded feature."""
     model = Model.load(spark, fit_and_save(processed_listings(spark, data_dir)))
-    names, label, fitted = model.encoding.feature_names, model.encoding.label, model.predictor
-    if not isinstance(fitted, LinearPredictor):
-        fitted = LinearPredictor(label.mean, [0.0] * len(names))
-    terms = [*zip(names, fitted.coefficients), ("intercept", fitted.intercept)] if label.n_rows else []
-    return small_table(spark, terms, "feature string, coefficient double")
+    return small_table(spark, _coefficients(model), _COEFFICIENT_SCHEMA).drop("source_column")
+
+
+def train_on_all_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the large export files, keeping every column that they have, and fit ridge; its coefficients."""
+    exports = load_table(spark, data_dir, "bulk_listing_files")
+    model = retrain.train_on_exports(spark, exports, output_folder(spark, "train_on_all_columns"))
+    n_rows = F.lit(model.encoding.label.n_rows).cast("bigint")
+    return small_table(spark, _coefficients(model), _COEFFICIENT_SCHEMA).withColumn("n_rows", n_rows)
+
+
+def train_serving_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save the boosted model for uploads, with its template; each listing's added features and prediction."""
+    files = retrain.ServingFiles.under(output_folder(spark, "train_serving_model"))
+    result = retrain.train_for_serving(spark, raw_listings(spark, data_dir), stored_text_scores(spark, data_dir), files)
+    added = (*(f"{name}_missing" for name in OFTEN_MISSING_COLUMNS), *TEXT_SCORE_NAMES, "geo_cluster")
+    return result.scored.select(ROW_ID, F.col(RATING).alias("rating"), *added, SPLIT, "prediction")
+
+
+def saved_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and save a ridge model, then report on it from its files: the held-out listings' errors."""
+    folder, processed = output_folder(spark, "saved_model_report"), processed_listings(spark, data_dir)
+    saved = (f"{folder}/model", f"{folder}/metrics.json")
+    train_model(spark, processed, *saved, options=TrainingOptions("ridge", folds=0))
+    return reports.report_on_saved_model(spark, *saved, processed, f"{folder}/report")
 
 
 def elastic_net_rating(spark: SparkSession, data_dir: str) -> DataFrame:

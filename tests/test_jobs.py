@@ -74,9 +74,13 @@ def test_raw_rows_come_back_unchanged_with_a_prediction(run, folder, tmp_path):
 
 
 def test_a_saved_model_is_judged_on_the_test_rows_of_its_training(run, folder, tmp_path):
-    run(f"evaluate {folder}/processed.csv --model {folder}/model --output {tmp_path}")
-    (report,) = (json.loads(text) for part in tmp_path.glob("metrics.json/part-*") if (text := part.read_text()))
-    assert report["test_rmse"] == pytest.approx(read_document(folder / "metrics.json")["metrics"]["test_rmse"])
+    evaluate = f"evaluate {folder}/processed.csv --model {folder}/model --output {tmp_path}"
+    with pytest.raises(FileNotFoundError, match="No metrics file"):
+        run(f"{evaluate} --metrics {tmp_path}/lost.json")
+    run(f"{evaluate} --metrics {folder}/metrics.json")
+    report = read_document(tmp_path / "report.json")
+    assert report["metrics"] == read_document(folder / "metrics.json")["metrics"]
+    assert report["errors"]["test_rmse"] == pytest.approx(report["metrics"]["test_rmse"])
     assert _written(tmp_path / "residual_histogram.csv").n_rows.sum() == 30
     assert len(_written(tmp_path / "sampled_predictions.csv")) == 30
 
@@ -97,7 +101,6 @@ def test_a_classifier_takes_its_threshold_and_settings_from_the_command(run, fol
     assert (metrics["settings"]["n_trees"], sum(metrics["confusion_matrix"].values())) == (5, 30)
 
 
-@pytest.mark.slow
 def test_the_remaining_commands_run_on_a_small_export(run, folder, data_dir, tmp_path, capsys):
     cleaning = f"--feature-set full --missing-indicators --strict --summary {tmp_path}/summary.json"
     run(f"preprocess '{folder}/my city.csv' {cleaning} --output {tmp_path}/full")
@@ -109,6 +112,8 @@ def test_the_remaining_commands_run_on_a_small_export(run, folder, data_dir, tmp
     assert read_document(tmp_path / "selection.json")["best_features"][0] == "amenities_count"
     run(f"compare {tmp_path}/full --model-type ridge")
     assert capsys.readouterr().out.count("|reflected_log") == 2
+    run(f"train-on-exports '{folder}/my city.csv' --output {tmp_path}/all")
+    assert read_document(tmp_path / "all/cleaning_summary.json")["further_columns"] == {}
     run(f"report-models {data_dir}/prediction_log.parquet --output {tmp_path}/models")
     assert len(_written(tmp_path / "models/residual_histogram.csv")) > 0
 
@@ -138,6 +143,8 @@ def test_text_scores_and_clusters_extend_a_processed_table(spark, run, folder, t
     extended = _written(tmp_path / "extended.csv")
     assert sorted(extended.id[extended.accuracy_risk == 1]) == [5, 6, 7]
     assert extended.geo_cluster.equals(extended.id % 3)
+    run(f"train-for-serving '{folder}/my city.csv' --text-scores {tmp_path}/e/scores.csv --output {tmp_path}/serving")
+    assert "accuracy_risk" in read_document(tmp_path / "serving/feature_template.json")["columns"]
 
 
 def test_test_ratings_and_storage_order_never_influence_a_prediction(spark, tmp_path):

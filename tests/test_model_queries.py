@@ -6,8 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from staygauge.columns import RATING, SAFETY_FLAGS
+from staygauge.columns import RATING, SAFETY_FLAGS, TARGET_ENCODED_COLUMNS
 from staygauge.functions.prompts import TEXT_SCORE_NAMES
+from staygauge.functions.values import MISSING_MARKERS
+from staygauge.jobs import score
+from staygauge.jobs.retrain import ServingFiles
 from staygauge.plans import diagnostics, scoring, streams, training, tuning
 from staygauge.plans.cleaning_sql import PREPROCESS_LISTINGS_SQL
 from staygauge.plans.enrichment_sql import MERGE_TEXT_SCORES_SQL, PARSE_LLM_RESPONSES_SQL
@@ -44,6 +47,24 @@ def uploads(data_dir):
     return _sorted_sql(data_dir, "SELECT DISTINCT * FROM listing_uploads", "request_id")
 
 
+@pytest.fixture(scope="module")
+def forms(data_dir):
+    as_forms = """(
+        SELECT request.* REPLACE (
+            centre.latitude::VARCHAR AS latitude, centre.longitude::VARCHAR AS longitude, '365' AS maximum_nights,
+            nullif(host_response_time, 'Unknown') AS host_response_time)
+        FROM listing_uploads AS request LEFT JOIN city_centers AS centre USING (city) WHERE channel = 'form')"""
+    return _sorted_sql(data_dir, PREPARE_UPLOADS_SQL.replace("listing_uploads", as_forms), "request_id")
+
+
+@pytest.fixture(scope="module")
+def replied(data_dir):
+    as_calls = """(
+        SELECT request_id AS call_id, response_text, 0 AS run_id, 0 AS listing_id, 0 AS input_tokens, 0 AS output_tokens
+        FROM listing_uploads)"""
+    return _sorted_sql(data_dir, PARSE_LLM_RESPONSES_SQL.replace("llm_calls", as_calls), "call_id")
+
+
 @pytest.fixture
 def outputs(spark, tmp_path):
     with temporary_settings(spark, {OUTPUT_SETTING: str(tmp_path)}):
@@ -94,13 +115,7 @@ def test_upload_predictions(spark, data_dir, processed, prepared, uploads, query
     np.testing.assert_allclose(found.prediction, brute_force.linear_predictions(processed, prepared))
 
 
-def test_form_predictions(spark, data_dir, processed):
-    as_forms = """(
-        SELECT request.* REPLACE (
-            centre.latitude::VARCHAR AS latitude, centre.longitude::VARCHAR AS longitude, '365' AS maximum_nights,
-            nullif(host_response_time, 'Unknown') AS host_response_time)
-        FROM listing_uploads AS request LEFT JOIN city_centers AS centre USING (city) WHERE channel = 'form')"""
-    forms = _sorted_sql(data_dir, PREPARE_UPLOADS_SQL.replace("listing_uploads", as_forms), "request_id")
+def test_form_predictions(spark, data_dir, processed, forms):
     found = frame(scoring.score_form_requests(spark, data_dir), "request_id")
     shown = ["request_id", "latitude", "longitude", "host_response_time"]
     assert found[shown].equals(forms[shown])
@@ -108,11 +123,7 @@ def test_form_predictions(spark, data_dir, processed):
     assert found.rating_category.tolist() == _categories(found.prediction)
 
 
-def test_upload_report_uses_replied_scores(spark, data_dir, with_scores, prepared, uploads, outputs):
-    as_calls = """(
-        SELECT request_id AS call_id, response_text, 0 AS run_id, 0 AS listing_id, 0 AS input_tokens, 0 AS output_tokens
-        FROM listing_uploads)"""
-    replied = _sorted_sql(data_dir, PARSE_LLM_RESPONSES_SQL.replace("llm_calls", as_calls), "call_id")
+def test_upload_report_uses_replied_scores(spark, data_dir, with_scores, prepared, uploads, replied, outputs):
     scores = {name: prepared[name].where(uploads.response_text.isna(), replied[name]) for name in SCORES}
     expected = prepared.assign(**scores)[uploads.channel == "file"]
     found = frame(scoring.batch_scoring_report(spark, data_dir), "request_id")
@@ -164,7 +175,6 @@ def test_permutation_importance_is_near_its_expectation(spark, data_dir, process
         assert row.base_r2 == pytest.approx(1 - residuals.var() / ratings.var())
 
 
-@pytest.mark.slow
 def test_penalty_searches(spark, data_dir, processed):
     trials = frame(tuning.tune_elastic_net(spark, data_dir), "cv_rmse", "trial")
     assert trials.is_best.tolist() == [True] + [False] * 19
@@ -175,7 +185,6 @@ def test_penalty_searches(spark, data_dir, processed):
     assert best.cv_rmse == pytest.approx(np.mean(_cv_errors(processed, brute_force.ridge, best.alpha)))
 
 
-@pytest.mark.slow
 def test_logistic_search(spark, data_dir, processed):
     excellent = (processed[RATING] >= 4.8).to_numpy()
     dealt, folds = np.arange(len(processed)) % 5, np.zeros(len(processed))
@@ -202,15 +211,10 @@ def _train_and_test(found: pd.DataFrame, processed: pd.DataFrame) -> tuple[pd.Da
     "query",
     [
         training.train_rating_model,
-        *(
-            pytest.param(query, marks=pytest.mark.slow)
-            for query in (
-                training.extra_trees_rating,
-                training.gradient_boosting_rating,
-                training.hist_boosting_rating,
-                training.mlp_rating,
-            )
-        ),
+        training.extra_trees_rating,
+        training.gradient_boosting_rating,
+        training.hist_boosting_rating,
+        training.mlp_rating,
     ],
 )
 def test_rating_models_beat_the_mean_and_say_so_in_their_metrics(spark, data_dir, processed, outputs, query):
@@ -227,7 +231,6 @@ def test_rating_models_beat_the_mean_and_say_so_in_their_metrics(spark, data_dir
         assert (metrics["cv_rmse_mean"], metrics["cv_rmse_std"]) == pytest.approx((np.mean(errors), np.std(errors)))
 
 
-@pytest.mark.slow
 def test_adaboost_predictions_follow_the_ratings(spark, data_dir, processed):
     train, test = _train_and_test(frame(training.adaboost_rating(spark, data_dir), "row_id"), processed)
     assert test.rating.corr(test.prediction) >= 0.1
@@ -235,7 +238,7 @@ def test_adaboost_predictions_follow_the_ratings(spark, data_dir, processed):
 
 
 @pytest.mark.parametrize(
-    "query", [training.train_excellent_classifier, pytest.param(training.boosted_excellent, marks=pytest.mark.slow)]
+    "query", [training.train_excellent_classifier, training.boosted_excellent]
 )
 def test_classifiers_beat_the_majority_and_say_so_in_their_metrics(spark, data_dir, processed, outputs, query):
     train, test = _train_and_test(frame(query(spark, data_dir), "row_id"), processed)
@@ -248,12 +251,13 @@ def test_classifiers_beat_the_majority_and_say_so_in_their_metrics(spark, data_d
         assert metrics["cv_auc_mean"] == pytest.approx(np.mean(areas))
 
 
-@pytest.mark.slow
 def test_only_the_best_forest_meets_the_test_rows(spark, data_dir):
-    best, other = frame(tuning.tune_forest_regressor(spark, data_dir), "cv_rmse").itertuples()
-    assert best.is_best and best.test_rmse <= 0.97 * best.dummy_rmse and np.isnan(other.test_rmse)
-    other, best = frame(tuning.tune_forest_classifier(spark, data_dir), "cv_auc").itertuples()
-    assert best.is_best and min(best.cv_auc, best.test_auc) >= 0.65 and np.isnan(other.test_auc)
+    best, *others = frame(tuning.tune_forest_regressor(spark, data_dir), "cv_rmse").itertuples()
+    assert best.is_best and best.test_rmse <= 0.97 * best.dummy_rmse
+    assert others and all(np.isnan(other.test_rmse) for other in others)
+    *others, best = frame(tuning.tune_forest_classifier(spark, data_dir), "cv_auc").itertuples()
+    assert best.is_best and min(best.cv_auc, best.test_auc) >= 0.65
+    assert others and all(np.isnan(other.test_auc) for other in others)
 
 
 def test_forest_ranking_adds_indicators_back_together(spark, data_dir, processed):
@@ -266,7 +270,6 @@ def test_forest_ranking_adds_indicators_back_together(spark, data_dir, processed
     assert sorted(ranks) == list(range(1, 41)) and ranks.amenities_count <= 5 and ranks.host_is_superhost <= 20
 
 
-@pytest.mark.slow
 def test_feature_diagnostics(spark, data_dir, outputs):
     found = frame(diagnostics.feature_diagnostics(spark, data_dir)).set_index("feature")
     assert len(found) == 62
@@ -282,7 +285,6 @@ def test_feature_diagnostics(spark, data_dir, outputs):
     assert pd.read_csv(*outputs.glob("*/variance_inflation.csv/part-*")).vif.is_monotonic_decreasing
 
 
-@pytest.mark.slow
 def test_feature_selection_sweep(spark, data_dir, outputs):
     found = frame(diagnostics.feature_selection_sweep(spark, data_dir), "n_features")
     assert [list(features) for features in found.features] == [list(found.features[7][:n]) for n in range(5, 45, 5)]
@@ -291,7 +293,6 @@ def test_feature_selection_sweep(spark, data_dir, outputs):
     assert read_document(*outputs.glob("*/selection.json"))["best_features"] == list(best.features)
 
 
-@pytest.mark.slow
 def test_compared_setups(spark, data_dir):
     found = frame(tuning.compare_training_setups(spark, data_dir), "test_rmse")
     assert found.is_best.tolist() == [True] + [False] * 7
@@ -300,9 +301,75 @@ def test_compared_setups(spark, data_dir):
     assert found.improvement_pct.min() > -40 and found.improvement_pct[found.target_transform == "none"].min() >= 3
 
 
-@pytest.mark.slow
 def test_end_to_end_figures_fit_together(spark, data_dir):
     found = training.rating_end_to_end(spark, data_dir).first()
     assert (found.n_predictions, found.n_test) == (found.final_rows, math.ceil(found.final_rows / 5))
     assert found.prediction_mean == pytest.approx(found.rating_mean, abs=0.03)
     assert found.test_rmse < found.dummy_rmse
+
+
+def test_upload_texts_are_scored_before_their_ratings(spark, data_dir, with_scores, prepared, uploads, forms, replied):
+    texts, is_form = uploads[["name", "description", "host_about"]], uploads.channel == "form"
+    has_text = (texts.notna() & ~texts.isin(MISSING_MARKERS)).any(axis=1)
+    sent = has_text.where(is_form, (has_text & (uploads.channel == "file")).groupby(uploads.upload_id).transform("any"))
+    defaults = dict(zip(SCORES, [0.0, 3.0, 0.0, 3.0, 3.0]))
+    expected = pd.concat([prepared[~is_form], forms.assign(**defaults)]).sort_values("request_id", ignore_index=True)
+    expected[SCORES] = replied[SCORES].where(sent, expected[SCORES], axis=0)
+    chosen = uploads.channel.isin(["file", "form"])
+
+    found = frame(scoring.score_upload_texts(spark, data_dir), "request_id")
+    assert found.sent.tolist() == sent[chosen].tolist() == found.listing_block.notna().tolist()
+    assert found.parsed.tolist() == (replied.parsed & sent)[chosen].tolist()
+    np.testing.assert_array_equal(found[SCORES], expected[SCORES][chosen])
+    predictions = brute_force.linear_predictions(with_scores.drop(columns="enriched"), expected[chosen])
+    np.testing.assert_allclose(found.predicted_rating, predictions)
+    assert found.rating_category.tolist() == _categories(found.predicted_rating)
+
+
+def test_a_saved_model_is_reported_on_its_own_held_out_rows(spark, data_dir, processed, outputs):
+    found = frame(training.saved_model_report(spark, data_dir), "row_id")
+    is_held_out = processed.row_id.isin(found.row_id)
+    fitting, held_out = processed[~is_held_out], processed[is_held_out]
+    assert (len(found), found.in_sample.sum()) == (math.ceil(len(processed) / 5), min(len(found), 5_000))
+    np.testing.assert_allclose(found.prediction, brute_force.linear_predictions(fitting, held_out))
+    assert np.bincount(found.bin_no).tolist() == np.histogram(found.rating - found.prediction, 50)[0].tolist()
+    expected = (rmse(found.residual, 0), found.residual.std(ddof=0), rmse(found.rating, fitting[RATING].mean()))
+    np.testing.assert_allclose(found[["test_rmse", "residual_std", "dummy_rmse"]], [expected] * len(found))
+    assert read_document(*outputs.glob("*/metrics.json"))["metrics"]["test_rmse"] == pytest.approx(expected[0])
+
+
+def test_cluster_uplift(spark, data_dir, processed, monkeypatch):
+    found = tuning.geo_cluster_uplift(spark, data_dir).first()
+    points = processed[["latitude", "longitude"]].dropna()
+    gaps = points.to_numpy()[:, None] - np.column_stack([found.center_latitudes, found.center_longitudes])
+    clustered = processed.assign(geo_cluster=pd.Series((gaps**2).sum(axis=2).argmin(axis=1).astype(str), points.index))
+    monkeypatch.setattr(brute_force.encode, "__defaults__", ((*TARGET_ENCODED_COLUMNS, "geo_cluster"),))
+    errors = [np.mean(_cv_errors(table)) for table in (processed, clustered)]
+    assert (found.n_rows, found.n_clustered, len(found.center_latitudes)) == (len(processed), len(points), 50)
+    assert found[2:5] == pytest.approx((*errors, 100 * (1 - errors[1] / errors[0])), abs=1e-6)
+
+
+def test_the_serving_model_beats_the_mean_and_scores_raw_uploads(spark, data_dir, processed, with_scores, outputs):
+    found = frame(training.train_serving_model(spark, data_dir), "row_id")
+    train, test = _train_and_test(found, processed)
+    assert rmse(test.rating, test.prediction) <= 0.97 * rmse(test.rating, train.rating.mean())
+    assert found[SCORES].equals(with_scores[SCORES]) and (found.price_missing == processed.price.isna()).all()
+    assert found.geo_cluster.isna().equals(processed.latitude.isna() | processed.longitude.isna())
+
+    files = ServingFiles.under(*outputs.glob("train_serving_model*"))
+    shipped = pd.read_parquet(f"{data_dir}/feature_template.parquet").feature
+    assert sorted(read_document(files.template)["columns"]) == sorted(shipped)
+    raw = f"{data_dir}/listing_uploads.parquet"
+    scored = score.score_raw(spark, files.model, files.template, raw, f"{outputs}/out")
+    assert frame(scored).prediction.between(1, 6).all()
+
+
+def test_every_further_column_becomes_a_feature(spark, data_dir, outputs):
+    found = frame(training.train_on_all_columns(spark, data_dir))
+    table = pd.read_parquet(*outputs.glob("*/processed"))
+    further = read_document(*outputs.glob("*/cleaning_summary.json"))["further_columns"]
+    assert further["availability_365"] == "numeric" and "text" in further.values()
+    assert (table.shape, table.columns[-1]) == ((found.n_rows[0], 44 + len(further)), RATING)
+    assert set(further) < set(found.source_column)
+    intercept, weights = brute_force.ridge(brute_force.encode(table, table), table[RATING])
+    assert dict(zip(found.feature, found.coefficient)) == pytest.approx({**weights, "intercept": intercept}, abs=1e-7)

@@ -31,7 +31,7 @@ def _outputs(spark, model: Model, rows=TEST) -> np.ndarray:
     return frame(model.predict(spark.createDataFrame(pa.Table.from_pandas(rows))), "row_id")[model.output].to_numpy()
 
 
-@pytest.mark.parametrize("gram_limit", [1_024, pytest.param(0, marks=pytest.mark.slow)], ids=["gram", "mllib"])
+@pytest.mark.parametrize("gram_limit", [1_024, 0], ids=["gram", "mllib"])
 def test_linear_models_reach_the_exact_minimum(spark, monkeypatch, gram_limit):
     monkeypatch.setattr(linear, "MAX_GRAM_FEATURES", gram_limit)
     expected = brute_force.linear_predictions(TRAIN, TEST, brute_force.ridge, 30.0)

@@ -18,7 +18,7 @@ def _queries_with_sql():
                     yield pytest.param(query, statements[f"{name.upper()}_SQL"], id=name)
 
 
-@pytest.mark.parametrize("folder", ["data_dir", "odd_dir", pytest.param("empty_dir", marks=pytest.mark.slow)])
+@pytest.mark.parametrize("folder", ["data_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize(("query", "statement"), list(_queries_with_sql()))
 def test_query_matches_sql(spark, request, folder, query, statement):
     tables = request.getfixturevalue(folder)

@@ -95,7 +95,6 @@ def _converged_kmeans_cost(points: np.ndarray, seed: int) -> float:
     return _squared_distances(points, centres).min(axis=1).sum()
 
 
-@pytest.mark.slow
 def test_geo_clusters_are_as_tight_as_kmeans_plus_plus(spark, data_dir):
     listings = _listings(data_dir).dropna(subset=["latitude", "longitude"]).sort_values("row_id", ignore_index=True)
     found = frame(features.geo_clusters(spark, data_dir), "row_id")
