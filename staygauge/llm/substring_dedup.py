@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.llm import batches as arrays
-from staygauge.llm.corpus import salted_join, whole_text
+from staygauge.llm.corpus import whole_text
 from staygauge.llm.pieces import WORD_BYTES, Pieces, cut_pieces, word_offsets, words_at_every_byte
 from staygauge.llm.suffix_array import suffix_arrays
 from staygauge.operators.lookup import fix_lookup
@@ -178,8 +178,10 @@ def _owners_by_window(pieces: DataFrame, window_bytes: int) -> DataFrame:
     windows = pieces.withColumn("offset", offsets).select(
         "rank", "piece_hash", "offset", F.substring("piece", F.col("offset") + 1, window_bytes).alias("window")
     )
-    earliest = windows.groupBy("window").agg(F.min("rank").alias("earliest"))
-    owned = salted_join(windows, earliest, "window", "piece_hash").where("rank = earliest")
+    earliest = windows.groupBy("window").agg(F.min("rank").alias("rank"))
+    # Within one document a hash tells windows apart, so their bytes are shuffled only once.
+    hashed, owners = (table.withColumn("window", F.xxhash64("window")) for table in (windows, earliest))
+    owned = hashed.join(owners, ["rank", "window"], "semi")
     return owned.groupBy("rank", "piece_hash").agg(F.bit_or(F.expr("shiftleft(1L, offset)")).alias("windows"))
 
 
