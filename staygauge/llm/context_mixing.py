@@ -36,7 +36,7 @@ _CONFIDENCE_STEPS = (0.5, 3.5, 31.5)
 _N_GATES = 8 * (len(_CONFIDENCE_STEPS) + 1) ** 2
 _MAX_LOG_ODDS = 16
 
-_CHUNK_BYTES = 3 << 20
+_CHUNK_BYTES = 2 << 20
 _GRAMS_AT_ONCE = 4096
 _GRAMS_PER_SHARD = 200_000
 _STEPS_PER_PASS = 400
@@ -66,6 +66,13 @@ def _grams(texts: pa.Array, fold_case: bool) -> tuple[np.ndarray, np.ndarray]:
     return words[ranges(bounds_of(lengths + MAX_ORDER - 1)[:-1], lengths)], bounds_of(lengths)
 
 
+def _numbered_grams(texts: pa.Array, fold_case: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct ``_grams``, each position's number among them, and the texts' bounds."""
+    grams, bounds = _grams(texts, fold_case)
+    encoded = pc.dictionary_encode(pa.array(grams))
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), bounds
+
+
 def _counters(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The counter that each predictor uses for each gram and each of its eight bits; and these bits."""
     symbols = grams[:, None] >> 8 * MAX_ORDER | 256
@@ -125,9 +132,10 @@ def _weighted_inputs(counts: np.ndarray, weights: np.ndarray, grams: np.ndarray)
 
 def code_lengths(texts: pa.Array, counts: np.ndarray, weights: np.ndarray, options: MixerOptions) -> np.ndarray:
     """The bits that each text and its end cost. Texts advance in lockstep, but each adapts only to itself."""
-    grams, bounds = _grams(texts, options.fold_case)
-    encoded = pc.dictionary_encode(pa.array(grams))
-    gram_numbers, shares = encoded.indices.to_numpy(), _weighted_inputs(counts, weights, encoded.dictionary.to_numpy())
+    distinct, gram_numbers, bounds = _numbered_grams(texts, options.fold_case)
+    # Arrow would otherwise hold on to its hash table's memory, which numpy can't use.
+    pa.default_memory_pool().release_unused()
+    shares = _weighted_inputs(counts, weights, distinct)
 
     nats, gains = np.zeros(len(texts)), np.ones((len(texts), N_PREDICTORS, 1), np.float32)
     reading, done = np.arange(len(texts)), 0
