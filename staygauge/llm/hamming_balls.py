@@ -115,7 +115,8 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, max_load: int = MA
     n_prefixes = max(_PREFIXES_PER_TASK * n_tasks, _ROOM_ABOVE_MEAN * n_variants // max_load)
     depths = [*range(n_prefixes.bit_length(), BITS, _PREFIX_STEP), BITS]
 
-    found, pending = [], fingerprints.selectExpr("fingerprint", "fingerprint AS variant")
+    # Fingerprints take few bytes and so few tasks to read; they are spread out before each becomes many rows.
+    found, pending = [], fingerprints.repartition(n_tasks, "fingerprint").withColumn("variant", F.col("fingerprint"))
     for spelled, depth in zip([0, *depths], depths):
         pending = _lengthen(pending, spelled, depth, radius)
         sizes = constant_array((_ball_size(BITS - depth, radius - used) for used in range(radius + 1)), "bigint")
