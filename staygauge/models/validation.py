@@ -11,7 +11,7 @@ from staygauge.columns import RATING
 from staygauge.concurrency import map_concurrently
 from staygauge.functions.expressions import constant_array
 from staygauge.models.base import Learner
-from staygauge.models.model import Model, fit_model
+from staygauge.models.model import Model, fit_model, fit_models
 from staygauge.models.problems import Problem
 from staygauge.models.search import draw_trials
 from staygauge.models.training_set import TrainingSet
@@ -117,14 +117,14 @@ class CrossValidation:
         """The fold's rows with the output of a model that hasn't seen them."""
         return self.fit(learner, fold).predict(self._held_out[fold].rows, output)
 
-    def score_fold(self, learner: Learner, fold: int) -> float | None:
-        return self.problem.score(self.fit(learner, fold), self._held_out[fold])
+    def _score_folds(self, learner: Learner) -> FoldScores:
+        models = fit_models(learner, self._without, self.seed, self.problem.output)
+        pairs = zip(models, self._held_out)
+        return FoldScores(map_concurrently(self.rows.sparkSession, lambda pair: self.problem.score(*pair), pairs))
 
     def score(self, learners: Sequence[Learner]) -> list[FoldScores]:
-        """Every learner's score on every fold; the fits run side by side."""
-        fits = [(learner, fold) for learner in learners for fold in self.folds]
-        scores = iter(map_concurrently(self.rows.sparkSession, lambda fit: self.score_fold(*fit), fits))
-        return [FoldScores([next(scores) for _ in self.folds]) for _ in learners]
+        """Every learner's score on every fold. A learner's folds are fitted together."""
+        return [self._score_folds(learner) for learner in learners]
 
     def mean_baselines(self) -> list[tuple[int, float | None]]:
         """For each fold: its row count, and the RMSE there of predicting the other folds' mean label."""
