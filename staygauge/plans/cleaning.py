@@ -24,7 +24,7 @@ def ingest_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantined_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw records that loading sets aside for having more cells than their header, for repair at the source."""
+    """The raw records that loading sets aside for too many cells or an unclosed quote, for repair at the source."""
     return parse_files(load_table(spark, data_dir, "listing_files")).quarantined()
 
 
