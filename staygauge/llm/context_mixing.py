@@ -2,8 +2,9 @@
 
 Each bit of a text is predicted five times, from counts kept under a hash of the last 0 to 4 bytes and of the current
 byte's earlier bits. A mixer adds up the predictions' log-odds, with a set of weights that is selected by the bit's
-place and by how much the two longest contexts have seen. The weights are learned online from the training texts, and
-are refined further while a text is being scored, always from bytes that have been scored already.
+place and by how much the two longest contexts have seen, and an adaptive probability map refines the sum. Both are
+learned online from the training texts. The weights adapt further while a text is being scored, always from bytes that
+have been scored already.
 
 All that the predictors see of a byte is the 5-gram that it ends. So Spark counts the corpus's 5-grams, and tasks
 evaluate each distinct 5-gram of their texts once.
@@ -12,6 +13,7 @@ evaluate each distinct 5-gram of their texts once.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +37,9 @@ _PSEUDO_COUNT = np.float32(0.4)
 _CONFIDENCE_STEPS = (0.5, 3.5, 31.5)
 _N_GATES = 8 * (len(_CONFIDENCE_STEPS) + 1) ** 2
 _MAX_LOG_ODDS = 16
+_N_KNOTS = 2 * _MAX_LOG_ODDS + 2
+_N_WEIGHTS = _N_GATES * N_PREDICTORS
+_N_PARAMETERS = _N_WEIGHTS + 256 * _N_KNOTS
 
 _CHUNK_BYTES = 2 << 20
 _GRAMS_AT_ONCE = 4096
@@ -73,21 +78,25 @@ def _numbered_grams(texts: pa.Array, fold_case: bool) -> tuple[np.ndarray, np.nd
     return encoded.dictionary.to_numpy(), encoded.indices.to_numpy(), bounds
 
 
-def _counters(grams: np.ndarray, table_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The counter that each predictor uses for each gram and each of its eight bits; and these bits."""
+def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the eight bits of each gram's symbol: the symbol's earlier bits behind a leading 1, and the bit."""
     symbols = grams[:, None] >> 8 * MAX_ORDER | 256
-    earlier_bits, bits = symbols >> np.arange(8, 0, -1), symbols >> np.arange(7, -1, -1) & 1
+    return symbols >> np.arange(8, 0, -1), symbols >> np.arange(7, -1, -1) & 1
+
+
+def _cells(grams: np.ndarray, table_bits: int) -> np.ndarray:
+    """Where each predictor counts each bit of each gram. The opposite bit's count is the neighbouring cell."""
+    earlier_bits, bits = _bits(grams)
     orders = np.arange(N_PREDICTORS)[:, None]
     contexts = (grams & 0xFFFFFFFF) >> 8 * (MAX_ORDER - orders) << 3 | orders
     hashes = contexts.view(np.uint64) * _MULTIPLIER
     hashes = ((hashes ^ hashes >> 32) * _MULTIPLIER >> 64 - table_bits).view(np.int64)
-    return hashes[:, :, None] ^ earlier_bits, bits
+    return (hashes[:, :, None] ^ earlier_bits) << 1 | bits
 
 
 def _predict(counts: np.ndarray, grams: np.ndarray, leave_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Each predictor's log-odds of the bits that really follow, and the set of weights that each bit selects."""
-    counters, bits = _counters(grams, len(counts).bit_length() - 2)
-    cells = counters << 1 | bits
+    cells = _cells(grams, len(counts).bit_length() - 2)
     agreeing, opposing = counts.take(cells) - np.float32(leave_out), counts.take(cells ^ 1)
     seen = agreeing[-2:] + opposing[-2:]
     shorter, longest = sum(seen > step for step in _CONFIDENCE_STEPS)
@@ -99,43 +108,82 @@ def _odds_against(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.clip(log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS))
 
 
-def _even_weights() -> np.ndarray:
-    return np.full((_N_GATES, N_PREDICTORS), 1 / N_PREDICTORS)
+def _knots(grams: np.ndarray, log_odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two knots of the probability map between which each bit falls, and their signed shares in its correction.
+
+    The map is read at the log-odds of a 1, which are known before the bit is; only the sign follows the true bit.
+    """
+    earlier_bits, bits = _bits(grams)
+    sign = (2 * bits - 1).astype(np.float32)
+    position = np.clip(sign * log_odds, -_MAX_LOG_ODDS, _MAX_LOG_ODDS) + _MAX_LOG_ODDS
+    below = np.floor(position)
+    knots, onward = earlier_bits * _N_KNOTS + below.astype(np.int64), sign * (position - below)
+    return np.stack([knots, knots + 1]), np.stack([sign - onward, onward])
+
 
+class Mixer(NamedTuple):
+    """A row of ``weights`` for each gate, and the probability map: ``corrections`` to the mixed log-odds, by the
+    current byte's earlier bits and by those log-odds themselves. Both are views of one vector of parameters.
+    """
 
-def _learn_weights(counts: np.ndarray, grams: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
-    """Online gradient steps (AdaGrad) on the coding cost.
+    weights: np.ndarray
+    corrections: np.ndarray
+
+    @classmethod
+    def of(cls, parameters: np.ndarray) -> "Mixer":
+        return cls(parameters[:_N_WEIGHTS].reshape(_N_GATES, N_PREDICTORS), parameters[_N_WEIGHTS:])
+
+    def correction(self, knots: np.ndarray, nearness: np.ndarray) -> np.ndarray:
+        return (self.corrections.take(knots) * nearness).sum(axis=0)
+
+    def shares(self, counts: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Each predictor's share of each bit's refined log-odds. A last row of zeros stands for no byte at all."""
+        shares = np.zeros((len(grams) + 1, 8, N_PREDICTORS), np.float32)
+        for start in range(0, len(grams), _GRAMS_AT_ONCE):
+            some = grams[start : start + _GRAMS_AT_ONCE]
+            inputs, gates = _predict(counts, some)
+            weighted = inputs * self.weights.take(gates, axis=0)
+            correction = self.correction(*_knots(some, np.einsum("gbp->gb", weighted)))
+            shares[start : start + len(some)] = weighted + correction[:, :, None] / N_PREDICTORS
+        return shares
+
+
+def _learn_parameters(counts: np.ndarray, grams: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+    """Online gradient steps (AdaGrad) on the coding cost, for the weights and then for the probability map.
 
     A bit is predicted from counts that leave its own occurrence out. Otherwise the longest context would always
     have seen the answer, and the mixer would learn to trust it blindly.
     """
-    weights, squares = _even_weights(), np.ones((_N_GATES, N_PREDICTORS))
+    parameters, squares = _untrained_parameters(), np.ones(_N_PARAMETERS)
+    mixer = Mixer.of(parameters)
     for step in list(range(_STEPS_PER_PASS)) * _PASSES:
-        inputs, gates = _predict(counts, grams[step::_STEPS_PER_PASS], leave_out=1)
-        odds = _odds_against((inputs * weights[gates]).sum(axis=2))
-        pulls = inputs * (occurrences[step::_STEPS_PER_PASS, None] * odds / (1 + odds))[:, :, None]
-        cells = gates[:, :, None] * N_PREDICTORS + np.arange(N_PREDICTORS)
-        gradient = np.bincount(cells.ravel(), pulls.ravel(), weights.size).reshape(weights.shape)
+        some, times = grams[step::_STEPS_PER_PASS], occurrences[step::_STEPS_PER_PASS, None]
+        inputs, gates = _predict(counts, some, leave_out=1)
+        mixed = (inputs * mixer.weights[gates]).sum(axis=2)
+        knots, nearness = _knots(some, mixed)
+        refined = mixed + mixer.correction(knots, nearness)
+        mixed_error, refined_error = (times / (1 + 1 / _odds_against(log_odds)) for log_odds in (mixed, refined))
+        pulls = (
+            (gates[:, :, None] * N_PREDICTORS + np.arange(N_PREDICTORS), inputs * mixed_error[:, :, None]),
+            (_N_WEIGHTS + knots, nearness * refined_error),
+        )
+        gradient = sum(np.bincount(places.ravel(), pull.ravel(), _N_PARAMETERS) for places, pull in pulls)
         squares += gradient**2
-        weights += _LEARNING_RATE * gradient / np.sqrt(squares)
-    return weights
+        parameters += _LEARNING_RATE * gradient / np.sqrt(squares)
+    return parameters
 
 
-def _weighted_inputs(counts: np.ndarray, weights: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """Each predictor's share of each bit's log-odds. A last row of zeros fills blocks beyond a text's end."""
-    shares = np.zeros((len(grams) + 1, 8, N_PREDICTORS), np.float32)
-    for start in range(0, len(grams), _GRAMS_AT_ONCE):
-        inputs, gates = _predict(counts, grams[start : start + _GRAMS_AT_ONCE])
-        np.multiply(inputs, weights.take(gates, axis=0), out=shares[start : start + len(gates)])
-    return shares
+def _untrained_parameters() -> np.ndarray:
+    """Even weights and no corrections."""
+    return np.where(np.arange(_N_PARAMETERS) < _N_WEIGHTS, 1 / N_PREDICTORS, 0.0)
 
 
-def code_lengths(texts: pa.Array, counts: np.ndarray, weights: np.ndarray, options: MixerOptions) -> np.ndarray:
+def code_lengths(texts: pa.Array, counts: np.ndarray, mixer: Mixer, options: MixerOptions) -> np.ndarray:
     """The bits that each text and its end cost. Texts advance in lockstep, but each adapts only to itself."""
     distinct, gram_numbers, bounds = _numbered_grams(texts, options.fold_case)
     # Arrow would otherwise hold on to its hash table's memory, which numpy can't use.
     pa.default_memory_pool().release_unused()
-    shares = _weighted_inputs(counts, weights, distinct)
+    shares = mixer.shares(counts, distinct)
 
     nats, gains = np.zeros(len(texts)), np.ones((len(texts), N_PREDICTORS, 1), np.float32)
     reading, done = np.arange(len(texts)), 0
@@ -170,36 +218,36 @@ def _count_bits(grams: DataFrame, table_bits: int) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         counts = np.zeros(2 << table_bits)
         for batch in batches:
-            counters, bits = _counters(batch["gram"].to_numpy(), table_bits)
-            amounts = np.broadcast_to(batch["n"].to_numpy()[:, None].astype(float), counters.shape)
-            np.add.at(counts, (counters << 1 | bits).ravel(), amounts.ravel())
+            cells = _cells(batch["gram"].to_numpy(), table_bits)
+            amounts = np.broadcast_to(batch["n"].to_numpy()[:, None].astype(float), cells.shape)
+            np.add.at(counts, cells.ravel(), amounts.ravel())
         return counts
 
     return sum_over_partitions(grams, tally, (2 << table_bits,)).astype(np.float32)
 
 
-def _train_mixer(grams: DataFrame, counts: Broadcast) -> np.ndarray:
-    """Learn weights on every shard of the grams and average them. Shards follow the data, not the cluster."""
+def _train_mixer(grams: DataFrame, counts: Broadcast) -> Mixer:
+    """Learn on every shard of the grams and average the results. Shards follow the data, not the cluster."""
     n_shards = grams.count() // _GRAMS_PER_SHARD + 1
 
     def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        change = np.zeros((_N_GATES, N_PREDICTORS))
+        change = np.zeros(_N_PARAMETERS)
         for batch in whole_groups(batches, "shard"):
             cuts = run_starts(batch["shard"].to_numpy())[1:]
             for shard in zip(*(np.split(batch[name].to_numpy(), cuts) for name in ("gram", "n"))):
-                change += _learn_weights(counts.value, *shard) - _even_weights()
+                change += _learn_parameters(counts.value, *shard) - _untrained_parameters()
         return change
 
     sharded = grams.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(n_shards)).cast("int"))
     shuffled = sharded.repartitionById(n_shards, "shard").sortWithinPartitions("shard", F.xxhash64("gram"))
-    change = sum_over_partitions(shuffled, learn, (_N_GATES, N_PREDICTORS))
-    return (_even_weights() + change / n_shards).astype(np.float32)
+    change = sum_over_partitions(shuffled, learn, (_N_PARAMETERS,))
+    return Mixer.of((_untrained_parameters() + change / n_shards).astype(np.float32))
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
     counts: Broadcast
-    weights: np.ndarray
+    mixer: Mixer
     options: MixerOptions
 
     @classmethod
@@ -216,11 +264,11 @@ class ContextMixingModel:
         or empty text costs just its end. Long texts are read whole. Each row is scored on its own, so null ids and
         repeated rows come back as they are; an empty table gives an empty result, and other columns are ignored.
         """
-        counts, weights, options = self.counts, self.weights, self.options
+        counts, mixer, options = self.counts, self.mixer, self.options
 
         def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for chunk in text_chunks(batches, _CHUNK_BYTES):
-                bits = code_lengths(chunk["text"], counts.value, weights, options)
+                bits = code_lengths(chunk["text"], counts.value, mixer, options)
                 n_bytes = pc.binary_length(chunk["text"]).cast("int64")
                 yield pa.record_batch({DOC_KEY: chunk[DOC_KEY], "n_bytes": n_bytes, "bits": bits})
 

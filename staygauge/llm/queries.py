@@ -151,10 +151,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10).eqNullSafe(0)
-    words, mixer = UnigramModel.fit(docs.where(~held_out)), ContextMixingModel.fit(docs.where(~held_out))
+    words, contexts = UnigramModel.fit(docs.where(~held_out)), ContextMixingModel.fit(docs.where(~held_out))
     by_words = words.score(docs).withColumnRenamed("log10_probability", "base_score").dropDuplicates([DOC_KEY])
     return (
-        mixer.score(docs)
+        contexts.score(docs)
         .join(by_words, DOC_KEY)
         .select(
             "doc_id",

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from staygauge.llm import queries
-from staygauge.llm.context_mixing import ContextMixingModel, MixerOptions, _grams, _weighted_inputs, code_lengths
+from staygauge.llm.context_mixing import ContextMixingModel, MixerOptions, _grams, code_lengths
 from staygauge.llm.unigram import UnigramModel
 from tests.llm.samples import ODD_ROWS, corpus, data_folder, prose, supplied_rows
 
@@ -62,13 +62,13 @@ def model(spark):
 
 
 def bits(model, texts: list[bytes], **changes) -> np.ndarray:
-    return code_lengths(pa.array(texts), model.counts.value, model.weights, replace(model.options, **changes))
+    return code_lengths(pa.array(texts), model.counts.value, model.mixer, replace(model.options, **changes))
 
 
 def test_the_next_byte_has_a_true_distribution(model):
     for context in (b" the", b"qqqq", b"\xff" * 4):
         grams = np.array([int.from_bytes(context + bytes([symbol]), "little") for symbol in range(256)])
-        log_odds = _weighted_inputs(model.counts.value, model.weights, grams)[:-1].sum(axis=2)
+        log_odds = model.mixer.shares(model.counts.value, grams)[:-1].sum(axis=2)
         assert (1 / (1 + np.exp(-log_odds))).prod(axis=1).sum() == pytest.approx(1, abs=1e-4)
 
 
@@ -76,7 +76,7 @@ def test_lockstep_scoring_equals_coding_bit_by_bit(model):
     texts = [b"", b"a", prose(100, 70).encode(), "ü".encode() * 200, b"x" * 127]
     expected = []
     for text in texts:
-        shares = _weighted_inputs(model.counts.value, model.weights, _grams(pa.array([text]), True)[0])[:-1]
+        shares = model.mixer.shares(model.counts.value, _grams(pa.array([text]), True)[0])[:-1]
         total, gains, pull, block_bits = 0.0, np.ones(5), np.zeros(5), 8 * model.options.block_bytes
         for done, inputs in enumerate(shares.reshape(-1, 5), 1):
             probability = 1 / (1 + math.exp(-np.clip(inputs @ gains, -16, 16)))
@@ -87,12 +87,15 @@ def test_lockstep_scoring_equals_coding_bit_by_bit(model):
     assert bits(model, texts) == pytest.approx(expected, rel=1e-4)
 
 
-def test_learning_and_adapting_both_save_bits_on_unseen_text(model):
+def test_mixing_refining_and_adapting_each_save_bits_on_unseen_text(model):
     familiar = prose(101, 600).encode()
     # Deliberately corrupted: the same bytes in random order.
     scrambled = bytes(random.Random(0).sample(familiar, len(familiar)))
     assert bits(model, [familiar]) < 0.5 * bits(model, [scrambled])
-    assert bits(model, [familiar]) < bits(replace(model, weights=np.full_like(model.weights, 0.2)), [familiar])
+    unrefined = model.mixer._replace(corrections=np.zeros_like(model.mixer.corrections))
+    even = unrefined._replace(weights=np.full_like(unrefined.weights, 0.2))
+    costs = [bits(replace(model, mixer=mixer), [familiar]) for mixer in (model.mixer, unrefined, even)]
+    assert costs[0] < costs[1] < costs[2]
     assert bits(model, [scrambled]) < bits(model, [scrambled], adaptation_rate=0)
 
 
