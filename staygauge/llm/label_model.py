@@ -9,7 +9,7 @@ import numpy as np
 
 # How often a labeler is expected to vote -1, 0 and 1, on a false candidate and on a true one.
 EXPECTED_VOTES = np.array([[0.30, 0.67, 0.03], [0.03, 0.52, 0.45]])
-# The number of imagined candidates behind these expectations. They keep the two classes from changing places.
+# The number of imagined candidates behind these expectations, which decide where the corpus has few real ones.
 PRIOR_STRENGTH = 50
 
 _MAX_STEPS = 500
@@ -25,10 +25,22 @@ class LabelModel(NamedTuple):
     posteriors: np.ndarray
 
 
+def _no_worse_than_chance(reliabilities: np.ndarray) -> np.ndarray:
+    """Where a wrong vote is likelier than the same vote cast rightly, its excess becomes abstention."""
+    (false_against, _, false_for), (true_against, _, true_for) = reliabilities.transpose(1, 2, 0)
+    bounded = reliabilities.copy()
+    bounded[:, 0, 2], bounded[:, 1, 0] = np.minimum(false_for, true_for), np.minimum(true_against, false_against)
+    bounded[:, :, 1] += 1 - bounded.sum(axis=2)
+    return bounded
+
+
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: float) -> LabelModel:
     """Expectation-maximisation for labelers that err independently (Dawid and Skene, 1979).
 
     ``votes`` has a row of -1, 0 and 1 for each pattern, and ``counts`` tells how many candidates show it.
+
+    Left alone, the two classes would settle on any two clusters, such as two sorts of false candidates. So no vote
+    may count for the opposite of what it says, and a candidate for which no labeler speaks ends with posterior 0.
     """
     cast = np.eye(3)[votes + 1]
     true_share, reliabilities = prior, np.tile(EXPECTED_VOTES, (votes.shape[1], 1, 1))
@@ -40,9 +52,9 @@ def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray, prior: float)
         if change < _TOLERANCE:
             break
         tallies = np.einsum("p,pc,plv->lcv", counts, classes, cast) + PRIOR_STRENGTH * EXPECTED_VOTES
-        reliabilities = tallies / tallies.sum(axis=2, keepdims=True)
+        reliabilities = _no_worse_than_chance(tallies / tallies.sum(axis=2, keepdims=True))
         true_share = (counts @ posteriors + PRIOR_STRENGTH * prior) / (counts.sum() + PRIOR_STRENGTH)
-    return LabelModel(float(true_share), reliabilities, posteriors)
+    return LabelModel(float(true_share), reliabilities, np.where(votes.max(axis=1) > 0, posteriors, 0))
 
 
 def fit_to_soft_labels(features: np.ndarray, posteriors: np.ndarray, counts: np.ndarray) -> np.ndarray:

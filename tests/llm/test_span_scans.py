@@ -120,6 +120,11 @@ def test_the_classifier_adds_what_labelers_agree_on_and_leaves_the_rest(spark):
     assert found == [[span] for span in personal.values()] + [[]] * 5
 
 
+def test_two_sorts_of_false_candidates_are_not_taken_for_true_and_false(spark):
+    texts = [*["Lorem Lorem " * 50] * 300, *["the General Public License"] * 200, *["so. Dolor Sit amet"] * 100]
+    assert not any(found_in(scan_personal_data, spark, texts))
+
+
 def test_reliabilities_are_recovered_without_any_true_label():
     draw = np.random.default_rng(0)
     truth, accuracy = draw.random(40_000) < 0.3, np.array([0.95, 0.85, 0.75, 0.55, 0.5])
