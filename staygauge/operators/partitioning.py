@@ -18,7 +18,7 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own estimate, which for a plain scan is the size of its files."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
@@ -26,7 +26,7 @@ def _estimated_bytes(rows: DataFrame) -> int:
 def state_partitions(table: DataFrame) -> int:
     """How many partitions a stream's state needs for this table. Each is written to on every batch, even if empty."""
     spark = table.sparkSession
-    needed = max(2, spark.sparkContext.defaultParallelism // 2, _estimated_bytes(table) // _MEGABYTE)
+    needed = max(2, spark.sparkContext.defaultParallelism // 2, estimated_bytes(table) // _MEGABYTE)
     return min(needed, shuffle_width(spark))
 
 
@@ -37,7 +37,7 @@ def use_every_core(rows: DataFrame, key: str) -> DataFrame:
     cores busy while the others wait. Larger tables have enough splits already and are not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = _estimated_bytes(rows)
+    size = estimated_bytes(rows)
     return rows.repartition(cores, key) if _MEGABYTE < size < 2 * _MEGABYTE * cores else rows
 
 
