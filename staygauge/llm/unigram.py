@@ -5,45 +5,34 @@ counts, and that join has no frequent key left in it.
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import filterfalse, repeat
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.llm.batches import text_chunks
-from staygauge.llm.corpus import DOC_KEY, DOC_KEY_FIELD, keyed_bytes
+from staygauge.llm.corpus import DOC_KEY, DOC_KEY_FIELD, keyed_texts
 from staygauge.sources.workspace import materialize
 
-MAX_BROADCAST_BYTES = 64 << 20
+MAX_BROADCAST_BYTES = 16 << 20
 
-_END = b""
-_BYTES_PER_ENTRY = 120
-_MAX_TOKENS_HELD = 500_000
-_CHUNK_BYTES = 4 << 20
+_BYTES_PER_ENTRY = 24
+_CHUNK_BYTES = 5 << 20
 
 
-def _tokens(text: pa.BinaryScalar) -> list[bytes]:
-    """The words between ASCII white space, with A to Z in lower case, and then the end of the text."""
-    return [*text.as_py().lower().split(), _END]
+def _tokens(texts: pa.Array) -> pa.ListArray:
+    """The words between ASCII white space, with A to Z in lower case, and then an empty token for the text's end."""
+    ended = pc.binary_join_element_wise(texts.cast(pa.string()), "", " ")
+    return pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(ended)))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def emptied(counts: Counter) -> pa.RecordBatch:
-        batch = pa.record_batch({"token": pa.array(list(counts), pa.binary()), "n": pa.array(counts.values(), "int64")})
-        counts.clear()
-        return batch
-
-    counts = Counter()
-    for batch in batches:
-        for text in batch["text"]:
-            counts.update(_tokens(text))
-            if len(counts) > _MAX_TOKENS_HELD:
-                yield emptied(counts)
-    yield emptied(counts)
+    for chunk in text_chunks(batches, _CHUNK_BYTES):
+        yield pa.record_batch(_tokens(chunk["text"]).flatten().value_counts().flatten(), names=["token", "n"])
 
 
 @dataclass(frozen=True)
@@ -59,7 +48,7 @@ class UnigramModel:
     @classmethod
     def fit(cls, docs: DataFrame, smoothing: float = 0.1, broadcast_bytes: int = MAX_BROADCAST_BYTES) -> "UnigramModel":
         """Count the tokens of every row, repeated rows included. A null or empty text is just its end."""
-        partial = keyed_bytes(docs).select("text").mapInArrow(_count_tokens, "token binary, n bigint")
+        partial = keyed_texts(docs).select("text").mapInArrow(_count_tokens, "token string, n bigint")
         counts = materialize(partial.groupBy("token").agg(F.sum("n").alias("n")), "token-counts")
         by_magnitude = counts.groupBy(F.length(F.bin("n")).alias("bits")).agg(
             F.sum("n").alias("n_tokens"),
@@ -77,21 +66,23 @@ class UnigramModel:
         frequent = context.broadcast(self.counts.where(F.col("n") >= self.frequent_from).toArrow())
 
         def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            weights = None
+            known, counts = (column.combine_chunks() for column in frequent.value.columns)
+            weights = np.append(np.log10(counts.to_numpy() + smoothing), 0)
             for chunk in text_chunks(batches, _CHUNK_BYTES):
-                if weights is None:
-                    tokens, counts = (column.to_numpy().tolist() for column in frequent.value.columns)
-                    weights = {token: math.log10(n + smoothing) for token, n in zip(tokens, counts)}
-                sizes, sums, rare = [], [], []
-                for tokens in map(_tokens, chunk["text"]):
-                    sizes.append(len(tokens))
-                    sums.append(sum(map(weights.get, tokens, repeat(0.0))))
-                    rare.append(list(filterfalse(weights.__contains__, tokens)))
-                rare = pa.array(rare, pa.list_(pa.binary()))
-                yield pa.record_batch({DOC_KEY: chunk[DOC_KEY], "n_tokens": sizes, "frequent_sum": sums, "rare": rare})
-
-        schema = f"{DOC_KEY_FIELD}, n_tokens bigint, frequent_sum double, rare array<binary>"
-        return keyed_bytes(docs).mapInArrow(look_up, schema)
+                tokens = _tokens(chunk["text"])
+                bounds, numbers = tokens.offsets.to_numpy(), pc.index_in(tokens.values, known).fill_null(-1).to_numpy()
+                rare = np.flatnonzero(numbers < 0)
+                yield pa.record_batch(
+                    {
+                        DOC_KEY: chunk[DOC_KEY],
+                        "n_tokens": np.diff(bounds).astype(np.int64),
+                        "frequent_sum": np.add.reduceat(weights[numbers], bounds[:-1]),
+                        "rare": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), tokens.values.take(rare)),
+                    }
+                )
+
+        schema = f"{DOC_KEY_FIELD}, n_tokens bigint, frequent_sum double, rare array<string>"
+        return keyed_texts(docs).mapInArrow(look_up, schema)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_key``, ``n_tokens``, ``n_known`` of them, and their ``log10_probability``.
