@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from staygauge.llm import decontamination, mixing, quality, queries, sharding, simhash
 from staygauge.plans.inputs import load_table
-from staygauge.sources.workspace import output_folder
+from staygauge.sources.workspace import output_folder, short_lived_scratch
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,6 +55,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = output_folder(spark, "corpus_pipeline")
     docs = queries.documents(spark, sf_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with short_lived_scratch(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -5,6 +5,7 @@ all domains in proportion. The rates are fitted by projected gradient descent on
 expected token totals and their targets. Each step is one aggregation, and only a number per domain is collected.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,6 +18,8 @@ from staygauge.llm.corpus import DOC_KEY, ROW, keyed_rows
 from staygauge.llm.domain_classifier import DomainClassifier, word_features
 from staygauge.sources.workspace import materialize
 
+logger = logging.getLogger(__name__)
+
 _STEPS_BETWEEN_SAVES = 12
 
 
@@ -98,7 +101,7 @@ def _plan(rated: DataFrame, domains: Sequence[str], seed: int) -> DataFrame:
         DOC_KEY,
         f"{DOC_KEY}.doc_id",
         "n_tokens",
-        F.map_from_arrays(names, "posteriors").alias("posteriors"),
+        F.arrays_zip(names.alias("domain"), F.col("posteriors").alias("share")).alias("posteriors"),
         F.get(names, F.array_position("posteriors", F.array_max("posteriors")).cast("int") - 1).alias("domain"),
         rate.alias("rate"),
         (F.floor(rate) + (luck < rate % 1).cast("int")).cast("int").alias("copies"),
@@ -124,7 +127,10 @@ def plan_mixture(
     features = word_features(docs)
     classifier = DomainClassifier.fit(features, labelled)
     domains, members = classifier.domains, materialize(classifier.predict(features), "posteriors")
+    if unlabelled := [domain for domain, weight in weights.items() if weight and domain not in domains]:
+        logger.warning("No document is labelled %s, so the mixture has none of that", " or ".join(unlabelled))
     supply = _expected_tokens(members, F.lit(1.0), len(domains))
     targets = _target_tokens(np.array([weights.get(domain, 0.0) for domain in domains]), supply, options)
     rated, expected = fit_rates(members, supply, targets, options)
-    return Mixture(_plan(rated, domains, options.seed), *(dict(zip(domains, x.tolist())) for x in (targets, expected)))
+    by_domain = (dict(zip(domains, tokens.tolist())) for tokens in (targets, expected))
+    return Mixture(_plan(rated, domains, options.seed), *by_domain)

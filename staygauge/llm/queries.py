@@ -171,7 +171,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document quotes or paraphrases items of ``benchmark``, which ones, and how closely."""
-    return decontamination.find_contamination(documents(spark, data_dir), load_table(spark, data_dir, "benchmark"))
+    verdicts = decontamination.find_contamination(documents(spark, data_dir), load_table(spark, data_dir, "benchmark"))
+    return verdicts.withColumn("item_ids", F.array_join(F.col("item_ids").cast("array<string>"), ","))
 
 
 def labelled_domains(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ def test_query_meets_its_target_weights_and_knows_unlabelled_languages(spark, da
     plan = queries.mixing_rates(spark, data_dir)
     totals = Counter()
     for row in plan.collect():
-        totals.update({domain: row.rate * row.n_tokens * share for domain, share in row.posteriors.items()})
+        totals.update({domain: row.rate * row.n_tokens * share for domain, share in row.posteriors})
     shares = {domain: totals[domain] / totals.total() for domain in queries.TARGET_WEIGHTS}
     assert shares == pytest.approx(queries.TARGET_WEIGHTS, abs=0.02)
 
