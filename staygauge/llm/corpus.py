@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge.functions.expressions import constant_array
-from staygauge.operators.partitioning import shuffle_width
+from staygauge.operators.partitioning import estimated_bytes, shuffle_width
 
 DOC_KEY = "doc_key"
 DOC_KEY_FIELD = f"{DOC_KEY} struct<doc_id: bigint, text_hash: bigint>"
@@ -44,10 +44,14 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
 def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join a lookup of any size, with one row per ``key``, to rows of which a single key may hold most.
 
-    Rows get a salt from ``spread_by``. The lookup is first joined to the distinct pairs of key and salt, of which
-    no key has more than there are tasks, and the rows then meet it on both.
+    A lookup within the session's broadcast limit needs no shuffle. Beyond it, rows get a salt from ``spread_by``.
+    The lookup is first joined to the distinct pairs of key and salt, of which no key has more than there are tasks,
+    and the rows then meet it on both.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(rows.sparkSession))))
+    spark = rows.sparkSession
+    if estimated_bytes(lookup) <= spark._jconf.autoBroadcastJoinThreshold():
+        return rows.join(lookup, key, "left")
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(spark))))
     per_salt = salted.select(key, "_salt").distinct().join(lookup, key)
     return salted.join(per_salt, [key, "_salt"], "left").drop("_salt")
 

@@ -9,12 +9,15 @@ import xxhash
 
 from staygauge.llm import queries
 from staygauge.llm.components import connected_components
+from staygauge.llm.corpus import salted_join
 from staygauge.llm.hamming_balls import MAX_VARIANTS_PER_PREFIX, hamming_links
 from staygauge.llm.simhash import drop_near_duplicates
+from staygauge.session import temporary_settings
 from staygauge.sources.tables import small_table
 from tests.llm.samples import ODD_ROWS, corpus, data_folder, prose, supplied_rows, tally
 
 TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def fingerprint_by_hand(text: str) -> int:
@@ -46,7 +49,8 @@ def test_groups_equal_those_of_all_pairs(spark, data_dir, tmp_path):
     for doc_id, value in sorted((row[0], value) for row, value in zip(rows, prints) if row[0] is not None):
         smallest.setdefault(label[value], doc_id)
     expected = Counter((row[0], f"{value:016x}", smallest.get(label[value])) for row, value in zip(rows, prints))
-    result = queries.simhash_groups(spark, data_folder(spark, tmp_path, rows))
+    with temporary_settings(spark, NO_BROADCASTS):
+        result = queries.simhash_groups(spark, data_folder(spark, tmp_path, rows))
     assert near and tally(result, "doc_id", "fingerprint", "component_id") == expected
 
 
@@ -69,6 +73,16 @@ def test_a_long_chain_and_a_large_star_are_one_component_each(spark):
     assert len({row.label for row in labels}) == 2
 
 
+def test_a_key_with_most_rows_is_joined_by_many_tasks(spark):
+    rows = spark.range(4000).selectExpr("id", "if(id < 3900, 0, id) AS key")
+    fixed_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": 16}
+    with temporary_settings(spark, NO_BROADCASTS | fixed_tasks):
+        joined = salted_join(rows, spark.range(3950).selectExpr("id AS key", "-id AS found"), "key", "id")
+        tasks = tally(joined.selectExpr("spark_partition_id() AS task", "found IS NULL AS lost"), "task", "lost")
+    assert (tasks.total(), sum(n for (_, lost), n in tasks.items() if lost)) == (4000, 50)
+    assert max(tasks.values()) < 4000 / 3
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     text = prose(1, 3000)
     copies = [(None, text), *((doc_id, f"{text} end{doc_id % 7}") for doc_id in range(10, 40))]
