@@ -252,10 +252,10 @@ def test_classifiers_beat_the_majority_and_say_so_in_their_metrics(spark, data_d
 
 
 def test_only_the_best_forest_meets_the_test_rows(spark, data_dir):
-    best, *others = frame(tuning.tune_forest_regressor(spark, data_dir), "cv_rmse").itertuples()
+    best, *others = frame(tuning.tune_forest_regressor(spark, data_dir, trials=2), "cv_rmse").itertuples()
     assert best.is_best and best.test_rmse <= 0.97 * best.dummy_rmse
     assert others and all(np.isnan(other.test_rmse) for other in others)
-    *others, best = frame(tuning.tune_forest_classifier(spark, data_dir), "cv_auc").itertuples()
+    *others, best = frame(tuning.tune_forest_classifier(spark, data_dir, trials=2), "cv_auc").itertuples()
     assert best.is_best and min(best.cv_auc, best.test_auc) >= 0.65
     assert others and all(np.isnan(other.test_auc) for other in others)
 
