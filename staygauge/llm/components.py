@@ -5,7 +5,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staygauge.llm.corpus import salted_join
+from staygauge.llm.corpus import in_few_files, salted_join
+from staygauge.operators.partitioning import estimated_bytes
 from staygauge.sources.workspace import materialize
 
 # Groups of copies collapse fastest onto their smallest node. Long chains don't, so later passes rank nodes by a
@@ -28,13 +29,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     merges = []
     links = materialize(links.select("left", "right"), "links")
     for number in count():
+        n_bytes = estimated_bytes(links)
         ends = links.toDF("node", "other").union(links.select("right", "left"))
         choices = ends.select("node", F.explode(F.array("node", "other")).alias("choice"))
         rank = F.col("choice") if number < _PASSES_IN_NATURAL_ORDER else F.xxhash64("choice", F.lit(number))
-        merges.append(materialize(choices.groupBy("node").agg(F.min_by("choice", rank).alias("label")), "merges"))
+        firsts = choices.groupBy("node").agg(F.min_by("choice", rank).alias("label"))
+        merges.append(materialize(in_few_files(firsts, n_bytes), "merges"))
         merged = _relabel(_relabel(links, "left", merges[-1], "right").distinct(), "right", merges[-1], "left")
         remaining = merged.where("left != right").select(F.least("left", "right"), F.greatest("left", "right"))
-        links = materialize(remaining.toDF("left", "right").distinct(), "links")
+        links = materialize(in_few_files(remaining.toDF("left", "right").distinct(), n_bytes), "links")
         if links.isEmpty():
             break
 

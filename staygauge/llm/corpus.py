@@ -12,6 +12,8 @@ DOC_KEY = "doc_key"
 DOC_KEY_FIELD = f"{DOC_KEY} struct<doc_id: bigint, text_hash: bigint>"
 ROW = "row"
 
+_FILE_BYTES = 8 << 20
+
 
 def whole_text() -> Column:
     """The text, with null read as empty."""
@@ -56,6 +58,11 @@ def salted_join(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) ->
     return salted.join(per_salt, [key, "_salt"], "left").drop("_salt")
 
 
+def in_few_files(rows: DataFrame, n_bytes: int) -> DataFrame:
+    """Narrow rows of about ``n_bytes``, dealt so that storing them doesn't leave a tiny file per shuffle partition."""
+    return rows.repartition(n_bytes // _FILE_BYTES + 2)
+
+
 def constant_table(spark: SparkSession, records: Iterable[Mapping[str, object]], fields: str) -> DataFrame:
     """A few records as a table that is a constant of the plan. ``fields`` reads like ``"a: int, b: string"``."""
     return spark.range(1, numPartitions=1).select(F.inline(constant_array(records, f"struct<{fields}>")))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staygauge.llm.components import connected_components
-from staygauge.llm.corpus import DOC_KEY, DOC_KEY_FIELD, ROW, keyed_bytes, keyed_rows, salted_join
+from staygauge.llm.corpus import DOC_KEY, DOC_KEY_FIELD, ROW, in_few_files, keyed_bytes, keyed_rows, salted_join
 from staygauge.llm.hamming_balls import hamming_links
-from staygauge.operators.partitioning import shuffle_width
+from staygauge.operators.partitioning import estimated_bytes
 from staygauge.sources.workspace import materialize
 
 HASH_SEED = 42
@@ -44,8 +44,9 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     if shingle_words < 1 or max_distance < 0:
         raise ValueError("A shingle needs at least one word, and a distance can't be negative")
     prints = _fingerprinted(docs, shingle_words)
-    distinct = prints.select("fingerprint").distinct().repartition(shuffle_width(docs.sparkSession), "fingerprint")
-    labels = connected_components(hamming_links(materialize(distinct, "distinct-fingerprints"), max_distance))
+    n_bytes = estimated_bytes(prints)
+    distinct = materialize(in_few_files(prints.select("fingerprint").distinct(), n_bytes), "distinct-fingerprints")
+    labels = connected_components(in_few_files(hamming_links(distinct, max_distance), n_bytes))
     labelled = salted_join(prints, labels.toDF("fingerprint", "label"), "fingerprint", DOC_KEY)
     return materialize(labelled.withColumn("label", F.coalesce("label", "fingerprint")), "groups")
 
