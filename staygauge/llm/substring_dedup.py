@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.llm import batches as arrays
-from staygauge.llm.corpus import whole_text
+from staygauge.llm.corpus import in_few_files, whole_text
 from staygauge.llm.pieces import WORD_BYTES, Pieces, cut_pieces, word_offsets, words_at_every_byte
 from staygauge.llm.suffix_array import suffix_arrays
 from staygauge.operators.lookup import fix_lookup
@@ -31,6 +31,8 @@ from staygauge.sources.workspace import materialize
 _LAST_RANK = (1 << 63) - 1
 _SPARK_HASH_SEED = 42
 _TEXT_BYTES_PER_BUCKET = 8 << 20
+# Tables of starts and owners take about this share of the texts' bytes.
+_NARROW_SHARE = 0.1
 _ROUTED_BYTES = 1 << 20
 _CUT_BYTES = 256 << 10
 _SORTED_BYTES = 256 << 10
@@ -54,8 +56,12 @@ class SubstringOptions:
     max_block_pieces: int = 64
 
 
-def _store(rows: DataFrame, label: str) -> DataFrame:
-    """Store the rows, and have Spark release the shuffle files behind them at once instead of at some later time."""
+def _store(rows: DataFrame, label: str, text_bytes: int | None = None) -> DataFrame:
+    """Store the rows, and have Spark release the shuffle files behind them at once instead of at some later time.
+
+    ``text_bytes``, the size of the corpus, is given for narrow tables, and decides their number of files.
+    """
+    rows = rows if text_bytes is None else in_few_files(rows, int(_NARROW_SHARE * text_bytes))
     with temporary_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialize(rows, label)
 
@@ -92,9 +98,8 @@ def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
     return pa.table({"rank": ranks[shared[cuts[:-1]]], "starts": pa.ListArray.from_arrays(cuts, starts[shared])})
 
 
-def _shared_starts(texts: DataFrame, window_bytes: int) -> DataFrame:
+def _shared_starts(texts: DataFrame, n_bytes: int, window_bytes: int) -> DataFrame:
     """``rank`` and ``starts`` of every piece that may repeat something. Colliding hashes only add to these."""
-    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_buckets = max(4 * shuffle_width(texts.sparkSession), n_bytes // _TEXT_BYTES_PER_BUCKET) | 1
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,7 +109,7 @@ def _shared_starts(texts: DataFrame, window_bytes: int) -> DataFrame:
     routed = texts.select("rank", "text").mapInArrow(route, schema)
     shared = routed.groupBy("bucket").applyInArrow(_shared_in_bucket, "rank bigint, starts array<int>")
     starts = F.sort_array(F.flatten(F.collect_list("starts")))
-    return _store(shared.repartition("rank").groupBy("rank").agg(starts.alias("starts")), "shared-starts")
+    return _store(shared.repartition("rank").groupBy("rank").agg(starts.alias("starts")), "shared-starts", n_bytes)
 
 
 def _shared_pieces(chunk: pa.RecordBatch, window_bytes: int) -> tuple[np.ndarray, np.ndarray, Pieces]:
@@ -185,18 +190,21 @@ def _owners_by_window(pieces: DataFrame, window_bytes: int) -> DataFrame:
     return owned.groupBy("rank", "piece_hash").agg(F.bit_or(F.expr("shiftleft(1L, offset)")).alias("windows"))
 
 
-def _ownership(pieces: DataFrame, options: SubstringOptions) -> DataFrame:
+def _ownership(pieces: DataFrame, n_bytes: int, options: SubstringOptions) -> DataFrame:
     """For each ``rank``, the pieces in which it owns windows, and a bit mask of those."""
-    sizes = pieces.groupBy("anchor").count()
-    crowded = fix_lookup(_store(sizes.where(F.col("count") > options.max_block_pieces).select("anchor"), "crowded"))
+    crowded = pieces.groupBy("anchor").count().where(F.col("count") > options.max_block_pieces).select("anchor")
+    crowded = fix_lookup(_store(crowded, "crowded", n_bytes))
     hashed = pieces.withColumn("piece_hash", F.xxhash64("piece"))
-    owners = _owners_by_suffix_array(hashed.join(crowded, "anchor", "anti"), options.window_bytes)
-    more_owners = _store(_owners_by_window(hashed.join(crowded, "anchor", "semi"), options.window_bytes), "owners")
+    in_blocks = _owners_by_suffix_array(hashed.join(crowded, "anchor", "anti"), options.window_bytes)
+    in_crowds = _owners_by_window(hashed.join(crowded, "anchor", "semi"), options.window_bytes)
+    owners = in_blocks.unionByName(_store(in_crowds, "owners", n_bytes))
     owned = F.collect_list(F.struct("piece_hash", "windows")).alias("owned")
-    return _store(owners.unionByName(more_owners).repartition("rank").groupBy("rank").agg(owned), "ownership")
+    return _store(owners.repartition("rank").groupBy("rank").agg(owned), "ownership", n_bytes)
 
 
-def _foreign_spans(chunk: pa.RecordBatch, content: np.ndarray, pieces: Pieces, window_bytes: int):
+def _foreign_spans(
+    chunk: pa.RecordBatch, content: np.ndarray, pieces: Pieces, window_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of what each piece loses. Its windows overlap, so its first and last foreign one decide."""
     owned = chunk["owned"].flatten()
     keys = zip(chunk["owned"].value_parent_indices().tolist(), owned.field("piece_hash").view(pa.uint64()).tolist())
@@ -248,9 +256,10 @@ def remove_repeated_substrings(docs: DataFrame, options: SubstringOptions = Subs
     doc_id = F.col("doc_id").cast("bigint")
     rank = F.coalesce(doc_id, F.lit(_LAST_RANK))
     texts = docs.select(doc_id.alias("doc_id"), rank.alias("rank"), whole_text().cast("binary").alias("text"))
-    starts = _shared_starts(texts, options.window_bytes)
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    starts = _shared_starts(texts, n_bytes, options.window_bytes)
     waves = [_distinct_pieces(texts.join(starts, "rank"), options, wave) for wave in range(options.waves)]
-    ownership = _ownership(reduce(DataFrame.unionByName, waves), options)
+    ownership = _ownership(reduce(DataFrame.unionByName, waves), n_bytes, options)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_remove_foreign(chunk, options.window_bytes) for chunk in arrays.text_chunks(batches, _CUT_BYTES))
