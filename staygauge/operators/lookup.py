@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.functions.expressions import quoted
 from staygauge.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 50_000
@@ -38,6 +39,9 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 def join_known(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left ``join_lookup`` in which a null key matches nothing. Such rows are spread over all tasks."""
     has_null_key = F.array_contains(F.array(*map(F.isnull, keys)), True)
-    salt = F.when(has_null_key, F.xxhash64("*"))
-    salted = (table.withColumn("_null_salt", salt) for table in (rows, lookup.dropna(subset=list(keys))))
-    return join_lookup(*salted, [*keys, "_null_salt"]).drop("_null_salt")
+
+    def salted(table: DataFrame) -> DataFrame:
+        hashable = (quoted(name) for name, kind in table.dtypes if "map<" not in kind)
+        return table.withColumn("_null_salt", F.when(has_null_key, F.xxhash64(*hashable)))
+
+    return join_lookup(salted(rows), salted(lookup.dropna(subset=list(keys))), [*keys, "_null_salt"]).drop("_null_salt")

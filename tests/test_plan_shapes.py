@@ -12,7 +12,7 @@ from staygauge.plans import cleaning, enrichment, evaluation, exploration, featu
 from staygauge.plans.inputs import raw_listings
 from staygauge.session import temporary_settings
 from staygauge.sources import storage, workspace
-from tests.support import executed_plan
+from tests.support import executed_plan, frame
 
 
 @pytest.fixture
@@ -66,6 +66,15 @@ def test_every_window_runs_within_a_block_or_over_block_totals(spark, odd_dir, f
     assert not re.search("CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_rows_with_a_null_key_match_nothing_and_share_no_task(spark):
+    rows = spark.range(2000).selectExpr("id", "if(id < 5, id, null) AS key", "map(id, id) AS tags")
+    known = spark.range(3).selectExpr("nullif(id, 0) AS key", "true AS found")
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}):
+        joined = frame(lookup.join_known(rows, known, ["key"]).selectExpr("id", "found", "spark_partition_id() task"))
+    assert (len(joined), sorted(joined.dropna().id)) == (2000, [1, 2])
+    assert joined.task.value_counts().max() < 700
+
+
 def test_only_the_needed_columns_are_read(spark, odd_dir, final_plan):
     plan = final_plan(exploration.city_rating_stats(spark, odd_dir))
     assert set(re.findall(r"ReadSchema: struct<(.*?)>", plan)) == {"city:string,review_scores_rating:double"}
