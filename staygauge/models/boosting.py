@@ -18,12 +18,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staygauge.concurrency import map_concurrently
-from staygauge.models import tree_nodes
 from staygauge.models.base import Learner, Predictor
 from staygauge.models.binning import Binning, as_shares
 from staygauge.models.search import Choice, Interval, whole_numbers
 from staygauge.models.training_set import TrainingSet
-from staygauge.models.tree_nodes import LABEL_STEPS, NODE
+from staygauge.models.tree_nodes import LABEL_STEPS, NODE, descend, mix, uniform
 from staygauge.operators.array_sums import as_matrix, sum_over_partitions
 from staygauge.operators.encoding import Encoding
 from staygauge.operators.partitioning import iterating_tasks
@@ -32,14 +31,14 @@ from staygauge.sources.workspace import checkpointed
 
 # A block is a batch of one model's rows, packed column by column.
 _BLOCK_SCHEMA = "model bigint, keys binary, labels binary, scores binary, cells binary"
-_TREES_PER_CHECKPOINT = 20
+_TREES_PER_CHECKPOINT = 10
 _HISTOGRAM_CELLS_PER_PASS = 1 << 23
 _ROWS, _RESIDUALS, _CURVATURE = range(3)
 
 
 def _add_trees(scores: np.ndarray, trees: Sequence[np.ndarray], cells: np.ndarray) -> np.ndarray:
     rows, roots = np.arange(len(cells)), np.zeros(len(cells), np.int64)
-    return sum((tree["value"][tree_nodes.descend(tree, cells, rows, roots)] for tree in trees), scores)
+    return sum((tree["value"][descend(tree, cells, rows, roots)] for tree in trees), scores)
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:
@@ -96,10 +95,10 @@ class _Stage:
     def histograms(self, block: dict, nodes: np.ndarray) -> np.ndarray:
         """The rows, summed residuals and summed curvatures at each of the nodes, bin by bin."""
         keys, labels, scores, cells = _unpack(block)
-        rows = np.flatnonzero(tree_nodes.uniform(tree_nodes.mix(self.tree_key, keys)) < self.row_share)
+        rows = np.flatnonzero(uniform(mix(self.tree_key, keys)) < self.row_share)
         slots = np.full(len(self.tree), -1)
         slots[nodes] = np.arange(len(nodes))
-        slot = slots[tree_nodes.descend(self.tree, cells, rows, np.zeros_like(rows))]
+        slot = slots[descend(self.tree, cells, rows, np.zeros_like(rows))]
         rows, slot = rows[slot >= 0], slot[slot >= 0]
 
         cells, n_bins = cells[rows], self.first_bins[-1]
@@ -266,7 +265,7 @@ class GradientBoosting(Learner):
         blocks = checkpointed(packed.repartition(n_tasks))
 
         grown = []
-        for tree_key in tree_nodes.mix(np.array([seed]), np.arange(self.n_trees))[:, None]:
+        for tree_key in mix(np.array([seed]), np.arange(self.n_trees))[:, None]:
             if len(stages[0].recent) == _TREES_PER_CHECKPOINT:
                 blocks, stages = _with_recent_trees(blocks, stages), [replace(stage, recent=()) for stage in stages]
             grown.append(self._grow(blocks, n_tasks, [replace(stage, tree_key=tree_key) for stage in stages], binnings))

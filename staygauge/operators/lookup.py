@@ -6,22 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.functions.expressions import quoted
+from staygauge.operators.partitioning import estimated_bytes
 from staygauge.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 16 << 20
 
+_CHEAP_LOOKUP_BYTES = 64 << 20
+
 
 def fix_lookup(lookup: DataFrame) -> DataFrame:
     """Compute a lookup table now, so that its true size is known before the large side is shuffled.
 
-    It is stored once. Within the limits above it comes back marked for broadcast; beyond them, Spark chooses the
-    join from the size of the files.
+    Within the limits above it comes back marked for broadcast. Beyond them it is written to scratch, and Spark
+    chooses the join from the size of the files. A lookup from much data is stored first, so it is computed only once.
     """
-    stored = materialize(lookup, "lookup")
-    head = stored.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    is_costly = estimated_bytes(lookup) > _CHEAP_LOOKUP_BYTES
+    lookup = materialize(lookup, "lookup") if is_costly else lookup
+    head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS or head.nbytes > MAX_BROADCAST_BYTES:
-        return stored
+        return lookup if is_costly else materialize(lookup, "lookup")
     return F.broadcast(lookup.sparkSession.createDataFrame(head, lookup.schema))
 
 
