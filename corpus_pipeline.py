@@ -8,6 +8,7 @@ whatever further columns the documents have, under any name.
 from pyspark.sql import DataFrame, SparkSession
 
 from staygauge.llm import decontamination, mixing, quality, queries, sharding, simhash
+from staygauge.llm.corpus import use_small_batches
 from staygauge.plans.inputs import load_table
 from staygauge.sources.workspace import output_folder, short_lived_scratch
 
@@ -19,11 +20,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: the smallest id, a null id only if there is no other, a repeated row once."""
+    use_small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote or paraphrase a benchmark item. Null texts stay, and repeated rows fare alike."""
+    use_small_batches(spark)
     return decontamination.drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
@@ -32,6 +35,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without a word go, and repeated rows stay or go together.
     """
+    use_small_batches(spark)
     labelled = queries.labelled_domains(docs, load_table(spark, sf_dir, "labels"))
     return mixing.plan_mixture(docs, labelled, queries.TARGET_WEIGHTS, mixing.MixingOptions(max_rate=1)).apply(docs)
 

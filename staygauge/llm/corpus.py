@@ -13,6 +13,13 @@ DOC_KEY_FIELD = f"{DOC_KEY} struct<doc_id: bigint, text_hash: bigint>"
 ROW = "row"
 
 _FILE_BYTES = 8 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, send texts to Python in small batches: each is held several times over."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
 
 
 def whole_text() -> Column:

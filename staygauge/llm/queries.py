@@ -17,7 +17,7 @@ from staygauge.llm import (
     substring_dedup,
 )
 from staygauge.llm.context_mixing import ContextMixingModel
-from staygauge.llm.corpus import DOC_KEY, whole_text
+from staygauge.llm.corpus import DOC_KEY, use_small_batches, whole_text
 from staygauge.llm.license_templates import DEFAULT_TEMPLATES
 from staygauge.llm.personal_labelers import SHAPES
 from staygauge.llm.unigram import UnigramModel
@@ -30,14 +30,9 @@ N_SHARDS = 16
 # Shares of the mixture's tokens. Toxic and low-quality text are domains too, and get none.
 TARGET_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
 
-# A batch is held several times over, outside the JVM's heap and in the Python worker.
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's documents. Unless the session says otherwise, their texts reach Python tasks in small batches."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "8m")
+    use_small_batches(spark)
     return use_every_core(load_table(spark, data_dir, "documents"), "doc_id")
 
 
