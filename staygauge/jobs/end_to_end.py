@@ -48,7 +48,7 @@ def run_stages(
     options: TrainingOptions = TrainingOptions(),
     problem: RatingRegression = RatingRegression(),
 ) -> None:
-    """Run the chosen stages in their natural order, each replacing its earlier outputs.
+    """Run the chosen stages in their natural order. A stage whose outputs exist already is refused.
 
     A stage reads only what earlier ones wrote, so a stopped run goes on by choosing the remaining stages.
     """

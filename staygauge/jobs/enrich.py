@@ -204,7 +204,8 @@ def enrich(
     A run has ``run_id``, ``source_file``, ``model_name``, ``start_row``, ``max_rows`` and ``max_cost``. The folder
     receives the progress, ``scores.csv`` and ``report.json``. Calling again with the same folder goes on where
     the job stopped, also after a budget has been raised. A changed stretch gives exactly that stretch, reusing what
-    is stored of it; a run whose model or input has changed is refused.
+    is stored of it; a run whose model or input has changed is refused. Earlier results stay: later calls write their
+    whole result as ``scores-2.csv`` and ``report-2.json``, and so on, and each report names its ``scores_path``.
     """
     listings, runs, prices = (read_table(spark, table) for table in (listings, runs, prices))
     if options.sample_size is not None:
@@ -230,10 +231,10 @@ def enrich(
     scores = spend.where("outcome = 'kept'").select(
         *waves.PLACE, "listing_id", "parsed", *TEXT_SCORE_NAMES, spending.dollars("micro_spent").alias("running_cost")
     )
-    report, _ = run_concurrently(
-        spark, lambda: _report(answers, scores), lambda: write_table(scores, f"{folder}/scores.csv")
-    )
-    storage.write_json(spark, f"{folder}/report.json", report)
+    scores_path, report_path = storage.next_edition(spark, folder, "scores.csv", "report.json")
+    report, _ = run_concurrently(spark, lambda: _report(answers, scores), lambda: write_table(scores, scores_path))
+    report["scores_path"] = scores_path
+    storage.write_json(spark, report_path, report)
     logger.info("Enrichment: %s", report)
     return EnrichmentResult(estimates, options, spend, scores, report)
 

@@ -80,6 +80,7 @@ def preprocess_table(
     strict: bool = False,
 ) -> Preprocessed:
     """Clean loaded export rows. Unreadable prices and percentages are reported or, if ``strict``, refused."""
+    storage.require_unused(spark, output, summary_path)
     result = _process(read_table(spark, listings), output, options, strict)
     storage.write_json(spark, summary_path, result.summary)
     return result
@@ -120,6 +121,7 @@ def preprocess_files(
     are left out, and written to ``quarantine_path`` if there is one. ``extra_columns`` are carried along as further
     features, and with ``keep_further`` so is every other column; otherwise those are reported as ignored.
     """
+    storage.require_unused(spark, output, summary_path)
     if isinstance(files, DataFrame):
         parsed = listing_csv.parse_files(files, extra_columns, keep_further)
     else:

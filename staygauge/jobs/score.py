@@ -152,7 +152,9 @@ def score_with_texts(
     """
     model, template = Model.load(spark, model_path), FeatureTemplate.load(spark, template_path)
     requests = _as_requests(read_table(spark, raw))
-    marked = join_lookup(requests, _estimate_text_costs(requests, f"{folder}/estimates.csv"), ["upload_id"])
+    storage.require_unused(spark, f"{folder}/results.csv")
+    (estimates_path,) = storage.next_edition(spark, folder, "estimates.csv")
+    marked = join_lookup(requests, _estimate_text_costs(requests, estimates_path), ["upload_id"])
     is_form = F.col("channel") == "form"
     sent = marked.where(F.when(is_form, uploads.has_text(requests)).otherwise(F.col("_file_has_text")))
     texts = (name for name in PROMPT_TEXTS if name in requests.columns)

@@ -1,8 +1,8 @@
-"""Writing tables."""
+"""Writing tables. No earlier output is ever replaced or removed."""
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from staygauge.concurrency import map_concurrently
 from staygauge.sources import storage
@@ -11,20 +11,18 @@ from staygauge.sources.tables import is_csv
 _CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def _check_replaceable(spark: SparkSession, path: str) -> None:
-    """Guard against a mistyped path: only a table that Spark wrote earlier may be replaced."""
-    foreign = [name for name in storage.list_names(spark, path) if not name.startswith(("part-", "_", "."))]
-    if foreign:
-        raise FileExistsError(f"{path} holds {foreign[0]!r}, which is no part of an earlier output table")
+def _new_table_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    storage.require_unused(rows.sparkSession, path)
+    # Spark's default mode would also refuse an empty folder.
+    return rows.write.mode("append")
 
 
 def write_table(rows: DataFrame, path: str) -> None:
-    """Write a folder of part files in place of an earlier table at that path.
+    """Write a folder of part files at a path that holds nothing yet.
 
     The path's ending picks the format: ``.csv`` with a header, ``.json`` with one object per line, else Parquet.
     """
-    _check_replaceable(rows.sparkSession, path)
-    writer = rows.write.mode("overwrite")
+    writer = _new_table_writer(rows, path)
     if is_csv(path):
         writer.options(**_CSV_OPTIONS, compression="gzip" if path.rstrip("/").endswith(".gz") else "none").csv(path)
     elif path.rstrip("/").lower().endswith(".json"):
@@ -40,6 +38,5 @@ def write_tables(spark: SparkSession, folder: str, tables: Mapping[str, Callable
 
 def write_and_reopen(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table and return it as stored, so that further steps don't compute it again."""
-    _check_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
+    _new_table_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

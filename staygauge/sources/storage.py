@@ -1,5 +1,6 @@
 """Small files and folder listings on any file system that the cluster's Hadoop configuration knows."""
 
+import itertools
 import json
 import math
 import uuid
@@ -52,6 +53,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def require_unused(spark: SparkSession, *paths: str) -> None:
+    """Refuse any path that is a file, or a folder with something in it."""
+    for path in paths:
+        if list_names(spark, path):
+            raise FileExistsError(f"{path} exists already; choose another output path, or remove it first")
+
+
+def next_edition(spark: SparkSession, folder: str, *names: str) -> list[str]:
+    """Paths for outputs that a job writes again into one folder: first ``a.csv``, then ``a-2.csv``, and so on."""
+    taken = set(list_names(spark, folder))
+    later = ([name.replace(".", f"-{number}.", 1) for name in names] for number in itertools.count(2))
+    return [f"{folder}/{name}" for name in next(filter(taken.isdisjoint, itertools.chain([names], later)))]
+
+
 def make_folder(spark: SparkSession, path: str, remove_on_exit: bool = False) -> None:
     """Create a folder. Only one that didn't exist before can be marked for removal when the application ends."""
     file_system, location = _locate(spark, path)
@@ -92,10 +107,11 @@ def _json_safe(value):
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    """Write one small JSON document, such as a summary or a model's metrics."""
+    """Write one small JSON document, such as a summary or a model's metrics, at a path that is still free."""
+    require_unused(spark, path)
     text = json.dumps(_json_safe(document), indent=2, ensure_ascii=False) + "\n"
     file_system, location = _locate_document(spark, path)
-    stream = file_system.create(location, True)
+    stream = file_system.create(location, False)
     try:
         stream.write(text.encode("utf-8"))
     finally:

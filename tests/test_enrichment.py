@@ -89,7 +89,9 @@ def test_a_live_run_stops_paying_at_its_budget_and_goes_on_when_that_is_raised(s
         [3, True, 2000, 0, 2],
     ]
     assert (result.report["n_calls"], result.report["n_failed"], result.report["total_cost"]) == (4, 1, 3)
-    assert _enrich(spark, tmp_path, extractor, max_cost=100).scores.count() == 11
+    raised = _enrich(spark, tmp_path, extractor, max_cost=100)
+    assert (raised.scores.count(), raised.report["scores_path"]) == (11, f"{tmp_path}/scores-2.csv")
+    assert [spark.read.csv(own.report["scores_path"], header=True).count() for own in (result, raised)] == [3, 11]
     assert set(Counter(asked.read_text().split()).values()) == {1}
 
 

@@ -148,15 +148,15 @@ def test_text_scores_and_clusters_extend_a_processed_table(spark, run, folder, t
 
 
 def test_test_ratings_and_storage_order_never_influence_a_prediction(spark, tmp_path):
-    def predictions(listings: pd.DataFrame) -> pd.DataFrame:
+    def predictions(listings: pd.DataFrame, name: str) -> pd.DataFrame:
         rows = spark.createDataFrame(pa.Table.from_pandas(listings, preserve_index=False))
         options = TrainingOptions(settings={"n_trees": 10}, folds=2)
-        result = train_model(spark, rows, f"{tmp_path}/model", f"{tmp_path}/metrics.json", options=options)
+        result = train_model(spark, rows, f"{tmp_path}/{name}", f"{tmp_path}/{name}.json", options=options)
         return frame(result.scored.drop(RATING), "row_id")
 
-    first = predictions(LISTINGS)
+    first = predictions(LISTINGS, "first")
     altered = LISTINGS.assign(**{RATING: np.where(first.data_split == "test", 1.0, LISTINGS[RATING])})
-    assert predictions(altered.sample(frac=1, random_state=0)).equals(first)
+    assert predictions(altered.sample(frac=1, random_state=0), "altered").equals(first)
 
 
 def test_a_sweep_ends_with_all_features(spark, tmp_path):

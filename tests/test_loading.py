@@ -25,6 +25,7 @@ from staygauge.sources import csv_files
 from staygauge.sources.csv_files import WHOLE_FILE_BYTES, CsvFiles
 from staygauge.sources.listing_csv import parse_files, parse_paths
 from staygauge.sources.sinks import write_table
+from staygauge.sources.storage import write_json
 from staygauge.sources.tables import read_csv, read_labelled, read_processed, small_table
 from tests.support import assert_same_rows, frame, read_document, run_sql
 
@@ -199,11 +200,14 @@ def test_rows_are_numbered_in_read_order_however_far_apart_the_file_ids_are(spar
 def test_further_columns_are_reported_or_kept(spark, tmp_path, caplog):
     header = f"id,{RATING},free (365.d),terms,Price,"
     files = [(1, "a", f"{header}\n1,4,10,7,1,x\n1,4,N/A,7,1,x"), (2, "b", f"{header}\n2,,3,strict,1,x")]
-    paths = (small_table(spark, files, FILES_SCHEMA), f"{tmp_path}/out", f"{tmp_path}/summary.json")
-    summary = preprocess_files(spark, *paths).summary
+
+    def paths(run: str) -> tuple:
+        return small_table(spark, files, FILES_SCHEMA), f"{tmp_path}/{run}", f"{tmp_path}/{run}.json"
+
+    summary = preprocess_files(spark, *paths("reported")).summary
     assert (summary["columns_ignored"], summary["final_rows"]) == (["Price", "free (365.d)", "terms"], 1)
     assert "free (365.d)" in caplog.text
-    kept = preprocess_files(spark, *paths, keep_further=True)
+    kept = preprocess_files(spark, *paths("kept"), keep_further=True)
     assert kept.summary["further_columns"] == {"free (365.d)": "numeric", "terms": "text"}
     assert {row[1:] for row in kept.table.collect()} == {(1, 10, "7", 4), (1, None, "7", 4)}
 
@@ -260,15 +264,19 @@ def test_without_a_readable_file_every_count_is_zero(spark, tmp_path):
 def test_csv_round_trip_keeps_text_and_digits(spark, tmp_path):
     rows = [(1, ' a,"b"\n\\ ', 0.1 + 0.2, 7.5, "x"), (2**62, None, None, None, "5")]
     path = f"{tmp_path}/table.csv"
-    write_table(spark.range(50), path)
     write_table(small_table(spark, rows, f"id bigint, city string, {RATING} double, own double, tag string"), path)
     assert sorted(map(tuple, read_processed(spark, path).collect())) == rows
     assert read_labelled(spark, path).select("row_id", "id").first().id == 1
 
 
-def test_only_earlier_tables_are_replaced(spark, tmp_path):
+def test_nothing_that_exists_is_replaced(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
-    for path in (tmp_path, tmp_path / "notes.txt"):
+    (tmp_path / "table").mkdir()
+    write_table(spark.range(50), f"{tmp_path}/table")
+    for path in (tmp_path, tmp_path / "notes.txt", tmp_path / "table"):
         with pytest.raises(FileExistsError):
             write_table(spark.range(1), str(path))
+        with pytest.raises(FileExistsError):
+            write_json(spark, str(path), {})
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 50
     assert (tmp_path / "notes.txt").read_text() == "keep me"
