@@ -1,20 +1,24 @@
 """Cutting texts into pieces such that equal byte windows always lie in pieces with the same anchor.
 
-A window's anchor is the substring with the smallest hash among its shorter substrings (its minimizer), which the
-window's own bytes decide. Neighbouring windows mostly share their anchor, and each such run is one piece.
+A window's anchor is the one of its shorter substrings whose first four bytes have the smallest hash (its minimizer),
+which the window's own bytes decide. Neighbouring windows mostly share their anchor, and each such run is one piece.
 """
 
 from typing import NamedTuple
 
 import numpy as np
 
-from staygauge.llm.batches import ranges, run_lengths, run_starts
+from staygauge.llm.batches import owners, ranges, run_lengths, run_starts
 
 MAX_WINDOWS_PER_PIECE = 27
 WORD_BYTES = 8
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_LOW_HALF = np.uint64(0xFFFFFFFF)
+_SHORT_MULTIPLIER = np.uint32(0x9E3779B1)
+# Anchors are chosen in stretches that fit into the processor's cache, and whose places fit into 16 bits.
+_PLACES = np.arange(1 << 16, dtype=np.uint32)
+_PLACE_MASK = _PLACES[-1]
+_CORE_STEP = 7
 
 
 class Pieces(NamedTuple):
@@ -39,14 +43,15 @@ def word_offsets(n_bytes: int) -> list[int]:
     return [*range(0, n_bytes - WORD_BYTES, WORD_BYTES), n_bytes - WORD_BYTES]
 
 
-def _substring_hashes(content: np.ndarray, n_bytes: int) -> np.ndarray:
-    words = words_at_every_byte(content) * _MULTIPLIER
-    words ^= words >> 29
-    hashes = np.zeros(len(content) - n_bytes + 1, np.uint64)
+def _substring_hashes(content: np.ndarray, starts: np.ndarray, n_bytes: int) -> np.ndarray:
+    if not len(starts):
+        return np.empty(0, np.int64)
+    words, hashes = words_at_every_byte(content), np.zeros(len(starts), np.uint64)
     for offset in word_offsets(n_bytes):
-        hashes += words[offset : offset + len(hashes)]
+        hashes += words[offset:][starts]
         hashes *= _MULTIPLIER
-    return hashes
+        hashes ^= hashes >> 29
+    return hashes.view(np.int64)
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -58,21 +63,70 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def cut_pieces(content: np.ndarray, bounds: np.ndarray, window_bytes: int) -> Pieces:
-    """The pieces of the texts between ``bounds``. Each window inside a text lies in exactly one of them."""
+def _anchor_bytes(window_bytes: int) -> int:
+    return max(WORD_BYTES, window_bytes - MAX_WINDOWS_PER_PIECE + 1)
+
+
+def _anchor_places(content: np.ndarray, window_bytes: int) -> np.ndarray:
+    """Where each window's anchor begins. Of tied places the first counts."""
+    n_windows, n_choices = len(content) - window_bytes + 1, window_bytes - _anchor_bytes(window_bytes) + 1
+    openings = np.ndarray(n_windows + n_choices - 1, np.uint32, content, strides=(1,))
+    places, step = np.empty(n_windows, np.int32), len(_PLACES) - n_choices + 1
+    for first in range(0, n_windows, step):
+        ranked = openings[first : first + len(_PLACES)] * _SHORT_MULTIPLIER
+        ranked &= ~_PLACE_MASK
+        ranked |= _PLACES[: len(ranked)]
+        chosen = _sliding_minimum(ranked, n_choices) & _PLACE_MASK
+        np.add(chosen.view(np.int32), first, out=places[first : first + step])
+    return places
+
+
+def cut_pieces(content: np.ndarray, bounds: np.ndarray, window_bytes: int, wanted: np.ndarray | None = None) -> Pieces:
+    """The pieces of the texts between ``bounds``. Each window inside a text lies in exactly one of them.
+
+    If ``wanted`` marks some bytes, only the pieces that begin at these are returned.
+    """
     if len(content) < window_bytes:
         return Pieces(*np.empty((4, 0), np.int64))
-    anchor_bytes = max(WORD_BYTES, window_bytes - MAX_WINDOWS_PER_PIECE + 1)
-    hashes = _substring_hashes(content, anchor_bytes)
-    ranked = hashes & ~_LOW_HALF
-    ranked |= np.arange(len(hashes), dtype=np.uint64)
-    anchor_at = (_sliding_minimum(ranked, window_bytes - anchor_bytes + 1) & _LOW_HALF).view(np.int64)
-
+    anchor_at = _anchor_places(content, window_bytes)
     overhangs = np.minimum(np.diff(bounds), window_bytes - 1)
     crossing = ranges(bounds[1:] - overhangs, overhangs)
     anchor_at[crossing[crossing < len(anchor_at)]] = -1
 
     starts = run_starts(anchor_at)
     lengths = run_lengths(starts, len(anchor_at)) + window_bytes - 1
-    text_numbers = np.searchsorted(bounds, starts, side="right") - 1
-    return Pieces(text_numbers, starts, lengths, hashes[anchor_at[starts]].view(np.int64)).where(anchor_at[starts] >= 0)
+    chosen = np.flatnonzero((anchor_at[starts] >= 0) & (wanted is None or wanted[starts]))
+    starts, lengths = starts[chosen], lengths[chosen]
+    anchors = _substring_hashes(content, anchor_at[starts].astype(np.int64), _anchor_bytes(window_bytes))
+    return Pieces(owners(np.searchsorted(starts, bounds)), starts, lengths, anchors)
+
+
+def piece_bytes(content: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """The pieces' bytes end to end."""
+    widest = int(pieces.length.max(initial=1))
+    rows = np.lib.stride_tricks.sliding_window_view(np.pad(content, (0, widest)), widest)[pieces.start]
+    return rows[np.tri(widest + 1, widest, -1, bool)[pieces.length]]
+
+
+def piece_hashes(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray, window_bytes: int) -> np.ndarray:
+    """A hash of each piece, whose first and last window together cover it."""
+    first, last = (_substring_hashes(content, at, window_bytes) for at in (starts, starts + lengths - window_bytes))
+    return (first + lengths) * _MULTIPLIER.view(np.int64) + last
+
+
+def may_share_windows(content: np.ndarray, bounds: np.ndarray, window_bytes: int) -> np.ndarray:
+    """For the pieces between ``bounds``: false only if none of the others can hold any of its windows.
+
+    Cores begin at every few bytes back from the anchor, and are just short enough for each window to hold one. Equal
+    windows have their anchor at the same place, and so hold equal cores.
+    """
+    n_choices = window_bytes - _anchor_bytes(window_bytes) + 1
+    step = min(_CORE_STEP, n_choices)
+    core_bytes = window_bytes - step + 1
+    starts = _anchor_places(content, window_bytes)[bounds[:-1], None] - np.arange(0, n_choices, step)
+    inside = (starts >= bounds[:-1, None]) & (starts + core_bytes <= bounds[1:, None])
+    cores = _substring_hashes(content, starts[inside], core_bytes)
+    _, kinds, counts = np.unique(cores, return_inverse=True, return_counts=True)
+    shared = np.zeros(inside.shape, bool)
+    shared[inside] = counts[kinds] > 1
+    return shared.any(axis=1)

@@ -5,7 +5,8 @@ No task could sort the suffixes of a whole corpus, and none has to: equal window
 
 1. Anchors are shuffled, without any text, to learn which of them occur twice. Other pieces can repeat nothing.
 2. The remaining pieces are cut out, and equal ones are merged into their earliest document's before the shuffle.
-3. Each anchor's pieces get a suffix array. Equal windows are neighbours in it, and the earliest document owns them.
+3. Those of an anchor's pieces that may share a window get a suffix array. Equal windows are neighbours in it, and the
+   earliest document owns them.
 4. Every document drops the bytes of those windows in its shared pieces that it doesn't own.
 """
 
@@ -15,13 +16,22 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.llm import batches as arrays
 from staygauge.llm.corpus import in_few_files, whole_text
-from staygauge.llm.pieces import WORD_BYTES, Pieces, cut_pieces, word_offsets, words_at_every_byte
+from staygauge.llm.pieces import (
+    WORD_BYTES,
+    Pieces,
+    cut_pieces,
+    may_share_windows,
+    piece_bytes,
+    piece_hashes,
+    word_offsets,
+    words_at_every_byte,
+)
 from staygauge.llm.suffix_array import suffix_arrays
 from staygauge.operators.lookup import fix_lookup
 from staygauge.operators.partitioning import shuffle_width
@@ -29,7 +39,6 @@ from staygauge.session import temporary_settings
 from staygauge.sources.workspace import materialize
 
 _LAST_RANK = (1 << 63) - 1
-_SPARK_HASH_SEED = 42
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 # Tables of starts and owners take about this share of the texts' bytes.
 _NARROW_SHARE = 0.1
@@ -66,24 +75,33 @@ def _store(rows: DataFrame, label: str, text_bytes: int | None = None) -> DataFr
         return materialize(rows, label)
 
 
+def _firsts_and_repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first place of each distinct value, and for every place whether its value occurs again."""
+    order = np.argsort(values)
+    runs = arrays.run_starts(values[order])
+    firsts, repeated = np.minimum.reduceat(order, runs), np.ones(len(values), bool)
+    repeated[firsts] = arrays.run_lengths(runs, len(values)) > 1
+    return firsts, repeated
+
+
 def _route_anchors(chunk: pa.RecordBatch, window_bytes: int, n_buckets: int) -> pa.RecordBatch:
     """The chunk's anchors, packed by bucket. A frequent anchor sends one entry per chunk to its own bucket."""
     content, bounds = arrays.flat_bytes(chunk["text"])
     pieces = cut_pieces(content, bounds, window_bytes)
-    _, firsts, kinds, counts = np.unique(pieces.anchor, return_index=True, return_inverse=True, return_counts=True)
-    ranks = chunk["rank"].to_numpy()[pieces.text_no]
-    buckets = ranks % n_buckets
+    firsts, repeated = _firsts_and_repeats(pieces.anchor)
+    ranks = chunk["rank"].to_numpy()
+    buckets = (ranks % n_buckets).astype(np.min_scalar_type(n_buckets))[pieces.text_no]
     buckets[firsts] = pieces.anchor[firsts] % n_buckets
     entries = {
         "check": pieces.anchor // n_buckets,
-        "rank": ranks,
+        "rank": ranks[pieces.text_no],
         "start": pieces.start - bounds[pieces.text_no],
-        "repeated": counts[kinds] > 1,
+        "repeated": repeated,
     }
     order = np.argsort(buckets, kind="stable")
     cuts = np.append(arrays.run_starts(buckets[order]), len(order))
     packed = {name: arrays.pack(entries[name][order].astype(kind), cuts) for name, kind in _ANCHOR_TYPES.items()}
-    return pa.record_batch({"bucket": buckets[order[cuts[:-1]]], **packed})
+    return pa.record_batch({"bucket": buckets[order[cuts[:-1]]].astype(np.int64), **packed})
 
 
 def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
@@ -91,8 +109,7 @@ def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
     checks, ranks, starts, repeated = (
         arrays.unpack(bucket[name].combine_chunks(), kind)[0] for name, kind in _ANCHOR_TYPES.items()
     )
-    _, kinds, counts = np.unique(checks, return_inverse=True, return_counts=True)
-    shared = np.flatnonzero(repeated | (counts[kinds] > 1))
+    shared = np.flatnonzero(repeated | _firsts_and_repeats(checks)[1])
     shared = shared[np.argsort(ranks[shared])]
     cuts = np.append(arrays.run_starts(ranks[shared]), len(shared)).astype(np.int32)
     return pa.table({"rank": ranks[shared[cuts[:-1]]], "starts": pa.ListArray.from_arrays(cuts, starts[shared])})
@@ -120,8 +137,7 @@ def _shared_pieces(chunk: pa.RecordBatch, window_bytes: int) -> tuple[np.ndarray
     wanted = np.zeros(len(content), bool)
     # Rows with the same id share their starts, some of which may lie beyond this text.
     wanted[starts[starts < bounds[text_numbers + 1]]] = True
-    pieces = cut_pieces(content, bounds, window_bytes)
-    return content, bounds, pieces.where(wanted[pieces.start])
+    return content, bounds, cut_pieces(content, bounds, window_bytes, wanted)
 
 
 def _distinct_pieces(marked: DataFrame, options: SubstringOptions, wave: int) -> DataFrame:
@@ -131,7 +147,7 @@ def _distinct_pieces(marked: DataFrame, options: SubstringOptions, wave: int) ->
         for chunk in arrays.text_chunks(batches, _CUT_BYTES):
             content, _, pieces = _shared_pieces(chunk, options.window_bytes)
             pieces = pieces.where(pieces.anchor % options.waves == wave)
-            texts = arrays.pack(content[arrays.ranges(pieces.start, pieces.length)], arrays.bounds_of(pieces.length))
+            texts = arrays.pack(piece_bytes(content, pieces), arrays.bounds_of(pieces.length))
             yield pa.record_batch({"anchor": pieces.anchor, "piece": texts, "rank": chunk["rank"].take(pieces.text_no)})
 
     pieces = marked.select("rank", "text", "starts").mapInArrow(cut, "anchor bigint, piece binary, rank bigint")
@@ -159,26 +175,44 @@ def _owned_windows(pieces: pa.RecordBatch, window_bytes: int) -> np.ndarray:
     return masks
 
 
+def _with_hashes(pieces: pa.RecordBatch, window_bytes: int) -> pa.RecordBatch:
+    content, bounds = arrays.flat_bytes(pieces["piece"])
+    hashes = piece_hashes(content, bounds[:-1], np.diff(bounds), window_bytes)
+    return pieces.append_column("piece_hash", pa.array(hashes))
+
+
+def _contested_rows(pieces: pa.RecordBatch, window_bytes: int) -> np.ndarray:
+    """The numbers of the pieces that may lose a window to another one with the same anchor."""
+    rows = np.flatnonzero(_firsts_and_repeats(pieces["anchor"].to_numpy())[1])
+    return rows[may_share_windows(*arrays.flat_bytes(pieces["piece"].take(rows)), window_bytes)] if len(rows) else rows
+
+
 def _owners_by_suffix_array(pieces: DataFrame, window_bytes: int) -> DataFrame:
     def sort_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(batches, "anchor", _SORTED_ROWS):
             lengths = np.diff(arrays.flat_bytes(batch["piece"])[1])
-            masks = (1 << (lengths - window_bytes + 1)) - 1
-            firsts = arrays.run_starts(batch["anchor"].to_numpy())
-            counts, sizes = arrays.run_lengths(firsts, len(batch)), np.add.reduceat(lengths, firsts)
-            # A piece that is alone with its anchor owns all its windows. Blocks of like size finish together.
-            blocks = np.flatnonzero(counts > 1)
-            blocks = blocks[np.argsort(sizes[blocks])]
+            # An uncontested piece owns all its windows.
+            masks, contested = (1 << (lengths - window_bytes + 1)) - 1, _contested_rows(batch, window_bytes)
+            firsts = arrays.run_starts(batch["anchor"].to_numpy()[contested])
+            counts, sizes = arrays.run_lengths(firsts, len(contested)), np.add.reduceat(lengths[contested], firsts)
+            # Blocks of like size finish together.
+            blocks = np.argsort(sizes)
             for chosen in arrays.weighted_slices(sizes[blocks], _SORTED_BYTES):
-                rows = arrays.ranges(firsts[blocks[chosen]], counts[blocks[chosen]])
+                rows = contested[arrays.ranges(firsts[blocks[chosen]], counts[blocks[chosen]])]
                 masks[rows] = _owned_windows(batch.take(rows), window_bytes)
-            yield batch.select(["rank", "piece_hash"]).append_column("windows", pa.array(masks)).filter(masks != 0)
+            owners = _with_hashes(batch, window_bytes).select(["rank", "piece_hash"])
+            yield owners.append_column("windows", pa.array(masks)).filter(masks != 0)
 
     return pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(sort_suffixes, _OWNED_SCHEMA)
 
 
 def _owners_by_window(pieces: DataFrame, window_bytes: int) -> DataFrame:
     """The same for anchors too common for one task: their pieces are dealt out window by window."""
+
+    def add_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_with_hashes(batch, window_bytes) for batch in filter(len, batches))
+
+    pieces = pieces.select("rank", "piece").mapInArrow(add_hashes, "rank bigint, piece binary, piece_hash bigint")
     offsets = F.explode(F.sequence(F.lit(0), F.length("piece") - window_bytes))
     windows = pieces.withColumn("offset", offsets).select(
         "rank", "piece_hash", "offset", F.substring("piece", F.col("offset") + 1, window_bytes).alias("window")
@@ -194,9 +228,8 @@ def _ownership(pieces: DataFrame, n_bytes: int, options: SubstringOptions) -> Da
     """For each ``rank``, the pieces in which it owns windows, and a bit mask of those."""
     crowded = pieces.groupBy("anchor").count().where(F.col("count") > options.max_block_pieces).select("anchor")
     crowded = fix_lookup(_store(crowded, "crowded", n_bytes))
-    hashed = pieces.withColumn("piece_hash", F.xxhash64("piece"))
-    in_blocks = _owners_by_suffix_array(hashed.join(crowded, "anchor", "anti"), options.window_bytes)
-    in_crowds = _owners_by_window(hashed.join(crowded, "anchor", "semi"), options.window_bytes)
+    in_blocks = _owners_by_suffix_array(pieces.join(crowded, "anchor", "anti"), options.window_bytes)
+    in_crowds = _owners_by_window(pieces.join(crowded, "anchor", "semi"), options.window_bytes)
     owners = in_blocks.unionByName(_store(in_crowds, "owners", n_bytes))
     owned = F.collect_list(F.struct("piece_hash", "windows")).alias("owned")
     return _store(owners.repartition("rank").groupBy("rank").agg(owned), "ownership", n_bytes)
@@ -207,14 +240,10 @@ def _foreign_spans(
 ) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of what each piece loses. Its windows overlap, so its first and last foreign one decide."""
     owned = chunk["owned"].flatten()
-    keys = zip(chunk["owned"].value_parent_indices().tolist(), owned.field("piece_hash").view(pa.uint64()).tolist())
-    masks = dict(zip(keys, owned.field("windows").tolist()))
-    text = content.tobytes()
-    own = [
-        masks.get((text_no, xxhash.xxh64_intdigest(text[start : start + length], _SPARK_HASH_SEED)), 0)
-        for text_no, start, length in zip(pieces.text_no.tolist(), pieces.start.tolist(), pieces.length.tolist())
-    ]
-    foreign = (1 << (pieces.length - window_bytes + 1)) - 1 - np.array(own, np.int64)
+    owned_keys = owned.field("piece_hash").to_numpy() + chunk["owned"].value_parent_indices().to_numpy()
+    keys = piece_hashes(content, pieces.start, pieces.length, window_bytes) + pieces.text_no
+    places = pc.index_in(keys, pa.array(owned_keys)).fill_null(-1).to_numpy()
+    foreign = (1 << (pieces.length - window_bytes + 1)) - 1 - np.append(owned.field("windows").to_numpy(), 0)[places]
     starts, foreign = pieces.start[foreign > 0], foreign[foreign > 0]
     first, last = (np.frexp(bits)[1] - 1 for bits in (foreign & -foreign, foreign))
     return starts + first, starts + last + window_bytes
@@ -230,7 +259,8 @@ def _remove_foreign(chunk: pa.RecordBatch, window_bytes: int) -> pa.RecordBatch:
 
     cuts = np.searchsorted(starts, bounds)
     spans = pa.StructArray.from_arrays([starts - bounds[text_numbers], ends - bounds[text_numbers]], ["start", "end"])
-    kept = np.delete(content, arrays.ranges(starts, ends - starts))
+    stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(content))
+    kept = content[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     return pa.record_batch(
         {
             "doc_id": chunk["doc_id"],

@@ -3,6 +3,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 
 from staygauge.llm import queries
 from staygauge.llm.batches import bounds_of
+from staygauge.llm.pieces import cut_pieces, may_share_windows, piece_bytes
 from staygauge.llm.substring_dedup import SubstringOptions, remove_repeated_substrings
 from staygauge.llm.suffix_array import suffix_arrays
 from tests.llm.samples import ODD_ROWS, corpus, data_folder, prose, supplied_rows
@@ -28,6 +30,35 @@ def test_suffix_arrays_equal_sorted_suffixes(blocks):
     assert suffix_arrays(np.frombuffer(b"".join(blocks), np.uint8), bounds).tolist() == expected
 
 
+@settings(max_examples=200, deadline=None, database=None)
+@given(st.integers(0, 10**6), st.sampled_from([8, 9, 13, 34, 50, 90]))
+def test_a_piece_that_shares_a_window_is_never_ruled_out(seed, width):
+    draw, passage = random.Random(seed), prose(seed, 40).encode()
+    excerpts = (passage[start : start + width + draw.randrange(3)] for start in draw.choices(range(12), k=8))
+    texts = [draw.randbytes(draw.randrange(30)) + excerpt + draw.randbytes(draw.randrange(30)) for excerpt in excerpts]
+    content = np.frombuffer(b"".join(texts), np.uint8)
+    pieces = cut_pieces(content, bounds_of([len(text) for text in texts]), width)
+    joined, bounds = piece_bytes(content, pieces), bounds_of(pieces.length)
+    windows = [
+        {joined[at : at + width].tobytes() for at in range(start, end - width + 1)} for start, end in pairwise(bounds)
+    ]
+    holders = Counter(window for own in windows for window in own)
+    shares = np.array([any(holders[window] > 1 for window in own) for own in windows])
+    assert may_share_windows(joined, bounds, width)[shares].all()
+
+
+def test_a_text_has_the_same_pieces_wherever_it_lies_in_a_chunk():
+    text = prose(1, 30_000).encode()
+
+    def pieces_after(lead: bytes) -> list[tuple]:
+        pieces = cut_pieces(np.frombuffer(lead + text, np.uint8), bounds_of([len(lead), len(text)]), 50)
+        own = pieces.where(pieces.text_no == 1)
+        return list(zip(own.start - len(lead), own.length, own.anchor))
+
+    assert pieces_after(b"") == pieces_after(prose(2, 1000).encode())
+    assert sum(length - 49 for _, length, _ in pieces_after(b"")) == len(text) - 49
+
+
 def remove_by_hand(rows, width: int):
     texts = [(math.inf if doc_id is None else doc_id, doc_id, (text or "").encode()) for doc_id, text in rows]
     earliest = {}
