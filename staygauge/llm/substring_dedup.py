@@ -47,7 +47,7 @@ _CUT_BYTES = 256 << 10
 _SORTED_BYTES = 256 << 10
 _SORTED_ROWS = 200_000
 
-_ANCHOR_TYPES = {"check": np.uint32, "rank": np.int64, "start": np.int32, "repeated": np.bool_}
+_ANCHOR_TYPES = {"check": np.uint32, "row_key": np.int64, "start": np.int32, "repeated": np.bool_}
 _OWNED_SCHEMA = "rank bigint, piece_hash bigint, windows bigint"
 _RESULT_SCHEMA = "doc_id bigint, n_bytes bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
@@ -75,6 +75,16 @@ def _store(rows: DataFrame, label: str, text_bytes: int | None = None) -> DataFr
         return materialize(rows, label)
 
 
+def _split_by_ties(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are alone with their rank and those that aren't, with a ``row_key`` that tells their texts apart.
+
+    Lists are gathered by that key, so none outgrows one text however many rows have the same id, or none.
+    """
+    ties = fix_lookup(texts.groupBy("rank").count().where("count > 1").select("rank"))
+    alone = texts.join(ties, "rank", "anti").withColumn("row_key", F.col("rank"))
+    return alone, texts.join(ties, "rank", "semi").withColumn("row_key", F.xxhash64("rank", "text"))
+
+
 def _firsts_and_repeats(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first place of each distinct value, and for every place whether its value occurs again."""
     order = np.argsort(values)
@@ -89,12 +99,12 @@ def _route_anchors(chunk: pa.RecordBatch, window_bytes: int, n_buckets: int) ->
     content, bounds = arrays.flat_bytes(chunk["text"])
     pieces = cut_pieces(content, bounds, window_bytes)
     firsts, repeated = _firsts_and_repeats(pieces.anchor)
-    ranks = chunk["rank"].to_numpy()
-    buckets = (ranks % n_buckets).astype(np.min_scalar_type(n_buckets))[pieces.text_no]
+    keys = chunk["row_key"].to_numpy()
+    buckets = (keys % n_buckets).astype(np.min_scalar_type(n_buckets))[pieces.text_no]
     buckets[firsts] = pieces.anchor[firsts] % n_buckets
     entries = {
         "check": pieces.anchor // n_buckets,
-        "rank": ranks[pieces.text_no],
+        "row_key": keys[pieces.text_no],
         "start": pieces.start - bounds[pieces.text_no],
         "repeated": repeated,
     }
@@ -106,37 +116,36 @@ def _route_anchors(chunk: pa.RecordBatch, window_bytes: int, n_buckets: int) ->
 
 def _shared_in_bucket(bucket: pa.Table) -> pa.Table:
     """For each document, the starts of its pieces in this bucket whose anchor occurs again."""
-    checks, ranks, starts, repeated = (
+    checks, keys, starts, repeated = (
         arrays.unpack(bucket[name].combine_chunks(), kind)[0] for name, kind in _ANCHOR_TYPES.items()
     )
     shared = np.flatnonzero(repeated | _firsts_and_repeats(checks)[1])
-    shared = shared[np.argsort(ranks[shared])]
-    cuts = np.append(arrays.run_starts(ranks[shared]), len(shared)).astype(np.int32)
-    return pa.table({"rank": ranks[shared[cuts[:-1]]], "starts": pa.ListArray.from_arrays(cuts, starts[shared])})
+    shared = shared[np.argsort(keys[shared])]
+    cuts = np.append(arrays.run_starts(keys[shared]), len(shared)).astype(np.int32)
+    return pa.table({"row_key": keys[shared[cuts[:-1]]], "starts": pa.ListArray.from_arrays(cuts, starts[shared])})
 
 
 def _shared_starts(texts: DataFrame, n_bytes: int, window_bytes: int) -> DataFrame:
-    """``rank`` and ``starts`` of every piece that may repeat something. Colliding hashes only add to these."""
+    """``row_key`` and ``starts`` of every piece that may repeat something. Colliding hashes only add to these."""
     n_buckets = max(4 * shuffle_width(texts.sparkSession), n_bytes // _TEXT_BYTES_PER_BUCKET) | 1
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_route_anchors(chunk, window_bytes, n_buckets) for chunk in arrays.text_chunks(batches, _ROUTED_BYTES))
 
     schema = ", ".join(["bucket bigint", *(f"`{name}` binary" for name in _ANCHOR_TYPES)])
-    routed = texts.select("rank", "text").mapInArrow(route, schema)
-    shared = routed.groupBy("bucket").applyInArrow(_shared_in_bucket, "rank bigint, starts array<int>")
+    routed = texts.select("row_key", "text").mapInArrow(route, schema)
+    shared = routed.groupBy("bucket").applyInArrow(_shared_in_bucket, "row_key bigint, starts array<int>")
     starts = F.sort_array(F.flatten(F.collect_list("starts")))
-    return _store(shared.repartition("rank").groupBy("rank").agg(starts.alias("starts")), "shared-starts", n_bytes)
+    by_row = shared.repartition("row_key").groupBy("row_key").agg(starts.alias("starts"))
+    return _store(by_row, "shared-starts", n_bytes)
 
 
 def _shared_pieces(chunk: pa.RecordBatch, window_bytes: int) -> tuple[np.ndarray, np.ndarray, Pieces]:
     """The chunk's bytes, its texts' bounds, and the pieces that begin at its ``starts``."""
     content, bounds = arrays.flat_bytes(chunk["text"])
     text_numbers = chunk["starts"].value_parent_indices().to_numpy()
-    starts = bounds[text_numbers] + chunk["starts"].flatten().to_numpy()
     wanted = np.zeros(len(content), bool)
-    # Rows with the same id share their starts, some of which may lie beyond this text.
-    wanted[starts[starts < bounds[text_numbers + 1]]] = True
+    wanted[bounds[text_numbers] + chunk["starts"].flatten().to_numpy()] = True
     return content, bounds, cut_pieces(content, bounds, window_bytes, wanted)
 
 
@@ -224,15 +233,28 @@ def _owners_by_window(pieces: DataFrame, window_bytes: int) -> DataFrame:
     return owned.groupBy("rank", "piece_hash").agg(F.bit_or(F.expr("shiftleft(1L, offset)")).alias("windows"))
 
 
-def _ownership(pieces: DataFrame, n_bytes: int, options: SubstringOptions) -> DataFrame:
-    """For each ``rank``, the pieces in which it owns windows, and a bit mask of those."""
+def _holders(marked: DataFrame, window_bytes: int) -> DataFrame:
+    """``rank``, ``row_key`` and ``piece_hash`` of the rows' shared pieces: who among tied rows holds which."""
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in arrays.text_chunks(batches, _CUT_BYTES):
+            content, _, pieces = _shared_pieces(chunk, window_bytes)
+            hashes = piece_hashes(content, pieces.start, pieces.length, window_bytes)
+            yield chunk.select(["rank", "row_key"]).take(pieces.text_no).append_column("piece_hash", pa.array(hashes))
+
+    return _store(marked.mapInArrow(hold, "rank bigint, row_key bigint, piece_hash bigint").distinct(), "holders")
+
+
+def _ownership(pieces: DataFrame, tied_holders: DataFrame, n_bytes: int, options: SubstringOptions) -> DataFrame:
+    """For each ``row_key``, the pieces in which it owns windows, and a bit mask of those."""
     crowded = pieces.groupBy("anchor").count().where(F.col("count") > options.max_block_pieces).select("anchor")
     crowded = fix_lookup(_store(crowded, "crowded", n_bytes))
     in_blocks = _owners_by_suffix_array(pieces.join(crowded, "anchor", "anti"), options.window_bytes)
     in_crowds = _owners_by_window(pieces.join(crowded, "anchor", "semi"), options.window_bytes)
     owners = in_blocks.unionByName(_store(in_crowds, "owners", n_bytes))
+    keyed = owners.join(tied_holders, ["rank", "piece_hash"], "left").withColumn("row_key", F.nvl("row_key", "rank"))
     owned = F.collect_list(F.struct("piece_hash", "windows")).alias("owned")
-    return _store(owners.repartition("rank").groupBy("rank").agg(owned), "ownership", n_bytes)
+    return _store(keyed.repartition("row_key").groupBy("row_key").agg(owned), "ownership", n_bytes)
 
 
 def _foreign_spans(
@@ -287,11 +309,15 @@ def remove_repeated_substrings(docs: DataFrame, options: SubstringOptions = Subs
     rank = F.coalesce(doc_id, F.lit(_LAST_RANK))
     texts = docs.select(doc_id.alias("doc_id"), rank.alias("rank"), whole_text().cast("binary").alias("text"))
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    starts = _shared_starts(texts, n_bytes, options.window_bytes)
-    waves = [_distinct_pieces(texts.join(starts, "rank"), options, wave) for wave in range(options.waves)]
-    ownership = _ownership(reduce(DataFrame.unionByName, waves), n_bytes, options)
+    alone, tied = _split_by_ties(texts)
+    distinct = alone.unionByName(tied.distinct())
+    starts = _shared_starts(distinct, n_bytes, options.window_bytes)
+    waves = [_distinct_pieces(distinct.join(starts, "row_key"), options, wave) for wave in range(options.waves)]
+    tied_holders = _holders(tied.distinct().join(starts, "row_key"), options.window_bytes)
+    ownership = _ownership(reduce(DataFrame.unionByName, waves), tied_holders, n_bytes, options)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_remove_foreign(chunk, options.window_bytes) for chunk in arrays.text_chunks(batches, _CUT_BYTES))
 
-    return texts.join(starts, "rank", "left").join(ownership, "rank", "left").mapInArrow(remove, _RESULT_SCHEMA)
+    marked = alone.unionByName(tied).join(starts, "row_key", "left").join(ownership, "row_key", "left")
+    return marked.mapInArrow(remove, _RESULT_SCHEMA)

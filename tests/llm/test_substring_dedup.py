@@ -99,3 +99,9 @@ def test_crowded_anchors_and_short_windows_lose_no_repeat(spark, options):
 def test_texts_shorter_than_a_window_stay(spark):
     rows = [(1, "same"), (2, "same"), (3, None)]
     assert removed(spark, rows, SubstringOptions()) == Counter(remove_by_hand(rows, 50))
+
+
+def test_thousands_of_rows_may_have_one_id_or_none(spark):
+    early, late = prose(1, 60), prose(2, 60)
+    rows = [(1, early), *[(2, late + early)] * 4000, *((None, f"{late} {prose(3, 30)} {no}") for no in range(4000))]
+    assert removed(spark, rows, SubstringOptions()) == Counter(remove_by_hand(rows, 50))
