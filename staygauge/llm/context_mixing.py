@@ -1,6 +1,6 @@
 """Scoring texts with a bitwise language model that mixes several contexts logistically (Mahoney, 2005).
 
-Each bit of a text is predicted five times, from counts kept under a hash of the last 0 to 4 bytes and of the current
+Each bit of a text is predicted five times, from exact counts of what followed the last 0 to 4 bytes and the current
 byte's earlier bits. A mixer adds up the predictions' log-odds, with a set of weights that is selected by the bit's
 place and by how much the two longest contexts have seen, and an adaptive probability map refines the sum. Both are
 learned online from the training texts. The weights adapt further while a text is being scored, always from bytes that
@@ -13,6 +13,7 @@ evaluate each distinct 5-gram of their texts once.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,16 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staygauge.llm.batches import bounds_of, ranges, run_starts, text_chunks, whole_groups
+from staygauge.llm.context_counts import MAX_ORDER, CountTable, count_contexts, map_with_counts
 from staygauge.llm.corpus import DOC_KEY, DOC_KEY_FIELD, keyed_bytes
-from staygauge.operators.array_sums import sum_over_partitions
 from staygauge.sources.workspace import materialize
 
-MAX_ORDER = 4
 N_PREDICTORS = MAX_ORDER + 1
 
 # This byte never occurs in UTF-8. It is the context at a text's start and the symbol for its end.
 _BOUNDARY = b"\xff"
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _PSEUDO_COUNT = np.float32(0.4)
 _CONFIDENCE_STEPS = (0.5, 3.5, 31.5)
 _N_GATES = 8 * (len(_CONFIDENCE_STEPS) + 1) ** 2
@@ -51,9 +50,9 @@ _LEARNING_RATE = 0.08
 
 @dataclass(frozen=True)
 class MixerOptions:
-    """The predictors share 2^``table_bits`` counters of 8 bytes, which is all that is broadcast. While a text is
-    scored, its weights take a step of size ``adaptation_rate`` after every ``block_bytes``. ``fold_case`` reads A to
-    Z as lower case.
+    """At most 2^``table_bits`` words of 8 bytes are broadcast; the counts that don't fit are joined, so it never
+    changes the result. While a text is scored, its weights take a step of size ``adaptation_rate`` after every
+    ``block_bytes``. ``fold_case`` reads A to Z as lower case.
     """
 
     table_bits: int = 22
@@ -84,20 +83,10 @@ def _bits(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return symbols >> np.arange(8, 0, -1), symbols >> np.arange(7, -1, -1) & 1
 
 
-def _cells(grams: np.ndarray, table_bits: int) -> np.ndarray:
-    """Where each predictor counts each bit of each gram. The opposite bit's count is the neighbouring cell."""
-    earlier_bits, bits = _bits(grams)
-    orders = np.arange(N_PREDICTORS)[:, None]
-    contexts = (grams & 0xFFFFFFFF) >> 8 * (MAX_ORDER - orders) << 3 | orders
-    hashes = contexts.view(np.uint64) * _MULTIPLIER
-    hashes = ((hashes ^ hashes >> 32) * _MULTIPLIER >> 64 - table_bits).view(np.int64)
-    return (hashes[:, :, None] ^ earlier_bits) << 1 | bits
-
-
-def _predict(counts: np.ndarray, grams: np.ndarray, leave_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def _predict(counts: CountTable, grams: np.ndarray, leave_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Each predictor's log-odds of the bits that really follow, and the set of weights that each bit selects."""
-    cells = _cells(grams, len(counts).bit_length() - 2)
-    agreeing, opposing = counts.take(cells) - np.float32(leave_out), counts.take(cells ^ 1)
+    agreeing, opposing = counts.bit_counts(grams)
+    agreeing -= np.float32(leave_out)
     seen = agreeing[-2:] + opposing[-2:]
     shorter, longest = sum(seen > step for step in _CONFIDENCE_STEPS)
     gates = (longest * (len(_CONFIDENCE_STEPS) + 1) + shorter) * 8 + np.arange(8)
@@ -136,19 +125,22 @@ class Mixer(NamedTuple):
     def correction(self, knots: np.ndarray, nearness: np.ndarray) -> np.ndarray:
         return (self.corrections.take(knots) * nearness).sum(axis=0)
 
-    def shares(self, counts: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    def shares(self, counts: CountTable, grams: np.ndarray) -> np.ndarray:
         """Each predictor's share of each bit's refined log-odds. A last row of zeros stands for no byte at all."""
         shares = np.zeros((len(grams) + 1, 8, N_PREDICTORS), np.float32)
+        # Neighbours in this order share their shorter contexts, which are then looked up once.
+        order = np.argsort(grams)
         for start in range(0, len(grams), _GRAMS_AT_ONCE):
-            some = grams[start : start + _GRAMS_AT_ONCE]
+            places = order[start : start + _GRAMS_AT_ONCE]
+            some = grams[places]
             inputs, gates = _predict(counts, some)
             weighted = inputs * self.weights.take(gates, axis=0)
             correction = self.correction(*_knots(some, np.einsum("gbp->gb", weighted)))
-            shares[start : start + len(some)] = weighted + correction[:, :, None] / N_PREDICTORS
+            shares[places] = weighted + correction[:, :, None] / N_PREDICTORS
         return shares
 
 
-def _learn_parameters(counts: np.ndarray, grams: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
+def _learn_parameters(counts: CountTable, grams: np.ndarray, occurrences: np.ndarray) -> np.ndarray:
     """Online gradient steps (AdaGrad) on the coding cost, for the weights and then for the probability map.
 
     A bit is predicted from counts that leave its own occurrence out. Otherwise the longest context would always
@@ -178,7 +170,7 @@ def _untrained_parameters() -> np.ndarray:
     return np.where(np.arange(_N_PARAMETERS) < _N_WEIGHTS, 1 / N_PREDICTORS, 0.0)
 
 
-def code_lengths(texts: pa.Array, counts: np.ndarray, mixer: Mixer, options: MixerOptions) -> np.ndarray:
+def code_lengths(texts: pa.Array, counts: CountTable, mixer: Mixer, options: MixerOptions) -> np.ndarray:
     """The bits that each text and its end cost. Texts advance in lockstep, but each adapts only to itself."""
     distinct, gram_numbers, bounds = _numbered_grams(texts, options.fold_case)
     # Arrow would otherwise hold on to its hash table's memory, which numpy can't use.
@@ -212,41 +204,36 @@ def _count_grams(docs: DataFrame, fold_case: bool) -> DataFrame:
     return materialize(partial.groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts")
 
 
-def _count_bits(grams: DataFrame, table_bits: int) -> np.ndarray:
-    """For every counter, how many zeros and how many ones followed its contexts."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        counts = np.zeros(2 << table_bits)
-        for batch in batches:
-            cells = _cells(batch["gram"].to_numpy(), table_bits)
-            amounts = np.broadcast_to(batch["n"].to_numpy()[:, None].astype(float), cells.shape)
-            np.add.at(counts, cells.ravel(), amounts.ravel())
-        return counts
-
-    return sum_over_partitions(grams, tally, (2 << table_bits,)).astype(np.float32)
-
-
-def _train_mixer(grams: DataFrame, counts: Broadcast) -> Mixer:
+def _train_mixer(grams: DataFrame, counts: Broadcast, rare: DataFrame | None) -> Mixer:
     """Learn on every shard of the grams and average the results. Shards follow the data, not the cluster."""
     n_shards = grams.count() // _GRAMS_PER_SHARD + 1
 
-    def learn(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        change = np.zeros(_N_PARAMETERS)
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "shard"):
-            cuts = run_starts(batch["shard"].to_numpy())[1:]
-            for shard in zip(*(np.split(batch[name].to_numpy(), cuts) for name in ("gram", "n"))):
-                change += _learn_parameters(counts.value, *shard) - _untrained_parameters()
-        return change
+            for start, end in pairwise([*run_starts(batch["shard"].to_numpy()), len(batch)]):
+                yield batch[start:end]
+
+    def grams_of(shard: pa.RecordBatch) -> np.ndarray:
+        return shard["gram"].to_numpy()
+
+    def learn(shard: pa.RecordBatch, table: CountTable) -> pa.RecordBatch:
+        change = _learn_parameters(table, grams_of(shard), shard["n"].to_numpy()) - _untrained_parameters()
+        return pa.record_batch({"parameter": np.arange(_N_PARAMETERS), "change": change})
 
     sharded = grams.withColumn("shard", F.pmod(F.xxhash64("gram"), F.lit(n_shards)).cast("int"))
     shuffled = sharded.repartitionById(n_shards, "shard").sortWithinPartitions("shard", F.xxhash64("gram"))
-    change = sum_over_partitions(shuffled, learn, (_N_PARAMETERS,))
+    changes = map_with_counts(shuffled, counts, rare, shards, grams_of, learn, "parameter bigint, change double")
+    sums = changes.groupBy("parameter").agg(F.sum("change").alias("change")).toArrow()
+    change = np.bincount(sums["parameter"].to_numpy(), sums["change"].to_numpy(), _N_PARAMETERS)
     return Mixer.of((_untrained_parameters() + change / n_shards).astype(np.float32))
 
 
 @dataclass(frozen=True)
 class ContextMixingModel:
+    """``counts`` holds the frequent contexts, and ``rare`` all others, if there are any."""
+
     counts: Broadcast
+    rare: DataFrame | None
     mixer: Mixer
     options: MixerOptions
 
@@ -254,8 +241,8 @@ class ContextMixingModel:
     def fit(cls, docs: DataFrame, options: MixerOptions = MixerOptions()) -> "ContextMixingModel":
         """Learn from every byte of every row, repeated rows included. Without any row, every bit costs one bit."""
         grams = _count_grams(docs, options.fold_case)
-        counts = docs.sparkSession.sparkContext.broadcast(_count_bits(grams, options.table_bits))
-        return cls(counts, _train_mixer(grams, counts), options)
+        counts, rare = count_contexts(grams, 8 << options.table_bits)
+        return cls(counts, rare, _train_mixer(grams, counts, rare), options)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_key``, ``doc_id``, ``n_bytes``, ``bits``, ``bits_per_byte`` and ``log10_probability``.
@@ -264,15 +251,21 @@ class ContextMixingModel:
         or empty text costs just its end. Long texts are read whole. Each row is scored on its own, so null ids and
         repeated rows come back as they are; an empty table gives an empty result, and other columns are ignored.
         """
-        counts, mixer, options = self.counts, self.mixer, self.options
+        mixer, options = self.mixer, self.options
+
+        def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return text_chunks(batches, _CHUNK_BYTES)
+
+        def grams_of(chunk: pa.RecordBatch) -> np.ndarray:
+            return pc.unique(_grams(chunk["text"], options.fold_case)[0]).to_numpy()
 
-        def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in text_chunks(batches, _CHUNK_BYTES):
-                bits = code_lengths(chunk["text"], counts.value, mixer, options)
-                n_bytes = pc.binary_length(chunk["text"]).cast("int64")
-                yield pa.record_batch({DOC_KEY: chunk[DOC_KEY], "n_bytes": n_bytes, "bits": bits})
+        def code(chunk: pa.RecordBatch, table: CountTable) -> pa.RecordBatch:
+            bits = code_lengths(chunk["text"], table, mixer, options)
+            n_bytes = pc.binary_length(chunk["text"]).cast("int64")
+            return pa.record_batch({DOC_KEY: chunk[DOC_KEY], "n_bytes": n_bytes, "bits": bits})
 
-        coded = keyed_bytes(docs).mapInArrow(code, f"{DOC_KEY_FIELD}, n_bytes bigint, bits double")
+        schema = f"{DOC_KEY_FIELD}, n_bytes bigint, bits double"
+        coded = map_with_counts(keyed_bytes(docs), self.counts, self.rare, chunks, grams_of, code, schema)
         return coded.withColumns(
             {
                 "doc_id": F.col(f"{DOC_KEY}.doc_id"),

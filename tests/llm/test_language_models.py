@@ -102,3 +102,25 @@ def test_mixing_refining_and_adapting_each_save_bits_on_unseen_text(model):
 def test_without_training_every_byte_costs_eight_bits(spark):
     scored = ContextMixingModel.fit(corpus(spark, []), MixerOptions(table_bits=10)).score(corpus(spark, ODD_ROWS))
     assert [row.bits_per_byte for row in scored.collect()] == pytest.approx([8] * len(ODD_ROWS), abs=1e-3)
+
+
+@pytest.mark.parametrize("table_bits", [0, 10])
+def test_context_scores_do_not_depend_on_how_much_is_broadcast(spark, model, table_bits):
+    docs = corpus(spark, [(seed, prose(seed, 300)) for seed in range(60)])
+    joined = ContextMixingModel.fit(docs, MixerOptions(table_bits=table_bits))
+    scored = (own.score(corpus(spark, ODD_ROWS)).orderBy("doc_key").collect() for own in (joined, model))
+    actual, expected = ([row.bits for row in rows] for rows in scored)
+    assert actual == pytest.approx(expected, rel=1e-6)
+    assert model.rare is None and joined.rare is not None
+    assert 2 * len(joined.counts.value.keys) <= 1 << table_bits
+
+
+def test_seen_and_unseen_contexts_read_only_their_own_counts(model):
+    def events(grams: np.ndarray) -> list[tuple]:
+        windows = [int(gram).to_bytes(5, "little") for gram in grams]
+        return [(own[4 - order : 4], n, own[4] >> 7 - n) for order in range(5) for own in windows for n in range(8)]
+
+    seen = Counter(events(_grams(pa.array([prose(seed, 300).encode() for seed in range(60)]), True)[0]))
+    grams = _grams(pa.array([prose(100, 50).encode(), random.Random(0).randbytes(300)]), True)[0]
+    expected = [[seen[context, n, prefix ^ flip] for context, n, prefix in events(grams)] for flip in (0, 1)]
+    assert model.counts.value.bit_counts(grams).reshape(2, -1).tolist() == expected
