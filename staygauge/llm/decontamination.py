@@ -2,13 +2,16 @@
 
 Benchmark items and documents are cut into passages, which are compared by their cosine in a latent space. Each
 candidate is then checked on its words: their longest common subsequence with the item tells a quotation, and a looser
-match counts as a paraphrase if the item's answer is there too.
+match counts as a paraphrase if the item's answer is there too. A long verbatim run is a quotation whatever its share
+of the item. It may hardly move the cosine, so such runs are looked up directly.
 
 The benchmark is the query set. It is taken in blocks of bounded size, each of which meets every document where that
 is stored, so no text is shuffled.
 """
 
 import math
+import re
+import warnings
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -33,6 +37,13 @@ _MATCH_TYPE = pa.struct(
     {"item_id": pa.int64(), "first_word": pa.int64(), "cosine": pa.float64(), "lcs_share": pa.float64()}
 )
 _MATCH_SCHEMA = f"{DOC_KEY_FIELD}, item_id bigint, first_word bigint, cosine double, lcs_share double"
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters are written without spaces between words.
+_UNSPACED = "[฀-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff]"
+_UNSPACED_STRETCH = re.compile(f"{_UNSPACED}(?: ?{_UNSPACED})*+")
+_CHARS_PER_TERM = 3
+_CHARS_PER_WORD = 2
 
 
 @dataclass(frozen=True)
@@ -41,7 +52,8 @@ class DecontaminationOptions:
 
     It quotes the item if ``quoted_share`` of the item's words occur in order. It paraphrases the item if
     ``paraphrased_share`` do, at least ``min_paraphrased_words``, and ``answer_share`` of the answer's words are
-    near. Items of fewer than ``min_item_words`` can't be told from ordinary prose and match nothing.
+    near. A run of ``verbatim_words`` of an item's consecutive words always counts, whatever its cosine and share.
+    Items of fewer than ``min_item_words`` can't be told from ordinary prose; they are left out with a warning.
     """
 
     passage_words: int = 64
@@ -54,6 +66,27 @@ class DecontaminationOptions:
     min_item_words: int = 5
     block_bytes: int = 256 << 10
     seed: int = 42
+    verbatim_words: int = 13
+
+
+def _terms(text: str) -> list[bytes]:
+    """The text's plain words. In scripts without spaces, overlapping groups of characters stand in for them."""
+
+    def groups(stretch: re.Match) -> str:
+        characters = stretch[0].replace(" ", "")
+        starts = range(max(1, len(characters) - _CHARS_PER_TERM + 1))
+        return "".join(f" {characters[start : start + _CHARS_PER_TERM]} " for start in starts)
+
+    words = plain_words(text)
+    if text.isascii():
+        return words
+    spaced, n_stretches = _UNSPACED_STRETCH.subn(groups, b" ".join(words).decode())
+    return spaced.encode().split() if n_stretches else words
+
+
+def _words_before(terms: Sequence[bytes]) -> np.ndarray:
+    """How many words' worth of text lies before each term, and before the end."""
+    return np.cumsum([0, *(1 / _CHARS_PER_WORD if _UNSPACED_STRETCH.match(term.decode()) else 1 for term in terms)])
 
 
 class Query(NamedTuple):
@@ -120,9 +153,62 @@ class _Index(NamedTuple):
             cosines = products[found, numbers] / norms[found]
             yield from zip((found + start).tolist(), numbers.tolist(), cosines.tolist())
 
+    def cosine(self, terms: np.ndarray, query_no: int) -> float:
+        """The cosine between one query and the passage that these terms make up."""
+        rows = Passages.cut(terms, arrays.bounds_of([len(terms)]), len(terms), len(terms)).weighted(self.idf)
+        return float(rows.times(self.basis)[0] @ self.directions[:, query_no])
+
+
+def _window_hashes(terms: np.ndarray, width: int) -> np.ndarray:
+    hashes = np.zeros(max(0, len(terms) - width + 1), np.uint64)
+    for step in range(width):
+        hashes *= _MULTIPLIER
+        hashes += terms[step : step + len(hashes)]
+    return hashes
+
+
+class _Runs(NamedTuple):
+    """The stretches of the items' ``terms`` that count as verbatim runs, sorted by the ``hashes`` of their openings.
+
+    ``places`` has each one's start, end and query number.
+    """
+
+    terms: np.ndarray
+    hashes: np.ndarray
+    places: np.ndarray
+    n_words: int
+
+    @classmethod
+    def of(cls, items: Sequence[Row], terms: np.ndarray, query_starts: np.ndarray, n_words: int) -> "_Runs":
+        stretches, first = [], 0
+        for item in items:
+            before = _words_before(_terms(item.text))
+            ends = np.searchsorted(before, before + n_words)
+            starts = np.flatnonzero(ends < len(before))
+            stretches.append(first + np.column_stack([starts, ends[starts]]))
+            first += len(before) - 1
+        starts, ends = np.concatenate(stretches).T
+        places = np.column_stack([starts, ends, np.searchsorted(query_starts, starts, side="right") - 1])
+        hashes = _window_hashes(terms, n_words)[starts]
+        order = np.argsort(hashes, kind="stable")
+        return cls(terms, hashes[order], places[order], n_words)
+
+    def found_in(self, terms: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int], int]:
+        """By text number and query number, the word at which the text first repeats one of the query's runs."""
+        hashes, found = _window_hashes(terms, self.n_words), {}
+        hits = np.flatnonzero(pc.is_in(pa.array(hashes), pa.array(self.hashes)).to_numpy(zero_copy_only=False))
+        text_nos = np.searchsorted(bounds, hits, side="right") - 1
+        lows, highs = (np.searchsorted(self.hashes, hashes[hits], side=side) for side in ("left", "right"))
+        for hit, text_no, low, high in zip(hits, map(int, text_nos), lows, highs):
+            onward = terms[hit : bounds[text_no + 1]]
+            for start, end, query_no in self.places[low:high].tolist():
+                if (text_no, query_no) not in found and np.array_equal(onward[: end - start], self.terms[start:end]):
+                    found[text_no, query_no] = int(hit - bounds[text_no])
+        return found
+
 
 def _term_numbers(texts: Sequence[str], vocabulary: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
-    numbered = [np.fromiter(map(vocabulary.get, plain_words(text), repeat(0)), TERM_TYPE) for text in texts]
+    numbered = [np.fromiter(map(vocabulary.get, _terms(text), repeat(0)), TERM_TYPE) for text in texts]
     return np.concatenate(numbered), arrays.bounds_of([len(terms) for terms in numbered])
 
 
@@ -139,7 +225,7 @@ def _encode(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
 
 def _build_index(
     corpus: DataFrame, items: Sequence[Row], vocabulary: dict[bytes, int], options: DecontaminationOptions
-) -> tuple[list[Query], _Index]:
+) -> tuple[list[Query], _Index, _Runs]:
     width = options.passage_words
     frequencies = latent_space.passage_frequencies(corpus, len(vocabulary) + 1, width)
     idf = latent_space.inverse_frequencies(frequencies)
@@ -149,7 +235,7 @@ def _build_index(
     def query(item_no: int, start: int) -> Query:
         own = terms[bounds[item_no] : bounds[item_no + 1]][start : start + width].tolist()
         content_words = np.compress(2 * idf[own] >= idf[own].max(), own).tolist()
-        answer = [vocabulary[word] for word in plain_words(items[item_no].answer)]
+        answer = [vocabulary[word] for word in _terms(items[item_no].answer)]
         return Query.of(items[item_no].item_id, own, answer or content_words)
 
     rows = passages.weighted(idf)
@@ -157,14 +243,17 @@ def _build_index(
     latent = rows.times(basis)
     lengths = np.linalg.norm(latent, axis=1)
     queries = list(map(query, passages.text_no, passages.start))
-    return queries, _Index(idf, basis, np.ascontiguousarray(latent.T / lengths), lengths * rows.norms)
+    runs = _Runs.of(items, terms, bounds[passages.text_no] + passages.start, options.verbatim_words)
+    return queries, _Index(idf, basis, np.ascontiguousarray(latent.T / lengths), lengths * rows.norms), runs
 
 
-def _search(corpus: DataFrame, queries: Sequence[Query], index: _Index, options: DecontaminationOptions) -> DataFrame:
-    shared, width = corpus.sparkSession.sparkContext.broadcast(tuple(index)), options.passage_words
+def _search(
+    corpus: DataFrame, queries: Sequence[Query], index: _Index, runs: _Runs, options: DecontaminationOptions
+) -> DataFrame:
+    shared, width = corpus.sparkSession.sparkContext.broadcast((index, runs)), options.passage_words
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_index = _Index(*shared.value)
+        own_index, own_runs = shared.value
         for chunk, terms, bounds in latent_space.term_chunks(batches):
             passages = Passages.cut(terms, bounds, width, width // 2)
             best: dict[tuple[int, int], tuple] = {}
@@ -176,12 +265,22 @@ def _search(corpus: DataFrame, queries: Sequence[Query], index: _Index, options:
                     found = _verify(query, text, int(passages.start[passage_no]), options)
                     if found and found[0] > share_so_far:
                         best[text_no, query_no] = (query.item_id, found[1], cosine, found[0])
+            for (text_no, query_no), first_word in own_runs.found_in(terms, bounds).items():
+                if (text_no, query_no) not in best:
+                    query, onward = queries[query_no], terms[bounds[text_no] + first_word : bounds[text_no + 1]]
+                    share = query.common_subsequence(onward[: query.n_words * 3 // 2].tolist()) / query.n_words
+                    cosine = own_index.cosine(onward[:width], query_no)
+                    best[text_no, query_no] = (query.item_id, first_word, cosine, share)
             keys = chunk[DOC_KEY].take(pa.array([text_no for text_no, _ in best], pa.int64()))
             yield pa.RecordBatch.from_struct_array(pa.array(best.values(), _MATCH_TYPE)).add_column(0, DOC_KEY, keys)
 
     return corpus.mapInArrow(search, _MATCH_SCHEMA)
 
 
+def _n_words(text: str) -> float:
+    return max(len(plain_words(text)), _words_before(_terms(text))[-1])
+
+
 def _blocks(benchmark: DataFrame, options: DecontaminationOptions) -> Iterator[list[Row]]:
     """The distinct items that are long enough, dealt by hash into blocks of about ``block_bytes``."""
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None)
@@ -190,10 +289,20 @@ def _blocks(benchmark: DataFrame, options: DecontaminationOptions) -> Iterator[l
     )
     n_bytes = items.agg(F.sum(F.octet_length("text") + F.octet_length("answer"))).first()[0] or 0
     n_blocks = math.ceil(n_bytes / options.block_bytes)
+    n_left_out, left_out_ids = 0, set()
     for number in range(n_blocks):
         block = set(items.where(F.pmod(F.xxhash64(*items.columns), F.lit(n_blocks)) == number).collect())
-        if usable := [item for item in block if len(plain_words(item.text)) >= options.min_item_words]:
+        short = {item for item in block if _n_words(item.text) < options.min_item_words}
+        n_left_out += len(short)
+        left_out_ids.update(item.item_id for item in short if item.item_id is not None)
+        if usable := block - short:
             yield sorted(usable, key=lambda item: (item.text, item.answer))
+    if n_left_out:
+        warnings.warn(
+            f"Left out {n_left_out} benchmark item(s) of fewer than {options.min_item_words} words, "
+            f"with the ids {sorted(left_out_ids)}",
+            stacklevel=2,
+        )
 
 
 def benchmark_matches(
@@ -208,7 +317,7 @@ def benchmark_matches(
     spark = docs.sparkSession
     found = [spark.range(0).select(F.inline(F.lit(None).cast(f"array<struct<{_MATCH_SCHEMA}>>")))]
     for items in _blocks(benchmark, options):
-        words = sorted({word for item in items for text in (item.text, item.answer) for word in plain_words(text)})
+        words = sorted({word for item in items for text in (item.text, item.answer) for word in _terms(text)})
         vocabulary = {word: number for number, word in enumerate(words, 1)}
         path = scratch_path(spark, "matches")
         with short_lived_scratch(spark):

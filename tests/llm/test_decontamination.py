@@ -94,3 +94,28 @@ def test_the_randomised_basis_captures_as_much_as_the_exact_one(spark):
     basis, dense = latent_space.latent_basis(table, 400, rows, idf, 5, 0), rows.times(np.eye(61, dtype=np.float32))
     assert basis.T @ basis == pytest.approx(np.eye(5), abs=1e-4)
     assert np.sum((dense @ basis) ** 2) > 0.95 * np.sum(np.linalg.svdvals(dense)[:5] ** 2)
+
+
+def test_a_verbatim_run_counts_whatever_its_share_of_the_item(spark):
+    items = [(1, prose(1, 59)), (2, prose(2, 200))]
+
+    def excerpts(length: int) -> list[tuple[int, str]]:
+        return [
+            (item_id, f"{prose(100 + start, start)} so {' '.join(text.split()[start : start + length])} it goes")
+            for item_id, text in items
+            for start in range(len(text.split()) - length + 1)
+        ]
+
+    leaking = [*excerpts(13), *excerpts(20)]
+    docs = corpus(spark, enumerate(text for _, text in [*leaking, *excerpts(12)]))
+    expected = {doc_id: [item_id] for doc_id, (item_id, _) in enumerate(leaking)}
+    assert leaks(find_contamination(docs, benchmark(spark, items))) == expected
+
+
+def test_items_without_spaces_are_searched_and_short_items_are_reported(spark):
+    # Both questions are made up for the test.
+    question, other = "哪一条河流经过老城区和磨坊之后流入北方的湖泊", "哪一座山位于新城区的南方并且常年被积雪覆盖"
+    items = benchmark(spark, [(1, question), (2, "two words"), (3, "湖泊")])
+    docs = corpus(spark, [(1, f"请回答{question[:9]}，{question[9:]}谢谢"), (2, other), (3, "two words")])
+    with pytest.warns(UserWarning, match=r"Left out 2 .* \[2, 3\]"):
+        assert leaks(find_contamination(docs, items)) == {1: [1]}
