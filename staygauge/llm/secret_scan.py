@@ -52,8 +52,14 @@ _SENSITIVE_WORD = re.compile(
     r"passw(?:or)?d|passphrase|pwd|secret|token|credential|bearer|authorization|signature|key", _ANY_CASE
 )
 _VALUE = re.compile(r"(?<![\w+/.~!#$%^&*-])[\w+/~!#$%^&*-]++(?:\.[\w+/~!#$%^&*-]++)*+", re.ASCII)
-# A word of prose that the dictionary lacks is incompressible too, so it is no candidate.
-_PROSE_WORD = re.compile(r"[A-Z]?[a-z]++(?:-[A-Z]?[a-z]++)*+!*+")
+# A word of prose that the dictionary lacks is incompressible too, so it is no candidate unless it is used as a value.
+_PROSE_WORD = re.compile(r"[A-Z]?[a-z]{1,19}+(?:-[A-Z]?[a-z]{1,19}+)*+!*+")
+_BEFORE_VALUE = re.compile(r"""(?:["'`]|[:=][\s|>+-]*+(?:(?:bearer|basic|token)\s++)?)\Z""", _ANY_CASE)
+_OPEN_END = re.compile(rf"""(?:[:=|>(\[{{\\][+-]?["'`]*|(?:{_SENSITIVE_WORD.pattern})(?:["'],?)?)\Z""", _ANY_CASE)
+_TRAILING_COMMENT = re.compile(r"\s(?:#|//)\s.*")
+_LINE = re.compile(r"\S.*")
+_LONE_VALUE = re.compile(rf"""(?:- ++)?["'`]?{_VALUE.pattern}(?:\\n|[="'`,;)\]}}\\\s])*+""", re.ASCII)
+_PEM_BLOCK = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----\s*+((?:[^-]++|-(?!----))++)-----END ")
 
 # zstandard stores a short input raw. After this much ordinary text, even a single line is really compressed.
 _LEAD_IN = (
@@ -70,7 +76,11 @@ _SCHEMA = "doc_id bigint, spans array<struct<kind: string, start: bigint, end: b
 @dataclass(frozen=True)
 class SecretOptions:
     """A string of ``min_chars`` or more is a candidate if it begins within ``reach`` characters after a sensitive
-    word on its line. It is reported if it adds ``min_novelty`` compressed bytes per character to ``context_chars``
+    word on its line, or after the indentation of the next non-blank line if the word's line leaves a value open. So
+    are the strings that stand alone on the following lines, and the whole body of a key's PEM block. Lower-case or
+    capitalised words of under 20 lower-case letters are taken for prose, unless they are assigned or quoted.
+
+    A candidate is reported if it adds ``min_novelty`` compressed bytes per character to ``context_chars``
     characters on either side of it. ``identifiers`` are the words that prime the compressor.
     """
 
@@ -120,14 +130,50 @@ def _known_forms(text: str) -> Iterator[tuple[str, int, int, int]]:
             yield kind, match.start(), *match.span()
 
 
+def _continuations(text: str, line_end: int, left_open: bool, reach: int) -> Iterator[tuple[int, int]]:
+    """The stretches of the following lines in which a value that belongs to this line may begin."""
+    while line := _LINE.search(text, line_end):
+        start, line_end = line.span()
+        if not (left_open or _LONE_VALUE.fullmatch(line[0])):
+            return
+        yield start, min(line_end, start + reach)
+        # A line with a sensitive word of its own is followed up in its turn.
+        if _SENSITIVE_WORD.search(line[0]):
+            return
+        left_open = False
+
+
+def _sensitive_stretches(text: str, reach: int) -> Iterator[tuple[int, int]]:
+    """The first and last place of each stretch in which a candidate may begin."""
+    line_end = 0
+    for cue in _SENSITIVE_WORD.finditer(text):
+        if cue.start() >= line_end:
+            line = _LINE.match(text, cue.start())
+            endings = (own.rstrip()[-reach:] for own in (line[0], _TRAILING_COMMENT.sub("", line[0])))
+            line_end = line.end()
+            yield from _continuations(text, line_end, any(map(_OPEN_END.search, endings)), reach)
+        yield cue.end(), min(line_end, cue.end() + reach)
+
+
+def _is_prose(text: str, start: int, end: int, reach: int) -> bool:
+    if not _PROSE_WORD.fullmatch(text, start, end):
+        return False
+    blank_from = start
+    while blank_from and text[blank_from - 1].isspace():
+        blank_from -= 1
+    return not _BEFORE_VALUE.search(text, max(0, blank_from - reach), start)
+
+
 def _candidates(text: str, options: SecretOptions) -> Iterator[tuple[int, int]]:
-    """Start and end of each long string that closely follows a sensitive word on the same line."""
+    """Start and end of each key's PEM body, and of each long string that closely follows a sensitive word."""
+    for block in _PEM_BLOCK.finditer(text):
+        if _SENSITIVE_WORD.search(block[1]) and len(body := block[2].rstrip()) >= options.min_chars:
+            yield block.start(2), block.start(2) + len(body)
     read_to = 0
-    for cue in _SENSITIVE_WORD.finditer(text):
-        last_start = cue.end() + len(text[cue.end() : cue.end() + options.reach].partition("\n")[0])
-        while opening := _VALUE.search(text, max(read_to, cue.end()), last_start + 1):
+    for first_start, last_start in sorted(_sensitive_stretches(text, options.reach)):
+        while opening := _VALUE.search(text, max(read_to, first_start), last_start + 1):
             start, read_to = _VALUE.match(text, opening.start()).span()
-            if read_to - start >= options.min_chars and not _PROSE_WORD.fullmatch(text, start, read_to):
+            if read_to - start >= options.min_chars and not _is_prose(text, start, read_to, options.reach):
                 yield start, read_to
 
 
@@ -137,9 +183,12 @@ def find_secrets(text: str, meter: NoveltyMeter, options: SecretOptions) -> list
     for kind, start, value_start, end in _known_forms(text):
         spans.append({"kind": kind, "start": start, "end": end, "novelty": meter.novelty(text, value_start, end)})
         reported.add((value_start, end))
-    for start, end in _candidates(text, options):
-        if (start, end) not in reported and (novelty := meter.novelty(text, start, end)) >= options.min_novelty:
+    novel_to = 0
+    for start, end in sorted(_candidates(text, options), key=lambda span: (span[0], -span[1])):
+        is_new = end > novel_to and (start, end) not in reported
+        if is_new and (novelty := meter.novelty(text, start, end)) >= options.min_novelty:
             spans.append({"kind": NOVEL, "start": start, "end": end, "novelty": novelty})
+            novel_to = end
     return sorted(spans, key=lambda span: span["start"])
 
 

@@ -1,5 +1,6 @@
 """The scans for secrets and personal data. All credentials, names and numbers here are made up for the tests."""
 
+import base64
 import hashlib
 import random
 import re
@@ -103,6 +104,25 @@ def test_names_that_the_dictionary_or_the_surroundings_explain_are_no_secrets(sp
     assert [bool(spans) for spans in found_in(scan_secrets, spark, [*harmless, unexplained])] == [False] * 5 + [True]
 
 
+def test_secrets_on_later_lines_and_in_lower_case_are_found(spark):
+    # These keys are made up for the test.
+    body = base64.encodebytes(random.Random(3).randbytes(1200)).decode().strip()
+    key, lower = body[:32], "qzkxwvjhtrmplnbgdfsc"
+    exposed = {
+        f"-----BEGIN PRIVATE KEY-----\n{body}\n-----END PRIVATE KEY-----": [body],
+        f"-----BEGIN PRIVATE KEY-----\n{body[:230]}": body[:230].split(),
+        f"client_secret:\r\n\r\n    {key} # rotated\r\nname: app": [key],
+        f'{{"api_key":\n  "{key}", "retries": 3}}': [key],
+        f"Authorization: Bearer {lower}": [lower],
+        f"the key is {lower}": [lower],
+        f"passphrase: {lower[:14]}": [lower[:14]],
+        f"use the key '{lower[:14]}'": [lower[:14]],
+        "these are her key\nresponsibilities": [],
+    }
+    expected = [[("novel", value) for value in values] for values in exposed.values()]
+    assert found_in(scan_secrets, spark, list(exposed)) == expected
+
+
 def test_the_classifier_adds_what_labelers_agree_on_and_leaves_the_rest(spark):
     personal = {
         "Dear Maria Garcia, welcome": ("name", "Maria Garcia"),
