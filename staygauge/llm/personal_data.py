@@ -21,6 +21,8 @@ from staygauge.llm.words import all_matches
 from staygauge.sources.workspace import materialize
 
 _CONTEXT_CHARS = 40
+# So many words fill the context, however short they are.
+_CONTEXT_WORDS = _CONTEXT_CHARS // 2
 
 # What the classifier sees besides the votes: a pattern for the candidate or for the text before or after it.
 _TRAITS = (
@@ -32,22 +34,48 @@ _TRAITS = (
 )
 
 
-def _occurrences(text: Column, shape_no: int, pattern: str) -> Column:
-    """The pattern's matches with their context, and with the length of the text from the previous match's end."""
+def _occurrences(text: Column, shape_no: int, shape: Shape) -> Column:
+    """The shape's matches with their context, and with the length of the text from the previous match's end.
 
-    def describe(values: Column, gaps: Column) -> Column:
-        return F.transform(
-            values,
-            lambda value, match_no: F.struct(
-                F.lit(shape_no).alias("shape_no"),
-                match_no.alias("match_no"),
-                (F.length(F.get(gaps, match_no)) + F.length(value)).alias("advance"),
-                value.alias("value"),
-                F.substring(F.get(gaps, match_no), -_CONTEXT_CHARS, _CONTEXT_CHARS).alias("before"),
-                F.substring(F.get(gaps, match_no + 1), 1, _CONTEXT_CHARS).alias("after"),
-            ),
+    A run gives one for each adjacent pair of its words, of which only those that fit the pattern are ``eligible``.
+    """
+    pattern = shape.run or shape.pattern
+
+    def occurrence(match_no: Column, pair_no: Column, advance: Column, value: Column, before: Column, after: Column):
+        return F.struct(
+            F.lit(shape_no).alias("shape_no"),
+            match_no.alias("match_no"),
+            pair_no.alias("pair_no"),
+            advance.alias("advance"),
+            (value.rlike(shape.pattern) if shape.run else F.lit(True)).alias("eligible"),
+            value.alias("value"),
+            F.substring(before, -_CONTEXT_CHARS, _CONTEXT_CHARS).alias("before"),
+            F.substring(after, 1, _CONTEXT_CHARS).alias("after"),
         )
 
+    def pairs(run: Column, words: Column) -> Column:
+        def pair(second: Column, pair_no: Column) -> Column:
+            value = F.concat_ws(" ", F.get(words, pair_no), second)
+            from_gap = run.advance - F.length(run.value) + F.length(value)
+            advance = F.when(pair_no == 0, from_gap).otherwise(F.length(second) + 1)
+            n_earlier = F.least(pair_no, F.lit(_CONTEXT_WORDS))
+            earlier = F.concat_ws(" ", F.slice(words, pair_no - n_earlier + 1, n_earlier), F.lit(""))
+            later = F.concat_ws(" ", F.lit(""), F.slice(words, pair_no + 3, _CONTEXT_WORDS))
+            before, after = F.concat(run.before, earlier), F.concat(later, run.after)
+            return occurrence(run.match_no, pair_no, advance, value, before, after)
+
+        return F.transform(F.slice(words, 2, F.size(words)), pair)
+
+    def describe(values: Column, gaps: Column) -> Column:
+        def match(value: Column, match_no: Column) -> Column:
+            before, after = F.get(gaps, match_no), F.get(gaps, match_no + 1)
+            return occurrence(match_no, F.lit(0), F.length(before) + F.length(value), value, before, after)
+
+        matches = F.transform(values, match)
+        if not shape.run:
+            return matches
+        return F.flatten(F.transform(matches, lambda run: let(F.split(run.value, " "), lambda own: pairs(run, own))))
+
     def describe_if_any(values: Column) -> Column:
         return F.when(F.size(values) > 0, let(F.split(text, pattern), lambda gaps: describe(values, gaps)))
 
@@ -61,7 +89,7 @@ def _all_occurrences(text: Column, shapes: Sequence[Shape]) -> Column:
         return F.flatten(F.array_compact(F.array(*arrays)))
 
     def hinted(hint: str) -> Column:
-        found = (_occurrences(text, number, shape.pattern) for number, shape in enumerate(shapes) if shape.hint == hint)
+        found = (_occurrences(text, number, shape) for number, shape in enumerate(shapes) if shape.hint == hint)
         return F.when(text.rlike(hint), concatenated(found))
 
     return concatenated(map(hinted, dict.fromkeys(shape.hint for shape in shapes)))
@@ -89,14 +117,16 @@ def label_candidates(docs: DataFrame, shapes: Sequence[Shape] = SHAPES) -> DataF
         DOC_KEY,
         "shape_no",
         "match_no",
+        "pair_no",
         "advance",
+        "eligible",
         F.length("value").alias("length"),
         (_by_shape(shapes, lambda shape: shape.certain) & F.col("well_formed").eqNullSafe(True)).alias("certain"),
         _by_shape(shapes, lambda shape: labelers.votes(shape, *inputs)).alias("votes"),
         F.array(*(indicator(F.col(part).rlike(pattern)) for part, pattern in _TRAITS)).alias("traits"),
     )
-    end = F.sum("advance").over(Window.partitionBy(DOC_KEY, "shape_no").orderBy("match_no"))
-    placed = voted.repartition(DOC_KEY).distinct().withColumn("end", end)
+    end = F.sum("advance").over(Window.partitionBy(DOC_KEY, "shape_no").orderBy("match_no", "pair_no"))
+    placed = voted.repartition(DOC_KEY).distinct().withColumn("end", end).where("eligible")
     return placed.selectExpr(DOC_KEY, "shape_no", "end - length AS start", "end", "certain", "votes", "traits")
 
 

@@ -62,7 +62,8 @@ class Shape(NamedTuple):
     ``pattern`` finds the candidates, in texts where the cheaper ``hint`` matches. ``well_formed`` is true, false,
     or null where the form tells nothing. A well-formed candidate of a ``certain`` shape is always reported, and
     ``prior`` is the share of true ones that is expected before any data is seen. ``head`` and ``tail`` judge the
-    candidate's first and last word, ``before`` and ``after`` the words around it.
+    candidate's first and last word, ``before`` and ``after`` the words around it. Where candidates are pairs of
+    words that can overlap, ``run`` finds whole runs of such words, and ``pattern`` is tried on every adjacent pair.
     """
 
     kind: str
@@ -75,6 +76,7 @@ class Shape(NamedTuple):
     tail: Words = Words()
     before: Words = Words()
     after: Words = Words(contra=UNIT_WORDS)
+    run: str | None = None
 
 
 def _digits(value: Column) -> Column:
@@ -215,6 +217,7 @@ SHAPES = (
         tail=Words(SURNAMES, ORGANISATION_WORDS),
         before=Words(NAME_CUES),
         after=Words(SPEECH_VERBS, ORGANISATION_WORDS),
+        run=r"\p{Lu}(?<!\p{L}.)\p{Ll}++(?: \p{Lu}\p{Ll}++(?!\p{L}))++",
     ),
 )
 

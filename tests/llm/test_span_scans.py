@@ -12,7 +12,7 @@ import pytest
 
 from staygauge.llm import queries
 from staygauge.llm.label_model import estimate_reliabilities, fit_to_soft_labels
-from staygauge.llm.personal_data import scan_personal_data
+from staygauge.llm.personal_data import label_candidates, scan_personal_data
 from staygauge.llm.secret_scan import scan_secrets
 from tests.llm.samples import ODD_ROWS, corpus, data_folder, prose, supplied_rows
 
@@ -140,6 +140,17 @@ def test_the_classifier_adds_what_labelers_agree_on_and_leaves_the_rest(spark):
     assert found == [[span] for span in personal.values()] + [[]] * 5
 
 
+def test_every_adjacent_pair_of_capitalised_words_is_a_name_candidate(spark):
+    texts = ["Then John Smith said", "😀 Yesterday Mr Jürgen Müller Met Maria Garcia, and Then Anna Weber"]
+    candidates = label_candidates(corpus(spark, [(1, texts[1])])).orderBy("start").collect()
+    assert [texts[1][row.start : row.end] for row in candidates] == [
+        "Yesterday Mr", "Jürgen Müller", "Müller Met", "Met Maria", "Maria Garcia", "Then Anna", "Anna Weber",
+    ]
+    first, second = found_in(scan_personal_data, spark, texts)
+    assert first == [("name", "John Smith")]
+    assert second == [("name", name) for name in ("Jürgen Müller", "Maria Garcia", "Anna Weber")]
+
+
 def test_two_sorts_of_false_candidates_are_not_taken_for_true_and_false(spark):
     texts = [*["Lorem Lorem " * 50] * 300, *["the General Public License"] * 200, *["so. Dolor Sit amet"] * 100]
     assert not any(found_in(scan_personal_data, spark, texts))
