@@ -3,8 +3,9 @@
 MLlib's forest has no minimum of rows to split, no random cuts and no trees deeper than 30, and it shuffles a
 histogram for every node, however few rows that has. These forests follow PLANET (Panda et al., VLDB 2009):
 
-1. While a node has more rows than one task may hold, every partition counts its rows into that node's
-   histograms, Spark sums them, and the best split follows from the sums. All trees advance in the same passes.
+1. While a node has more rows than one task may hold, or over half the table's, every partition counts its rows
+   into that node's histograms, Spark sums them, and the best split follows from the sums. All trees advance in the
+   same passes.
 2. The rows of the smaller nodes are then shuffled to tasks, each of which grows some of them to their leaves.
    Unless the forest is sure to be small, tasks write these subtrees to the shared folder.
 
@@ -13,7 +14,7 @@ of the trees is the probability of 1.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import ClassVar
@@ -100,7 +101,7 @@ def _split_large_nodes(binned: DataFrame, growth: _Growth, task_rows: int) -> _G
     return growth
 
 
-def _grow_packs(rows: DataFrame, growth: _Growth, task_rows: int, to_binned: Callable) -> DataFrame:
+def _grow_packs(rows: DataFrame, growth: _Growth, task_rows: int) -> DataFrame:
     """Deal the open nodes to tasks and shuffle to each the rows that its nodes need; the subtrees that they grow."""
     sizes = growth.frontier["rows"]
     fair_share = math.ceil(sizes.sum() / rows.sparkSession.sparkContext.defaultParallelism)
@@ -108,7 +109,7 @@ def _grow_packs(rows: DataFrame, growth: _Growth, task_rows: int, to_binned: Cal
     task_of = np.unique((np.cumsum(sizes) - sizes) // load, return_inverse=True)[1]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, to_binned(batches)):
+        for batch in filter(len, batches):
             keys, _, cells = _from_batch(batch)
             needs = [task_of[part][visits.slot] * len(keys) + visits.row for part, visits in growth.visits(keys, cells)]
             # A row goes to a task once, however many of that task's trees drew it.
@@ -133,20 +134,18 @@ def _grow_packs(rows: DataFrame, growth: _Growth, task_rows: int, to_binned: Cal
     return routed.mapInArrow(grow, PACK_SCHEMA)
 
 
-def _finish_small_nodes(
-    rows: DataFrame, growth: _Growth, task_rows: int, to_binned: Callable = iter
-) -> tuple[np.ndarray, DataFrame | None]:
+def _finish_small_nodes(rows: DataFrame, growth: _Growth, task_rows: int) -> tuple[np.ndarray, DataFrame | None]:
     """The whole trees if they are small, else their trunks and a stored table of the subtrees.
 
     Each shuffle carries the rows of only as many nodes as keep the cluster busy for a while, not those of all trees
-    at once. ``to_binned`` bins a partition's batches, if the rows aren't binned already.
+    at once.
     """
     trunk, frontier = growth.nodes, growth.frontier
     if not len(frontier):
         return trunk, None
     per_shuffle = _TASKS_PER_CORE_AND_SHUFFLE * rows.sparkSession.sparkContext.defaultParallelism * task_rows
     groups = np.split(frontier, 1 + np.flatnonzero(np.diff(np.cumsum(frontier["rows"]) // per_shuffle)))
-    grown = (_grow_packs(rows, replace(growth, frontier=group), task_rows, to_binned) for group in groups)
+    grown = (_grow_packs(rows, replace(growth, frontier=group), task_rows) for group in groups)
 
     most_leaves = np.minimum(frontier["rows"] / growth.rules.min_leaf_rows, 2.0 ** min(growth.rules.max_depth, 62))
     if 2 * most_leaves.sum() * NODE.itemsize <= MAX_GATHERED_BYTES:
@@ -163,7 +162,7 @@ class RandomForest(Learner):
     """Trees on bootstrap samples, each split chosen among a random ``feature_share`` of the features.
 
     Every feature is cut into at most ``max_bins`` quantile bins, up to 256. ``task_rows`` is the most rows of a node
-    that is finished in one task; it never changes the result.
+    that is finished in one task, which is also never more than half the table; it never changes the result.
     """
 
     n_trees: int = 100
@@ -219,12 +218,9 @@ class RandomForest(Learner):
                 yield pa.record_batch({"key": keys.cast(pa.int64()), "label": steps, "cells": cells})
 
         growth = self._seedlings(binning, label.n_rows, (label.mean - low) * steps_per_unit, seed)
-        if label.n_rows > self.task_rows:
-            binned = materialize(training.encoded.mapInArrow(bin_rows, _BINNED_SCHEMA), "binned")
-            trees = _finish_small_nodes(binned, _split_large_nodes(binned, growth, self.task_rows), self.task_rows)
-        else:
-            # Even the roots are small nodes, so the rows are read only once and can be binned on the way.
-            trees = _finish_small_nodes(training.encoded, growth, self.task_rows, lambda rows: list(bin_rows(rows)))
+        binned = materialize(training.encoded.mapInArrow(bin_rows, _BINNED_SCHEMA), "binned")
+        trunks = _split_large_nodes(binned, growth, min(self.task_rows, label.n_rows // 2))
+        trees = _finish_small_nodes(binned, trunks, self.task_rows)
         return ForestPredictor(*trees, self.n_trees, self.max_bins, low, label.high)
 
 

@@ -61,6 +61,21 @@ def test_splitting_across_partitions_gives_the_same_trees(training, monkeypatch,
     np.testing.assert_array_equal(_predictions(replace(learner, task_rows=150), scattered), in_single_tasks)
 
 
+@pytest.mark.parametrize("learner", [RandomForest(n_trees=4, max_depth=5), ExtraTrees(n_trees=4, max_depth=5)])
+def test_tasks_finish_only_subtrees_even_on_a_small_table(training, monkeypatch, learner):
+    handed_out, grow_packs = [], forest._grow_packs
+
+    def watched(rows, growth, *others):
+        handed_out.extend(growth.frontier["rows"])
+        return grow_packs(rows, growth, *others)
+
+    monkeypatch.setattr(forest, "_grow_packs", watched)
+    from_subtrees = _predictions(learner, training)
+    assert 0 < max(handed_out) <= training.label_summary.n_rows / 2
+    monkeypatch.setattr(forest, "_split_large_nodes", lambda binned, growth, task_rows: growth)
+    np.testing.assert_array_equal(from_subtrees, _predictions(learner, training))
+
+
 def test_a_forest_too_large_to_gather_is_stored_and_predicts_the_same(spark, training, monkeypatch, tmp_path):
     learner = RandomForest(n_trees=40, max_depth=6, task_rows=300)
     gathered = fit_model(learner, training)
