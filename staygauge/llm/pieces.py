@@ -19,15 +19,19 @@ _SHORT_MULTIPLIER = np.uint32(0x9E3779B1)
 _PLACES = np.arange(1 << 16, dtype=np.uint32)
 _PLACE_MASK = _PLACES[-1]
 _CORE_STEP = 7
+CORES_PER_PIECE = -(-MAX_WINDOWS_PER_PIECE // _CORE_STEP)
 
 
 class Pieces(NamedTuple):
-    """For each piece: the number of its text, its start in all texts' bytes, its length, and its anchor's hash."""
+    """For each piece: the number of its text, its start in all texts' bytes, its length, and its anchor's hash and
+    start.
+    """
 
     text_no: np.ndarray
     start: np.ndarray
     length: np.ndarray
     anchor: np.ndarray
+    anchor_start: np.ndarray
 
     def where(self, chosen: np.ndarray) -> "Pieces":
         return Pieces(*(column[chosen] for column in self))
@@ -87,7 +91,7 @@ def cut_pieces(content: np.ndarray, bounds: np.ndarray, window_bytes: int, wante
     If ``wanted`` marks some bytes, only the pieces that begin at these are returned.
     """
     if len(content) < window_bytes:
-        return Pieces(*np.empty((4, 0), np.int64))
+        return Pieces(*np.empty((5, 0), np.int64))
     anchor_at = _anchor_places(content, window_bytes)
     overhangs = np.minimum(np.diff(bounds), window_bytes - 1)
     crossing = ranges(bounds[1:] - overhangs, overhangs)
@@ -97,8 +101,9 @@ def cut_pieces(content: np.ndarray, bounds: np.ndarray, window_bytes: int, wante
     lengths = run_lengths(starts, len(anchor_at)) + window_bytes - 1
     chosen = np.flatnonzero((anchor_at[starts] >= 0) & (wanted is None or wanted[starts]))
     starts, lengths = starts[chosen], lengths[chosen]
-    anchors = _substring_hashes(content, anchor_at[starts].astype(np.int64), _anchor_bytes(window_bytes))
-    return Pieces(owners(np.searchsorted(starts, bounds)), starts, lengths, anchors)
+    anchor_starts = anchor_at[starts].astype(np.int64)
+    anchors = _substring_hashes(content, anchor_starts, _anchor_bytes(window_bytes))
+    return Pieces(owners(np.searchsorted(starts, bounds)), starts, lengths, anchors, anchor_starts)
 
 
 def piece_bytes(content: np.ndarray, pieces: Pieces) -> np.ndarray:
@@ -114,8 +119,10 @@ def piece_hashes(content: np.ndarray, starts: np.ndarray, lengths: np.ndarray, w
     return (first + lengths) * _MULTIPLIER.view(np.int64) + last
 
 
-def may_share_windows(content: np.ndarray, bounds: np.ndarray, window_bytes: int) -> np.ndarray:
-    """For the pieces between ``bounds``: false only if none of the others can hold any of its windows.
+def _cores(
+    content: np.ndarray, starts: np.ndarray, ends: np.ndarray, anchor_starts: np.ndarray, window_bytes: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the possible cores each piece holds, and the hashes of those.
 
     Cores begin at every few bytes back from the anchor, and are just short enough for each window to hold one. Equal
     windows have their anchor at the same place, and so hold equal cores.
@@ -123,9 +130,23 @@ def may_share_windows(content: np.ndarray, bounds: np.ndarray, window_bytes: int
     n_choices = window_bytes - _anchor_bytes(window_bytes) + 1
     step = min(_CORE_STEP, n_choices)
     core_bytes = window_bytes - step + 1
-    starts = _anchor_places(content, window_bytes)[bounds[:-1], None] - np.arange(0, n_choices, step)
-    inside = (starts >= bounds[:-1, None]) & (starts + core_bytes <= bounds[1:, None])
-    cores = _substring_hashes(content, starts[inside], core_bytes)
+    places = anchor_starts[:, None] - np.arange(0, n_choices, step)
+    inside = (places >= starts[:, None]) & (places + core_bytes <= ends[:, None])
+    return inside, _substring_hashes(content, places[inside], core_bytes)
+
+
+def core_marks(content: np.ndarray, pieces: Pieces, window_bytes: int) -> np.ndarray:
+    """A short hash for each possible core of each piece, or 0. Pieces that share a window agree in a non-zero one."""
+    inside, cores = _cores(content, pieces.start, pieces.start + pieces.length, pieces.anchor_start, window_bytes)
+    marks = np.zeros((len(inside), CORES_PER_PIECE), np.uint16)
+    marks[:, : inside.shape[1]][inside] = np.maximum((cores >> 48).astype(np.uint16), 1)
+    return marks
+
+
+def may_share_windows(content: np.ndarray, bounds: np.ndarray, window_bytes: int) -> np.ndarray:
+    """For the pieces between ``bounds``: false only if none of the others can hold any of its windows."""
+    anchor_starts = _anchor_places(content, window_bytes)[bounds[:-1]]
+    inside, cores = _cores(content, bounds[:-1], bounds[1:], anchor_starts, window_bytes)
     _, kinds, counts = np.unique(cores, return_inverse=True, return_counts=True)
     shared = np.zeros(inside.shape, bool)
     shared[inside] = counts[kinds] > 1

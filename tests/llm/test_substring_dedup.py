@@ -4,13 +4,15 @@ import random
 import re
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from staygauge.llm import queries
+from staygauge.llm import queries, substring_dedup
 from staygauge.llm.batches import bounds_of
 from staygauge.llm.pieces import cut_pieces, may_share_windows, piece_bytes
 from staygauge.llm.substring_dedup import SubstringOptions, remove_repeated_substrings
@@ -105,3 +107,23 @@ def test_thousands_of_rows_may_have_one_id_or_none(spark):
     early, late = prose(1, 60), prose(2, 60)
     rows = [(1, early), *[(2, late + early)] * 4000, *((None, f"{late} {prose(3, 30)} {no}") for no in range(4000))]
     assert removed(spark, rows, SubstringOptions()) == Counter(remove_by_hand(rows, 50))
+
+
+def test_short_common_phrases_are_not_stored_and_no_pieces_outlast_their_wave(spark, monkeypatch):
+    # Made up for the test: phrases too short to be removed, between random digits, and one real copy.
+    draw = random.Random(1)
+    phrases = [draw.randbytes(18).hex() for _ in range(300)]
+    rows = [(no, draw.randbytes(20).hex() + phrase + draw.randbytes(20).hex()) for no, phrase in enumerate(phrases * 3)]
+    rows.append((900, rows[0][1]))
+    counts, files, distinct_pieces = [], [], substring_dedup._distinct_pieces
+
+    def watched(*arguments):
+        assert not any(file.exists() for file in files)
+        pieces = distinct_pieces(*arguments)
+        counts.append(pieces.count())
+        files.extend(Path(urlparse(name).path) for name in pieces.inputFiles())
+        return pieces
+
+    monkeypatch.setattr(substring_dedup, "_distinct_pieces", watched)
+    assert removed(spark, rows, SubstringOptions()) == Counter(remove_by_hand(rows, 50))
+    assert files and 0 < sum(counts) < 30
