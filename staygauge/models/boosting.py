@@ -23,7 +23,7 @@ from staygauge.models.binning import Binning, as_shares
 from staygauge.models.search import Choice, Interval, whole_numbers
 from staygauge.models.training_set import TrainingSet
 from staygauge.models.tree_nodes import LABEL_STEPS, NODE, descend, mix, uniform
-from staygauge.operators.array_sums import as_matrix, sum_over_partitions
+from staygauge.operators.array_sums import as_matrix, sum_counts
 from staygauge.operators.encoding import Encoding
 from staygauge.operators.partitioning import iterating_tasks
 from staygauge.sources.arrays import read_arrays, write_arrays
@@ -156,7 +156,7 @@ def _count(blocks: DataFrame, n_tasks: int, stages: Sequence[_Stage], nodes: Seq
             parts[block["model"]] += stages[block["model"]].histograms(block, nodes[block["model"]])
         return total
 
-    parts = np.split(sum_over_partitions(blocks, count, (ends[-1],), n_tasks), ends[:-1])
+    parts = np.split(sum_counts(blocks, count, int(ends[-1]), n_tasks), ends[:-1])
     return [part.reshape(3, -1, stage.first_bins[-1]) for part, stage in zip(parts, stages)]
 
 

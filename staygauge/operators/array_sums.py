@@ -1,14 +1,18 @@
 """Summing a fixed-size array over all rows: the step that Gram matrices, histograms and networks share."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MAX_CELLS_COLLECTED = 1 << 22
+from staygauge.operators.array_blocks import squeeze, unsqueeze
+
+_MAX_CELLS_COLLECTED = 1 << 17
+_CELLS_PER_SLICE = 1 << 19
+_SLICE_SCHEMA = "slice int, counts binary"
 
 
 def as_matrix(columns) -> np.ndarray:
@@ -17,25 +21,14 @@ def as_matrix(columns) -> np.ndarray:
 
 
 def sum_over_partitions(
-    rows: DataFrame,
-    contribution: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
-    shape: tuple[int, ...],
-    n_partitions: int | None = None,
+    rows: DataFrame, contribution: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
     """Add up the array that ``contribution`` computes from each partition's batches.
 
     Tasks emit their non-zero cells and a grouped sum merges them, so what is collected is one array of
-    ``shape``, whatever the number of rows or tasks. If ``n_partitions`` is known and all their arrays together are
-    small, these are collected as they are, which saves an iterating caller a stage in every pass.
+    ``shape``, whatever the number of rows or tasks.
     """
 
-    def emit_array(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"amounts": [np.asarray(contribution(batches), float).tobytes()]})
-
-    if n_partitions is not None and n_partitions * math.prod(shape) <= _MAX_CELLS_COLLECTED:
-        arrays = rows.mapInArrow(emit_array, "amounts binary").collect()
-        return sum((np.frombuffer(amounts).reshape(shape) for (amounts,) in arrays), np.zeros(shape))
-
     def emit_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         amounts = np.ravel(contribution(batches)).astype(float, copy=False)
         cells = np.flatnonzero(amounts)
@@ -46,3 +39,45 @@ def sum_over_partitions(
     total = np.zeros(math.prod(shape))
     total[sums["cell"].to_numpy()] = sums["amount"].to_numpy()
     return total.reshape(shape)
+
+
+def _add_by_slice(parts: Iterable[tuple[int, bytes]]) -> dict[int, np.ndarray]:
+    totals = {}
+    for number, counts in parts:
+        totals[number] = totals.get(number, 0) + unsqueeze(counts, np.int64)
+    return totals
+
+
+def _slice_batch(number: int, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"slice": pa.array([number], pa.int32()), "counts": [squeeze(counts)]})
+
+
+def _merge_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    parts = (part for batch in batches for part in zip(*batch.to_pydict().values()))
+    return (_slice_batch(*total) for total in _add_by_slice(parts).items())
+
+
+def sum_counts(
+    rows: DataFrame,
+    contribution: Callable[[Iterator[pa.RecordBatch]], np.ndarray],
+    size: int,
+    n_partitions: int | None = None,
+) -> np.ndarray:
+    """Like ``sum_over_partitions`` for a flat, well-filled array of whole numbers, which travels in compressed slices.
+
+    Tasks merge the slices, so one array is collected. If ``n_partitions`` is known and all their arrays together are
+    small, these are collected as they are, which saves an iterating caller a stage in every pass.
+    """
+    cuts = range(_CELLS_PER_SLICE, size, _CELLS_PER_SLICE)
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.ravel(contribution(batches)).astype(np.int64, copy=False)
+        return (_slice_batch(*part) for part in enumerate(np.split(counts, cuts)))
+
+    slices = rows.mapInArrow(emit, _SLICE_SCHEMA)
+    if n_partitions is None or n_partitions * size > _MAX_CELLS_COLLECTED:
+        slices = slices.repartitionById(len(cuts) + 1, "slice").mapInArrow(_merge_slices, _SLICE_SCHEMA)
+    total = np.zeros(size, np.int64)
+    for number, counts in _add_by_slice(slices.collect()).items():
+        total[number * _CELLS_PER_SLICE :][: len(counts)] = counts
+    return total

@@ -95,3 +95,17 @@ def test_the_number_of_cores_changes_no_model_and_no_cluster(rows, monkeypatch):
 
     for on_few, on_many in zip(results(2), results(7)):
         np.testing.assert_allclose(on_few, on_many, rtol=1e-9)
+
+
+def test_histograms_of_many_tasks_are_merged_before_they_are_collected(spark, monkeypatch):
+    table, counts, sizes = spark.range(12, numPartitions=12), np.arange(-20_000, 20_000), []
+    collect = type(table).collect
+
+    def watched(rows):
+        sizes.append(len(collected := collect(rows)))
+        return collected
+
+    monkeypatch.setattr(type(table), "collect", watched)
+    monkeypatch.setattr(array_sums, "_CELLS_PER_SLICE", 30_000)
+    np.testing.assert_array_equal(array_sums.sum_counts(table, lambda _: counts, len(counts), 12), 12 * counts)
+    assert sizes == [2]
