@@ -75,4 +75,7 @@ def pack_cells(cells: np.ndarray) -> pa.Array:
 
 
 def unpack_cells(packed: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(packed.to_numpy(zero_copy_only=False)), np.uint8).reshape(len(packed), -1)
+    """The cells of at least one row."""
+    width = len(packed[0].as_py())
+    fixed = packed.cast(pa.binary(width))
+    return np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * width, fixed.offset * width).reshape(-1, width)

@@ -6,17 +6,19 @@ histogram for every node, however few rows that has. These forests follow PLANET
 1. While a node has more rows than one task may hold, or over half the table's, every partition counts its rows
    into that node's histograms, Spark sums them, and the best split follows from the sums. All trees advance in the
    same passes.
-2. The rows of the smaller nodes are then shuffled to tasks, each of which grows some of them to their leaves.
-   Unless the forest is sure to be small, tasks write these subtrees to the shared folder.
+2. The rows of the smaller nodes are then shuffled to tasks in compressed blocks, and each task grows some of these
+   nodes to their leaves. Unless the forest is sure to be small, tasks write these subtrees to the shared folder.
 
 Every tree learns from the whole table. On labels of 0 and 1, squared error is the Gini impurity, and the mean
 of the trees is the probability of 1.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import ClassVar
 
 import numpy as np
@@ -30,8 +32,9 @@ from staygauge.models.binning import Binning, pack_cells, unpack_cells
 from staygauge.models.forest_scoring import PACK_SCHEMA, ForestPredictor, graft
 from staygauge.models.search import Choice, Interval, whole_numbers
 from staygauge.models.training_set import TrainingSet
-from staygauge.models.tree_nodes import LABEL_STEPS, NODE, OPEN_NODE, VISITS_AT_A_TIME, TreeRules, Visits
-from staygauge.operators.array_sums import as_matrix, sum_over_partitions
+from staygauge.models.tree_nodes import LABEL_STEPS, MAX_TALLIED_ROWS, NODE, OPEN_NODE, VISITS_AT_A_TIME, TreeRules
+from staygauge.operators.array_blocks import in_blocks, squeeze, unsqueeze
+from staygauge.operators.array_sums import as_matrix, sum_counts
 from staygauge.sources.workspace import materialize
 
 # A forest up to this size travels with the tasks that apply it. A larger one stays a table, and rows travel to it.
@@ -40,11 +43,19 @@ MAX_GATHERED_BYTES = 96 << 20
 _HISTOGRAM_CELLS_PER_PASS = 1 << 24
 _MIN_VISITS_PER_TASK = 100_000
 _TASKS_PER_CORE_AND_SHUFFLE = 32
+# No tree draws a row more than twelve times, so the sums of one block fit into a tally.
+_ROWS_PER_BLOCK = 1 << 17
+_WEIGHT_BITS = 4
+_SHIPMENTS_PER_BATCH = 16
 _BINNED_SCHEMA = "key bigint, label bigint, cells binary"
+# One block's rows at one open node: their cells feature by feature, and their labels with their weights.
+_SHIPMENT_SCHEMA = "task bigint, slot bigint, cells binary, draws binary"
 
 
-def _from_batch(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return batch["key"].to_numpy(), batch["label"].to_numpy(), unpack_cells(batch["cells"])
+def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Keys, labels, and the cells feature by feature."""
+    for block in in_blocks(batches, _ROWS_PER_BLOCK):
+        yield block["key"].to_numpy(), block["label"].to_numpy(), unpack_cells(block["cells"]).T.copy()
 
 
 @dataclass(frozen=True)
@@ -57,21 +68,26 @@ class _Growth:
     rules: TreeRules
     bootstrap: bool
 
-    def visits(self, keys: np.ndarray, cells: np.ndarray) -> Iterator[tuple[slice, Visits]]:
-        """A few trees at a time: their part of the frontier, and the visits that these rows pay it."""
-        trees, starts = np.unique(self.frontier["tree"], return_index=True)
-        limits = np.append(starts, len(self.frontier))
-        step = max(1, VISITS_AT_A_TIME // len(keys))
-        for first in range(0, len(trees), step):
-            some = trees[first : first + step]
+    @cached_property
+    def _on_the_way(self) -> np.ndarray:
+        """Marks the open nodes and all nodes above them."""
+        marked, inner = np.zeros(len(self.nodes), bool), np.flatnonzero(self.nodes["left"])
+        marked[self.frontier["node"]] = True
+        left = self.nodes["left"][inner]
+        while len(above := inner[(marked[left] | marked[left + 1]) & ~marked[inner]]):
+            marked[above] = True
+        return marked
+
+    def visits(self, keys: np.ndarray, columns: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each open node that is reached: its place in the frontier, its rows, and how often its tree drew each."""
+        slots = {node: slot for slot, node in enumerate(self.frontier["node"].tolist())}
+        weights = np.ones(len(keys), np.int8)
+        for tree in np.unique(self.frontier["tree"]).tolist():
             if self.bootstrap:
-                weights = tree_nodes.bootstrap_weights(self.tree_keys[some], keys)
-            else:
-                weights = np.ones((len(some), len(keys)), np.int64)
-            tree, row = np.nonzero(weights)
-            reached = tree_nodes.descend(self.nodes, cells, row, some[tree])
-            part = slice(limits[first], limits[first + len(some)])
-            yield part, tree_nodes.visits_at(self.frontier[part], row, reached, weights[tree, row])
+                (weights,) = tree_nodes.bootstrap_weights(self.tree_keys[[tree]], keys)
+            drawn = np.flatnonzero(weights > 0)
+            for node, rows in tree_nodes.rows_at(self.nodes, self._on_the_way, tree, columns, drawn):
+                yield slots[node], rows, weights.take(rows)
 
 
 def _split_across_partitions(binned: DataFrame, growth: _Growth) -> _Growth:
@@ -81,14 +97,20 @@ def _split_across_partitions(binned: DataFrame, growth: _Growth) -> _Growth:
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         histograms = np.zeros(shape, np.int64)
-        for keys, labels, cells in map(_from_batch, filter(len, batches)):
-            for part, visits in growth.visits(keys, cells):
-                tree_nodes.add_to_histograms(histograms[:, part], candidates[part], cells, labels, visits)
+        for keys, labels, columns in _read_blocks(batches):
+            single = tree_nodes.as_tallies(labels)
+            for slot, rows, weights in growth.visits(keys, columns):
+                tallies, sums = single.take(rows) * weights, np.zeros(shape[2:], np.int64)
+                for by_bin, feature in zip(sums, candidates[slot]):
+                    np.add.at(by_bin, columns[feature].take(rows).astype(np.intp), tallies)
+                histograms[:, slot] += tree_nodes.read_tallies(sums)
         return histograms
 
-    summed = sum_over_partitions(binned, count, shape).astype(np.int64)
-    nodes, children = tree_nodes.split_frontier(growth.nodes, growth.frontier, candidates, summed, growth.rules)
-    return replace(growth, nodes=nodes, frontier=children)
+    counts, sums = sum_counts(binned, count, math.prod(shape)).reshape(2, -1)
+    filled = tree_nodes.FilledBins(np.flatnonzero(counts), counts[counts > 0], sums[counts > 0])
+    nodes, n_nodes = np.concatenate([growth.nodes, np.zeros(2 * len(growth.frontier), NODE)]), len(growth.nodes)
+    n_nodes, children = tree_nodes.split_frontier(nodes, n_nodes, growth.frontier, candidates, filled, growth.rules)
+    return replace(growth, nodes=nodes[:n_nodes], frontier=children)
 
 
 def _split_large_nodes(binned: DataFrame, growth: _Growth, task_rows: int) -> _Growth:
@@ -101,6 +123,16 @@ def _split_large_nodes(binned: DataFrame, growth: _Growth, task_rows: int) -> _G
     return growth
 
 
+def _open_shipments(shipments: list[dict], n_features: int) -> tuple[np.ndarray, ...]:
+    """Of shipments in the order of their slots: these slots, the visits to each, and the visits' cells and tallies."""
+    parts = [unsqueeze(shipment["cells"], np.uint8).reshape(n_features, -1).T for shipment in shipments]
+    slots, firsts = np.unique([shipment["slot"] for shipment in shipments], return_index=True)
+    draws = np.concatenate([unsqueeze(shipment["draws"], np.int32) for shipment in shipments])
+    cells = np.concatenate(parts, out=np.empty((len(draws), n_features), np.uint8))
+    tallies = tree_nodes.as_tallies(draws >> _WEIGHT_BITS) * (draws & ((1 << _WEIGHT_BITS) - 1))
+    return slots, np.add.reduceat([len(part) for part in parts], firsts), cells, tallies
+
+
 def _grow_packs(rows: DataFrame, growth: _Growth, task_rows: int) -> DataFrame:
     """Deal the open nodes to tasks and shuffle to each the rows that its nodes need; the subtrees that they grow."""
     sizes = growth.frontier["rows"]
@@ -109,31 +141,32 @@ def _grow_packs(rows: DataFrame, growth: _Growth, task_rows: int) -> DataFrame:
     task_of = np.unique((np.cumsum(sizes) - sizes) // load, return_inverse=True)[1]
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            keys, _, cells = _from_batch(batch)
-            needs = [task_of[part][visits.slot] * len(keys) + visits.row for part, visits in growth.visits(keys, cells)]
-            # A row goes to a task once, however many of that task's trees drew it.
-            shipments = pa.array(np.concatenate(needs)).unique().to_numpy()
-            for first in range(0, len(shipments), VISITS_AT_A_TIME):
-                task, row = np.divmod(shipments[first : first + VISITS_AT_A_TIME], len(keys))
-                yield batch.take(row).append_column("task", pa.array(task, pa.int32()))
+        for keys, labels, columns in _read_blocks(batches):
+            shifted = labels.astype(np.int32) << _WEIGHT_BITS
+            for some in batched(growth.visits(keys, columns), _SHIPMENTS_PER_BATCH):
+                slots = np.array([slot for slot, _, _ in some])
+                cells = [squeeze(columns.take(own, axis=1)) for _, own, _ in some]
+                draws = [squeeze(shifted.take(own) | weights) for _, own, weights in some]
+                yield pa.record_batch({"task": task_of[slots], "slot": slots, "cells": cells, "draws": draws})
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(filter(len, batches))
-        if not received:
-            return
-        own = replace(growth, frontier=growth.frontier[task_of == received[0]["task"][0].as_py()])
-        keys, labels, cells = map(np.concatenate, zip(*map(_from_batch, received)))
-        for part, visits in own.visits(keys, cells):
-            roots = own.frontier[part]
-            grown = tree_nodes.grow_subtrees(own.nodes[roots["node"]], roots, cells, labels, visits, own.rules)
+        received = sorted((shipment for batch in batches for shipment in batch.to_pylist()), key=itemgetter("slot"))
+        pack_of, n_features = (np.cumsum(sizes) - sizes) // VISITS_AT_A_TIME, len(growth.rules.is_category)
+        for _, shipments in groupby(received, lambda shipment: pack_of[shipment["slot"]]):
+            slots, *visits = _open_shipments(list(shipments), n_features)
+            roots = growth.frontier[slots]
+            grown = tree_nodes.grow_subtrees(growth.nodes[roots["node"]], roots, *visits, growth.rules)
             pack = {"pack": roots["node"][0], "first_tree": roots["tree"][0], "last_tree": roots["tree"][-1]}
             yield pa.RecordBatch.from_pylist([pack | {"roots": roots["node"].tobytes(), "nodes": grown.tobytes()}])
 
-    routed = rows.mapInArrow(route, f"{_BINNED_SCHEMA}, task int").repartitionById(int(task_of[-1]) + 1, "task")
+    routed = rows.mapInArrow(route, _SHIPMENT_SCHEMA).repartitionById(int(task_of[-1]) + 1, F.col("task").cast("int"))
     return routed.mapInArrow(grow, PACK_SCHEMA)
 
 
+def _gather(trunk: np.ndarray, tables: Iterable[DataFrame]) -> np.ndarray:
+    return graft(trunk, pa.concat_tables(packs.toArrow() for packs in tables).sort_by("pack").to_pylist())
+
+
 def _finish_small_nodes(rows: DataFrame, growth: _Growth, task_rows: int) -> tuple[np.ndarray, DataFrame | None]:
     """The whole trees if they are small, else their trunks and a stored table of the subtrees.
 
@@ -149,10 +182,10 @@ def _finish_small_nodes(rows: DataFrame, growth: _Growth, task_rows: int) -> tup
 
     most_leaves = np.minimum(frontier["rows"] / growth.rules.min_leaf_rows, 2.0 ** min(growth.rules.max_depth, 62))
     if 2 * most_leaves.sum() * NODE.itemsize <= MAX_GATHERED_BYTES:
-        return graft(trunk, pa.concat_tables(packs.toArrow() for packs in grown)), None
+        return _gather(trunk, grown), None
     stored = reduce(DataFrame.unionByName, (materialize(packs, "subtrees") for packs in grown))
     if stored.agg(F.sum(F.length("nodes"))).first()[0] <= MAX_GATHERED_BYTES:
-        return graft(trunk, stored.toArrow()), None
+        return _gather(trunk, [stored]), None
     trunk["value"][frontier["node"]] = 0
     return trunk, stored
 
@@ -219,7 +252,7 @@ class RandomForest(Learner):
 
         growth = self._seedlings(binning, label.n_rows, (label.mean - low) * steps_per_unit, seed)
         binned = materialize(training.encoded.mapInArrow(bin_rows, _BINNED_SCHEMA), "binned")
-        trunks = _split_large_nodes(binned, growth, min(self.task_rows, label.n_rows // 2))
+        trunks = _split_large_nodes(binned, growth, min(self.task_rows, MAX_TALLIED_ROWS, label.n_rows // 2))
         trees = _finish_small_nodes(binned, trunks, self.task_rows)
         return ForestPredictor(*trees, self.n_trees, self.max_bins, low, label.high)
 

@@ -1,6 +1,6 @@
 """Applying a forest, whether it fits into one task or only into a table."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,10 +26,10 @@ _ROW_NO = "_forest_row"
 _TREES_PER_SHUFFLE = 32
 
 
-def graft(trunk: np.ndarray, packs: pa.Table) -> np.ndarray:
+def graft(trunk: np.ndarray, packs: Iterable[dict]) -> np.ndarray:
     """Put each grown root in the place of the open node it came from, and append the nodes below it."""
     pieces, n_nodes = [trunk], len(trunk)
-    for packed in packs.sort_by("pack").to_pylist():
+    for packed in packs:
         roots, grown = np.frombuffer(packed["roots"], np.int64), np.frombuffer(packed["nodes"], NODE).copy()
         grown["left"][grown["left"] > 0] += n_nodes - len(roots)
         trunk[roots] = grown[: len(roots)]

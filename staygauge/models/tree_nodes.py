@@ -6,6 +6,7 @@ whatever pieces it is grown, and a task that is run again repeats its result.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,6 +16,12 @@ import numpy as np
 LABEL_STEPS = 1 << 20
 VISITS_AT_A_TIME = 1 << 15
 
+# A *tally* is a count of rows in the high bits of a number and their label sum in the low ones, so that one addition
+# serves both. There is room for twice this many rows.
+MAX_TALLIED_ROWS = 1 << 20
+_SUM_BITS = 42
+_HISTOGRAM_CELLS_AT_A_TIME = 1 << 18
+
 # A row goes to node ``left`` if its cell for ``feature`` is within ``low`` and ``high``, else to ``left + 1``.
 # A leaf has ``left`` 0. ``value`` is the node's mean label, ``gain`` the squared error that its split removes.
 NODE = np.dtype([("left", "i4"), ("feature", "i2"), ("low", "u1"), ("high", "u1"), ("value", "f4"), ("gain", "f4")])
@@ -23,6 +30,9 @@ NODE = np.dtype([("left", "i4"), ("feature", "i2"), ("low", "u1"), ("high", "u1"
 OPEN_NODE = np.dtype([("node", "i8"), ("tree", "i8"), ("key", "u8"), ("depth", "i8"), ("rows", "i8")])
 
 _POISSON_LEVELS = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
+# The count that a hash's first 16 bits stand for, or -1 where a level falls among the hashes that begin with them.
+_POISSON_AT_EDGES = np.searchsorted(_POISSON_LEVELS, np.arange((1 << 16) + 1) / (1 << 16)).astype(np.int8)
+_POISSON_BY_PREFIX = np.where(np.diff(_POISSON_AT_EDGES), -1, _POISSON_AT_EDGES[:-1])
 
 
 @dataclass(frozen=True)
@@ -38,12 +48,12 @@ class TreeRules:
     is_category: np.ndarray
 
 
-class Visits(NamedTuple):
-    """Rows at open nodes: the row, the node's place among the open ones, and how often its tree drew the row."""
+class FilledBins(NamedTuple):
+    """Histograms without their empty bins: the place by node, candidate and bin, the rows there and their label sum."""
 
-    row: np.ndarray
-    slot: np.ndarray
-    weight: np.ndarray
+    place: np.ndarray
+    rows: np.ndarray
+    label_sum: np.ndarray
 
 
 def mix(keys: np.ndarray, salts: np.ndarray) -> np.ndarray:
@@ -61,24 +71,62 @@ def uniform(hashes: np.ndarray) -> np.ndarray:
 
 def bootstrap_weights(tree_keys: np.ndarray, row_keys: np.ndarray) -> np.ndarray:
     """How often each tree draws each row. Poisson counts need no knowledge of the other rows."""
-    return np.searchsorted(_POISSON_LEVELS, uniform(mix(tree_keys[:, None], row_keys[None, :])))
+    hashes = mix(tree_keys[:, None], row_keys[None, :])
+    weights = _POISSON_BY_PREFIX.take((hashes >> np.uint64(48)).view(np.int64))
+    unsure = weights < 0
+    weights[unsure] = np.searchsorted(_POISSON_LEVELS, uniform(hashes[unsure]))
+    return weights
+
+
+def as_tallies(labels: np.ndarray) -> np.ndarray:
+    """The tally of each single row."""
+    return labels.astype(np.int64) + (1 << _SUM_BITS)
 
 
-def _child(parents: np.ndarray, cells: np.ndarray, row: np.ndarray) -> np.ndarray:
-    cell = cells.ravel().take(row * cells.shape[1] + parents["feature"])
-    return parents["left"] + ((cell < parents["low"]) | (cell > parents["high"]))
+def read_tallies(tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row counts and the label sums."""
+    return tallies >> _SUM_BITS, tallies & ((1 << _SUM_BITS) - 1)
+
+
+def goes_right(parents: np.ndarray, cell: np.ndarray) -> np.ndarray:
+    return (cell < parents["low"]) | (cell > parents["high"])
+
+
+def follow(nodes: np.ndarray, start: np.ndarray, read: Callable[..., np.ndarray], *details: np.ndarray) -> np.ndarray:
+    """The leaf below each start node, where ``read(feature, *details)`` gives the cells of those still on their way."""
+    reached, at, moving = start.copy(), start, np.arange(len(start))
+    while len(at):
+        parents = nodes.take(at)
+        inner = parents["left"] > 0
+        # Sorting out those who have arrived costs more than a step, so it waits until there are enough of them.
+        if 4 * np.count_nonzero(inner) < 3 * len(at):
+            reached[moving], kept = at, np.flatnonzero(inner)
+            at, moving, parents, inner, *details = (own.take(kept) for own in (at, moving, parents, inner, *details))
+        # Children stand after their parents, so the maximum leaves only a leaf where it is.
+        at = np.maximum(at, parents["left"] + (goes_right(parents, read(parents["feature"], *details)) & inner))
+    return reached
 
 
 def descend(nodes: np.ndarray, cells: np.ndarray, row: np.ndarray, start: np.ndarray) -> np.ndarray:
     """The leaf that each row reaches from its start node."""
-    reached = start.copy()
-    moving = np.arange(len(row))
-    while len(moving):
-        parents = nodes.take(reached[moving])
-        inner = np.flatnonzero(parents["left"])
-        moving = moving[inner]
-        reached[moving] = _child(parents.take(inner), cells, row[moving])
-    return reached
+    flat = cells.ravel()
+    return follow(nodes, start, lambda feature, offset: flat.take(offset + feature), row * cells.shape[1])
+
+
+def rows_at(
+    nodes: np.ndarray, on_the_way: np.ndarray, root: int, columns: np.ndarray, rows: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each leaf that is ``on_the_way`` with the rows that reach it. ``columns`` has the cells feature by feature."""
+    pending = [(root, rows)]
+    while pending:
+        node, rows = pending.pop()
+        left, feature, low, high, *_ = nodes[node].item()
+        if len(rows) and left:
+            right = columns[feature].take(rows) - low > high - low
+            sides = ((left, ~right), (left + 1, right))
+            pending += [(child, rows.compress(side)) for child, side in sides if on_the_way[child]]
+        elif len(rows):
+            yield node, rows
 
 
 def candidate_features(frontier: np.ndarray, rules: TreeRules) -> np.ndarray:
@@ -87,103 +135,144 @@ def candidate_features(frontier: np.ndarray, rules: TreeRules) -> np.ndarray:
     return np.argsort(lots, axis=1)[:, : rules.n_candidates]
 
 
-def add_to_histograms(
-    histograms: np.ndarray, candidates: np.ndarray, cells: np.ndarray, labels: np.ndarray, visits: Visits
-) -> None:
-    """Add the visits to the row counts ``histograms[0]`` and label sums ``[1]`` by node, candidate and bin."""
-    width, n_bins = histograms.shape[2:]
-    bins = cells.ravel().take(candidates.take(visits.slot, axis=0) + (visits.row * cells.shape[1])[:, None])
-    places = ((visits.slot * (width * n_bins))[:, None] + np.arange(0, width * n_bins, n_bins) + bins).ravel()
-    for histogram, amounts in zip(histograms, (visits.weight, visits.weight * labels[visits.row])):
-        np.add.at(histogram.reshape(-1), places, np.repeat(amounts, width))
+def _before(amounts: np.ndarray) -> np.ndarray:
+    return np.cumsum(amounts) - amounts
 
 
 def split_frontier(
-    nodes: np.ndarray, frontier: np.ndarray, candidates: np.ndarray, histograms: np.ndarray, rules: TreeRules
-) -> tuple[np.ndarray, np.ndarray]:
-    """Give each open node its best allowed split; return the longer node array and the children still open."""
-    all_rows, all_sum = histograms[:, :, 0].sum(axis=2)
-    filled = np.flatnonzero(histograms[0] > 0)
-    trial, bin_no = np.divmod(filled, rules.bins)
-    slot, feature = trial // candidates.shape[1], candidates.ravel()[trial]
-    is_category = rules.is_category[feature]
-    n_filled = np.bincount(trial, minlength=candidates.size)
-    first = (np.cumsum(n_filled) - n_filled)[trial]
-
-    def going_left(histogram: np.ndarray) -> np.ndarray:
-        own = histogram.ravel()[filled]
-        through = np.cumsum(own)
-        return np.where(is_category, own, through - (through - own)[first])
-
-    left_rows, left_sum = map(going_left, histograms)
-    right_rows = all_rows[slot] - left_rows
-    allowed = (np.minimum(left_rows, right_rows) >= rules.min_leaf_rows) & ~(is_category & (bin_no == 0))
-    next_bin = np.roll(bin_no, -1)
-    if rules.random_cuts:
-        span = bin_no[first + n_filled[trial] - 1] - bin_no[first]
-        cut = bin_no[first] + (span * uniform(mix(~frontier["key"][slot], feature))).astype(np.int64)
-        allowed &= is_category | ((bin_no <= cut) & (cut < next_bin))
+    nodes: np.ndarray, n_nodes: int, frontier: np.ndarray, candidates: np.ndarray, filled: FilledBins, rules: TreeRules
+) -> tuple[int, np.ndarray]:
+    """Give each open node its best allowed split, and put the children after the first ``n_nodes`` nodes.
+
+    Returns the new number of nodes, and the children that are still open.
+    """
+    width, place = candidates.shape[1], filled.place
+    trial, trial_is_category = place // rules.bins, rules.is_category.take(candidates.ravel())
+    node_bounds = np.searchsorted(trial, np.arange(len(frontier) + 1) * width)
+    of_category = np.flatnonzero(trial_is_category.take(trial))
+
+    def totals_and_left(own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        through = np.cumulative_sum(own, include_initial=True)
+        totals = np.diff(through.take(node_bounds)) // width
+        left = through[1:] - _before(np.repeat(totals, width)).take(trial)
+        left[of_category] = own.take(of_category)
+        return totals, left
+
+    (all_rows, left_rows), (all_sum, left_sum) = totals_and_left(filled.rows), totals_and_left(filled.label_sum)
+    node_rows, fewest = np.repeat(all_rows, np.diff(node_bounds)), max(rules.min_leaf_rows, 1)
+    allowed = (left_rows >= fewest) & (node_rows - left_rows >= fewest)
+    if rules.random_cuts and len(place):
+        n_filled = np.bincount(trial, minlength=candidates.size)
+        lowest, highest = (place.take(at, mode="clip") for at in (_before(n_filled), np.cumsum(n_filled) - 1))
+        shares = uniform(mix(~frontier["key"][:, None], candidates)).ravel()
+        cuts = (lowest + ((highest - lowest) * shares).astype(np.int64)).take(trial)
+        at_cut = (place <= cuts) & (cuts < np.roll(place, -1))
+        at_cut[of_category] = True
+        allowed &= at_cut
     else:
-        cut = (bin_no + next_bin - 1) // 2
+        cuts = None
+    allowed[of_category] &= place.take(of_category) % rules.bins > 0
 
     options = np.flatnonzero(allowed)
-    owner = slot[options]
-    rows = np.column_stack([left_rows[options], right_rows[options]])
-    means = np.column_stack([left_sum[options], all_sum[owner] - left_sum[options]]) / rows
-    gain = (means[:, 0] - means[:, 1]) ** 2 * rows[:, 0] * rows[:, 1] / all_rows[owner]
-    best_gain = np.zeros(len(frontier))
-    np.maximum.at(best_gain, owner, gain)
-    best = np.flatnonzero((gain == best_gain[owner]) & (gain > 0))
-    best = best[np.diff(owner[best], prepend=-1) > 0]
-    chosen, parents = options[best], frontier[owner[best]]
+    n_options = np.diff(np.searchsorted(options, node_bounds))
+    rows, sums, node_rows = left_rows.take(options).astype(float), left_sum.take(options), node_rows.take(options)
+    other_rows = node_rows - rows
+    means, other_means = sums / rows, (np.repeat(all_sum, n_options) - sums) / other_rows
+    gain = (means - other_means) ** 2 * rows * other_rows / node_rows
+    slots = np.flatnonzero(n_options)
+    firsts = _before(n_options[slots])
+    best_gain = np.maximum.reduceat(gain, firsts)
+    best = np.flatnonzero(gain == np.repeat(best_gain, n_options[slots]))
+    best = best[np.searchsorted(best, firsts[best_gain > 0])]
+    chosen, parents = options[best], frontier.take(slots[best_gain > 0])
 
     reached = all_rows > 0
     nodes["value"][frontier["node"][reached]] = all_sum[reached] / all_rows[reached]
-    child_ids = len(nodes) + np.arange(2 * len(best))
+    child_ids = n_nodes + np.arange(2 * len(best))
+    is_category, bin_no = trial_is_category[trial[chosen]], place[chosen] % rules.bins
+    cut = (place[chosen] + place.take(chosen + 1, mode="clip") - 1) // 2 if cuts is None else cuts[chosen]
     split = {
         "left": child_ids[::2],
-        "feature": feature[chosen],
-        "low": np.where(is_category[chosen], bin_no[chosen], 0),
-        "high": np.where(is_category[chosen], bin_no[chosen], cut[chosen]),
+        "feature": candidates.ravel()[trial[chosen]],
+        "low": np.where(is_category, bin_no, 0),
+        "high": np.where(is_category, bin_no, cut % rules.bins),
         "gain": gain[best],
     }
     for field, values in split.items():
         nodes[field][parents["node"]] = values
-    leaves = np.zeros(len(child_ids), NODE)
-    leaves["value"] = means[best].ravel()
+    nodes["value"][child_ids] = np.column_stack([means[best], other_means[best]]).ravel()
 
     children = np.repeat(parents, 2)
-    children["node"], children["rows"] = child_ids, rows[best].ravel()
-    children["key"] = mix(children["key"], np.arange(len(children)) % 2)
+    children["node"], children["rows"] = child_ids, np.column_stack([rows[best], other_rows[best]]).ravel()
+    children["key"] = mix(children["key"], np.arange(len(children)) & 1)
     children["depth"] += 1
     large_enough = children["rows"] >= max(rules.min_split_rows, 2 * rules.min_leaf_rows)
-    return np.concatenate([nodes, leaves]), children[large_enough & (children["depth"] < rules.max_depth)]
-
-
-def visits_at(frontier: np.ndarray, row: np.ndarray, node: np.ndarray, weight: np.ndarray) -> Visits:
-    """Of rows that have reached the given nodes, those at an open one."""
-    lowest = node.min(initial=frontier["node"].min())
-    slots = np.full(node.max(initial=frontier["node"].max()) - lowest + 1, -1)
-    slots[frontier["node"] - lowest] = np.arange(len(frontier))
-    slot = slots[node - lowest]
-    at_open = np.flatnonzero(slot >= 0)
-    return Visits(row[at_open], slot[at_open], weight[at_open])
+    return n_nodes + len(children), children.compress(large_enough & (children["depth"] < rules.max_depth))
+
+
+class _Level(NamedTuple):
+    """Open nodes with their numbers of visits, and node after node each visit's offset in the cells and its tally."""
+
+    frontier: np.ndarray
+    n_visits: np.ndarray
+    offsets: np.ndarray
+    tallies: np.ndarray
+
+    def halves(self) -> list["_Level"]:
+        half = len(self.frontier) // 2
+        cuts = (half, half, *[self.n_visits[:half].sum()] * 2)
+        return [_Level(*parts) for parts in zip(*((own[:cut], own[cut:]) for own, cut in zip(self, cuts)))]
+
+    def filled_bins(self, cells: np.ndarray, candidates: np.ndarray, n_bins: int) -> FilledBins:
+        histograms = np.zeros(candidates.size * n_bins, np.int64)
+        first_places = np.repeat(np.arange(0, len(histograms), candidates.shape[1] * n_bins), self.n_visits)
+        for no, features in enumerate(candidates.T):
+            places = features.repeat(self.n_visits)
+            places += self.offsets
+            np.add(first_places, cells.take(places), out=places)
+            np.add.at(histograms[no * n_bins :], places, self.tallies)
+        filled = np.flatnonzero(histograms > 0)
+        return FilledBins(filled, *read_tallies(histograms.take(filled)))
+
+    def below(self, nodes: np.ndarray, children: np.ndarray, cells: np.ndarray) -> "_Level":
+        """The level of the open children: first the left ones, then the right ones, so that nothing needs sorting."""
+        parents, n_visits = nodes.take(self.frontier["node"]), self.n_visits
+        feature, low, high = (parents[field].repeat(n_visits) for field in ("feature", "low", "high"))
+        right = cells.take(self.offsets + feature) - low > high - low
+        n_right = np.add.reduceat(right, _before(n_visits), dtype=np.int64)
+        ids = parents["left"] + np.arange(2)[:, None]
+        slots = np.searchsorted(children["node"], ids)
+        is_open = (children["node"].take(slots, mode="clip") == ids) & (parents["left"] > 0)
+        sides = (side & own.repeat(n_visits) for side, own in zip((~right, right), is_open))
+        kept = np.concatenate([np.flatnonzero(side) for side in sides])
+        n_below = np.stack([n_visits - n_right, n_right])[is_open]
+        return _Level(children.take(slots[is_open]), n_below, self.offsets.take(kept), self.tallies.take(kept))
 
 
 def grow_subtrees(
-    roots: np.ndarray, frontier: np.ndarray, cells: np.ndarray, labels: np.ndarray, visits: Visits, rules: TreeRules
+    roots: np.ndarray,
+    frontier: np.ndarray,
+    n_visits: np.ndarray,
+    cells: np.ndarray,
+    tallies: np.ndarray,
+    rules: TreeRules,
 ) -> np.ndarray:
-    """Grow open nodes whose rows are all at hand down to their leaves. The result starts with the ``roots``."""
-    nodes, frontier = roots.copy(), frontier.copy()
-    frontier["node"] = np.arange(len(frontier))
-    while True:
-        candidates = candidate_features(frontier, rules)
-        histograms = np.zeros((2, *candidates.shape, rules.bins), np.int64)
-        add_to_histograms(histograms, candidates, cells, labels, visits)
-        visited = frontier["node"][visits.slot]
-        nodes, frontier = split_frontier(nodes, frontier, candidates, histograms, rules)
-        if not len(frontier):
-            return nodes
-        parents = nodes.take(visited)
-        reached = np.where(parents["left"] > 0, _child(parents, cells, visits.row), visited)
-        visits = visits_at(frontier, visits.row, reached, visits.weight)
+    """Grow open nodes down to their leaves, from all their rows, node after node. The result starts with the ``roots``.
+
+    Levels are worked off in parts that fit into the processor's cache.
+    """
+    nodes, n_nodes, frontier = np.zeros(len(roots) + 2 * len(cells), NODE), len(roots), frontier.copy()
+    nodes[:n_nodes], frontier["node"] = roots, np.arange(n_nodes)
+    flat, most_nodes = cells.ravel(), _HISTOGRAM_CELLS_AT_A_TIME // (rules.n_candidates * rules.bins)
+    pending = [_Level(frontier, n_visits, np.arange(len(cells)) * cells.shape[1], tallies)]
+    while pending:
+        level = pending.pop()
+        if len(level.frontier) > 1 and (len(level.frontier) > most_nodes or len(level.offsets) > VISITS_AT_A_TIME):
+            pending += level.halves()
+            continue
+        candidates = candidate_features(level.frontier, rules)
+        filled = level.filled_bins(flat, candidates, rules.bins)
+        n_nodes, children = split_frontier(nodes, n_nodes, level.frontier, candidates, filled, rules)
+        if len(children):
+            pending.append(level.below(nodes, children, flat))
+    return nodes[:n_nodes]

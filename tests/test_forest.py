@@ -112,3 +112,34 @@ def test_bootstrap_draws_are_independent_poisson_counts():
     weights = tree_nodes.bootstrap_weights(tree_nodes.mix(np.array([42]), np.arange(2)), np.arange(-50_000, 50_000))
     np.testing.assert_allclose([weights.mean(), weights.var(), (weights == 0).mean()], [1, 1, np.exp(-1)], atol=0.01)
     assert abs(np.corrcoef(weights)[0, 1]) < 0.01
+
+
+def test_rows_reach_their_growing_tasks_in_blocks(training, monkeypatch):
+    shuffled, table_type = [], type(training.rows)
+    deal = table_type.repartitionById
+
+    def watched(rows, *arguments):
+        if "cells" in rows.columns:
+            shuffled.append(rows.count())
+        return deal(rows, *arguments)
+
+    monkeypatch.setattr(table_type, "repartitionById", watched)
+    fit_model(ExtraTrees(n_trees=3, max_depth=4), TrainingSet(training.rows.coalesce(1), training.encoding, RATING))
+    assert 0 < sum(shuffled) <= 3 * 2**3
+
+
+@pytest.mark.parametrize("random_cuts", [False, True])
+def test_a_subtree_is_the_same_in_whatever_parts_its_levels_are_worked_off(monkeypatch, random_cuts):
+    draw, rules = np.random.default_rng(0), tree_nodes.TreeRules(30, 2, 2, 3, 16, random_cuts, np.arange(6) == 5)
+    cells, rows = draw.integers(0, 16, (2_000, 6), np.uint8), np.arange(2_000)
+    tallies = tree_nodes.as_tallies(draw.integers(0, tree_nodes.LABEL_STEPS, 2_000)) * draw.integers(1, 4, 2_000)
+
+    def fitted() -> np.ndarray:
+        root, frontier = np.zeros(1, tree_nodes.NODE), np.zeros(1, tree_nodes.OPEN_NODE)
+        nodes = tree_nodes.grow_subtrees(root, frontier, np.array([2_000]), cells, tallies, rules)
+        return nodes["value"][tree_nodes.descend(nodes, cells, rows, np.zeros_like(rows))]
+
+    at_once = fitted()
+    monkeypatch.setattr(tree_nodes, "VISITS_AT_A_TIME", 50)
+    np.testing.assert_array_equal(fitted(), at_once)
+    assert len(np.unique(at_once)) > 500
