@@ -46,6 +46,11 @@ class Binning:
         """How many bins each tree feature uses."""
         return np.array([len(cuts) for cuts in self.cuts] + [size for _, _, size in self._bundles()]) + 1
 
+    @property
+    def code_places(self) -> np.ndarray:
+        """Which code column each tree feature comes from."""
+        return np.array([*range(len(self.cuts)), *(column for column, _, _ in self._bundles())])
+
     @property
     def is_category(self) -> np.ndarray:
         return np.arange(len(self.widths)) >= len(self.cuts)

@@ -1,10 +1,14 @@
 """Applying a forest, whether it fits into one task or only into a table."""
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,7 @@ from staygauge.models import tree_nodes
 from staygauge.models.base import Predictor
 from staygauge.models.binning import Binning, as_shares, pack_cells, unpack_cells
 from staygauge.models.tree_nodes import LABEL_STEPS, NODE, VISITS_AT_A_TIME
+from staygauge.operators.array_blocks import in_blocks, squeeze, unsqueeze
 from staygauge.operators.array_sums import as_matrix, sum_over_partitions
 from staygauge.operators.encoding import Encoding
 from staygauge.operators.partitioning import shuffle_width
@@ -23,7 +28,12 @@ from staygauge.sources.workspace import materialize
 PACK_SCHEMA = "pack bigint, first_tree bigint, last_tree bigint, roots binary, nodes binary"
 
 _ROW_NO = "_forest_row"
-_TREES_PER_SHUFFLE = 32
+_CELLS = "_forest_cells"
+_SUMS = "_forest_sums"
+# A shelf is a run of packs that one task holds together, so that a row travels once for all of them.
+_SHELF_BYTES = 96 << 20
+_MAX_ROWS_PER_SCORING_TASK = 8_000_000
+_ROWS_PER_BLOCK = 1 << 14
 
 
 def graft(trunk: np.ndarray, packs: Iterable[dict]) -> np.ndarray:
@@ -46,18 +56,162 @@ def _leaves(nodes: np.ndarray, trees: np.ndarray, cells: np.ndarray) -> Iterator
         yield from tree_nodes.descend(nodes, cells, rows, np.repeat(some, len(cells))).reshape(len(some), len(cells))
 
 
-def _descend_in_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each pack arrives just before the visits to it, so a task holds one pack at a time."""
-    nodes = None
-    for batch in batches:
-        pack_rows = np.flatnonzero(batch["nodes"].is_valid().to_numpy(zero_copy_only=False)).tolist()
-        for pack_row, end in zip([-1, *pack_rows], [*pack_rows, len(batch)]):
-            if pack_row >= 0:
-                nodes = np.frombuffer(batch["nodes"][pack_row].as_py(), NODE)
-            if len(visits := batch[pack_row + 1 : end]):
-                cells, roots = unpack_cells(visits["cells"]), visits["root"].to_numpy()
-                leaves = tree_nodes.descend(nodes, cells, np.arange(len(visits)), roots)
-                yield pa.record_batch({_ROW_NO: visits[_ROW_NO], "value": nodes["value"][leaves].astype(float)})
+class _Walk:
+    """Takes rows down the trees. Each row gets ``width`` sums: here only that of its leaves' values."""
+
+    width = 1
+
+    def stops(self, nodes: np.ndarray, trees: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows, and leaves whose values they need."""
+        return ((np.arange(len(cells)), at) for at in _leaves(nodes, trees, cells))
+
+    def sums(self, nodes: np.ndarray, trees: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        # Added tree by tree, so that a row's prediction doesn't depend on the size of its batch.
+        return sum(nodes["value"][at].astype(float) for at in _leaves(nodes, trees, cells))[:, None]
+
+
+class _SwappingWalk(_Walk):
+    """For a row's own cells followed by donated ones: also how its sum changes with each single donated column.
+
+    Such a row takes its usual way until a split on that column sends it elsewhere, so only the rest is walked again.
+    """
+
+    def __init__(self, column_of_feature: np.ndarray):
+        self.width, self._n_features = column_of_feature.max() + 2, len(column_of_feature)
+        self._sum_of_feature = column_of_feature + 1
+        is_donated = self._sum_of_feature == np.arange(self.width)[:, None]
+        self._sources = (np.arange(self._n_features) + self._n_features * is_donated).ravel()
+
+    def _walk(self, nodes: np.ndarray, tree: int, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each row's usual leaf; and for every detour, its place among all sums and its leaf."""
+        flat, rows, usual = cells.ravel(), np.arange(len(cells)), np.full(len(cells), tree)
+        at, turned, places, starts = usual, np.zeros(len(cells) * self.width, bool), [], []
+        while len(rows):
+            parents = nodes.take(at)
+            inner = np.flatnonzero(parents["left"] > 0)
+            rows, parents = rows.take(inner), parents.take(inner)
+            offsets = rows * cells.shape[1] + parents["feature"]
+            own, donated = (tree_nodes.goes_right(parents, flat[skip:].take(offsets)) for skip in (0, self._n_features))
+            usual[rows] = at = parents["left"] + own
+            turning = np.flatnonzero(own != donated)
+            place = rows.take(turning) * self.width + self._sum_of_feature.take(parents["feature"][turning])
+            fresh = ~turned.take(place)
+            turned[place], turning = True, turning.compress(fresh)
+            places.append(place.compress(fresh))
+            starts.append(parents["left"][turning] + donated.take(turning))
+
+        def read(feature: np.ndarray, offset: np.ndarray, first_source: np.ndarray) -> np.ndarray:
+            return flat.take(offset + self._sources.take(first_source + feature))
+
+        places, starts = np.concatenate(places), np.concatenate(starts, dtype=np.int64)
+        rows = places // self.width
+        details = rows * cells.shape[1], (places - rows * self.width) * self._n_features
+        return usual, places, tree_nodes.follow(nodes, starts, read, *details)
+
+    def stops(self, nodes: np.ndarray, trees: np.ndarray, cells: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for tree in trees:
+            usual, places, others = self._walk(nodes, tree, cells)
+            yield from ((np.arange(len(cells)), usual), (places // self.width, others))
+
+    def sums(self, nodes: np.ndarray, trees: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        sums = np.zeros((len(cells), self.width))
+        for tree in trees:
+            usual, places, others = self._walk(nodes, tree, cells)
+            values = nodes["value"][usual].astype(float)
+            sums[:, 0] += values
+            np.add.at(sums.reshape(-1), places, nodes["value"][others] - values.take(places // self.width))
+        return sums
+
+
+def _as_lists(sums: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(0, sums.size + 1, sums.shape[1], dtype=np.int32), sums.ravel())
+
+
+@dataclass(frozen=True)
+class _Shelves:
+    """Which shelf answers for each leaf of the trunk, and which trees each shelf has a part of."""
+
+    shelf_of_leaf: np.ndarray
+    n_packs: np.ndarray
+    has_tree: np.ndarray
+
+    @classmethod
+    def of(cls, trunk: np.ndarray, packs: DataFrame, n_trees: int) -> "_Shelves":
+        tree_of = np.arange(len(trunk))
+        for node in np.flatnonzero(trunk["left"]):
+            tree_of[trunk["left"][node] :][:2] = tree_of[node]
+        listed = sorted(packs.select("first_tree", "last_tree", "pack", "roots", F.length("nodes")).collect())
+        sizes = np.array([size for *_, size in listed])
+        even_bytes = math.ceil(sizes.sum() / math.ceil(sizes.sum() / _SHELF_BYTES))
+        shelves = np.unique((np.cumsum(sizes) - sizes) // even_bytes, return_inverse=True)[1]
+        roots = [np.frombuffer(pack.roots, np.int64) for pack in listed]
+        roots, shelf_of_root = np.concatenate(roots), np.repeat(shelves, [len(own) for own in roots])
+        # A leaf without a pack below it goes with the last pack of its tree.
+        last_shelf = np.zeros(n_trees, np.int64)
+        np.maximum.at(last_shelf, tree_of[roots], shelf_of_root)
+        shelf_of_leaf, has_tree = last_shelf[tree_of], np.zeros((shelves[-1] + 1, n_trees), bool)
+        shelf_of_leaf[roots] = shelf_of_root
+        has_tree[shelf_of_leaf, tree_of] = True
+        return cls(shelf_of_leaf, np.bincount(shelves), has_tree)
+
+    def needed(self, trunk: np.ndarray, cells: np.ndarray, walk: _Walk) -> np.ndarray:
+        """For each shelf, the rows that have a leaf on it."""
+        is_spread = self.has_tree.sum(axis=0) > 1
+        needed = np.repeat(self.has_tree[:, ~is_spread].any(axis=1, keepdims=True), len(cells), axis=1)
+        if not needed.all():
+            for rows, leaves in walk.stops(trunk, np.flatnonzero(is_spread), cells):
+                needed[self.shelf_of_leaf[leaves], rows] = True
+        return needed
+
+
+def _sums_on_shelves(rows: DataFrame, trunk: np.ndarray, packs: DataFrame, n_trees: int, walk: _Walk) -> DataFrame:
+    """The walk's sums for numbered cells. Blocks of rows meet the shelves, each of which has a copy in every lane."""
+    spark, shelves = rows.sparkSession, _Shelves.of(trunk, packs, n_trees)
+    n_rows, n_shelves = rows.count(), len(shelves.n_packs)
+    to_fill_cores = min(math.ceil(spark.sparkContext.defaultParallelism / n_shelves), n_rows // VISITS_AT_A_TIME)
+    n_lanes = max(1, to_fill_cores, math.ceil(n_rows * min(1, n_trees / n_shelves) / _MAX_ROWS_PER_SCORING_TASK))
+
+    def deal_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first_tasks = shelves.shelf_of_leaf[batch["pack"].to_numpy()] * n_lanes
+            for lane in range(n_lanes):
+                yield pa.record_batch({"task": first_tasks + lane, "roots": batch["roots"], "nodes": batch["nodes"]})
+
+    def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn, block in enumerate(in_blocks(batches, _ROWS_PER_BLOCK), TaskContext.get().partitionId()):
+            numbers, cells = block[_ROW_NO].to_numpy(), unpack_cells(block[_CELLS])
+            for shelf, own in enumerate(shelves.needed(trunk, cells, walk)):
+                if own.any():
+                    address = {"task": [shelf * n_lanes + turn % n_lanes], "block": numbers[:1]}
+                    yield pa.record_batch(address | {"rows": [squeeze(numbers[own])], "cells": [squeeze(cells[own].T)]})
+
+    def walk_shelf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrivals = (batch[no : no + 1].to_pylist()[0] for batch in batches for no in range(len(batch)))
+        for task, own in groupby(arrivals, itemgetter("task")):
+            shelf, nodes = task // n_lanes, trunk.copy()
+            nodes["value"][shelves.shelf_of_leaf != shelf] = 0
+            nodes, trees = graft(nodes, islice(own, shelves.n_packs[shelf])), np.flatnonzero(shelves.has_tree[shelf])
+            for block in own:
+                cells = unsqueeze(block["cells"], np.uint8).reshape(-1, len(unsqueeze(block["rows"], np.int64)))
+                sums = squeeze(walk.sums(nodes, trees, cells.T.copy()).T)
+                yield pa.record_batch({"block": [block["block"]], "rows": [block["rows"]], "sums": [sums]})
+
+    def add_up(parts: pa.Table) -> pa.Table:
+        numbers = [unsqueeze(own.as_py(), np.int64) for own in parts["rows"]]
+        distinct = np.unique(np.concatenate(numbers))
+        totals = np.zeros((len(distinct), walk.width))
+        for own, sums in zip(numbers, parts["sums"]):
+            totals[np.searchsorted(distinct, own)] += unsqueeze(sums.as_py(), float).reshape(walk.width, -1).T
+        return pa.table({_ROW_NO: distinct, _SUMS: _as_lists(totals)})
+
+    blocks = rows.select(_ROW_NO, _CELLS).mapInArrow(deal_rows, "task bigint, block bigint, rows binary, cells binary")
+    dealt = packs.mapInArrow(deal_packs, "task bigint, roots binary, nodes binary")
+    together = blocks.unionByName(dealt, allowMissingColumns=True)
+    # Packs have no block, and so arrive first.
+    met = together.repartitionById(n_shelves * n_lanes, F.col("task").cast("int")).sortWithinPartitions("task", "block")
+    parts = met.mapInArrow(walk_shelf, "block bigint, rows binary, sums binary")
+    by_block = parts.repartition(shuffle_width(spark), "block").groupBy("block")
+    return by_block.applyInArrow(add_up, f"{_ROW_NO} bigint, {_SUMS} array<double>")
 
 
 @dataclass(frozen=True)
@@ -76,57 +230,51 @@ class ForestPredictor(Predictor):
 
     kind = "forest"
 
-    def _sum_in_nodes(self, encoding: Encoding) -> Column:
-        """A trunk's open nodes have the value 0, and so add nothing here."""
-        nodes, trees, binning = self.nodes, np.arange(self.n_trees), Binning.of(encoding, self.bins)
-
-        @F.arrow_udf("double")
-        def add_leaves(*codes: pa.Array) -> pa.Array:
-            # Added tree by tree, so that a row's prediction doesn't depend on the size of its batch.
-            cells = binning.cells(as_matrix(codes))
-            return pa.array(sum(nodes["value"][at].astype(float) for at in _leaves(nodes, trees, cells)))
-
-        return add_leaves(*encoding.code_columns)
-
-    def _sums_in_packs(self, numbered: DataFrame, encoding: Encoding) -> DataFrame:
-        """Send each row to the packs that its way down the trunks leads to, a bounded group of trees at a time."""
-        trunk, binning = self.nodes, Binning.of(encoding, self.bins)
-        pack_of, root_of = np.full((2, len(trunk)), -1)
-        for pack, roots in self.packs.select("pack", "roots").collect():
-            roots = np.frombuffer(roots, np.int64)
-            pack_of[roots], root_of[roots] = pack, np.arange(len(roots))
-
-        def visits_to(trees: np.ndarray) -> DataFrame:
-            def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for batch in filter(len, batches):
-                    cells = binning.cells(as_matrix(batch.columns[1:]))
-                    rows = {_ROW_NO: batch[_ROW_NO], "cells": pack_cells(cells)}
-                    for at in _leaves(trunk, trees, cells):
-                        visits = pa.record_batch(rows | {"pack": pack_of[at], "root": root_of[at]})
-                        yield visits.filter(pack_of[at] >= 0)
-
-            schema = f"{_ROW_NO} bigint, cells binary, pack bigint, root bigint"
-            return numbered.select(_ROW_NO, *encoding.code_columns).mapInArrow(route, schema)
-
-        sums = numbered.select(_ROW_NO, F.lit(0.0).alias("value"))
-        for trees in np.split(np.arange(self.n_trees), range(_TREES_PER_SHUFFLE, self.n_trees, _TREES_PER_SHUFFLE)):
-            packs = self.packs.where((F.col("first_tree") <= int(trees[-1])) & (F.col("last_tree") >= int(trees[0])))
-            together = visits_to(trees).unionByName(packs.select("pack", "nodes"), allowMissingColumns=True)
-            dealt = together.repartition(shuffle_width(numbered.sparkSession), "pack")
-            leaves = dealt.sortWithinPartitions("pack", _ROW_NO).mapInArrow(_descend_in_packs, sums.schema.toNullable())
-            sums = materialize(sums.union(leaves).groupBy(_ROW_NO).agg(F.sum("value").alias("value")), "leaf-sums")
-        return sums
+    def cells(self, encoding: Encoding) -> Column:
+        """An encoded row's cells as one binary value."""
+        binning = Binning.of(encoding, self.bins)
 
-    def apply(self, encoded: DataFrame, encoding: Encoding, output: str) -> DataFrame:
-        total = self._sum_in_nodes(encoding)
-        if self.packs is not None:
-            if encoded.isStreaming:
-                raise ValueError("This forest is too large to apply to a stream; score its batches with foreachBatch")
-            numbered = materialize(encoded.withColumn(_ROW_NO, F.monotonically_increasing_id()), "numbered")
-            encoded = numbered.join(self._sums_in_packs(numbered, encoding).toDF(_ROW_NO, output), _ROW_NO)
-            total += F.col(output)
+        @F.arrow_udf("binary")
+        def pack(*codes: pa.Array) -> pa.Array:
+            return pack_cells(binning.cells(as_matrix(codes)))
+
+        return pack(*encoding.code_columns)
+
+    def _with_sums(self, rows: DataFrame, cells: Column, walk: _Walk, *used_up: str) -> DataFrame:
+        """The rows with the walk's sums, and without the ``used_up`` columns."""
+        nodes, trees = self.nodes, np.arange(self.n_trees)
+
+        @F.arrow_udf("array<double>")
+        def add_leaves(packed: pa.Array) -> pa.Array:
+            return _as_lists(walk.sums(nodes, trees, unpack_cells(packed)))
+
+        if self.packs is None:
+            return rows.withColumn(_SUMS, add_leaves(cells)).drop(*used_up)
+        if rows.isStreaming:
+            raise ValueError("This forest is too large to apply to a stream; score its batches with foreachBatch")
+        numbered = rows.withColumn(_CELLS, cells).drop(*used_up).withColumn(_ROW_NO, F.monotonically_increasing_id())
+        numbered = materialize(numbered, "numbered")
+        sums = materialize(_sums_on_shelves(numbered, nodes, self.packs, self.n_trees, walk), "leaf-sums")
+        return numbered.join(sums, _ROW_NO).drop(_ROW_NO, _CELLS)
+
+    def _mean_label(self, total: Column) -> Column:
         spread = (self.label_high - self.label_low) * (total / (self.n_trees * LABEL_STEPS))
-        return encoded.withColumn(output, F.least(self.label_low + spread, F.lit(self.label_high))).drop(_ROW_NO)
+        return F.least(self.label_low + spread, F.lit(self.label_high))
+
+    def apply(self, encoded: DataFrame, encoding: Encoding, output: str) -> DataFrame:
+        summed = self._with_sums(encoded, self.cells(encoding), _Walk())
+        return summed.withColumn(output, self._mean_label(F.col(_SUMS)[0])).drop(_SUMS)
+
+    def apply_with_swaps(self, pairs: DataFrame, encoding: Encoding, own: str, donated: str, output: str) -> DataFrame:
+        """For rows with ``own`` and ``donated`` cells: the output with each single code column taken from the donor.
+
+        There is a row for each swap that changes the output, with the ``place`` of that code column.
+        """
+        walk = _SwappingWalk(Binning.of(encoding, self.bins).code_places)
+        summed = self._with_sums(pairs, F.concat(own, donated), walk, own, donated)
+        changes = F.posexplode(F.slice(_SUMS, 2, int(walk.width))).alias("place", "_change")
+        swapped = summed.withColumn(output, F.col(_SUMS)[0]).select("*", changes).where("_change != 0")
+        return swapped.withColumn(output, self._mean_label(F.col(output) + F.col("_change"))).drop(_SUMS, "_change")
 
     def importances(self, encoding: Encoding) -> list[float]:
         binning = Binning.of(encoding, self.bins)

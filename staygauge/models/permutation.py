@@ -3,7 +3,7 @@
 The rows are numbered once. A shuffle is a second numbering of just those numbers, in the order of a hash, so it runs
 across the whole table. Columns are encoded one by one, which makes shuffling a code the same as shuffling its input,
 and lets one pairing of rows serve every column. A linear model isn't even applied again: each column's change is
-that of its own term.
+that of its own term. A forest takes each pair of rows down its trees once for all columns.
 """
 
 import statistics
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from staygauge.columns import RATING, ROW_ID
 from staygauge.functions import aggregates
 from staygauge.functions.expressions import constant_array
+from staygauge.models.forest_scoring import ForestPredictor
 from staygauge.models.linear import LinearPredictor
 from staygauge.models.model import Model
 from staygauge.operators.encoding import Encoding, code_column
@@ -56,6 +57,14 @@ def _terms(predictor: LinearPredictor, encoding: Encoding) -> list[Column]:
     return scalars + [F.ifnull(weight, F.lit(0.0)) for weight in picked]
 
 
+def _codes(model: Model) -> Column:
+    """What a row donates, in the form that the model gets the most out of."""
+    if isinstance(model.predictor, ForestPredictor):
+        return model.predictor.cells(model.encoding)
+    codes = _terms(model.predictor, model.encoding) if _is_sum_of_terms(model) else model.encoding.code_columns
+    return F.array(*codes).cast("array<double>")
+
+
 def _added_errors_by_terms(model: Model, pairs: DataFrame) -> dict[tuple[str, int], float]:
     """By column and repeat, how much the summed squared error grows, where the codes are a linear model's terms."""
     columns = model.encoding.used_columns
@@ -64,12 +73,21 @@ def _added_errors_by_terms(model: Model, pairs: DataFrame) -> dict[tuple[str, in
     return {(column, repeat): added for repeat, *sums in growth.collect() for column, added in zip(columns, sums)}
 
 
-def _added_errors_by_scoring(model: Model, pairs: DataFrame) -> dict[tuple[str, int], float]:
-    """The same for any model. Only rows whose value really changed are scored again."""
+def _rescored(model: Model, pairs: DataFrame) -> DataFrame:
+    """The ``prediction`` with the donor's code at each ``place``, wherever that can make a difference."""
     encoding, kept = model.encoding, ("repeat", "label", "residual")
+    if isinstance(model.predictor, ForestPredictor):
+        pairs = pairs.select(*kept, "codes", "donated")
+        swapped = model.predictor.apply_with_swaps(pairs, encoding, "codes", "donated", "prediction")
+        return swapped.withColumn("prediction", model.transform.inverse("prediction"))
     changed = pairs.selectExpr(*kept, "codes", "posexplode(donated) AS (place, value)").where("value != codes[place]")
     codes = (f"if(place = {no}, value, codes[{no}]) AS {name}" for no, name in enumerate(encoding.code_columns))
-    rescored = model.predict_encoded(changed.selectExpr(*kept, "place", *codes), "prediction")
+    return model.predict_encoded(changed.selectExpr(*kept, "place", *codes), "prediction")
+
+
+def _added_errors_by_scoring(model: Model, pairs: DataFrame) -> dict[tuple[str, int], float]:
+    """The same for any model. Only rows whose value really changed are scored again."""
+    encoding, rescored = model.encoding, _rescored(model, pairs)
     growth = rescored.groupBy("place", "repeat").agg(F.expr("sum(pow(label - prediction, 2) - pow(residual, 2))"))
     return {(encoding.used_columns[place], repeat): added for place, repeat, added in growth.collect()}
 
@@ -84,12 +102,11 @@ def permutation_importance(
     spark, encoding = labelled.sparkSession, model.encoding
     predicted = model.predict_encoded(encoding.encode(labelled), "_prediction")
     is_linear = _is_sum_of_terms(model)
-    codes = _terms(model.predictor, encoding) if is_linear else encoding.code_columns
     scored = predicted.select(
         ROW_ID,
         F.col(label).alias("label"),
         (F.col(label) - F.col("_prediction")).alias("residual"),
-        F.array(*codes).cast("array<double>").alias("codes"),
+        _codes(model).alias("codes"),
     )
     scored = materialize(scored, "scored")
     squares = F.expr("sum(residual * residual)")

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from staygauge.columns import RATING
-from staygauge.models import forest, tree_nodes
+from staygauge.models import forest, forest_scoring, permutation, tree_nodes
 from staygauge.models.forest import ExtraTrees, RandomForest
 from staygauge.models.model import Model, fit_model
 from staygauge.models.problems import RatingRegression
@@ -143,3 +143,28 @@ def test_a_subtree_is_the_same_in_whatever_parts_its_levels_are_worked_off(monke
     monkeypatch.setattr(tree_nodes, "VISITS_AT_A_TIME", 50)
     np.testing.assert_array_equal(fitted(), at_once)
     assert len(np.unique(at_once)) > 500
+
+
+@pytest.mark.parametrize("shelf_bytes", [None, 1, 1 << 20])
+def test_a_forest_finds_its_permutation_importance_without_a_row_per_column(training, monkeypatch, shelf_bytes):
+    learner, n_stored, store = RandomForest(n_trees=4, max_depth=7), [], forest_scoring.materialize
+
+    def importances() -> pd.DataFrame:
+        model = fit_model(learner, training)
+        return frame(permutation.permutation_importance(model, training.rows, repeats=2), "feature")
+
+    def watched(rows, label):
+        n_stored.append((stored := store(rows, label)).count())
+        return stored
+
+    with monkeypatch.context() as like_any_model:
+        like_any_model.setattr(permutation, "ForestPredictor", type(None), raising=False)
+        expected = importances()
+    if shelf_bytes:
+        monkeypatch.setattr(forest, "MAX_GATHERED_BYTES", 0)
+        monkeypatch.setattr(forest, "VISITS_AT_A_TIME", 100)
+        monkeypatch.setattr(forest_scoring, "_SHELF_BYTES", shelf_bytes, raising=False)
+        monkeypatch.setattr(forest_scoring, "_MAX_ROWS_PER_SCORING_TASK", 400, raising=False)
+    monkeypatch.setattr(forest_scoring, "materialize", watched)
+    pd.testing.assert_frame_equal(importances(), expected, rtol=1e-9, atol=1e-12)
+    assert max(n_stored, default=0) <= 2 * len(LISTINGS)
