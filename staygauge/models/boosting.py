@@ -3,14 +3,15 @@
 MLlib's boosting neither starts from the mean, nor shrinks its first tree, nor penalises leaves. Here every level of a
 tree is one pass in which each partition counts its own rows' residuals into the open nodes' bins; rows never move.
 Residuals are counted as whole numbers, so the trees don't depend on the partitioning. Models that are trained
-together share all their passes.
+together share all their passes. Of two siblings only the smaller is counted; the other is the rest of their parent.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from typing import ClassVar
+from itertools import accumulate
+from typing import ClassVar, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from staygauge.models.base import Learner, Predictor
 from staygauge.models.binning import Binning, as_shares
 from staygauge.models.search import Choice, Interval, whole_numbers
 from staygauge.models.training_set import TrainingSet
-from staygauge.models.tree_nodes import LABEL_STEPS, NODE, descend, mix, uniform
+from staygauge.models.tree_nodes import LABEL_STEPS, NODE, follow, mix, uniform
+from staygauge.operators.array_blocks import in_blocks
 from staygauge.operators.array_sums import as_matrix, sum_counts
 from staygauge.operators.encoding import Encoding
 from staygauge.operators.partitioning import iterating_tasks
@@ -34,11 +36,27 @@ _BLOCK_SCHEMA = "model bigint, keys binary, labels binary, scores binary, cells
 _TREES_PER_CHECKPOINT = 10
 _HISTOGRAM_CELLS_PER_PASS = 1 << 23
 _ROWS, _RESIDUALS, _CURVATURE = range(3)
+# Within a block, a bin's row count is kept in the low bits of its residuals' sum, so that one addition serves both.
+_ROWS_PER_BLOCK = 1 << 14
+_COUNT_BITS = _ROWS_PER_BLOCK.bit_length()
+_MAX_NODES_TESTED_WHOLE = 127
 
 
-def _add_trees(scores: np.ndarray, trees: Sequence[np.ndarray], cells: np.ndarray) -> np.ndarray:
-    rows, roots = np.arange(len(cells)), np.zeros(len(cells), np.int64)
-    return sum((tree["value"][descend(tree, cells, rows, roots)] for tree in trees), scores)
+def _leaves(tree: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The leaf of each row, from cells that lie feature by feature. A small tree puts every test to all rows."""
+    n_rows = columns.shape[1]
+    if len(tree) > _MAX_NODES_TESTED_WHOLE:
+        return follow(tree, np.zeros(n_rows, np.int64), lambda feature, row: columns[feature, row], np.arange(n_rows))
+    at = np.zeros(n_rows, np.uint8)
+    for node, (left, feature, low, high, *_) in enumerate(tree.tolist()):
+        if left:
+            right = (columns[feature] - low if low else columns[feature]) > high - low
+            at += (at == node).view(np.uint8) * (right.view(np.uint8) + (left - node))
+    return at
+
+
+def _add_trees(scores: np.ndarray, trees: Sequence[np.ndarray], columns: np.ndarray) -> np.ndarray:
+    return sum((tree["value"].astype(float).take(_leaves(tree, columns)) for tree in trees), scores)
 
 
 def _probability(log_odds: np.ndarray) -> np.ndarray:
@@ -61,7 +79,8 @@ class BoostedPredictor(Predictor):
 
         @F.arrow_udf("double")
         def predict(*codes: pa.Array) -> pa.Array:
-            scores = _add_trees(np.full(len(codes[0]), self.start), self.trees, binning.cells(as_matrix(codes)))
+            columns = binning.cells(as_matrix(codes)).T.copy()
+            scores = _add_trees(np.full(len(codes[0]), self.start), self.trees, columns)
             return pa.array(_probability(scores) if self.classifies else scores)
 
         return encoded.withColumn(output, predict(*encoding.code_columns))
@@ -92,43 +111,54 @@ class _Stage:
     recent: Sequence[np.ndarray] = ()
     tree: np.ndarray | None = None
 
-    def histograms(self, block: dict, nodes: np.ndarray) -> np.ndarray:
-        """The rows, summed residuals and summed curvatures at each of the nodes, bin by bin."""
-        keys, labels, scores, cells = _unpack(block)
-        rows = np.flatnonzero(uniform(mix(self.tree_key, keys)) < self.row_share)
+    def shape(self, nodes: np.ndarray) -> tuple[int, int, int]:
+        """Of the nodes' histograms: rows, summed residuals and, for classes, summed curvatures, by node and bin."""
+        return 2 + self.classifies, len(nodes), int(self.first_bins[-1])
+
+    def add_block(self, histograms: np.ndarray, block: dict, nodes: np.ndarray) -> None:
+        keys, labels, scores, columns = _unpack(block)
         slots = np.full(len(self.tree), -1)
         slots[nodes] = np.arange(len(nodes))
-        slot = slots[descend(self.tree, cells, rows, np.zeros_like(rows))]
-        rows, slot = rows[slot >= 0], slot[slot >= 0]
-
-        cells, n_bins = cells[rows], self.first_bins[-1]
-        fitted = _add_trees(scores[rows], self.recent, cells)
+        slot = slots.take(_leaves(self.tree, columns))
+        drawn = self.row_share >= 1 or uniform(mix(self.tree_key, keys)) < self.row_share
+        rows = np.flatnonzero((slot >= 0) & drawn)
+        if len(rows) < len(keys):
+            slot, labels, scores, columns = (own.take(rows, axis=-1) for own in (slot, labels, scores, columns))
+        fitted = _add_trees(scores, self.recent, columns)
         fitted = _probability(fitted) if self.classifies else fitted
-        places = (cells + self.first_bins[:-1] + (slot * n_bins)[:, None]).ravel()
+        first_places = slot * self.first_bins[-1]
+
+        def in_steps(amounts: np.ndarray) -> np.ndarray:
+            return np.rint(amounts * self.steps).astype(np.int64)
 
         def add_up(amounts: np.ndarray) -> np.ndarray:
-            return np.bincount(places, np.repeat(np.rint(amounts * self.steps), cells.shape[1]), len(nodes) * n_bins)
+            sums = np.zeros(histograms[_ROWS].size, np.int64)
+            for first_bin, column in zip(self.first_bins.tolist(), columns):
+                np.add.at(sums[first_bin:], first_places + column, amounts)
+            return sums.reshape(len(nodes), -1)
 
-        counts = np.bincount(places, minlength=len(nodes) * n_bins)
-        curvatures = add_up(fitted * (1 - fitted)) if self.classifies else np.zeros_like(counts)
-        return np.concatenate([counts, add_up(labels[rows] - fitted), curvatures])
+        both = add_up(in_steps(labels - fitted) << _COUNT_BITS | 1)
+        histograms[_ROWS] += both & ((1 << _COUNT_BITS) - 1)
+        histograms[_RESIDUALS] += both >> _COUNT_BITS
+        if self.classifies:
+            histograms[_CURVATURE] += add_up(in_steps(fitted * (1 - fitted)))
 
 
 def _unpack(block: dict) -> tuple[np.ndarray, ...]:
     keys = np.frombuffer(block["keys"], np.int64)
-    cells = np.frombuffer(block["cells"], np.uint8).reshape(len(keys), -1)
-    return keys, np.frombuffer(block["labels"]), np.frombuffer(block["scores"]), cells
+    columns = np.frombuffer(block["cells"], np.uint8).reshape(-1, len(keys))
+    return keys, np.frombuffer(block["labels"]), np.frombuffer(block["scores"]), columns
 
 
 def _blocks(training: TrainingSet, model: int, binning: Binning, start: float) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
+        for batch in in_blocks(batches, _ROWS_PER_BLOCK):
             keys, labels, *codes = batch.columns
             parts = {
                 "keys": keys.to_numpy().astype(np.int64),
                 "labels": labels.to_numpy(),
                 "scores": np.full(len(batch), start),
-                "cells": binning.cells(as_matrix(codes)),
+                "cells": binning.cells(as_matrix(codes)).T,
             }
             yield pa.record_batch({"model": [model]} | {name: [part.tobytes()] for name, part in parts.items()})
 
@@ -138,8 +168,8 @@ def _blocks(training: TrainingSet, model: int, binning: Binning, start: float) -
 def _with_recent_trees(blocks: DataFrame, stages: Sequence[_Stage]) -> DataFrame:
     def rescore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in (block for batch in batches for block in batch.to_pylist()):
-            *_, scores, cells = _unpack(block)
-            block["scores"] = _add_trees(scores, stages[block["model"]].recent, cells).tobytes()
+            *_, scores, columns = _unpack(block)
+            block["scores"] = _add_trees(scores, stages[block["model"]].recent, columns).tobytes()
             yield pa.RecordBatch.from_pylist([block])
 
     return checkpointed(blocks.mapInArrow(rescore, _BLOCK_SCHEMA))
@@ -147,17 +177,38 @@ def _with_recent_trees(blocks: DataFrame, stages: Sequence[_Stage]) -> DataFrame
 
 def _count(blocks: DataFrame, n_tasks: int, stages: Sequence[_Stage], nodes: Sequence[np.ndarray]) -> list[np.ndarray]:
     """One pass for the histograms of the given nodes of every model."""
-    ends = np.cumsum([3 * len(own) * stage.first_bins[-1] for stage, own in zip(stages, nodes)])
+    shapes = [stage.shape(own) for stage, own in zip(stages, nodes)]
+    *cuts, size = accumulate(map(math.prod, shapes))
+
+    def by_model(total: np.ndarray) -> list[np.ndarray]:
+        return [part.reshape(shape) for part, shape in zip(np.split(total, cuts), shapes)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        total = np.zeros(ends[-1])
-        parts = np.split(total, ends[:-1])
+        total = np.zeros(size, np.int64)
+        parts = by_model(total)
         for block in (block for batch in batches for block in batch.to_pylist()):
-            parts[block["model"]] += stages[block["model"]].histograms(block, nodes[block["model"]])
+            if len(nodes[model := block["model"]]):
+                stages[model].add_block(parts[model], block, nodes[model])
         return total
 
-    parts = np.split(sum_counts(blocks, count, int(ends[-1]), n_tasks), ends[:-1])
-    return [part.reshape(3, -1, stage.first_bins[-1]) for part, stage in zip(parts, stages)]
+    return by_model(sum_counts(blocks, count, size, n_tasks))
+
+
+class _OpenNodes(NamedTuple):
+    """The nodes to be ``counted``, their ``siblings`` and their ``parents``' histograms. A root has only itself."""
+
+    counted: np.ndarray
+    siblings: np.ndarray | None = None
+    parents: np.ndarray | None = None
+
+    def part(self, some: slice) -> "_OpenNodes":
+        return _OpenNodes(self.counted[some], self.siblings[some], self.parents[:, some])
+
+    def with_siblings(self, histograms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All the nodes and their histograms, given those of the counted ones."""
+        if self.siblings is None:
+            return self.counted, histograms
+        return np.append(self.counted, self.siblings), np.concatenate([histograms, self.parents - histograms], axis=1)
 
 
 @dataclass(frozen=True)
@@ -197,13 +248,13 @@ class GradientBoosting(Learner):
         return self.learning_rate * sums[_RESIDUALS] / steps / (curvature + self.leaf_penalty)
 
     def _split(
-        self, stage: _Stage, binning: Binning, nodes: np.ndarray, histograms: np.ndarray
-    ) -> tuple[_Stage, np.ndarray]:
+        self, stage: _Stage, binning: Binning, opened: _OpenNodes, counts: np.ndarray
+    ) -> tuple[_Stage, _OpenNodes]:
         """Give each node its value and its best allowed split; also return the children that may be split again."""
+        nodes, histograms = opened.with_siblings(counts)
         feature = np.repeat(np.arange(len(binning.sizes)), binning.sizes)
         first_bin, is_category = stage.first_bins[feature], binning.is_category[feature]
         bin_no = np.arange(len(feature)) - first_bin
-        histograms = histograms.astype(np.int64)
         through = histograms.cumsum(axis=2)
         left = np.where(is_category, histograms, through - (through - histograms)[:, :, first_bin])
         whole = through[:, :, stage.first_bins[1] - 1, None]
@@ -217,7 +268,7 @@ class GradientBoosting(Learner):
         gains[~allowed | (is_category & (bin_no == 0))] = 0
         slots = np.flatnonzero(gains.max(axis=1) > 0)
         best = gains[slots].argmax(axis=1)
-        child_sums = np.stack([left[:, slots, best], right[:, slots, best]], axis=2).reshape(3, -1)
+        child_sums = np.stack([left[:, slots, best], right[:, slots, best]], axis=2).reshape(len(histograms), -1)
 
         tree = np.concatenate([stage.tree, np.zeros(2 * len(slots), NODE)])
         children = np.arange(len(stage.tree), len(tree))
@@ -232,21 +283,24 @@ class GradientBoosting(Learner):
         }
         for field, values in split.items():
             tree[field][nodes[slots]] = values
-        large_enough = child_sums[_ROWS] >= max(self.min_split_rows, 2 * self.min_leaf_rows)
-        return replace(stage, tree=tree), children[large_enough]
+        pairs, sizes = children.reshape(-1, 2), child_sums[_ROWS].reshape(-1, 2)
+        kept = np.flatnonzero(sizes.max(axis=1) >= max(self.min_split_rows, 2 * self.min_leaf_rows))
+        smaller = sizes[kept].argmin(axis=1)
+        below = _OpenNodes(pairs[kept, smaller], pairs[kept, 1 - smaller], histograms[:, slots[kept]])
+        return replace(stage, tree=tree), below
 
     def _grow(self, blocks: DataFrame, n_tasks: int, stages: Sequence[_Stage], binnings: Sequence[Binning]) -> list:
         """One more tree for every model, level by level, with as many nodes per pass as memory allows."""
-        per_pass = max(1, _HISTOGRAM_CELLS_PER_PASS // sum(3 * stage.first_bins[-1] for stage in stages))
+        per_pass = max(1, _HISTOGRAM_CELLS_PER_PASS // sum(6 * stage.first_bins[-1] for stage in stages))
         stages = [replace(stage, tree=np.zeros(1, NODE)) for stage in stages]
-        level = [np.zeros(1, np.int64) for _ in stages]
-        for _ in range(self.max_depth):
-            below = [np.zeros(0, np.int64) for _ in stages]
-            for first in range(0, max(map(len, level)), per_pass):
-                nodes = [own[first : first + per_pass] for own in level]
-                stages, opened = zip(*map(self._split, stages, binnings, nodes, _count(blocks, n_tasks, stages, nodes)))
-                below = list(map(np.append, below, opened))
-            level = below
+        pending = [(0, [_OpenNodes(np.zeros(1, np.int64)) for _ in stages])]
+        while pending:
+            depth, level = pending.pop()
+            if depth < self.max_depth:
+                counts = _count(blocks, n_tasks, stages, [own.counted for own in level])
+                stages, below = zip(*map(self._split, stages, binnings, level, counts))
+                for first in range(0, max(len(own.counted) for own in below), per_pass):
+                    pending.append((depth + 1, [own.part(slice(first, first + per_pass)) for own in below]))
         return [stage.tree for stage in stages]
 
     def fit_together(self, trainings: Sequence[TrainingSet], seed: int) -> list[BoostedPredictor]:

@@ -97,6 +97,19 @@ def test_the_number_of_cores_changes_no_model_and_no_cluster(rows, monkeypatch):
         np.testing.assert_allclose(on_few, on_many, rtol=1e-9)
 
 
+def test_only_the_smaller_of_two_siblings_is_counted(rows, monkeypatch):
+    n_counted, count = [], boosting._count
+
+    def watched(blocks, n_tasks, stages, nodes):
+        (histograms,) = count(blocks, n_tasks, stages, nodes)
+        n_counted.append(histograms[0, :, : stages[0].first_bins[1]].sum())
+        return [histograms]
+
+    monkeypatch.setattr(boosting, "_count", watched)
+    REGRESSION.fit(rows, GradientBoosting(n_trees=1))
+    assert n_counted[0] == len(LISTINGS) and 0 < max(n_counted[1:]) <= len(LISTINGS) / 2
+
+
 def test_histograms_of_many_tasks_are_merged_before_they_are_collected(spark, monkeypatch):
     table, counts, sizes = spark.range(12, numPartitions=12), np.arange(-20_000, 20_000), []
     collect = type(table).collect
