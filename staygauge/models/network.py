@@ -6,7 +6,8 @@ the shared weights, and Spark averages the results by row count. Tasks stream th
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -37,6 +38,9 @@ _SQUARE_DECAY = 0.999
 
 _MIN_IMPROVEMENT = 1e-4
 
+# The state of a unit that never fires fades towards subnormal numbers, which processors handle many times more slowly.
+_NEGLIGIBLE = 1e-80
+
 
 def parse_layers(layers: str | int | Sequence[int]) -> tuple[int, ...]:
     """Hidden layer sizes from a number, a list or text such as '100,50'."""
@@ -59,14 +63,16 @@ class NetworkPredictor(Predictor):
 
     kind = "network"
 
+    @cached_property
     def _layers(self) -> list[np.ndarray]:
+        """Views of ``weights``, which therefore follow its changes."""
         shapes = [(inputs + 1, outputs) for inputs, outputs in pairwise(self.layer_sizes)]
         ends = np.cumsum([rows * columns for rows, columns in shapes])
         return [flat.reshape(shape) for flat, shape in zip(np.split(self.weights, ends[:-1]), shapes)]
 
     def signals(self, features: np.ndarray) -> list[np.ndarray]:
         """The input and then every layer's output."""
-        layers, signals = self._layers(), [features]
+        layers, signals = self._layers, [features]
         for layer in layers:
             total = signals[-1] @ layer[:-1] + layer[-1]
             signals.append(total if layer is layers[-1] else _ACTIVATIONS[self.activation][0](total))
@@ -76,7 +82,7 @@ class NetworkPredictor(Predictor):
         """Of half the mean squared error plus the weight penalty, by back-propagation."""
         signals, parts = self.signals(features), []
         blame = signals[-1] - targets[:, None]
-        for layer, inputs in zip(reversed(self._layers()), reversed(signals[:-1])):
+        for layer, inputs in zip(reversed(self._layers), reversed(signals[:-1])):
             parts[:0] = [(inputs.T @ blame + penalty * layer[:-1]).ravel(), blame.sum(axis=0)]
             if inputs is not features:
                 blame = blame @ layer[:-1].T * _ACTIVATIONS[self.activation][1](inputs)
@@ -95,14 +101,14 @@ class NetworkPredictor(Predictor):
 
     def save(self, spark: SparkSession, folder: str) -> dict:
         write_arrays(spark, f"{folder}/weights", [self.weights])
-        return {name: value for name, value in vars(self).items() if name != "weights"}
+        return {field.name: getattr(self, field.name) for field in fields(self) if field.name != "weights"}
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, document: dict) -> "NetworkPredictor":
         return cls(*read_arrays(spark, f"{folder}/weights"), **document)
 
 
-@dataclass(frozen=True)
+@dataclass
 class _Progress:
     """The network with Adam's state: its two running means and the steps taken."""
 
@@ -111,6 +117,12 @@ class _Progress:
     squares: np.ndarray
     steps: float
 
+    def working_copy(self) -> "_Progress":
+        """A copy to take steps on, with zeros for numbers too small to matter."""
+        state = (self.network.weights, self.momentum, self.squares)
+        weights, momentum, squares = (np.where(np.abs(own) < _NEGLIGIBLE, 0.0, own) for own in state)
+        return _Progress(replace(self.network, weights=weights), momentum, squares, self.steps)
+
 
 @dataclass(frozen=True)
 class Network(Learner):
@@ -150,13 +162,16 @@ class Network(Learner):
         network = NetworkPredictor(weights, [*sizes, 1], self.activation, label.mean, label.deviation)
         return _Progress(network, np.zeros_like(weights), np.zeros_like(weights), 0.0)
 
-    def _step(self, progress: _Progress, features: np.ndarray, targets: np.ndarray) -> _Progress:
-        gradient, steps = progress.network.gradient(features, targets, self.penalty), progress.steps + 1
-        momentum = _MOMENTUM_DECAY * progress.momentum + (1 - _MOMENTUM_DECAY) * gradient
-        squares = _SQUARE_DECAY * progress.squares + (1 - _SQUARE_DECAY) * gradient * gradient
-        rate = self.learning_rate * math.sqrt(1 - _SQUARE_DECAY**steps) / (1 - _MOMENTUM_DECAY**steps)
-        weights = progress.network.weights - rate * momentum / (np.sqrt(squares) + 1e-8)
-        return _Progress(replace(progress.network, weights=weights), momentum, squares, steps)
+    def _step(self, progress: _Progress, features: np.ndarray, targets: np.ndarray) -> None:
+        """One step of Adam, in place."""
+        gradient, weights = progress.network.gradient(features, targets, self.penalty), progress.network.weights
+        progress.steps += 1
+        progress.momentum *= _MOMENTUM_DECAY
+        progress.momentum += (1 - _MOMENTUM_DECAY) * gradient
+        progress.squares *= _SQUARE_DECAY
+        progress.squares += (1 - _SQUARE_DECAY) * gradient * gradient
+        rate = self.learning_rate * math.sqrt(1 - _SQUARE_DECAY**progress.steps) / (1 - _MOMENTUM_DECAY**progress.steps)
+        weights -= rate * progress.momentum / (np.sqrt(progress.squares) + 1e-8)
 
     def _run_pass(
         self, rows: DataFrame, indicator_counts: Sequence[int], start: _Progress, order_seed: Sequence[int]
@@ -173,10 +188,10 @@ class Network(Learner):
                 errors = start.network.signals(features[set_aside])[-1][:, 0] - targets[set_aside]
                 n_validated, squared_error = n_validated + len(errors), squared_error + errors @ errors
                 order = chance.permutation(np.flatnonzero(~set_aside))
-                n_trained += len(order)
+                progress, n_trained = progress.working_copy(), n_trained + len(order)
                 for first in range(0, len(order), self.batch_size):
                     chosen = order[first : first + self.batch_size]
-                    progress = self._step(progress, features[chosen], targets[chosen])
+                    self._step(progress, features[chosen], targets[chosen])
             state = np.concatenate([[progress.steps], progress.network.weights, progress.momentum, progress.squares])
             return np.concatenate([[n_validated, squared_error, n_trained], n_trained * state])
 

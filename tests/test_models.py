@@ -11,7 +11,7 @@ from staygauge.models import linear
 from staygauge.models.adaboost import AdaBoost
 from staygauge.models.linear import ElasticNet, Logistic, Ridge
 from staygauge.models.model import Model
-from staygauge.models.network import NetworkPredictor, parse_layers
+from staygauge.models.network import Network, NetworkPredictor, parse_layers
 from staygauge.models.problems import ExcellentClassification, RatingRegression
 from staygauge.models.search import draw_trials
 from staygauge.models.validation import FoldScores, best_place
@@ -153,3 +153,16 @@ def test_mistakes_are_refused_clearly(spark, tmp_path):
         REGRESSION.learner("ridge", {"depth": 3})
     with pytest.raises(FileNotFoundError, match="No saved model"):
         Model.load(spark, str(tmp_path))
+
+
+def test_a_network_does_not_go_on_computing_with_vanishing_numbers(spark, monkeypatch):
+    start = Network._start
+
+    def faded(self, *arguments):
+        progress = start(self, *arguments)
+        progress.network.weights[:-1] = -1e-310
+        return progress
+
+    monkeypatch.setattr(Network, "_start", faded)
+    weights = _fit(spark, Network(hidden_layers="4", max_passes=1, validation_share=0)).predictor.weights
+    assert weights[-1] and not weights[:-1].any()
