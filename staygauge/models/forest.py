@@ -7,7 +7,8 @@ histogram for every node, however few rows that has. These forests follow PLANET
    into that node's histograms, Spark sums them, and the best split follows from the sums. All trees advance in the
    same passes.
 2. The rows of the smaller nodes are then shuffled to tasks in compressed blocks, and each task grows some of these
-   nodes to their leaves. Unless the forest is sure to be small, tasks write these subtrees to the shared folder.
+   nodes to their leaves, in a Java UDF if there is enough work to repay compiling it. Unless the forest is sure to
+   be small, tasks write these subtrees to the shared folder.
 
 Every tree learns from the whole table. On labels of 0 and 1, squared error is the Gini impurity, and the mean
 of the trees is the probability of 1.
@@ -15,7 +16,7 @@ of the trees is the probability of 1.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from functools import cached_property, reduce
 from itertools import batched, groupby
 from operator import itemgetter
@@ -26,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staygauge.java_udfs import call_java
 from staygauge.models import tree_nodes
 from staygauge.models.base import Learner
 from staygauge.models.binning import Binning, pack_cells, unpack_cells
@@ -42,6 +44,7 @@ MAX_GATHERED_BYTES = 96 << 20
 
 _HISTOGRAM_CELLS_PER_PASS = 1 << 24
 _MIN_VISITS_PER_TASK = 100_000
+_MIN_VISITS_TO_COMPILE = 25_000
 _TASKS_PER_CORE_AND_SHUFFLE = 32
 # No tree draws a row more than twelve times, so the sums of one block fit into a tally.
 _ROWS_PER_BLOCK = 1 << 17
@@ -49,7 +52,10 @@ _WEIGHT_BITS = 4
 _SHIPMENTS_PER_BATCH = 16
 _BINNED_SCHEMA = "key bigint, label bigint, cells binary"
 # One block's rows at one open node: their cells feature by feature, and their labels with their weights.
-_SHIPMENT_SCHEMA = "task bigint, slot bigint, cells binary, draws binary"
+_SHIPMENT_SCHEMA = (
+    "task int, slot bigint, node bigint, tree bigint, key bigint, depth bigint, roots binary, "
+    "cells binary, draws binary"
+)
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -133,12 +139,22 @@ def _open_shipments(shipments: list[dict], n_features: int) -> tuple[np.ndarray,
     return slots, np.add.reduceat([len(part) for part in parts], firsts), cells, tallies
 
 
+def _grow_compiled(shipments: DataFrame, rules: TreeRules) -> DataFrame:
+    """A pack for each open node, with the subtree that grows from its shipments."""
+    by_node = shipments.groupBy("task", "slot", "node", "tree", "key", "depth", "roots")
+    nodes = by_node.agg(F.collect_list(F.struct("cells", "draws")).alias("shipments"))
+    settings = asdict(rules) | {"is_category": rules.is_category.tobytes()}
+    arguments = F.struct("key", "depth", "shipments"), F.struct(*(F.lit(own).alias(n) for n, own in settings.items()))
+    grown = nodes.withColumn("nodes", call_java(nodes.sparkSession, __package__, "SubtreeGrower", "binary", *arguments))
+    return grown.selectExpr("node AS pack", "tree AS first_tree", "tree AS last_tree", "roots", "nodes")
+
+
 def _grow_packs(rows: DataFrame, growth: _Growth, task_rows: int) -> DataFrame:
     """Deal the open nodes to tasks and shuffle to each the rows that its nodes need; the subtrees that they grow."""
     sizes = growth.frontier["rows"]
     fair_share = math.ceil(sizes.sum() / rows.sparkSession.sparkContext.defaultParallelism)
     load = min(task_rows, max(fair_share, _MIN_VISITS_PER_TASK))
-    task_of = np.unique((np.cumsum(sizes) - sizes) // load, return_inverse=True)[1]
+    task_of = np.unique((np.cumsum(sizes) - sizes) // load, return_inverse=True)[1].astype(np.int32)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, labels, columns in _read_blocks(batches):
@@ -147,7 +163,9 @@ def _grow_packs(rows: DataFrame, growth: _Growth, task_rows: int) -> DataFrame:
                 slots = np.array([slot for slot, _, _ in some])
                 cells = [squeeze(columns.take(own, axis=1)) for _, own, _ in some]
                 draws = [squeeze(shifted.take(own) | weights) for _, own, weights in some]
-                yield pa.record_batch({"task": task_of[slots], "slot": slots, "cells": cells, "draws": draws})
+                nodes = {name: growth.frontier[name][slots].view(np.int64) for name in ("node", "tree", "key", "depth")}
+                nodes["roots"] = [node.tobytes() for node in nodes["node"]]
+                yield pa.record_batch({"task": task_of[slots], "slot": slots, **nodes, "cells": cells, "draws": draws})
 
     def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         received = sorted((shipment for batch in batches for shipment in batch.to_pylist()), key=itemgetter("slot"))
@@ -159,7 +177,9 @@ def _grow_packs(rows: DataFrame, growth: _Growth, task_rows: int) -> DataFrame:
             pack = {"pack": roots["node"][0], "first_tree": roots["tree"][0], "last_tree": roots["tree"][-1]}
             yield pa.RecordBatch.from_pylist([pack | {"roots": roots["node"].tobytes(), "nodes": grown.tobytes()}])
 
-    routed = rows.mapInArrow(route, _SHIPMENT_SCHEMA).repartitionById(int(task_of[-1]) + 1, F.col("task").cast("int"))
+    routed = rows.mapInArrow(route, _SHIPMENT_SCHEMA).repartitionById(int(task_of[-1]) + 1, "task")
+    if sizes.sum() >= _MIN_VISITS_TO_COMPILE:
+        return _grow_compiled(routed, growth.rules)
     return routed.mapInArrow(grow, PACK_SCHEMA)
 
 

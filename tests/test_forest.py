@@ -168,3 +168,33 @@ def test_a_forest_finds_its_permutation_importance_without_a_row_per_column(trai
     monkeypatch.setattr(forest_scoring, "materialize", watched)
     pd.testing.assert_frame_equal(importances(), expected, rtol=1e-9, atol=1e-12)
     assert max(n_stored, default=0) <= 2 * len(LISTINGS)
+
+
+def _outline(nodes: np.ndarray, node: int) -> tuple:
+    """A tree whatever the numbering of its nodes."""
+    left, *figures = nodes[node].item()
+    return (*figures, _outline(nodes, left), _outline(nodes, left + 1)) if left else tuple(figures)
+
+
+@pytest.mark.parametrize(
+    "learner",
+    [
+        RandomForest(n_trees=3),
+        RandomForest(n_trees=3, min_leaf_rows=1, feature_share=1.0, max_bins=256),
+        RandomForest(n_trees=3, max_depth=7, min_split_rows=20, min_leaf_rows=2, max_bins=131),
+        ExtraTrees(n_trees=3, min_leaf_rows=1),
+    ],
+)
+def test_compiled_growing_gives_the_very_trees_of_the_array_steps(spark, monkeypatch, learner):
+    rows = spark.createDataFrame(pa.Table.from_pandas(brute_force.made_up_listings(3_000))).repartition(3)
+    spec = RatingRegression(target_encode=()).feature_spec(rows, learner)
+    varied = TrainingSet(rows, fit_encoding(rows, spec, RATING), RATING)
+
+    def trees() -> list[tuple]:
+        nodes = fit_model(learner, varied).predictor.nodes
+        return [_outline(nodes, tree) for tree in range(learner.n_trees)]
+
+    by_array_steps = trees()
+    monkeypatch.setattr(forest, "_MIN_VISITS_TO_COMPILE", 0)
+    monkeypatch.setattr(forest, "_open_shipments", None)
+    assert trees() == by_array_steps
