@@ -198,3 +198,27 @@ def test_compiled_growing_gives_the_very_trees_of_the_array_steps(spark, monkeyp
     monkeypatch.setattr(forest, "_MIN_VISITS_TO_COMPILE", 0)
     monkeypatch.setattr(forest, "_open_shipments", None)
     assert trees() == by_array_steps
+
+
+@pytest.fixture
+def encoding_passes(training, monkeypatch) -> list:
+    """Gains an entry whenever encoded rows are handed to Python."""
+    passes, table_type = [], type(training.rows)
+    hand_over = table_type.mapInArrow
+
+    def watched(rows, *arguments):
+        if any(name.startswith("_code_") for name in rows.columns):
+            passes.append(rows)
+        return hand_over(rows, *arguments)
+
+    monkeypatch.setattr(table_type, "mapInArrow", watched)
+    return passes
+
+
+def test_the_trials_of_a_search_encode_their_rows_once_for_each_number_of_bins(training, encoding_passes):
+    shared = TrainingSet(training.rows, training.encoding, RATING)
+    trials = [RandomForest(2, 3), RandomForest(3, 4, feature_share=0.8), RandomForest(2, 3, max_bins=4)]
+    found = [_predictions(trial, shared) for trial in trials]
+    assert len(encoding_passes) == 2
+    alone = TrainingSet(training.rows, training.encoding, RATING)
+    np.testing.assert_array_equal(found[1], _predictions(trials[1], alone))
