@@ -13,6 +13,7 @@ from staygauge.models.forest import ExtraTrees, RandomForest
 from staygauge.models.model import Model, fit_model
 from staygauge.models.problems import RatingRegression
 from staygauge.models.training_set import TrainingSet
+from staygauge.models.validation import CrossValidation
 from staygauge.operators.encoder_fitting import fit_encoding
 from tests import brute_force
 from tests.support import frame
@@ -222,3 +223,14 @@ def test_the_trials_of_a_search_encode_their_rows_once_for_each_number_of_bins(t
     assert len(encoding_passes) == 2
     alone = TrainingSet(training.rows, training.encoding, RATING)
     np.testing.assert_array_equal(found[1], _predictions(trials[1], alone))
+
+
+def test_subsets_of_the_features_are_cut_from_rows_that_were_encoded_once(training, encoding_passes):
+    learner = RandomForest(n_trees=3, max_depth=4)
+    validation = CrossValidation(training.rows, RatingRegression(), [training.encoding])
+    subsets = (["host_is_superhost", "neighbourhood_cleansed"], ["city", "amenities_count"])
+    models = [validation.restricted_to(columns).fit(learner) for columns in subsets]
+    assert len(encoding_passes) == 1
+    for model in models:
+        alone = fit_model(learner, TrainingSet(training.rows, model.encoding, RATING))
+        np.testing.assert_array_equal(model.predictor.nodes, alone.predictor.nodes)
