@@ -3,7 +3,8 @@
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from functools import lru_cache
+from itertools import batched, groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -30,8 +31,14 @@ PACK_SCHEMA = "pack bigint, first_tree bigint, last_tree bigint, roots binary, n
 _ROW_NO = "_forest_row"
 _CELLS = "_forest_cells"
 _SUMS = "_forest_sums"
-# A shelf is a run of packs that one task holds together, so that a row travels once for all of them.
+# A shelf is a run of packs that are walked together. A rack is a run of shelves that one task keeps compressed, so
+# that a row travels once for all of them. Forests grow with their tables, but the number of racks does only once
+# they are full.
 _SHELF_BYTES = 96 << 20
+_RACKS = 6
+_MAX_SHELVES_PER_RACK = 16
+_BLOCKS_AT_A_TIME = 64
+_SUMS_AT_A_TIME = 1 << 23
 _MAX_ROWS_PER_SCORING_TASK = 8_000_000
 _ROWS_PER_BLOCK = 1 << 14
 
@@ -154,47 +161,80 @@ class _Shelves:
         has_tree[shelf_of_leaf, tree_of] = True
         return cls(shelf_of_leaf, np.bincount(shelves), has_tree)
 
+    @property
+    def rack_of_shelf(self) -> np.ndarray:
+        n_shelves = len(self.n_packs)
+        n_racks = max(min(n_shelves, _RACKS), math.ceil(n_shelves / _MAX_SHELVES_PER_RACK))
+        return np.arange(n_shelves) * n_racks // n_shelves
+
     def needed(self, trunk: np.ndarray, cells: np.ndarray, walk: _Walk) -> np.ndarray:
-        """For each shelf, the rows that have a leaf on it."""
-        is_spread = self.has_tree.sum(axis=0) > 1
-        needed = np.repeat(self.has_tree[:, ~is_spread].any(axis=1, keepdims=True), len(cells), axis=1)
+        """For each rack, the rows that have a leaf on it."""
+        racks = self.rack_of_shelf
+        has_tree = np.logical_or.reduceat(self.has_tree, np.unique(racks, return_index=True)[1])
+        is_spread = has_tree.sum(axis=0) > 1
+        needed = np.repeat(has_tree[:, ~is_spread].any(axis=1, keepdims=True), len(cells), axis=1)
         if not needed.all():
             for rows, leaves in walk.stops(trunk, np.flatnonzero(is_spread), cells):
-                needed[self.shelf_of_leaf[leaves], rows] = True
+                needed[racks[self.shelf_of_leaf[leaves]], rows] = True
         return needed
 
+    def walk_rack(self, rack: int, arrivals: Iterator[dict], trunk: np.ndarray, walk: _Walk) -> Iterator[dict]:
+        """The sums of the blocks that arrive after the rack's packs. One shelf at a time is unfolded."""
+        on_rack = np.flatnonzero(self.rack_of_shelf == rack)
+        held = {shelf: list(islice(arrivals, self.n_packs[shelf])) for shelf in on_rack}
+
+        @lru_cache(maxsize=1)
+        def unfolded(shelf: int) -> np.ndarray:
+            nodes = trunk.copy()
+            nodes["value"][self.shelf_of_leaf != shelf] = 0
+            return graft(nodes, (pack | {"nodes": unsqueeze(pack["nodes"], NODE)} for pack in held[shelf]))
+
+        at_a_time = min(_BLOCKS_AT_A_TIME, math.ceil(_SUMS_AT_A_TIME / (_ROWS_PER_BLOCK * walk.width)))
+        for blocks in batched(arrivals, at_a_time):
+            totals = [np.zeros((len(unsqueeze(block["rows"], np.int64)), walk.width)) for block in blocks]
+            for shelf in on_rack:
+                for block, sums in zip(blocks, totals):
+                    cells = unsqueeze(block["cells"], np.uint8).reshape(-1, len(sums)).T.copy()
+                    sums += walk.sums(unfolded(shelf), np.flatnonzero(self.has_tree[shelf]), cells)
+            for block, sums in zip(blocks, totals):
+                yield {"block": block["block"], "rows": block["rows"], "sums": squeeze(sums.T)}
+
+
+def _for_walking(packed: bytes) -> bytes:
+    """A pack's nodes compressed, and without the gains and inner values, which no walk reads."""
+    nodes = np.frombuffer(packed, NODE).copy()
+    nodes["gain"], nodes["value"] = 0, np.where(nodes["left"], 0, nodes["value"])
+    return squeeze(nodes)
+
 
 def _sums_on_shelves(rows: DataFrame, trunk: np.ndarray, packs: DataFrame, n_trees: int, walk: _Walk) -> DataFrame:
-    """The walk's sums for numbered cells. Blocks of rows meet the shelves, each of which has a copy in every lane."""
+    """The walk's sums for numbered cells. Blocks of rows meet the racks, each of which has a copy in every lane."""
     spark, shelves = rows.sparkSession, _Shelves.of(trunk, packs, n_trees)
-    n_rows, n_shelves = rows.count(), len(shelves.n_packs)
-    to_fill_cores = min(math.ceil(spark.sparkContext.defaultParallelism / n_shelves), n_rows // VISITS_AT_A_TIME)
-    n_lanes = max(1, to_fill_cores, math.ceil(n_rows * min(1, n_trees / n_shelves) / _MAX_ROWS_PER_SCORING_TASK))
+    n_rows, n_racks = rows.count(), int(shelves.rack_of_shelf[-1]) + 1
+    to_fill_cores = min(math.ceil(spark.sparkContext.defaultParallelism / n_racks), n_rows // VISITS_AT_A_TIME)
+    n_lanes = max(1, to_fill_cores, math.ceil(n_rows * min(1, n_trees / n_racks) / _MAX_ROWS_PER_SCORING_TASK))
 
     def deal_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first_tasks = shelves.shelf_of_leaf[batch["pack"].to_numpy()] * n_lanes
+            shelf = shelves.shelf_of_leaf[batch["pack"].to_numpy()]
+            nodes = pa.array((_for_walking(own.as_py()) for own in batch["nodes"]), pa.binary())
             for lane in range(n_lanes):
-                yield pa.record_batch({"task": first_tasks + lane, "roots": batch["roots"], "nodes": batch["nodes"]})
+                task = shelves.rack_of_shelf[shelf] * n_lanes + lane
+                yield pa.record_batch({"task": task, "shelf": shelf, "roots": batch["roots"], "nodes": nodes})
 
     def deal_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for turn, block in enumerate(in_blocks(batches, _ROWS_PER_BLOCK), TaskContext.get().partitionId()):
             numbers, cells = block[_ROW_NO].to_numpy(), unpack_cells(block[_CELLS])
-            for shelf, own in enumerate(shelves.needed(trunk, cells, walk)):
+            for rack, own in enumerate(shelves.needed(trunk, cells, walk)):
                 if own.any():
-                    address = {"task": [shelf * n_lanes + turn % n_lanes], "block": numbers[:1]}
+                    address = {"task": [rack * n_lanes + turn % n_lanes], "block": numbers[:1]}
                     yield pa.record_batch(address | {"rows": [squeeze(numbers[own])], "cells": [squeeze(cells[own].T)]})
 
-    def walk_shelf(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def walk_racks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrivals = (batch[no : no + 1].to_pylist()[0] for batch in batches for no in range(len(batch)))
         for task, own in groupby(arrivals, itemgetter("task")):
-            shelf, nodes = task // n_lanes, trunk.copy()
-            nodes["value"][shelves.shelf_of_leaf != shelf] = 0
-            nodes, trees = graft(nodes, islice(own, shelves.n_packs[shelf])), np.flatnonzero(shelves.has_tree[shelf])
-            for block in own:
-                cells = unsqueeze(block["cells"], np.uint8).reshape(-1, len(unsqueeze(block["rows"], np.int64)))
-                sums = squeeze(walk.sums(nodes, trees, cells.T.copy()).T)
-                yield pa.record_batch({"block": [block["block"]], "rows": [block["rows"]], "sums": [sums]})
+            for part in shelves.walk_rack(task // n_lanes, own, trunk, walk):
+                yield pa.RecordBatch.from_pylist([part])
 
     def add_up(parts: pa.Table) -> pa.Table:
         numbers = [unsqueeze(own.as_py(), np.int64) for own in parts["rows"]]
@@ -205,11 +245,12 @@ def _sums_on_shelves(rows: DataFrame, trunk: np.ndarray, packs: DataFrame, n_tre
         return pa.table({_ROW_NO: distinct, _SUMS: _as_lists(totals)})
 
     blocks = rows.select(_ROW_NO, _CELLS).mapInArrow(deal_rows, "task bigint, block bigint, rows binary, cells binary")
-    dealt = packs.mapInArrow(deal_packs, "task bigint, roots binary, nodes binary")
+    dealt = packs.mapInArrow(deal_packs, "task bigint, shelf bigint, roots binary, nodes binary")
     together = blocks.unionByName(dealt, allowMissingColumns=True)
+    by_task = together.repartitionById(n_racks * n_lanes, F.col("task").cast("int"))
     # Packs have no block, and so arrive first.
-    met = together.repartitionById(n_shelves * n_lanes, F.col("task").cast("int")).sortWithinPartitions("task", "block")
-    parts = met.mapInArrow(walk_shelf, "block bigint, rows binary, sums binary")
+    met = by_task.sortWithinPartitions("task", "block", "shelf")
+    parts = met.mapInArrow(walk_racks, "block bigint, rows binary, sums binary")
     by_block = parts.repartition(shuffle_width(spark), "block").groupBy("block")
     return by_block.applyInArrow(add_up, f"{_ROW_NO} bigint, {_SUMS} array<double>")
 

@@ -234,3 +234,21 @@ def test_subsets_of_the_features_are_cut_from_rows_that_were_encoded_once(traini
     for model in models:
         alone = fit_model(learner, TrainingSet(training.rows, model.encoding, RATING))
         np.testing.assert_array_equal(model.predictor.nodes, alone.predictor.nodes)
+
+
+def test_rows_travel_no_more_often_to_a_forest_of_many_shelves(training, monkeypatch):
+    learner, shuffled, table_type = ExtraTrees(n_trees=20, max_depth=6), [], type(training.rows)
+    expected, deal = _predictions(learner, training), table_type.repartitionById
+
+    def watched(rows, *arguments):
+        if "block" in rows.columns:
+            shuffled.extend(rows.dropna(subset="block").groupBy("block").count().toPandas()["count"])
+        return deal(rows, *arguments)
+
+    monkeypatch.setattr(table_type, "repartitionById", watched)
+    monkeypatch.setattr(forest, "MAX_GATHERED_BYTES", 0)
+    monkeypatch.setattr(forest, "VISITS_AT_A_TIME", 100)
+    monkeypatch.setattr(forest_scoring, "_SHELF_BYTES", 1)
+    monkeypatch.setattr(forest_scoring, "_ROWS_PER_BLOCK", 7)
+    np.testing.assert_allclose(_predictions(learner, training), expected, rtol=1e-12)
+    assert len(shuffled) > 64 and max(shuffled) == 6
