@@ -157,11 +157,14 @@ def _grow_packs(rows: DataFrame, growth: _Growth, task_rows: int) -> DataFrame:
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for keys, labels, columns in _read_blocks(batches):
-            shifted = labels.astype(np.int32) << _WEIGHT_BITS
+            # In this order the features with the fewest bins form long runs, which cost next to nothing to ship.
+            order = np.lexsort(columns[np.argsort(columns.max(axis=1), kind="stable")[::-1]])
+            keys, columns = keys.take(order), columns.take(order, axis=1)
+            shifted = labels.take(order).astype(np.int32) << _WEIGHT_BITS
             for some in batched(growth.visits(keys, columns), _SHIPMENTS_PER_BATCH):
                 slots = np.array([slot for slot, _, _ in some])
-                cells = [squeeze(columns.take(own, axis=1)) for _, own, _ in some]
-                draws = [squeeze(shifted.take(own) | weights) for _, own, weights in some]
+                cells = [squeeze(columns.take(own, axis=1), len(columns)) for _, own, _ in some]
+                draws = [squeeze(shifted.take(own) | weights, shifted.itemsize) for _, own, weights in some]
                 nodes = {name: growth.frontier[name][slots].view(np.int64) for name in ("node", "tree", "key", "depth")}
                 nodes["roots"] = [node.tobytes() for node in nodes["node"]]
                 yield pa.record_batch({"task": task_of[slots], "slot": slots, **nodes, "cells": cells, "draws": draws})

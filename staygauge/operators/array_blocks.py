@@ -5,6 +5,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
+_MIN_FRAME_BYTES = 512
+
 
 def in_blocks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of ``n_rows``, except for a shorter last one. None is empty."""
@@ -20,10 +22,15 @@ def in_blocks(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
-def squeeze(numbers: np.ndarray) -> bytes:
-    """The numbers compressed without loss. All their first bytes come first, and so on, which puts like with like."""
+def squeeze(numbers: np.ndarray, parts: int = 1) -> bytes:
+    """The numbers compressed without loss. All their first bytes come first, and so on, which puts like with like.
+
+    Where these bytes are equally long ``parts`` with unlike values, each is coded in a frame of its own.
+    """
     planes = np.ravel(numbers).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
-    return len(planes).to_bytes(8) + pa.compress(planes, "zstd", asbytes=True)
+    step = len(planes) // parts
+    frames = (planes[at : at + step] for at in range(0, len(planes), step)) if step >= _MIN_FRAME_BYTES else [planes]
+    return b"".join([len(planes).to_bytes(8), *(pa.compress(frame, "zstd", asbytes=True) for frame in frames)])
 
 
 def unsqueeze(squeezed: bytes, dtype) -> np.ndarray:

@@ -9,6 +9,7 @@ import pytest
 
 from staygauge.columns import RATING
 from staygauge.models import forest, forest_scoring, permutation, tree_nodes
+from staygauge.models.binning import Binning, pack_cells
 from staygauge.models.forest import ExtraTrees, RandomForest
 from staygauge.models.model import Model, fit_model
 from staygauge.models.problems import RatingRegression
@@ -252,3 +253,19 @@ def test_rows_travel_no_more_often_to_a_forest_of_many_shelves(training, monkeyp
     monkeypatch.setattr(forest_scoring, "_ROWS_PER_BLOCK", 7)
     np.testing.assert_allclose(_predictions(learner, training), expected, rtol=1e-12)
     assert len(shuffled) > 64 and max(shuffled) == 6
+
+
+def test_a_shipped_row_takes_fewer_bits_than_its_bins_written_end_to_end(spark, monkeypatch):
+    sizes, keys = np.array([2, 32, 2, 4] * 5), np.arange(8_000)
+    cells = np.random.default_rng(0).integers(0, sizes, (len(keys), len(sizes))).astype(np.uint8)
+    binned = spark.createDataFrame(pa.table({"key": keys, "label": keys % 7, "cells": pack_cells(cells)})).coalesce(1)
+    growth = ExtraTrees(1)._seedlings(Binning([range(size - 1) for size in sizes], [], 32), len(keys), 3.0, 42)
+    shipped, deal = [], type(binned).repartitionById
+
+    def watched(rows, *arguments):
+        shipped.append(rows.selectExpr("sum(length(cells))").first()[0])
+        return deal(rows, *arguments)
+
+    monkeypatch.setattr(type(binned), "repartitionById", watched)
+    forest._grow_packs(binned, growth, len(keys))
+    assert 0 < 8 * sum(shipped) < len(keys) * np.log2(sizes).sum()
