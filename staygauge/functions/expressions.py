@@ -1,6 +1,7 @@
 """Small helpers for building column expressions."""
 
 import json
+import zlib
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 from operator import add
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_KEYS_PER_BUCKET = 16
+
 
 def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -35,6 +38,17 @@ def constant_map(entries: Mapping[str, object], value_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(dict(entries))), f"map<string,{value_type}>")
 
 
+def constant_lookup(entries: Mapping[str, object], value_type: str, key: Column) -> Column:
+    """The entry for a text key, or null. Spark searches a map key by key, so a large one is cut up by checksum."""
+    buckets = [{} for _ in range(len(entries) // _KEYS_PER_BUCKET)]
+    if len(buckets) < 2:
+        return F.try_element_at(constant_map(entries, value_type), key)
+    for name, value in entries.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+    maps = constant_array(buckets, f"map<string,{value_type}>")
+    return F.try_element_at(F.get(maps, (F.crc32(key) % len(buckets)).cast("int")), key)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once per row, however often the body uses it."""
     return F.get(F.transform(F.array(value), lambda bound: body(bound)), 0)

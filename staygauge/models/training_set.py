@@ -119,6 +119,10 @@ class TrainingSet:
     def gram(self) -> np.ndarray:
         """The sums of products of (1, features..., label): all that a least-squares fit or its error needs."""
         indicator_counts, width = self.encoding.indicator_counts, len(self.encoding.feature_names) + 2
+        # Cutting it from a much wider one would cost more than it saves.
+        if self._wider and len(sources := self._wider.encoding.feature_sources) < 2 * width:
+            kept = np.flatnonzero([True, *np.isin(sources, self.encoding.columns), True])
+            return self._wider.gram[np.ix_(kept, kept)]
 
         def products(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
             sums = np.zeros((width, width))

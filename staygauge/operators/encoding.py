@@ -12,7 +12,7 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staygauge.functions.expressions import constant_array, constant_map, double_literal, quoted
+from staygauge.functions.expressions import constant_array, constant_lookup, double_literal, quoted
 from staygauge.operators.lookup import join_lookup
 from staygauge.sources import storage
 from staygauge.sources.sinks import write_table
@@ -225,7 +225,7 @@ def _look_up(
     """The category's code, or null, and the rows on which that expression is valid."""
     if not isinstance(known, DataFrame):
         if len(known) <= MAX_INLINE_CATEGORIES:
-            return rows, F.try_element_at(constant_map(known, "double"), category)
+            return rows, constant_lookup(known, "double", category)
         known = small_table(rows.sparkSession, known.items(), CATEGORY_CODES_SCHEMA)
     joined = join_lookup(rows.withColumn("_category", category), known.toDF("_category", output), ["_category"])
     return joined.drop("_category"), F.col(output)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from staygauge.columns import RATING, ROW_ID
 from staygauge.concurrency import map_concurrently
 from staygauge.functions.expressions import constant_array, double_literal
 from staygauge.functions.values import finite, is_finite
+from staygauge.operators import kmeans
 from staygauge.operators.encoder_fitting import smoothed_mean
 from staygauge.operators.lookup import fix_lookup, join_lookup
 from staygauge.operators.partitioning import lay_out_for_iteration
@@ -34,14 +36,16 @@ def fit_centres(listings: DataFrame, clusters: int = 50, starts: int = 10, seed:
     if not n_rows:
         return []
     as_vector = array_to_vector(F.array("latitude", "longitude")).alias("features")
-    points = checkpointed(lay_out_for_iteration(positions, ROW_ID, n_rows).select(as_vector))
+    shards = lay_out_for_iteration(positions, ROW_ID, n_rows)
+    vectors = checkpointed(shards.select(as_vector))
 
-    def run(start: int) -> tuple[float, list[Centre]]:
+    def first_centres(start: int) -> np.ndarray:
         # Cities lie far apart, so the first seeding steps only find them; later ones place centres inside each.
-        model = KMeans(k=clusters, seed=seed + start, initSteps=5, maxIter=_MAX_ITERATIONS, tol=1e-6).fit(points)
-        return model.summary.trainingCost, sorted({(float(lat), float(lon)) for lat, lon in model.clusterCenters()})
+        return np.array(KMeans(k=clusters, seed=seed + start, initSteps=5, maxIter=0).fit(vectors).clusterCenters())
 
-    return min(map_concurrently(listings.sparkSession, run, range(starts)))[1]
+    seeded = map_concurrently(listings.sparkSession, first_centres, range(starts))
+    runs = kmeans.converge(shards.selectExpr("double(latitude)", "double(longitude)"), seeded, 1e-6, _MAX_ITERATIONS)
+    return min((cost, sorted(set(map(tuple, centres.tolist())))) for cost, centres in runs)[1]
 
 
 def _squared_gap(column: str, coordinate: float) -> str:
