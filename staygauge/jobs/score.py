@@ -71,14 +71,14 @@ def score_raw(spark: SparkSession, model_path: str, template_path: str, raw: Tab
 
 def summarize(spark: SparkSession, predictions: Table, output: str) -> dict:
     """Write the count, range, mean and spread of a table's predictions as one JSON document."""
-    summary = read_processed(spark, predictions).agg(*evaluation.prediction_figures()).first().asDict()
+    summary = read_processed(spark, predictions, in_order=False).agg(*evaluation.prediction_figures()).first().asDict()
     storage.write_json(spark, output, summary)
     return summary
 
 
 def summarize_by(spark: SparkSession, predictions: Table, output: str, by: str) -> DataFrame:
     """Like ``summarize`` for each group, as a table."""
-    groups = read_processed(spark, predictions).groupBy(by)
+    groups = read_processed(spark, predictions, in_order=False).groupBy(by)
     summary = materialize(groups.agg(*evaluation.prediction_figures()), "summary")
     write_table(summary, output)
     return summary

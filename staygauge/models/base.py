@@ -22,6 +22,10 @@ class Predictor(ABC):
     def apply(self, encoded: DataFrame, encoding: Encoding, output: str) -> DataFrame:
         """Add the output column to encoded rows."""
 
+    def apply_and_drop(self, encoded: DataFrame, encoding: Encoding, output: str, *used_up: str) -> DataFrame:
+        """Like ``apply``, without the ``used_up`` columns. A predictor that stores its rows drops them beforehand."""
+        return self.apply(encoded, encoding, output).drop(*used_up)
+
     def importances(self, encoding: Encoding) -> list[float] | None:
         """Each feature's share of the error reduction, for models that can tell."""
         return None

@@ -318,7 +318,10 @@ class ForestPredictor(Predictor):
         return mean_of_leaves(total, self.n_trees, self.label_low, self.label_high)
 
     def apply(self, encoded: DataFrame, encoding: Encoding, output: str) -> DataFrame:
-        summed = self._with_sums(encoded, self.cells(encoding), _Walk())
+        return self.apply_and_drop(encoded, encoding, output)
+
+    def apply_and_drop(self, encoded: DataFrame, encoding: Encoding, output: str, *used_up: str) -> DataFrame:
+        summed = self._with_sums(encoded, self.cells(encoding), _Walk(), *used_up)
         return summed.withColumn(output, self._mean_label(F.col(_SUMS)[0])).drop(_SUMS)
 
     def apply_with_swaps(self, pairs: DataFrame, encoding: Encoding, own: str, donated: str, output: str) -> DataFrame:

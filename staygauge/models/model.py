@@ -47,14 +47,14 @@ class Model:
     transform: TargetTransform = FormulaTransform()
     output: str = "prediction"
 
-    def predict_encoded(self, encoded: DataFrame, output: str) -> DataFrame:
-        scored = self.predictor.apply(encoded.drop(output), self.encoding, output)
+    def predict_encoded(self, encoded: DataFrame, output: str, *used_up: str) -> DataFrame:
+        scored = self.predictor.apply_and_drop(encoded.drop(output), self.encoding, output, *used_up)
         return scored.withColumn(output, self.transform.inverse(output))
 
     def predict(self, rows: DataFrame, output: str | None = None) -> DataFrame:
         """Add the model's output to batch or streaming rows. Absent input columns count as null."""
-        scored = self.predict_encoded(self.encoding.encode(rows), output or self.output)
-        return scored.drop(*map(code_column, self.encoding.columns))
+        codes = map(code_column, self.encoding.columns)
+        return self.predict_encoded(self.encoding.encode(rows), output or self.output, *codes)
 
     def top_features(self, top: int = 20) -> dict[str, float]:
         """The most important encoded features, highest first; empty if the model type can't tell."""

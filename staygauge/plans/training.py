@@ -159,6 +159,6 @@ def rating_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
         **storage.read_json(spark, files.cleaning_summary),
         **storage.read_json(spark, files.prediction_summary),
         **metrics,
-        "rating_mean": read_processed(spark, files.processed).agg(F.avg(RATING)).first()[0],
+        "rating_mean": read_processed(spark, files.processed, in_order=False).agg(F.avg(RATING)).first()[0],
     }
     return table_of_records(spark, [figures], _END_TO_END_SCHEMA)

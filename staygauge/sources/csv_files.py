@@ -5,6 +5,7 @@ can't tell a short record from a long one. So texts are split here, with regular
 
 A long file is cut at line ends into pieces. Whether a piece begins inside a quoted cell depends on all the text
 before it, so each piece is read both ways; these few outcomes, not the text, are then chained along the file.
+That takes copies of the text, which tables with one record on each line are spared: see ``CsvLines``.
 """
 
 from collections.abc import Sequence
@@ -238,3 +239,44 @@ class CsvFiles:
             f"if({rejected}, record, null) AS rejected_record",
             f"if(record_no = 0 OR {rejected}, null, transform(places, place -> get(own, place - 1))) AS cells",
         )
+
+
+@dataclass(frozen=True)
+class CsvLines:
+    """Files in which every line is a whole record, so that they can be read where they lie, however long they are.
+
+    ``headers`` has each file's ``file_id``, ``file_name`` and, as ``csv_text``, its header line.
+    """
+
+    lines: DataFrame
+    headers: DataFrame
+
+    @classmethod
+    def at_path(cls, spark: SparkSession, path: str) -> Self | None:
+        """None if a line ends inside quotes, has too many cells or repeats its header, or if there is no line."""
+        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line_no"))
+        texts = spark.read.text(path).where("value != ''")
+        lines = texts.select(F.col("_metadata.file_path").alias("file_name"), place.alias("place"), "value")
+        headers = _numbered(lines.groupBy("file_name").agg(F.min_by("value", "place").alias("csv_text")))
+        widths = headers.withColumn("n_columns", F.size(_split_cells("csv_text")))
+        line, n_columns = F.col("value"), F.col("n_columns")
+        n_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+        is_overlong = (n_commas >= n_columns) & (F.size(_split_cells(line)) > n_columns)
+        is_unclosed = line.contains('"') & line.rlike(_UNCLOSED_RECORD)
+        checked = join_lookup(lines, widths, ["file_name"]).withColumn("is_odd", is_overlong | is_unclosed)
+        n_odd, n_headers = checked.agg(F.count_if("is_odd"), F.count_if(line == F.col("csv_text"))).first()
+        return cls(lines, headers) if not n_odd and 0 < n_headers == headers.count() else None
+
+    def column_names(self) -> list[str]:
+        return CsvFiles(self.headers).column_names()
+
+    def table(self, in_order: bool) -> DataFrame:
+        """Every named column as text, null where a cell is empty or absent. Only ``in_order`` takes a shuffle."""
+        names = self.column_names()
+        as_listed = constant_array(range(1, len(names) + 1), "int")
+        layouts = _with_layout(self.headers, "csv_text", names).withColumn("places", F.nullif("places", as_listed))
+        records = join_lookup(self.lines, fix_lookup(layouts), ["file_name"]).where("value != csv_text")
+        records = records.orderBy("file_id", "place") if in_order else records
+        cell = "nullif(get(own, ifnull(places[{no}] - 1, {no})), '')"
+        cells = [F.expr(cell.format(no=no)).alias(name) for no, name in enumerate(names)]
+        return records.withColumn("own", _split_cells("value")).select(cells)

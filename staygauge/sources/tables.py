@@ -14,7 +14,7 @@ from staygauge.columns import ROW_ID
 from staygauge.functions import values
 from staygauge.functions.expressions import quoted
 from staygauge.sources import storage
-from staygauge.sources.csv_files import WHOLE_FILE_BYTES, CsvFiles
+from staygauge.sources.csv_files import WHOLE_FILE_BYTES, CsvFiles, CsvLines
 from staygauge.sources.workspace import materialize
 
 Table = DataFrame | str
@@ -42,11 +42,17 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith((".csv", ".csv.gz"))
 
 
-def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES, in_order: bool = True
+) -> DataFrame:
     """The columns that any of the files' headers name, as text; an empty cell is null. Large files are split.
 
-    Records keep their order. One with too many cells or an unclosed quote fails the job that reads it.
+    Records keep their order, unless ``in_order`` is off, which can spare a large table its shuffle. One with too many
+    cells or an unclosed quote fails the job that reads it.
     """
+    if (storage.total_size(spark, path) or 0) > whole_file_bytes and (lines := CsvLines.at_path(spark, path)):
+        # One task unpacks a compressed file, and the sort hands its lines on to the others.
+        return lines.table(in_order or path.rstrip("/").lower().endswith(".gz"))
     files = CsvFiles.at_paths(spark, [path], whole_file_bytes)
     names = files.column_names()
     complaint = F.raise_error(F.format_string("Record %d of %s is malformed", "record_no", "file_name"))
@@ -55,13 +61,13 @@ def read_csv(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_
     return records.selectExpr(*(f"nullif(cells[{no}], '') AS {quoted(name)}" for no, name in enumerate(names)))
 
 
-def read_table(spark: SparkSession, table: Table) -> DataFrame:
+def read_table(spark: SparkSession, table: Table, in_order: bool = True) -> DataFrame:
     """A DataFrame as it is; a ``.csv`` file or folder with every column as text; any other path as Parquet."""
     if isinstance(table, DataFrame):
         return table
     if not storage.matches(spark, table):
         raise FileNotFoundError(f"No table at {table}")
-    return read_csv(spark, table) if is_csv(table) else spark.read.parquet(table)
+    return read_csv(spark, table, in_order=in_order) if is_csv(table) else spark.read.parquet(table)
 
 
 def infer_types(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
@@ -72,9 +78,9 @@ def infer_types(texts: DataFrame, names: Sequence[str]) -> dict[str, str]:
     return {name: "string" if words else "double" for name, words in zip(names, texts.agg(*has_words).first())}
 
 
-def read_processed(spark: SparkSession, table: Table) -> DataFrame:
+def read_processed(spark: SparkSession, table: Table, in_order: bool = True) -> DataFrame:
     """A processed or scored table. In CSV, known columns get their types by name and others by their content."""
-    rows = read_table(spark, table)
+    rows = read_table(spark, table, in_order)
     if isinstance(table, DataFrame) or not is_csv(table):
         return rows
     types = _PROCESSED_TYPES | infer_types(rows, [name for name in rows.columns if name not in _PROCESSED_TYPES])

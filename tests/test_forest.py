@@ -91,6 +91,20 @@ def test_a_forest_too_large_to_gather_is_stored_and_predicts_the_same(spark, tra
     assert stored.top_features() == pytest.approx(gathered.top_features())
 
 
+def test_rows_wait_for_a_stored_forest_without_their_codes(training, monkeypatch):
+    stored, store = [], forest_scoring.materialize
+
+    def watched(rows, label):
+        stored.extend(rows.columns)
+        return store(rows, label)
+
+    monkeypatch.setattr(forest, "MAX_GATHERED_BYTES", 0)
+    monkeypatch.setattr(forest_scoring, "materialize", watched)
+    predicted = fit_model(RandomForest(n_trees=2, max_depth=5), training).predict(training.rows)
+    assert predicted.columns == [*training.rows.columns, "prediction"]
+    assert stored and set(stored).isdisjoint(training.encoding.code_columns)
+
+
 def test_leaf_sizes_and_bins_are_those_asked_for_on_a_large_table(spark):
     rows = spark.createDataFrame(pa.Table.from_pandas(brute_force.made_up_listings(45_000)))
     tree = PlainTree(n_trees=1, min_leaf_rows=1, feature_share=1.0, max_bins=128)

@@ -192,6 +192,31 @@ def test_a_large_csv_table_is_read_by_many_tasks_and_a_malformed_one_fails(spark
         read_csv(spark, f"{tmp_path}/bad.csv").collect()
 
 
+def test_a_large_table_of_one_line_records_is_read_without_copies(spark, tmp_path, monkeypatch):
+    draw, cells = random.Random(0), [cell for cell in AWKWARD_CELLS if "\n" not in cell] + [" "]
+    for no, header in enumerate(["\n\na,b,c\n", "c,value,a\r\n", 'a,b,c,value,"d.e"\n']):
+        records = (",".join(draw.choices(cells, k=draw.randint(1, 3))) for _ in range(300))
+        text = header + "".join(record + draw.choice(["\n", "\r\n", "\n\n", "\r"]) for record in records)
+        (tmp_path / f"{no}.csv").write_bytes(f"{text}no,line,end".encode("utf-8-sig"))
+    (tmp_path / "blank.csv").write_text("\n\n")
+    whole = read_csv(spark, str(tmp_path))
+    expected = whole.collect()
+    monkeypatch.setattr(csv_files, "materialize", None)
+    with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        ordered, unordered = (read_csv(spark, str(tmp_path), 100, in_order) for in_order in (True, False))
+        assert (ordered.columns, ordered.collect()) == (whole.columns, expected)
+        assert sorted(unordered.collect(), key=repr) == sorted(expected, key=repr)
+    assert "partitioning(" not in unordered._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_large_table_keeps_a_repeated_header_and_names_its_malformed_record(spark, tmp_path):
+    (tmp_path / "twice.csv").write_text("a,b\n1,2\na,b\n3,4\n")
+    assert [row.a for row in read_csv(spark, f"{tmp_path}/twice.csv", 8).collect()] == ["1", "a", "3"]
+    (tmp_path / "bad.csv").write_text("a,b\n1,2\n1,2,3\n")
+    with pytest.raises(Exception, match="Record 2 of .*bad.csv is malformed"):
+        read_csv(spark, f"{tmp_path}/bad.csv", 8).collect()
+
+
 def test_rows_are_numbered_in_read_order_however_far_apart_the_file_ids_are(spark):
     files = [(2**63 - 1, "b", "id\n3\n4"), (-(2**63), "a", "id\n1\n2")]
     assert frame(parse_files(small_table(spark, files, FILES_SCHEMA)).listings(), "row_id").id.tolist() == [1, 2, 3, 4]
